@@ -1,0 +1,107 @@
+"""Look up the part of a job's stored state that one micro-batch can affect.
+
+Jobs that must be exact in any reading order keep their state in tables, because a watermark
+would drop whatever is read too far out of order. A batch pays for the recent stretch of state
+that it touches, not for the history: days are pruned by folder, times by Parquet statistics and
+devices by a semi-join.
+"""
+
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from firstlight.functions import clock
+from firstlight.session import cached
+from firstlight.sources.store import Snapshot, Table, Transaction
+
+BROADCAST_HASHES = 1_000_000
+
+
+def narrow(stored: DataFrame, batch: DataFrame, batch_rows: int, *keys: str) -> DataFrame:
+    """Keep at least the stored rows whose ``keys`` occur in the batch, and only whole keys.
+
+    A small batch broadcasts its key hashes, eight bytes each, so that the rest of the state is
+    never shuffled. Beside a larger one the state is kept as it is.
+    """
+    if batch_rows > BROADCAST_HASHES:
+        return stored
+    hashes = batch.select(F.xxhash64(*keys).alias("_hash"))
+    return stored.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_hash"), "left_semi")
+
+
+def stored_for_days(snapshot: Snapshot, table: Table, batch: DataFrame, *keys: str) -> DataFrame:
+    """The rows of ``table`` on the batch's own ``log_date`` values, narrowed by ``keys``."""
+    rows_by_day = dict(batch.groupBy("log_date").count().collect())
+    return narrow(snapshot.read(table, rows_by_day), batch, sum(rows_by_day.values()), *keys)
+
+
+@dataclass(frozen=True)
+class Extent:
+    """A batch's number of rows and the range of its times in milliseconds, both ends included."""
+
+    rows: int
+    low: int
+    high: int
+
+    @classmethod
+    def of(cls, batch: DataFrame, time: Column | str = "ts") -> "Extent":
+        """Measure a batch. An empty one has no rows and an empty range."""
+        rows, low, high = batch.agg(F.count("*"), F.min(time), F.max(time)).first()
+        return cls(rows, low, high) if rows else cls(0, 0, -1)
+
+    def widened(self, before: int = 0, after: int = 0) -> "Extent":
+        """The same extent, beginning earlier or ending later."""
+        return Extent(self.rows, self.low - before, self.high + after)
+
+    def open_ended(self) -> "Extent":
+        """The same extent without an end."""
+        return Extent(self.rows, self.low, 2**63 - 1)
+
+    def holds(self, time: str) -> Column:
+        """Whether a time lies in the range."""
+        return F.col(time).between(self.low, self.high)
+
+    def stored(self, snapshot: Snapshot, table: Table, time: str) -> DataFrame:
+        """The rows of ``table`` whose ``time`` lies in the range. Its days must follow ``time``."""
+        days = None
+        if table.day_column:
+            first, last = clock.date_at(self.low), clock.date_at(self.high)
+            days = [day for day in snapshot.days(table) if first <= day <= last]
+        return snapshot.read(table, days).where(self.holds(time))
+
+
+def receipts_table(name: str) -> Table:
+    """A table of the messages that a job has counted, by day of arrival."""
+    return Table(name, "feed STRING, log_id BIGINT, arrived BIGINT, arrival_date STRING", "arrival_date")
+
+
+@contextmanager
+def first_deliveries(batch: DataFrame, changes: Transaction, receipts: Table) -> Iterator[DataFrame]:
+    """The batch's messages (by ``feed`` and ``log_id``) that have no receipt yet, once each.
+
+    Copies share their arrival time, so only receipts from the batch's own stretch of arrivals
+    are read. While a feed is read in order, those are next to none.
+    """
+    messages = batch.withColumn("arrived", F.unix_millis("arrived_at"))
+    known = Extent.of(messages, "arrived").stored(changes, receipts, "arrived")
+    with cached(messages.distinct().join(known, ["feed", "log_id"], "left_anti")) as fresh:
+        changes.append(receipts, fresh.withColumn("arrival_date", clock.log_date("arrived")))
+        yield fresh
+
+
+def add_counts(changes: Transaction, table: Table, stored: DataFrame, increases: DataFrame) -> None:
+    """Add ``increases`` to the counters of a keyed table, writing only the keys that they name."""
+    counters = [name for name in table.columns if name not in table.key]
+    totals = (
+        increases.withColumn("_increased", F.lit(True))
+        .unionByName(stored, allowMissingColumns=True)
+        .groupBy(*table.key)
+        .agg(
+            *(F.zeroifnull(F.sum(name)).alias(name) for name in counters),
+            F.bool_or("_increased").alias("_increased"),
+        )
+    )
+    changes.append(table, totals.where("_increased"))

@@ -3,66 +3,90 @@
 Every function here expects text that is one well-formed object.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
+_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once, however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _has_repeats(names: Column) -> Column:
+    return F.size(F.array_distinct(names)) < F.size(names)
+
+
+def _last_of_each_key(entries: Column) -> Column:
+    keys = entries["key"]
+
+    def is_last(entry: Column, i: Column) -> Column:
+        return ~F.array_contains(F.slice(keys, i + 2, F.size(keys)), entry["key"])
 
+    return F.when(_has_repeats(keys), F.filter(entries, is_last)).otherwise(entries)
 
-def _last_of_each_name(fields: Column) -> Column:
-    """The entries of a map parsed from JSON, in which the last of a repeated name wins."""
 
-    def without_shadowed(entries: Column) -> Column:
-        names = entries["key"]
-        last_only = F.filter(
-            entries,
-            lambda entry, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), entry["key"]),
+def _with_plain_letters(text: Column) -> Column:
+    """Write out letters that are given as ``\\u`` escapes, by way of their percent encoding."""
+    encoded = F.replace(F.url_encode(text), F.lit("%5C%5C"), F.lit("\\\\"))
+    return F.url_decode(F.regexp_replace(encoded, "(?i)%5Cu00([46][1-9a-f]|[57][0-9a])", "%$1"))
+
+
+def _split_fields(fields: Column) -> Column:
+    """Cut one line of ``"name":value`` pairs at the commas outside all strings and brackets."""
+
+    def add(line: Column, piece: Column) -> Column:
+        bare = F.regexp_replace(piece, _STRING, "")
+        opened = F.regexp_count(bare, F.lit(r"[{\[]")) - F.regexp_count(bare, F.lit(r"[}\]]"))
+        separator = F.when(line["depth"] == 0, "\n").otherwise(",")
+        return F.struct(
+            F.concat_ws("", F.concat(line["text"], separator), piece).alias("text"),
+            (line["depth"] + opened).alias("depth"),
         )
-        return F.when(_has_repeats(names), last_only).otherwise(entries)
 
-    # Going through a one-element array evaluates the parse once.
-    return F.transform(F.array(F.map_entries(fields)), without_shadowed)[0]
+    pieces = F.regexp_extract_all(fields, F.lit(f'(?:{_STRING}|[^",]++)++'), 0)
+    nothing = F.struct(F.lit(None).cast("string").alias("text"), F.lit(0).alias("depth"))
+    return F.split(F.aggregate(pieces, nothing, add)["text"], "\n")
 
 
-def _has_repeats(names: Column) -> Column:
-    return F.size(F.array_distinct(names)) < F.size(names)
+def _tidied(fields: Column, without: str) -> Column:
+    def entry(field: Column) -> Column:
+        key = F.json_object_keys(F.concat(F.lit("{"), field, F.lit("}")))[0]
+        return F.struct(key.alias("key"), field.alias("field"))
+
+    entries = _once(F.transform(_split_fields(_with_plain_letters(fields)), entry), _last_of_each_key)
+    return F.array_join(F.filter(entries, lambda kept: kept["key"] != without)["field"], ",")
 
 
 def set_number(text: Column, name: str, value: Column) -> Column:
     """The object on one line, with the top-level field ``name`` set to ``value``.
 
-    Most objects just get the field appended. One that already has the field, repeats a name or
-    writes letters as escapes is rebuilt first, so that a plain search of the result finds
-    exactly the words that a JSON reader would see.
+    The text is edited rather than parsed and written again, so no number loses a digit. Most
+    objects just get the field appended. One that already has it, repeats a name or writes letters
+    as escapes is tidied first, so that a plain search finds the words a JSON reader would see.
     """
-    needs_rebuild = text.rlike(r"\\u00[4-7]") | F.exists(
-        F.array(F.json_object_keys(text)),
-        lambda names: F.array_contains(names, name) | _has_repeats(names),
+    untidy = text.rlike(r"\\u00[4-7]") | _once(
+        F.json_object_keys(text), lambda names: F.array_contains(names, name) | _has_repeats(names)
     )
-    entries = _last_of_each_name(F.from_json(text, "map<string, variant>"))
-    rebuilt = F.to_json(F.map_from_entries(F.filter(entries, lambda entry: entry["key"] != name)))
-    others = F.coalesce(F.when(needs_rebuild, rebuilt), F.regexp_replace(text, r"[\r\n\t]", ""))
-    trimmed = F.trim(others)
-    appended = F.transform(F.array(trimmed), lambda body: _append_field(body, name, value))
-    return appended[0]
-
-
-def _append_field(text: Column, name: str, value: Column) -> Column:
-    opened = F.rtrim(F.left(text, F.length(text) - 1))
-    comma = F.when(opened == "{", "").otherwise(",")
-    return F.concat(opened, comma, F.lit(f'"{name}":'), value.cast("string"), F.lit("}"))
+    line = F.trim(F.regexp_replace(text, r"[\r\n\t]", ""))
+    fields = _once(line, lambda braced: F.trim(braced.substr(F.lit(2), F.length(braced) - 2)))
+    others = F.when(untidy, _tidied(fields, without=name)).otherwise(fields)
+    parts = F.array(others, F.concat(F.lit(f'"{name}":'), value.cast("string")))
+    return F.concat(F.lit("{"), F.array_join(F.array_remove(parts, ""), ","), F.lit("}"))
 
 
 def typed_fields(text: Column) -> Column:
     """The top-level fields as an array of ``(name, json_type, string_value)``.
 
-    Spark reads ``"1"`` and ``1`` alike as text, so every string is first given a leading ``s``.
-    The first character of a value then tells its type.
+    Of a repeated name the last counts. Spark reads ``"1"`` and ``1`` alike as text, so every
+    string is first given a leading ``s``; the first character of a value then tells its type.
     """
-    marked = F.regexp_replace(text, _STRING_LITERAL, '"s$1"')
 
     def describe(entry: Column) -> Column:
-        first = F.left(entry["value"], F.lit(1))
+        first = F.substring(entry["value"], 1, 1)
         json_type = (
             F.when(first.isNull(), "null")
             .when(first == "s", "string")
@@ -77,4 +101,5 @@ def typed_fields(text: Column) -> Column:
             F.when(first == "s", F.substr(entry["value"], F.lit(2))).alias("string_value"),
         )
 
-    return F.transform(_last_of_each_name(F.from_json(marked, "map<string, string>")), describe)
+    marked = F.from_json(F.regexp_replace(text, _STRING, '"s$1"'), "map<string, string>")
+    return F.transform(_once(F.map_entries(marked), _last_of_each_key), describe)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def first_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Column
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **aggregates: Column
 ) -> DataFrame:
     """The smallest row of each group by ``order``, nulls first, plus any named ``aggregates``.
 

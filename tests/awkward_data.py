@@ -39,6 +39,7 @@ ODD_TIMES = [None, -1, "n/a", "startup", 1.5, 10**18, "17\n", "0005"]
 
 _ARROW_TYPES = {
     "BIGINT": pa.int64(),
+    "DOUBLE": pa.float64(),
     "STRING": pa.string(),
     "BOOLEAN": pa.bool_(),
     "TIMESTAMP": pa.timestamp("us", "UTC"),

@@ -3,7 +3,8 @@
 import importlib
 import math
 import pkgutil
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,19 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[dict | tuple]) -> Dat
     return spark.createDataFrame(arrow_table(schema, dicts))
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change settings of the shared session for one block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def find_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
     """The library's function of this name."""
     for module in pkgutil.walk_packages(firstlight.__path__, "firstlight."):

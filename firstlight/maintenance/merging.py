@@ -9,9 +9,9 @@ from firstlight.operators.logs import is_usable
 from firstlight.outputs import DETAIL, SEEN_SETS
 from firstlight.schemas import DEVICE_DAY, LAUNCH_SCHEMA, SEEN_SET_PREFIX
 from firstlight.session import cached, checkpoint
+from firstlight.sources.lookups import stored_for_days
 from firstlight.sources.store import Store, Table
 from firstlight.sources.tables import read_table
-from firstlight.streaming.state import stored_for_days
 
 UNUSABLE_LAUNCHES = Table("unusable_launches", LAUNCH_SCHEMA, day_column=None, key=("log_id",))
 

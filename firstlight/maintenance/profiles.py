@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from firstlight.functions.fields import filled
 from firstlight.operators.logs import EVENT_ORDER, usable
 from firstlight.schemas import STARTUP
+from firstlight.sources.lookups import first_deliveries, narrow, receipts_table
 from firstlight.sources.store import Store, Table
 from firstlight.sources.tables import read_table
 from firstlight.streaming.replay import split_by_arrival
-from firstlight.streaming.state import first_deliveries, narrow, receipts_table
 
 _SOURCED = "STRUCT<ts BIGINT, log_id BIGINT, value STRING>"
 

@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from firstlight.functions import clock
 from firstlight.models.classifier import Classifier
 from firstlight.models.evaluation import classifier_quality, first_test_day, report_quality
-from firstlight.operators.logs import messages, usable
+from firstlight.operators.logs import messages, product_actions, usable
 from firstlight.operators.ordered import asof_join
 from firstlight.operators.skew import salted_join
-from firstlight.plans.behaviour.products import product_actions
 from firstlight.schemas import CART, CLICK
 from firstlight.session import checkpoint, new_work_folder
 from firstlight.sources.files import Folder

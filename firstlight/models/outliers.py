@@ -7,7 +7,6 @@ many accounts with few launches.
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +16,7 @@ from firstlight.functions import clock
 from firstlight.models.behaviour import behaviour_features
 from firstlight.models.classifier import MODEL_FILE
 from firstlight.models.evaluation import save_json
+from firstlight.operators.moments import inner_products
 from firstlight.operators.ranking import top_per_key
 from firstlight.session import checkpoint, new_work_folder
 from firstlight.sources.files import Folder
@@ -42,16 +42,12 @@ class Norm:
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str]) -> "Norm":
         """Estimate both in one aggregation."""
-        size = len(features)
-        pairs = list(combinations_with_replacement(range(size), 2))
-        products = [F.col(features[i]) * F.col(features[j]) for i, j in pairs]
-        moments = rows.agg(*(F.zeroifnull(F.avg(term)) for term in (*features, *products))).first()
-        means = list(moments[:size])
-        covariance = np.zeros((size, size))
-        for (i, j), product in zip(pairs, moments[size:], strict=True):
-            covariance[i, j] = covariance[j, i] = product - means[i] * means[j]
-        precision = np.linalg.inv(covariance + MIN_VARIANCE * np.eye(size))
-        return cls(list(features), means, precision.tolist())
+        sums = inner_products(rows.select(F.lit(1.0), *features))
+        moments = sums / max(sums[0, 0], 1)
+        means = moments[0, 1:]
+        covariance = moments[1:, 1:] - np.outer(means, means)
+        precision = np.linalg.inv(covariance + MIN_VARIANCE * np.eye(len(features)))
+        return cls(list(features), means.tolist(), precision.tolist())
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``score``, the distance, and ``reason``, the feature that adds most to it."""

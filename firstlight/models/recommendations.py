@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from firstlight.functions import clock
 from firstlight.models.evaluation import first_test_day, report_quality
 from firstlight.models.tastes import Tastes, learn_tastes
+from firstlight.operators.logs import product_actions
 from firstlight.operators.ordered import with_running_sums
 from firstlight.operators.ranking import top_per_key
 from firstlight.operators.skew import salted_join
-from firstlight.plans.behaviour.products import product_actions
 from firstlight.schemas import CART, CLICK, FAVOR
 from firstlight.session import checkpoint, new_work_folder, written
 from firstlight.sources.files import Folder

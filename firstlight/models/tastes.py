@@ -4,9 +4,10 @@ Each iteration is two joins and two aggregations over the distinct (device, prod
 the cost is linear in the data and no pairs of products or devices are ever formed.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firstlight.operators.skew import largest_group, salted_join
@@ -33,53 +34,68 @@ class Tastes(NamedTuple):
     scores: DataFrame
 
 
-def learn_tastes(pairs: DataFrame, tastes: int = TASTES, iterations: int = ITERATIONS) -> Tastes:
-    """Give each ``mid`` its likeliest taste, and each taste its chance of picking each ``itemid``."""
-    names = [f"taste_{number}" for number in range(tastes)]
-    most_products, most_devices = largest_group(pairs, "mid"), largest_group(pairs, "itemid")
+class _Steps:
+    """The two steps of EM. Both tables have a column per taste; the expressions are built once."""
+
+    def __init__(self, pairs: DataFrame, names: list[str]) -> None:
+        self._pairs = pairs
+        self._largest = {key: largest_group(pairs, key) for key in ("mid", "itemid")}
+
+        def each_taste(value: Callable[[str], Column]) -> list[Column]:
+            return [value(name).alias(name) for name in names]
 
-    def product_chances(memberships: DataFrame) -> DataFrame:
         influence = F.least(F.lit(1.0), INFLUENCE_PRODUCTS / F.col("products"))
-        counts = checkpoint(
-            salted_join(pairs, memberships, ["mid"], largest_key=most_products)
-            .groupBy("itemid")
-            .agg(F.count("*").alias("all"), *(F.sum(influence * F.col(n)).alias(n) for n in names))
-        )
-        # One struct of totals, so that the generated code is the same in every iteration.
-        totals = counts.agg(F.struct(*(F.sum(n).alias(n) for n in ("all", *names)))).scalar()
-        total = F.col("totals")
+        self._counts = each_taste(lambda name: F.sum(influence * F.col(name)))
+        self._totals = F.struct(F.sum("all").alias("all"), *each_taste(F.sum))
+        total = F.col("total")
         prior = PRIOR_INTERACTIONS * F.col("all") / total["all"]
-        return counts.withColumn("totals", totals).select(
-            "itemid",
-            *(((F.col(n) + prior) / (total[n] + PRIOR_INTERACTIONS)).alias(n) for n in names),
+        self._log_chances = each_taste(
+            lambda name: F.log((F.col(name) + prior) / (total[name] + PRIOR_INTERACTIONS))
         )
 
-    def device_memberships(chances: DataFrame) -> DataFrame:
-        evidence = F.least(F.count("*"), F.lit(EVIDENCE_PRODUCTS))
-        log_chances = chances.select("itemid", *(F.log(n).alias(n) for n in names))
+        evidence = F.least(F.count("*"), F.lit(EVIDENCE_PRODUCTS)) / F.count("*")
+        self._likelihoods = each_taste(lambda name: F.exp(evidence * F.sum(name)))
+        self._all_likelihoods = sum(map(F.col, names))
+        self._shares = each_taste(lambda name: F.col(name) / total)
+
+    def _pairs_with(self, table: DataFrame, key: str) -> DataFrame:
+        return salted_join(self._pairs, table, [key], largest_key=self._largest[key])
+
+    def log_chances(self, memberships: DataFrame) -> DataFrame:
+        """Per product, the logarithm of each taste's chance of picking it."""
+        by_product = self._pairs_with(memberships, "mid").groupBy("itemid")
+        counts = checkpoint(by_product.agg(F.count("*").alias("all"), *self._counts))
+        with_total = counts.withColumn("total", counts.agg(self._totals).scalar())
+        return with_total.select("itemid", *self._log_chances)
+
+    def memberships(self, log_chances: DataFrame) -> DataFrame:
+        """Per device, its number of ``products`` and the chance that it has each taste."""
         return (
-            salted_join(pairs, log_chances, ["itemid"], largest_key=most_devices)
+            self._pairs_with(log_chances, "itemid")
             .groupBy("mid")
-            .agg(
-                F.count("*").alias("products"),
-                *(F.exp(evidence * F.avg(n)).alias(n) for n in names),
-            )
-            .withColumn("total", sum(F.col(n) for n in names))
-            .select("mid", "products", *((F.col(n) / F.col("total")).alias(n) for n in names))
+            .agg(F.count("*").alias("products"), *self._likelihoods)
+            .withColumn("total", self._all_likelihoods)
+            .select("mid", "products", *self._shares)
         )
 
+
+def learn_tastes(pairs: DataFrame, tastes: int = TASTES, iterations: int = ITERATIONS) -> Tastes:
+    """Find each ``mid``'s likeliest taste, and each taste's chance of picking each ``itemid``."""
+    names = [f"taste_{number}" for number in range(tastes)]
+    steps = _Steps(pairs, names)
     first_guess = F.pmod(F.xxhash64("mid"), F.lit(tastes))
     memberships = pairs.groupBy("mid").agg(
         F.count("*").alias("products"),
-        *((first_guess == number).cast("double").alias(n) for number, n in enumerate(names)),
+        *((first_guess == number).cast("double").alias(name) for number, name in enumerate(names)),
     )
     for _ in range(iterations):
-        chances = product_chances(memberships)
-        memberships = device_memberships(chances)
+        log_chances = steps.log_chances(memberships)
+        memberships = steps.memberships(log_chances)
 
     by_taste = F.array(*names)
     likeliest = (F.array_position(by_taste, F.array_max(by_taste)) - 1).cast("int")
+    scores = F.posexplode(F.transform(by_taste, F.exp)).alias("taste", "score")
     return Tastes(
         memberships.select("mid", likeliest.alias("taste"), "products"),
-        chances.select("itemid", F.posexplode(by_taste).alias("taste", "score")),
+        log_chances.select("itemid", scores),
     )

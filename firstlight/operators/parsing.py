@@ -63,6 +63,11 @@ def is_valid() -> Column:
     return F.col("status") == OK
 
 
+def only_if_invalid(text: str) -> Column:
+    """The raw text of a parsed row where the quarantine needs it, and null elsewhere."""
+    return F.when(~is_valid(), F.col(text))
+
+
 def add_log_date_hour(rows: DataFrame, time_zone: str = clock.UTC) -> DataFrame:
     """Add the wall-clock ``log_date`` and ``log_hour`` of ``ts``."""
     return rows.withColumns(

@@ -6,16 +6,19 @@ number, and lineage is cut by a checkpoint only after each such sweep.
 """
 
 from collections.abc import Callable
-from itertools import combinations_with_replacement
+from itertools import pairwise
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firstlight.operators.moments import inner_products
 from firstlight.operators.skew import largest_group, salted_join
 from firstlight.session import checkpoint, new_work_folder, written
 
-STEPS_PER_SWEEP = 6
+STEPS_PER_SWEEP = 8
+
+_TERMS = [f"term_{step}" for step in range(STEPS_PER_SWEEP + 1)]
 
 
 def _follower(links: DataFrame, nodes: DataFrame) -> Callable[[DataFrame], DataFrame]:
@@ -71,49 +74,43 @@ def fixed_point(links: DataFrame, constants: DataFrame, tolerance: float) -> Dat
     extrapolation). Sweeps go on until no node's equation is off by more than ``tolerance``.
     """
     follow = _follower(links, constants)
-    state = constants.select("node", F.lit(0.0).alias("value"), F.col("constant").alias("term_0"))
+    kept = [F.sum(F.when(F.col("own"), F.col(name))).alias(name) for name in ("value", *_TERMS)]
+    sent_on = [
+        F.sum(F.zeroifnull("weight") * F.col(term)).alias(following)
+        for term, following in pairwise(_TERMS)
+    ]
+    state = constants.select("node", F.lit(0.0).alias("value"), F.col("constant").alias(_TERMS[0]))
     residual = best = _largest_residual(state)
     while residual > tolerance:
-        for step in range(STEPS_PER_SWEEP):
-            kept = [F.sum(F.when(F.col("own"), F.col(name))).alias(name) for name in state.columns[1:]]
-            received = F.sum(F.zeroifnull("weight") * F.col(f"term_{step}"))
-            state = follow(state).groupBy(F.col("target").alias("node"))
-            state = state.agg(*kept, received.alias(f"term_{step + 1}"))
+        for step, received in enumerate(sent_on):
+            arrivals = follow(state).groupBy(F.col("target").alias("node"))
+            state = arrivals.agg(*kept[: step + 2], received)
         terms = checkpoint(state)
         state = _add_terms(terms, _best_corrections(terms))
         residual = _largest_residual(state)
         # Extrapolation alone can stall. The plain series cannot, so it takes over in that case.
         if not residual <= best / 2:
-            state = _add_terms(terms, [0.0] * STEPS_PER_SWEEP)
+            state = _add_terms(terms, np.zeros(STEPS_PER_SWEEP))
             residual = _largest_residual(state)
         best = min(best, residual)
-    return state.select("node", (F.col("value") + F.col("term_0")).alias("value"))
-
-
-def _term(step: int) -> Column:
-    return F.col(f"term_{step}")
+    return state.select("node", (F.col("value") + F.col(_TERMS[0])).alias("value"))
 
 
 def _largest_residual(state: DataFrame) -> float:
-    return state.agg(F.max(F.abs(_term(0)))).first()[0] or 0.0
+    return state.agg(F.max(F.abs(_TERMS[0]))).first()[0] or 0.0
 
 
-def _best_corrections(terms: DataFrame) -> list[float]:
+def _best_corrections(terms: DataFrame) -> np.ndarray:
     """How much more of each term to add so that the sum of squared residuals is least."""
-    vectors = [_term(step) - _term(step + 1) for step in range(STEPS_PER_SWEEP)]
-    vectors.append(_term(STEPS_PER_SWEEP))
-    pairs = list(combinations_with_replacement(range(len(vectors)), 2))
-    sums = terms.agg(*(F.sum(vectors[i] * vectors[j]) for i, j in pairs)).first()
-    products = np.zeros((len(vectors), len(vectors)))
-    for (i, j), product in zip(pairs, sums, strict=True):
-        products[i, j] = products[j, i] = product
-    return np.linalg.lstsq(products[:-1, :-1], products[:-1, -1], rcond=1e-14)[0].tolist()
+    drops = [F.col(term) - F.col(following) for term, following in pairwise(_TERMS)]
+    products = inner_products(terms.select(*drops, _TERMS[-1]))
+    return np.linalg.lstsq(products[:-1, :-1], products[:-1, -1], rcond=1e-14)[0]
 
 
-def _add_terms(terms: DataFrame, corrections: list[float]) -> DataFrame:
+def _add_terms(terms: DataFrame, corrections: np.ndarray) -> DataFrame:
     """Add the terms to the values. The residual that is left starts the next series."""
-    value, residual = F.col("value"), _term(STEPS_PER_SWEEP)
-    for step, correction in enumerate(corrections):
-        value += (1 + correction) * _term(step)
-        residual -= correction * (_term(step) - _term(step + 1))
-    return terms.select("node", value.alias("value"), residual.alias("term_0"))
+    value, residual = F.col("value"), F.col(_TERMS[-1])
+    for correction, (term, following) in zip(corrections.tolist(), pairwise(_TERMS), strict=True):
+        value += (1 + correction) * F.col(term)
+        residual -= correction * (F.col(term) - F.col(following))
+    return terms.select("node", value.alias("value"), residual.alias(_TERMS[0]))

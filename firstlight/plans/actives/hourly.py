@@ -27,12 +27,12 @@ class HourlyReport(NamedTuple):
 
 
 def _count_by_first_hour(launches: DataFrame, *groups: str) -> DataFrame:
-    """Devices per group, ``day`` and ``hour``, where ``local`` is the wall clock at ``ts``."""
+    """``devices`` and their ``rows`` per group, ``day`` and ``hour`` of the wall clock ``local``."""
     return (
         launches.groupBy(*groups, clock.day_number("local").alias("day"), "mid")
-        .agg(clock.hour_number(F.min_by("local", "ts")).alias("hour"))
+        .agg(clock.hour_number(F.min_by("local", "ts")).alias("hour"), F.count("*").alias("rows"))
         .groupBy(*groups, "day", "hour")
-        .agg(F.count("*").alias("devices"))
+        .agg(F.count("*").alias("devices"), F.sum("rows").alias("rows"))
     )
 
 
@@ -65,14 +65,12 @@ def hourly_report(
     are counted in the same pass, as one group without a device or day; rows without a time
     belong to no day and are always among them.
     """
-    local = clock.wall_clock(F.when(is_usable(), F.col("ts")), time_zone)
-    hours = checkpoint(
-        logs.where(F.col("ts").isNull() | _within_days(time_zone, first_day, last_day))
-        .groupBy(clock.day_number(local).alias("day"), F.when(is_usable(), F.col("mid")))
-        .agg(clock.hour_number(F.min_by(local, "ts")).alias("hour"), F.count("*").alias("rows"))
-        .groupBy("day", "hour")
-        .agg(F.count("*").alias("devices"), F.sum("rows").alias("rows"))
+    launches = logs.where(F.col("ts").isNull() | _within_days(time_zone, first_day, last_day)).select(
+        "ts",
+        F.when(is_usable(), F.col("mid")).alias("mid"),
+        F.when(is_usable(), clock.wall_clock("ts", time_zone)).alias("local"),
     )
+    hours = checkpoint(_count_by_first_hour(launches))
     unusable = hours.where(F.col("day").isNull()).first()
     left_out = unusable["rows"] if unusable else 0
     logger.info("left out %d rows without a device or a time", left_out)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstlight.functions import clock
-from firstlight.operators.logs import EVENT_ORDER, VISIT_GAP_MS, messages, usable
+from firstlight.operators.logs import EVENT_ORDER, VISIT_GAP_MS, messages, product_actions
 from firstlight.operators.ordered import with_neighbours
 from firstlight.operators.ranking import top_per_key
 from firstlight.operators.skew import salted_join
@@ -16,11 +16,6 @@ AREA_CHART_PLACES = 10
 NEXT_ITEM_PLACES = 5
 
 
-def product_actions(events: DataFrame, *actions: str) -> DataFrame:
-    """The usable events in which a device did one of ``actions`` to a known product."""
-    return usable(events).where(F.col("evid").isin(*actions) & F.col("itemid").isNotNull())
-
-
 def daily_funnel(events: DataFrame) -> DataFrame:
     """Per day, the journeys (device and product) that go from click to cart to coupon in order.
 

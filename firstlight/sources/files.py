@@ -22,8 +22,10 @@ class Folder:
         """Whether the folder holds a file or folder of this name."""
         return self._fs.exists(self._child(name))
 
-    def names_in(self, name: str) -> list[str]:
-        """The names of everything directly inside a subfolder."""
+    def names_in(self, name: str = "") -> list[str]:
+        """The names of everything directly inside the folder or a subfolder, if it exists."""
+        if not self.exists(name):
+            return []
         return [status.getPath().getName() for status in self._fs.listStatus(self._child(name))]
 
     def read_json(self, name: str) -> Any:
@@ -36,10 +38,50 @@ class Folder:
 
     def publish_json(self, name: str, content: Any) -> bool:
         """Create a JSON file that appears whole or not at all. False if the name is taken."""
-        draft = self._child(f".draft-{uuid.uuid4().hex}")
+        if self.exists(name):
+            return False
+        draft = self._child(f"{name}.draft-{uuid.uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
             stream.write(json.dumps(content).encode())
         finally:
             stream.close()
-        return not self.exists(name) and self._fs.rename(draft, self._child(name))
+        published = not self.exists(name) and self._fs.rename(draft, self._child(name))
+        if not (published or self.exists(name)):
+            raise OSError(f"could not create {self.path}/{name}")
+        return published
+
+
+class NumberedFiles:
+    """JSON files numbered from 1 without gaps, a thousand to a subfolder so that listings are short."""
+
+    def __init__(self, folder: Folder) -> None:
+        self._folder = folder
+        self._seen = 0
+
+    @staticmethod
+    def _name(number: int) -> str:
+        return f"{number // 1000:09d}/{number % 1000:03d}.json"
+
+    def latest(self) -> int:
+        """The greatest number so far, or 0. Old files need not exist any more."""
+        number = self._seen or self._latest_listed()
+        while self._folder.exists(self._name(number + 1)):
+            number += 1
+        self._seen = number
+        return number
+
+    def _latest_listed(self) -> int:
+        for thousand in sorted(filter(str.isdigit, self._folder.names_in()), reverse=True):
+            names = [name for name in self._folder.names_in(thousand) if name.endswith(".json")]
+            if names:
+                return int(thousand + max(names).removesuffix(".json"))
+        return 0
+
+    def read(self, number: int) -> Any:
+        """The content of one file."""
+        return self._folder.read_json(self._name(number))
+
+    def publish(self, number: int, content: Any) -> bool:
+        """Create one file. False if another writer has taken the number."""
+        return self._folder.publish_json(self._name(number), content)

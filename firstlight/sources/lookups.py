@@ -1,4 +1,4 @@
-"""Look up the part of a job's stored state that one micro-batch can affect.
+"""Find the part of a stored table that one batch of new rows can affect.
 
 Jobs that must be exact in any reading order keep their state in tables, because a watermark
 would drop whatever is read too far out of order. A batch pays for the recent stretch of state
@@ -6,7 +6,7 @@ that it touches, not for the history: days are pruned by folder, times by Parque
 devices by a semi-join.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -32,10 +32,15 @@ def narrow(stored: DataFrame, batch: DataFrame, batch_rows: int, *keys: str) ->
     return stored.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_hash"), "left_semi")
 
 
+def rows_by_day(batch: DataFrame) -> dict[str, int]:
+    """The batch's number of rows for each ``log_date``."""
+    return dict(batch.groupBy("log_date").count().collect())
+
+
 def stored_for_days(snapshot: Snapshot, table: Table, batch: DataFrame, *keys: str) -> DataFrame:
-    """The rows of ``table`` on the batch's own ``log_date`` values, narrowed by ``keys``."""
-    rows_by_day = dict(batch.groupBy("log_date").count().collect())
-    return narrow(snapshot.read(table, rows_by_day), batch, sum(rows_by_day.values()), *keys)
+    """The rows of ``table`` on the batch's own days, narrowed by ``keys``."""
+    days = rows_by_day(batch) if snapshot.parts_of(table) else {}
+    return narrow(snapshot.read(table, days), batch, sum(days.values()), *keys)
 
 
 @dataclass(frozen=True)
@@ -47,7 +52,7 @@ class Extent:
     high: int
 
     @classmethod
-    def of(cls, batch: DataFrame, time: Column | str = "ts") -> "Extent":
+    def of(cls, batch: DataFrame, time: str = "ts") -> "Extent":
         """Measure a batch. An empty one has no rows and an empty range."""
         rows, low, high = batch.agg(F.count("*"), F.min(time), F.max(time)).first()
         return cls(rows, low, high) if rows else cls(0, 0, -1)
@@ -65,7 +70,7 @@ class Extent:
         return F.col(time).between(self.low, self.high)
 
     def stored(self, snapshot: Snapshot, table: Table, time: str) -> DataFrame:
-        """The rows of ``table`` whose ``time`` lies in the range. Its days must follow ``time``."""
+        """The rows of ``table`` whose ``time`` is in the range. Its days must follow ``time``."""
         days = None
         if table.day_column:
             first, last = clock.date_at(self.low), clock.date_at(self.high)
@@ -75,20 +80,25 @@ class Extent:
 
 def receipts_table(name: str) -> Table:
     """A table of the messages that a job has counted, by day of arrival."""
-    return Table(name, "feed STRING, log_id BIGINT, arrived BIGINT, arrival_date STRING", "arrival_date")
+    schema = "feed STRING, log_id BIGINT, arrived BIGINT, arrival_date STRING"
+    return Table(name, schema, day_column="arrival_date")
 
 
 @contextmanager
-def first_deliveries(batch: DataFrame, changes: Transaction, receipts: Table) -> Iterator[DataFrame]:
+def first_deliveries(
+    batch: DataFrame, changes: Transaction, receipts: Table
+) -> Iterator[DataFrame]:
     """The batch's messages (by ``feed`` and ``log_id``) that have no receipt yet, once each.
 
     Copies share their arrival time, so only receipts from the batch's own stretch of arrivals
     are read. While a feed is read in order, those are next to none.
     """
-    messages = batch.withColumn("arrived", F.unix_millis("arrived_at"))
+    messages = batch.withColumn("arrived", F.unix_millis("arrived_at")).drop("arrived_at")
     known = Extent.of(messages, "arrived").stored(changes, receipts, "arrived")
-    with cached(messages.distinct().join(known, ["feed", "log_id"], "left_anti")) as fresh:
-        changes.append(receipts, fresh.withColumn("arrival_date", clock.log_date("arrived")))
+    with (
+        cached(messages.distinct().join(known, ["feed", "log_id"], "left_anti")) as fresh,
+        changes.appending(receipts, fresh.withColumn("arrival_date", clock.log_date("arrived"))),
+    ):
         yield fresh
 
 

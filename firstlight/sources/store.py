@@ -4,7 +4,7 @@ Jobs here write several tables per step and may be stopped at any moment. So dat
 written to new folders, and a numbered JSON file lists the folders that count::
 
     <root>/<table>/<write>/day=2024-02-19/part-....parquet
-    <root>/_commits/000000000042.json
+    <root>/_commits/000000000/042.json
 
 A step that dies before its commit has changed nothing, and a step that has committed is
 recognised by the marks that it left. No file is ever deleted: ``released_folders`` lists what
@@ -14,16 +14,19 @@ the tables no longer use, for the storage's own clean-up.
 import uuid
 from collections import defaultdict
 from collections.abc import Collection, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from firstlight.session import new_work_folder
-from firstlight.sources.files import Folder
+from firstlight.sources.files import Folder, NumberedFiles
 
 VERSION = "_version"
 REMOVED = "_removed"
@@ -47,10 +50,15 @@ class Table:
     day_column: str | None = "log_date"
     key: tuple[str, ...] = ()
 
+    @cached_property
+    def file_schema(self) -> StructType:
+        """The columns, the version that wrote the row and whether it removes its key."""
+        return StructType.fromDDL(f"{self.schema}, {VERSION} BIGINT, {REMOVED} BOOLEAN")
+
     @property
     def columns(self) -> list[str]:
         """The column names in order."""
-        return StructType.fromDDL(self.schema).names
+        return self.file_schema.names[:-2]
 
 
 class Part(NamedTuple):
@@ -70,7 +78,7 @@ class Snapshot:
     spark: SparkSession
     root: Folder
     version: int
-    parts: list[Part]
+    parts: set[Part]
     marks: dict[str, int]
 
     def days(self, table: Table) -> list[str]:
@@ -82,16 +90,17 @@ class Snapshot:
         wanted = None if days is None else set(days)
         return [
             part
-            for part in self.parts
+            for part in sorted(self.parts, key=lambda part: part.path)
             if part.table == table.name and (wanted is None or part.day in wanted)
         ]
 
     def scan(self, table: Table, parts: Collection[Part]) -> DataFrame:
-        """The rows in ``parts`` as written, each with the version that wrote it."""
-        schema = StructType.fromDDL(f"{table.schema}, {VERSION} BIGINT, {REMOVED} BOOLEAN")
+        """The rows in ``parts`` as they were written."""
         if not parts:
-            return self.spark.range(1).select(F.inline(F.array(F.lit(None).cast(schema)))).limit(0)
-        return self.spark.read.schema(schema).parquet(*(f"{self.root.path}/{p.path}" for p in parts))
+            no_row = F.array(F.lit(None).cast(table.file_schema))
+            return self.spark.range(1).select(F.inline(no_row)).limit(0)
+        paths = [f"{self.root.path}/{part.path}" for part in parts]
+        return self.spark.read.schema(table.file_schema).parquet(*paths)
 
     def read(self, table: Table, days: Collection[str] | None = None) -> DataFrame:
         """The current rows of ``table``. With ``days``, no other day's folder is even listed."""
@@ -110,14 +119,16 @@ class Transaction(Snapshot):
         In a table with a key they replace the rows of the same key, or remove them where a
         ``_removed`` column is true. One transaction may change a key once.
         """
-        self._merge_small_parts(table)
+        self._merge_full_generations(table)
         return self.scan(table, self._write(table, self._stamped(rows))).drop(VERSION)
 
-    def replace_days(self, table: Table, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of every day in which they fall."""
-        earlier = self.parts_of(table)
-        days = {part.day for part in self._write(table, self._stamped(rows))}
-        self._release([part for part in earlier if part.day in days])
+    @contextmanager
+    def appending(self, table: Table, rows: DataFrame) -> Iterator[None]:
+        """Append ``rows`` while a ``with`` block works on other tables."""
+        with ThreadPoolExecutor(max_workers=1) as pool:
+            write = pool.submit(inheritable_thread_target(self.spark)(self.append), table, rows)
+            yield
+            write.result()
 
     def revise(self, table: Table, before: DataFrame, after: DataFrame) -> DataFrame:
         """Put ``after`` in the place of the stored rows ``before``, writing only what differs."""
@@ -133,50 +144,52 @@ class Transaction(Snapshot):
         )
         return self.append(table, changes)
 
+    def replace_days(self, table: Table, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of every day in which they fall."""
+        earlier = self.parts_of(table)
+        days = {part.day for part in self._write(table, self._stamped(rows))}
+        self.parts -= {part for part in earlier if part.day in days}
+
     def drop_days(self, table: Table, days: Collection[str]) -> None:
         """Remove all rows of ``days``."""
-        self._release(self.parts_of(table, days))
+        self.parts -= set(self.parts_of(table, days))
 
-    def _merge_small_parts(self, table: Table) -> None:
-        """Merge a day's folders once ``MERGE_FAN_IN`` of them are of the same generation.
+    def merge_parts(self, table: Table, parts: Collection[Part]) -> None:
+        """Rewrite ``parts`` as one folder per day. What readers see stays the same."""
+        generation = max(part.generation for part in parts) + 1
+        self._write(table, _latest_changes(table, self.scan(table, parts)), generation)
+        self.parts -= set(parts)
 
-        However often a stream writes, a day then has few folders and a row is rewritten few times.
-        """
+    def _merge_full_generations(self, table: Table) -> None:
+        """However often a stream writes, a day keeps few folders and a row is rewritten rarely."""
         generations = defaultdict(list)
         for part in self.parts_of(table):
             generations[part.day, part.generation].append(part)
-        for (_, generation), parts in generations.items():
+        for parts in generations.values():
             if len(parts) >= MERGE_FAN_IN:
-                rows = self.scan(table, parts)
-                self._write(table, _latest_changes(table, rows), generation + 1)
-                self._release(parts)
+                self.merge_parts(table, parts)
 
     def _stamped(self, rows: DataFrame) -> DataFrame:
         removed = F.col(REMOVED) if REMOVED in rows.columns else F.lit(False)
         return rows.withColumns({VERSION: F.lit(self.version), REMOVED: removed})
 
-    def _release(self, parts: Collection[Part]) -> None:
-        released = set(parts)
-        self.parts = [part for part in self.parts if part not in released]
-
-    def _write(self, table: Table, rows: DataFrame, generation: int = 0) -> list[Part]:
+    def _write(self, table: Table, rows: DataFrame, generation: int = 0) -> set[Part]:
         path = f"{table.name}/{self.version:012d}-{uuid.uuid4().hex[:12]}"
-        schema = self.scan(table, []).schema
-        rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in schema))
+        rows = rows.selectExpr(
+            *(f"CAST({f.name} AS {f.dataType.simpleString()})" for f in table.file_schema)
+        )
         # Rebalancing splits a large day over many tasks and gathers a small one into one file.
         if table.day_column is None:
             rows.hint("rebalance").write.parquet(f"{self.root.path}/{path}")
-            parts = [Part(table.name, None, path, self.version, generation)]
+            folders = {None: path}
         else:
             laid_out = rows.withColumn("day", _folder_label(F.col(table.day_column)))
             writer = laid_out.hint("rebalance", "day").write.partitionBy("day")
             writer.parquet(f"{self.root.path}/{path}")
-            parts = [
-                Part(table.name, _day_of_folder(name), f"{path}/{name}", self.version, generation)
-                for name in self.root.names_in(path)
-                if name.startswith("day=")
-            ]
-        self.parts = self.parts + parts
+            names = [name for name in self.root.names_in(path) if name.startswith("day=")]
+            folders = {_day_of_folder(name): f"{path}/{name}" for name in names}
+        parts = {Part(table.name, *folder, self.version, generation) for folder in folders.items()}
+        self.parts |= parts
         return parts
 
 
@@ -186,21 +199,18 @@ class Store:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = Folder(spark, root)
-        self._commits = Folder(spark, f"{self.root.path}/_commits")
-        self._known_version = 0
+        self._commits = NumberedFiles(Folder(spark, f"{self.root.path}/_commits"))
 
     @classmethod
     def in_work_folder(cls, spark: SparkSession, purpose: str) -> "Store":
         """A new, empty store in the cluster's shared folder."""
         return cls(spark, new_work_folder(spark, purpose))
 
-    def snapshot(self, version: int | None = None) -> Snapshot:
-        """The tables as of the latest commit, or of an earlier one."""
-        version = self._latest_version() if version is None else version
-        if version == 0:
-            return Snapshot(self.spark, self.root, 0, [], {})
-        commit = self._commits.read_json(_commit_name(version))
-        parts = [Part(*part) for part in commit["parts"]]
+    def snapshot(self) -> Snapshot:
+        """The tables as of the latest commit."""
+        version = self._commits.latest()
+        commit = self._commits.read(version) if version else {"parts": [], "marks": {}}
+        parts = {Part(*part) for part in commit["parts"]}
         return Snapshot(self.spark, self.root, version, parts, commit["marks"])
 
     def read(self, table: Table, days: Collection[str] | None = None) -> DataFrame:
@@ -216,56 +226,36 @@ class Store:
     def transaction(self) -> Iterator[Transaction]:
         """Commit the changes made in a ``with`` block, or none of them if it raises."""
         base = self.snapshot()
-        changes = Transaction(self.spark, self.root, base.version + 1, base.parts, dict(base.marks))
+        changes = Transaction(self.spark, self.root, base.version + 1, {*base.parts}, {**base.marks})
         yield changes
-        self._commit(base, changes)
+        if (changes.parts, changes.marks) != (base.parts, base.marks):
+            self._commit(base, changes)
 
     def released_folders(self, since_version: int = 0) -> list[str]:
         """The folders given up by the commits after ``since_version``."""
         return [
             f"{self.root.path}/{path}"
-            for version in range(since_version + 1, self._latest_version() + 1)
-            for path in self._commits.read_json(_commit_name(version))["released"]
+            for version in range(since_version + 1, self._commits.latest() + 1)
+            for path in self._commits.read(version)["released"]
         ]
 
     def _commit(self, base: Snapshot, changes: Transaction) -> None:
         """Publish ``changes`` on top of whatever other writers did to other days meanwhile."""
-        released = set(base.parts) - set(changes.parts)
-        added = set(changes.parts) - set(base.parts)
-        marks = dict(changes.marks.items() - base.marks.items())
-        if not (released or added or marks):
-            return
+        released, added = base.parts - changes.parts, changes.parts - base.parts
         touched = {(part.table, part.day) for part in released | added}
-        while True:
+        latest = base
+        while not self._commits.publish(
+            latest.version + 1,
+            {
+                "parts": sorted((latest.parts - released) | added, key=lambda part: part.path),
+                "released": sorted(part.path for part in released),
+                "marks": latest.marks | dict(changes.marks.items() - base.marks.items()),
+            },
+        ):
             latest = self.snapshot()
-            clashes = touched & {(p.table, p.day) for p in set(latest.parts) ^ set(base.parts)}
+            clashes = touched & {(part.table, part.day) for part in latest.parts ^ base.parts}
             if clashes:
                 raise ConflictError(f"changed by another writer: {sorted(clashes, key=str)}")
-            commit = {
-                "parts": sorted((set(latest.parts) - released) | added, key=lambda p: p.path),
-                "released": sorted(part.path for part in released),
-                "marks": latest.marks | marks,
-            }
-            name = _commit_name(latest.version + 1)
-            if self._commits.publish_json(name, commit):
-                return
-            if not self._commits.exists(name):
-                raise OSError(f"could not publish {self._commits.path}/{name}")
-
-    def _latest_version(self) -> int:
-        """Versions have no gaps, so doubling and halving a step finds the last without a listing."""
-        version, step = self._known_version, 1
-        while step:
-            if self._commits.exists(_commit_name(version + step)):
-                version, step = version + step, step * 2
-            else:
-                step //= 2
-        self._known_version = version
-        return version
-
-
-def _commit_name(version: int) -> str:
-    return f"{version:012d}.json"
 
 
 def _latest_changes(table: Table, rows: DataFrame) -> DataFrame:

@@ -9,11 +9,11 @@ from firstlight.operators.dedup import dated_launches, first_unseen
 from firstlight.operators.logs import EVENT_ORDER
 from firstlight.outputs import DETAIL
 from firstlight.schemas import DEVICE_DAY, LAUNCH_SCHEMA
+from firstlight.sources.lookups import add_counts, rows_by_day, stored_for_days
 from firstlight.sources.store import Snapshot, Table, Transaction
 from firstlight.sources.tables import read_table
 from firstlight.streaming.job import Job
 from firstlight.streaming.replay import Replay
-from firstlight.streaming.state import add_counts, stored_for_days
 
 LATE_LAUNCHES = Table("late_launches", f"{LAUNCH_SCHEMA}, log_date STRING", None, key=("log_id",))
 LIVE_COUNTS = Table(
@@ -43,8 +43,8 @@ def start_late_limit(launches: DataFrame, job: Job, max_days_late: int = 1) -> S
     days_late = clock.day_number(F.unix_millis("arrived_at")) - clock.day_number("ts")
 
     def step(batch: DataFrame, changes: Transaction) -> None:
-        _record(batch.where(days_late <= max_days_late), changes)
-        changes.append(LATE_LAUNCHES, batch.where(days_late > max_days_late).distinct())
+        with changes.appending(LATE_LAUNCHES, batch.where(days_late > max_days_late).distinct()):
+            _record(batch.where(days_late <= max_days_late), changes)
 
     return job.start(_in_batches(launches, job), step)
 
@@ -74,7 +74,8 @@ def dau_stream_late_limit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _count_batch(batch: DataFrame, changes: Transaction) -> None:
     increases = _record(batch, changes).select(*LIVE_COUNTS.key, F.lit(1).alias("devices"))
-    add_counts(changes, LIVE_COUNTS, changes.read(LIVE_COUNTS), increases)
+    stored = changes.read(LIVE_COUNTS).where(F.col("log_date").isin(list(rows_by_day(increases))))
+    add_counts(changes, LIVE_COUNTS, stored, increases)
 
 
 def start_live_counts(launches: DataFrame, job: Job) -> StreamingQuery:

@@ -8,11 +8,11 @@ from firstlight.functions import clock
 from firstlight.functions.fields import if_filled
 from firstlight.operators.logs import is_late, is_usable
 from firstlight.schemas import CLICK, COUPON
+from firstlight.sources.lookups import Extent, narrow
 from firstlight.sources.store import Table, Transaction
 from firstlight.sources.tables import read_table
 from firstlight.streaming.job import Job
 from firstlight.streaming.replay import Replay
-from firstlight.streaming.state import Extent, narrow
 
 WINDOW_MINUTES = 5
 MIN_ACCOUNTS = 3

@@ -11,11 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 from firstlight.functions import clock
 from firstlight.operators.logs import is_usable
 from firstlight.operators.spans import merge_spans
+from firstlight.sources.lookups import Extent, narrow
 from firstlight.sources.store import REMOVED, Table, Transaction
 from firstlight.sources.tables import read_table
 from firstlight.streaming.job import Job
 from firstlight.streaming.replay import Replay
-from firstlight.streaming.state import Extent, narrow
 
 DORMANT_AFTER_MS = 7 * clock.DAY_MS
 

@@ -6,11 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from firstlight.functions import clock
 from firstlight.session import cached
+from firstlight.sources.lookups import stored_for_days
 from firstlight.sources.store import Table, Transaction
 from firstlight.sources.tables import read_table
 from firstlight.streaming.job import Job
 from firstlight.streaming.replay import Replay, split_by_arrival
-from firstlight.streaming.state import stored_for_days
 
 UPLOADS = Table(
     "uploads",

@@ -5,15 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from firstlight.functions import clock
-from firstlight.operators.logs import is_late
+from firstlight.operators.logs import is_late, product_actions
 from firstlight.operators.ranking import top_per_key
-from firstlight.plans.behaviour.products import product_actions
 from firstlight.schemas import CLICK
+from firstlight.sources.lookups import Extent, narrow
 from firstlight.sources.store import Table, Transaction
 from firstlight.sources.tables import read_table
 from firstlight.streaming.job import Job
 from firstlight.streaming.replay import Replay
-from firstlight.streaming.state import Extent, narrow
 
 CHART_PLACES = 5
 

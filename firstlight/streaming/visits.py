@@ -9,11 +9,11 @@ from firstlight.operators.logs import EVENT_ORDER, VISIT_GAP_MS, is_late, is_usa
 from firstlight.operators.ordered import asof_join
 from firstlight.operators.spans import merge_spans
 from firstlight.schemas import EVENT, STARTUP
+from firstlight.sources.lookups import Extent, first_deliveries, narrow, receipts_table
 from firstlight.sources.store import Table, Transaction
 from firstlight.sources.tables import read_feeds
-from firstlight.streaming.job import Job
+from firstlight.streaming.job import Job, Step
 from firstlight.streaming.replay import Replay
-from firstlight.streaming.state import Extent, first_deliveries, narrow, receipts_table
 
 FIRST_EVENT_WAIT_MS = 10 * clock.MINUTE_MS
 
@@ -45,12 +45,17 @@ MATCHABLE_EVENTS = Table(
 )
 
 
-def _both_feeds(launches: DataFrame, events: DataFrame) -> DataFrame:
-    return (
-        events.select(F.lit(EVENT).alias("feed"), *_FEED_COLUMNS, "evid")
-        .union(launches.select(F.lit(STARTUP), *_FEED_COLUMNS, F.lit(None)))
-        .where(is_usable())
+def _start_on_both(launches: DataFrame, events: DataFrame, job: Job, step: Step) -> StreamingQuery:
+    """Run ``step`` on the timely rows of both feeds, and set the late ones aside."""
+
+    def sort_out(batch: DataFrame, changes: Transaction) -> None:
+        with changes.appending(LATE_ROWS, batch.where(is_late()).distinct()):
+            step(batch.where(~is_late()), changes)
+
+    both = events.select(F.lit(EVENT).alias("feed"), *_FEED_COLUMNS, "evid").union(
+        launches.select(F.lit(STARTUP), *_FEED_COLUMNS, F.lit(None))
     )
+    return job.start(both.where(is_usable()), sort_out)
 
 
 def _replay_feeds(spark: SparkSession, data_dir: str) -> Replay:
@@ -58,14 +63,8 @@ def _replay_feeds(spark: SparkSession, data_dir: str) -> Replay:
     return Replay(launches.select(*_FEED_COLUMNS), events.select(*_FEED_COLUMNS, "evid"))
 
 
-def _set_late_rows_aside(batch: DataFrame, changes: Transaction) -> DataFrame:
-    changes.append(LATE_ROWS, batch.where(is_late()).distinct())
-    return batch.where(~is_late())
-
-
 def _extend_sessions(batch: DataFrame, changes: Transaction) -> None:
-    on_time = _set_late_rows_aside(batch, changes).drop("evid")
-    with first_deliveries(on_time, changes, SESSION_RECEIPTS) as fresh:
+    with first_deliveries(batch.drop("evid"), changes, SESSION_RECEIPTS) as fresh:
         extent = Extent.of(fresh)
         if not extent.rows:
             return
@@ -90,7 +89,7 @@ def start_sessions(launches: DataFrame, events: DataFrame, job: Job) -> Streamin
     The table is the state: a batch is merged into the stored sessions near it, so a delayed row
     can extend a session or join two.
     """
-    return job.start(_both_feeds(launches, events), _extend_sessions)
+    return _start_on_both(launches, events, job, _extend_sessions)
 
 
 def device_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +118,7 @@ def match_first_events(launches: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def _match_batch(batch: DataFrame, changes: Transaction) -> None:
-    rows = _set_late_rows_aside(batch, changes).withColumn("log_date", clock.log_date("ts"))
+    rows = batch.withColumn("log_date", clock.log_date("ts"))
     extent = Extent.of(rows)
     if not extent.rows:
         return
@@ -142,7 +141,7 @@ def start_first_events(launches: DataFrame, events: DataFrame, job: Job) -> Stre
 
     A launch is written at once and revised when an event, or an earlier event, turns up.
     """
-    return job.start(_both_feeds(launches, events), _match_batch)
+    return _start_on_both(launches, events, job, _match_batch)
 
 
 def startup_first_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,11 +8,11 @@ from firstlight.functions import clock
 from firstlight.operators.logs import is_late, is_usable
 from firstlight.plans.sketches.audiences import SKETCH_BITS
 from firstlight.schemas import EVENT, EVENT_SCHEMA
+from firstlight.sources.lookups import Extent, add_counts, first_deliveries, narrow, receipts_table
 from firstlight.sources.store import Table, Transaction
 from firstlight.sources.tables import read_table
 from firstlight.streaming.job import Job
 from firstlight.streaming.replay import Replay
-from firstlight.streaming.state import Extent, add_counts, first_deliveries, narrow, receipts_table
 
 COUNT_WINDOW_MS = 10 * clock.MINUTE_MS
 GAUGE_WINDOW = "60 minutes"
@@ -40,11 +40,11 @@ def _new_window_devices(on_time: DataFrame, changes: Transaction) -> DataFrame:
     extent = Extent.of(devices, "window_start")
     counted = extent.stored(changes, WINDOW_DEVICES, "window_start").drop("log_date")
     new = devices.distinct().subtract(narrow(counted, devices, extent.rows, "mid"))
-    return changes.append(WINDOW_DEVICES, new.withColumn("log_date", clock.log_date("window_start")))
+    dated = new.withColumn("log_date", clock.log_date("window_start"))
+    return changes.append(WINDOW_DEVICES, dated)
 
 
 def _count_batch(batch: DataFrame, changes: Transaction) -> None:
-    changes.append(LATE_EVENTS, batch.where(is_late()).distinct())
     events = batch.select(
         F.lit(EVENT).alias("feed"),
         "log_id",
@@ -55,7 +55,10 @@ def _count_batch(batch: DataFrame, changes: Transaction) -> None:
         is_late().alias("late"),
     )
     late = F.col("late")
-    with first_deliveries(events, changes, WINDOW_RECEIPTS) as fresh:
+    with (
+        changes.appending(LATE_EVENTS, batch.where(is_late()).distinct()),
+        first_deliveries(events, changes, WINDOW_RECEIPTS) as fresh,
+    ):
         devices = _new_window_devices(fresh.where(~late), changes)
         increases = fresh.select(
             *WINDOW_COUNTS.key,
@@ -64,7 +67,8 @@ def _count_batch(batch: DataFrame, changes: Transaction) -> None:
         ).unionByName(
             devices.select(*WINDOW_COUNTS.key, F.lit(1).alias("devices")), allowMissingColumns=True
         )
-        add_counts(changes, WINDOW_COUNTS, changes.read(WINDOW_COUNTS), increases)
+        stored = Extent.of(fresh, "window_start").stored(changes, WINDOW_COUNTS, "window_start")
+        add_counts(changes, WINDOW_COUNTS, stored, increases)
 
 
 def start_window_counts(events: DataFrame, job: Job) -> StreamingQuery:

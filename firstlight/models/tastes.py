@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firstlight.operators.skew import largest_group, salted_join
+from firstlight.operators.skew import SaltedTable
 from firstlight.session import checkpoint
 
 TASTES = 16

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from firstlight.functions import clock
 from firstlight.functions.fields import filled
+from firstlight.operators.ordered import with_neighbours
 
 ALLOWED_DELAY_MS = clock.HOUR_MS
 VISIT_GAP_MS = 30 * clock.MINUTE_MS
@@ -29,13 +30,24 @@ def usable(logs: DataFrame) -> DataFrame:
     return logs.where(is_usable()).withColumn("day", clock.day_number("ts"))
 
 
+def message_rows(logs: DataFrame, *columns: Column | str) -> DataFrame:
+    """``log_id``, ``mid``, ``ts`` and ``columns`` of each usable row, copies included."""
+    return usable(logs).select("log_id", "mid", "ts", *columns)
+
+
 def messages(logs: DataFrame, *columns: Column | str) -> DataFrame:
-    """``log_id``, ``mid``, ``ts`` and ``columns`` of each usable message, once.
+    """The same columns of each usable message, once.
 
     Rows that share a ``log_id`` are copies, so a distinct over the needed columns removes them,
     and does so before the shuffle however many there are.
     """
-    return usable(logs).select("log_id", "mid", "ts", *columns).distinct()
+    return message_rows(logs, *columns).distinct()
+
+
+def device_timelines(logs: DataFrame, *columns: Column | str) -> DataFrame:
+    """The ``messages``, each with its device's ``previous`` and ``next`` one as structs."""
+    rows = message_rows(logs, *columns)
+    return with_neighbours(rows, "mid", EVENT_ORDER, rows.drop("mid", *EVENT_ORDER).columns)
 
 
 def device_days(logs: DataFrame) -> DataFrame:

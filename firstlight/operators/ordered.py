@@ -1,54 +1,70 @@
-"""Operators on each key's rows in order, without ever sorting a whole key in one task.
+"""Operators on each key's rows in order, without ever sorting a hot key in one task.
 
-A key's timeline is cut into slices of fixed width, and windows run per slice. What has to cross
-the cuts travels in a second step that sees only a few rows per slice, so its size for one key
-is bounded by the length of the timeline and not by the key's share of the data.
+An ordinary key is one window. The timeline of a hot key is cut into slices of fixed width, and
+each slice is a window of its own. What a slice needs to know of the others is worked out from one
+summary row per slice, and joins the slice as a guest row that is dropped afterwards.
 
-``order`` starts with the integer column that is sliced and must be unique within a key.
+``order`` starts with the integer column that is sliced. Rows that are equal in key and order
+must be copies of each other, and come out once.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from firstlight.functions import clock
+from firstlight.operators.skew import ROWS_PER_SALT, HotKeys
 
-SLICE_MS = 10 * clock.MINUTE_MS
+
+@dataclass(frozen=True)
+class Slicing:
+    """Keys with more than ``hot_rows`` rows are cut into slices of ``width``."""
+
+    width: int = clock.MINUTE_MS
+    hot_rows: int = ROWS_PER_SALT
+
+    def split(self, rows: DataFrame, key: str, time: str) -> tuple[DataFrame, DataFrame]:
+        """The distinct rows of hot keys with their ``_slice``, and all other rows as they are.
+
+        Only a hot key can hold many copies of a row, so only its rows pay for a shuffle here.
+        """
+        hot, others = HotKeys.of(rows, [key], self.hot_rows).split(rows)
+        return hot.distinct().withColumn("_slice", clock.slot(time, self.width)), others
+
+
+BY_MINUTE = Slicing()
 
 
 def with_neighbours(
     rows: DataFrame,
     key: str,
     order: Sequence[str],
-    fields: Sequence[str],
-    offsets: Mapping[str, int],
-    slice_width: int = SLICE_MS,
+    fields: Sequence[str] = (),
+    slicing: Slicing = BY_MINUTE,
 ) -> DataFrame:
-    """Add a struct of ``fields`` for each named offset: 1 is the next row, -1 the one before.
+    """Add the structs ``previous`` and ``next``: ``order`` and ``fields`` of the adjoining rows.
 
-    A struct is null where the key has no such row.
+    They are null at the two ends of a key's rows.
     """
-    in_slice = Window.partitionBy(key, "_slice").orderBy(*order)
-    across_slices = Window.partitionBy(key).orderBy(*order)
-    record = F.struct(*fields)
-    reach = max(abs(offset) for offset in offsets.values())
-    near_cut = (
-        F.lag(order[0], reach).over(in_slice).isNull()
-        | F.lead(order[0], reach).over(in_slice).isNull()
-    )
-    local = rows.withColumn("_slice", clock.slot(order[0], slice_width)).withColumns(
-        {name: F.lead(record, offset).over(in_slice) for name, offset in offsets.items()}
-        | {"_near_cut": near_cut}
+    hot, others = slicing.split(rows, key, order[0])
+    record = F.struct(*order, *fields)
+    by_slice = Window.partitionBy(key).orderBy("_slice")
+    guests = (
+        hot.groupBy(key, "_slice")
+        .agg(F.min(record).alias("first"), F.max(record).alias("last"))
+        .withColumn("guests", F.array(F.lag("last").over(by_slice), F.lead("first").over(by_slice)))
+        .select(key, "_slice", F.inline("guests"), F.lit(True).alias("_guest"))
+        .where(F.col(order[0]).isNotNull())
     )
-    # A neighbour in another slice is near a cut too, and so is every row on the way to it.
-    stitched = local.where("_near_cut").withColumns(
-        {
-            name: F.coalesce(name, F.lead(record, offset).over(across_slices))
-            for name, offset in offsets.items()
-        }
+    in_order = Window.partitionBy(key, "_slice").orderBy(*order)
+    return (
+        _without_copies(_stack(hot, others, guests), order, in_order)
+        .withColumns({"previous": F.lag(record).over(in_order), "next": F.lead(record).over(in_order)})
+        .where(F.col("_guest").isNull())
+        .select(*rows.columns, "previous", "next")
     )
-    return local.where(~F.col("_near_cut")).unionByName(stitched).drop("_slice", "_near_cut")
 
 
 def with_running_sums(
@@ -56,24 +72,23 @@ def with_running_sums(
     key: str,
     order: Sequence[str],
     sums: Mapping[str, Column],
-    slice_width: int = SLICE_MS,
+    slicing: Slicing = BY_MINUTE,
 ) -> DataFrame:
     """Add, for each named expression, its sum over the key's rows up to and including each row."""
-    sliced = rows.withColumns({"_slice": clock.slot(order[0], slice_width), **sums})
+    hot, others = slicing.split(rows.withColumns(dict(sums)), key, order[0])
     earlier_slices = (
         Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     )
-    # Each slice opens with a row that carries the earlier totals; its null order sorts first.
-    openings = (
-        sliced.groupBy(key, "_slice")
+    # A guest carries the totals of the earlier slices. Its order is null, which sorts first.
+    guests = (
+        hot.groupBy(key, "_slice")
         .agg(*(F.sum(name).alias(name) for name in sums))
         .withColumns({name: F.sum(name).over(earlier_slices) for name in sums})
     )
-    so_far = (
-        Window.partitionBy(key, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    )
+    in_order = Window.partitionBy(key, "_slice").orderBy(*order)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     return (
-        sliced.unionByName(openings, allowMissingColumns=True)
+        _without_copies(_stack(hot, others, guests), order, in_order)
         .withColumns({name: F.sum(name).over(so_far) for name in sums})
         .where(F.col(order[0]).isNotNull())
         .drop("_slice")
@@ -88,7 +103,7 @@ def asof_join(
     name: str,
     tolerance: int,
     forward: bool = False,
-    slice_width: int = SLICE_MS,
+    slicing: Slicing = BY_MINUTE,
 ) -> DataFrame:
     """Add the struct ``name``: the key's nearest candidate within ``tolerance``, or null.
 
@@ -96,37 +111,45 @@ def asof_join(
     looking ``forward``, the first whose time is not before it. Rows and candidates are sorted
     into one timeline, so no pairs are ever formed.
     """
-    time = order[0]
+    time, *tie_breaks = order
     nearest, direction = (F.min, F.desc) if forward else (F.max, F.asc)
-    rest = [field for field in candidates.columns if field not in (key, *order)]
-    timeline = rows.unionByName(
-        candidates.select(key, time, F.struct(*order, *rest).alias("_candidate")),
-        allowMissingColumns=True,
-    ).withColumn("_slice", clock.slot(time, slice_width))
+    candidate = F.struct(*order, *candidates.drop(key, *order).columns).alias("_candidate")
+    hot, others = slicing.split(_stack(rows, candidates.select(key, time, candidate)), key, time)
 
     passed_slices = (
         Window.partitionBy(key)
         .orderBy(direction("_slice"))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    carried_in = (
-        timeline.groupBy(key, "_slice")
+    guests = (
+        hot.groupBy(key, "_slice")
         .agg(nearest("_candidate").alias("_candidate"))
-        .withColumn("_candidate", F.last("_candidate", ignorenulls=True).over(passed_slices))
+        .withColumn("_candidate", nearest("_candidate").over(passed_slices))
         .where(F.col("_candidate").isNotNull())
         .withColumn(time, F.col("_candidate")[time])
     )
 
     is_row = F.col("_candidate").isNull()
-    passed_rows = (
-        Window.partitionBy(key, "_slice")
-        .orderBy(direction(time), is_row)
-        .rowsBetween(Window.unboundedPreceding, 0)
-    )
+    in_order = Window.partitionBy(key, "_slice").orderBy(direction(time), is_row, *tie_breaks)
+    match = nearest("_candidate").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
     close_enough = F.abs(F.col(name)[time] - F.col(time)) <= tolerance
     return (
-        timeline.unionByName(carried_in, allowMissingColumns=True)
-        .withColumn(name, nearest("_candidate").over(passed_rows))
-        .where(is_row)
+        _stack(hot, others, guests)
+        .withColumns({name: match, "_copy": _is_copy(order, in_order)})
+        .where(is_row & ~F.col("_copy"))
         .select(*rows.columns, F.when(close_enough, F.col(name)).alias(name))
     )
+
+
+def _stack(first: DataFrame, *more: DataFrame) -> DataFrame:
+    for rows in more:
+        first = first.unionByName(rows, allowMissingColumns=True)
+    return first
+
+
+def _is_copy(order: Sequence[str], in_order: WindowSpec) -> Column:
+    return F.struct(*order).eqNullSafe(F.lag(F.struct(*order)).over(in_order))
+
+
+def _without_copies(rows: DataFrame, order: Sequence[str], in_order: WindowSpec) -> DataFrame:
+    return rows.withColumn("_copy", _is_copy(order, in_order)).where(~F.col("_copy")).drop("_copy")

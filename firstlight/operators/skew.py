@@ -1,13 +1,62 @@
-"""A join that spreads the rows of hot keys over many tasks."""
+"""Find the keys that are too busy for one task, and join in spite of them."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firstlight.session import staged
+
 ROWS_PER_SALT = 10_000
-MAX_SALTS = 4096
-MAX_HOT_KEYS = 1000
+MAX_SALTS = 65_536
+MAX_HOT_KEYS = 10_000
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """The busiest values of some key columns, each with the number of salts that it needs.
+
+    Keys are known by their hash, so the table has at most ``MAX_HOT_KEYS`` rows of 16 bytes and
+    is safe to broadcast. A key that misses the list holds less than that fraction of the rows.
+    """
+
+    keys: Sequence[str]
+    table: DataFrame
+
+    @classmethod
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], rows_per_salt: int = ROWS_PER_SALT
+    ) -> "HotKeys":
+        """Count ``rows`` by key. Only the key columns are read, and only counts are shuffled."""
+        salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(MAX_SALTS))
+        table = (
+            rows.groupBy(F.xxhash64(*keys).alias("_key_hash"))
+            .count()
+            .where(F.col("count") > rows_per_salt)
+            .orderBy(F.desc("count"), "_key_hash")
+            .limit(MAX_HOT_KEYS)
+            .select("_key_hash", salts.alias("_salts"))
+        )
+        return cls(keys, table)
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of the hot keys, and all others."""
+        return self._join(rows, "left_semi"), self._join(rows, "left_anti")
+
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """Give each row one of its key's salts, as ``_salt``."""
+        # The partition number separates rows that are equal in every column.
+        salt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), "_salts")
+        return self._join(rows, "left").select(*rows.columns, F.zeroifnull(salt).alias("_salt"))
+
+    def repeat(self, rows: DataFrame) -> DataFrame:
+        """Repeat each row once for every ``_salt`` of its key."""
+        salts = F.sequence(F.lit(0), F.zeroifnull(F.col("_salts") - 1))
+        return self._join(rows, "left").select(*rows.columns, F.explode(salts).alias("_salt"))
+
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        return rows.join(F.broadcast(self.table), F.xxhash64(*self.keys) == F.col("_key_hash"), how)
 
 
 def salted_join(
@@ -15,46 +64,36 @@ def salted_join(
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    largest_key: int | None = None,
     rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``lookup`` that has few rows per key.
 
-    The busiest keys are found by counting. Their rows are dealt over several salts and their
-    lookup rows repeated once per salt; all other keys join as they are. Only the list of hot
-    keys is broadcast. It has at most ``MAX_HOT_KEYS`` rows, and a key that misses it holds less
-    than that fraction of the rows. The result equals that of the plain join.
-
-    A caller that knows a bound on the rows of one key passes it as ``largest_key``, which spares
-    the counting when no key can be hot.
+    The rows of a hot key are dealt over several salts and its lookup rows repeated once per salt;
+    all other keys join as they are. The result equals that of the plain join.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the repeated lookup rows")
-    keys = list(keys)
-    if largest_key is not None and largest_key <= rows_per_salt:
-        return rows.join(lookup, keys, how)
-
-    needed = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(MAX_SALTS))
-    hot_keys = (
-        rows.groupBy(*keys)
-        .count()
-        .where(F.col("count") > rows_per_salt)
-        .orderBy(F.desc("count"), *keys)
-        .limit(MAX_HOT_KEYS)
-        .select(*keys, needed.alias("_salts"))
-    )
-    salts = F.coalesce("_salts", F.lit(1))
-    # The partition number separates rows that are equal in every column.
-    dealt = rows.join(F.broadcast(hot_keys), keys, "left").select(
-        *rows.columns,
-        F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), salts).alias("_salt"),
-    )
-    repeated = lookup.join(F.broadcast(hot_keys), keys, "left").select(
-        *lookup.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
-    )
-    return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
-
-
-def largest_group(rows: DataFrame, *keys: str) -> int:
-    """The number of rows that the busiest key has."""
-    return rows.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+    hot = HotKeys.of(rows, keys, rows_per_salt)
+    return _join_on_salts(hot.deal(rows), lookup, hot, how)
+
+
+class SaltedTable:
+    """Rows that an iteration joins again and again, so they are salted and written only once."""
+
+    def __init__(self, rows: DataFrame, key: str, rows_per_salt: int = ROWS_PER_SALT) -> None:
+        self._key = key
+        self._hot = HotKeys([key], staged(HotKeys.of(rows, [key], rows_per_salt).table))
+        self._is_skewed = not self._hot.table.isEmpty()
+        self._rows = staged(self._hot.deal(rows)) if self._is_skewed else rows
+
+    def join(self, lookup: DataFrame) -> DataFrame:
+        """The inner join with a ``lookup`` that has few rows per key."""
+        if self._is_skewed:
+            return _join_on_salts(self._rows, lookup, self._hot, "inner")
+        return self._rows.join(lookup, self._key)
+
+
+def _join_on_salts(dealt: DataFrame, lookup: DataFrame, hot: HotKeys, how: str) -> DataFrame:
+    if dealt.select(*hot.keys).dtypes != lookup.select(*hot.keys).dtypes:
+        raise TypeError(f"{hot.keys} must have the same types on both sides to hash alike")
+    return dealt.join(hot.repeat(lookup), [*hot.keys, "_salt"], how).drop("_salt")

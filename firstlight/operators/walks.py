@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firstlight.operators.moments import inner_products
-from firstlight.operators.skew import largest_group, salted_join
+from firstlight.operators.skew import SaltedTable
 from firstlight.session import checkpoint, new_work_folder, written
 
 STEPS_PER_SWEEP = 8

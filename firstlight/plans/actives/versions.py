@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from firstlight.functions import clock
 from firstlight.functions.fields import filled
-from firstlight.operators.logs import EVENT_ORDER, messages, usable
-from firstlight.operators.ordered import with_neighbours, with_running_sums
+from firstlight.operators.logs import EVENT_ORDER, device_timelines, usable
+from firstlight.operators.ordered import with_running_sums
 from firstlight.plans.actives.daily import WEEK_DAYS, carry_forward
+from firstlight.session import staged
 from firstlight.sources.tables import read_table
 
 
@@ -17,13 +18,7 @@ def version_periods(logs: DataFrame) -> DataFrame:
     An id that many handsets share changes version at nearly every launch, so even its periods
     are too many for one task. Both the changes and their numbering are found slice by slice.
     """
-    launches = with_neighbours(
-        messages(logs.where(filled("vs")), "vs"),
-        "mid",
-        EVENT_ORDER,
-        fields=["vs", "ts"],
-        offsets={"previous": -1, "next": 1},
-    )
+    launches = device_timelines(logs.where(filled("vs")), "vs")
     opens = ~F.col("vs").eqNullSafe(F.col("previous.vs"))
     closes = F.col("vs") != F.col("next.vs")
     marked = launches.select(
@@ -35,7 +30,7 @@ def version_periods(logs: DataFrame) -> DataFrame:
         F.when(closes, F.col("next.ts")).alias("valid_to"),
     )
     return (
-        with_running_sums(marked, "mid", EVENT_ORDER, {"period_no": F.col("opens")})
+        with_running_sums(staged(marked), "mid", EVENT_ORDER, {"period_no": F.col("opens")})
         .groupBy("mid", "period_no", "vs")
         .agg(
             F.max("previous_vs").alias("previous_vs"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from firstlight.functions import clock
 from firstlight.functions.fields import share_of
-from firstlight.operators.logs import EVENT_ORDER, messages, usable
+from firstlight.operators.logs import EVENT_ORDER, message_rows, messages, usable
 from firstlight.operators.ordered import asof_join
 from firstlight.schemas import CART
 from firstlight.sources.tables import read_feeds
@@ -14,10 +14,8 @@ LAUNCH_REACH_MS = clock.DAY_MS
 
 
 def _with_launch(startups: DataFrame, events: DataFrame) -> DataFrame:
-    launches = messages(startups, "ch", "vs")
-    return asof_join(
-        messages(events, "evid"), launches, "mid", EVENT_ORDER, "launch", LAUNCH_REACH_MS
-    )
+    launches, actions = message_rows(startups, "ch", "vs"), message_rows(events, "evid")
+    return asof_join(actions, launches, "mid", EVENT_ORDER, "launch", LAUNCH_REACH_MS)
 
 
 def attribute_events(startups: DataFrame, events: DataFrame) -> DataFrame:

@@ -4,11 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstlight.functions.fields import filled
-from firstlight.operators.logs import EVENT_ORDER, VISIT_GAP_MS, messages
+from firstlight.operators.logs import VISIT_GAP_MS, device_timelines
 from firstlight.operators.medians import lower_median
-from firstlight.operators.ordered import with_neighbours
 from firstlight.operators.skew import salted_join
-from firstlight.session import checkpoint
+from firstlight.session import staged
 from firstlight.sources.tables import read_table
 
 TOP_ROUTES = 100
@@ -26,7 +25,7 @@ def page_jumps(events: DataFrame, *columns: str) -> DataFrame:
 
 def transitions(events: DataFrame) -> DataFrame:
     """Jumps and devices per pair of pages, with each pair's share of its first page's jumps."""
-    pairs = checkpoint(
+    pairs = staged(
         page_jumps(events, "mid")
         .groupBy("pgid", "npgid", "mid")
         .count()
@@ -50,15 +49,12 @@ def busiest_routes(events: DataFrame, places: int = TOP_ROUTES) -> DataFrame:
     def continues(earlier: Column, later: Column) -> Column:
         return (later["pgid"] == earlier["npgid"]) & (later["ts"] - earlier["ts"] <= VISIT_GAP_MS)
 
-    step = ["ts", "pgid", "npgid"]
-    first, second, third = F.struct(*step), F.col("second"), F.col("third")
+    first, second, third = F.col("previous"), F.struct("ts", "pgid", "npgid"), F.col("next")
     walks = (
-        with_neighbours(
-            messages(events, "pgid", "npgid"), "mid", EVENT_ORDER, step, {"second": 1, "third": 2}
-        )
+        device_timelines(events, "pgid", "npgid")
         .where(continues(first, second) & continues(second, third))
         .where(first["pgid"].isNotNull() & third["npgid"].isNotNull())
-        .select("mid", "pgid", second["pgid"], third["pgid"], third["npgid"])
+        .select("mid", first["pgid"], second["pgid"], third["pgid"], third["npgid"])
         .toDF("mid", *ROUTE)
     )
     chart_entry = F.struct((-F.col("walks")).alias("fewer_walks"), *ROUTE, "walks", "devices")
@@ -81,11 +77,9 @@ def top_page_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dwell_and_exits(events: DataFrame) -> DataFrame:
     """Per page: visits that begin and end there, and the mean and exact median time spent."""
-    neighbours = with_neighbours(
-        messages(events, "pgid"), "mid", EVENT_ORDER, ["ts"], {"previous": -1, "next": 1}
-    )
+    neighbours = device_timelines(events, "pgid")
     pause, stay = F.col("ts") - F.col("previous.ts"), F.col("next.ts") - F.col("ts")
-    views = checkpoint(
+    views = staged(
         neighbours.where(F.col("pgid").isNotNull()).select(
             "pgid",
             (pause.isNull() | (pause > VISIT_GAP_MS)).alias("opens"),

@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstlight.functions import clock
-from firstlight.operators.logs import EVENT_ORDER, VISIT_GAP_MS, messages, product_actions
-from firstlight.operators.ordered import with_neighbours
+from firstlight.operators.logs import EVENT_ORDER, VISIT_GAP_MS, device_timelines, product_actions
 from firstlight.operators.ranking import top_per_key
 from firstlight.operators.skew import salted_join
 from firstlight.schemas import CART, CLICK, COUPON, FAVOR
@@ -83,10 +82,9 @@ def top_items_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def next_clicks(events: DataFrame, places: int = NEXT_ITEM_PLACES) -> DataFrame:
     """For each product, the others that most devices click right after it within a visit."""
-    clicks = messages(product_actions(events, CLICK), "itemid")
     same_visit = F.col("next.ts") - F.col("ts") <= VISIT_GAP_MS
     moves = checkpoint(
-        with_neighbours(clicks, "mid", EVENT_ORDER, ["ts", "itemid"], {"next": 1})
+        device_timelines(product_actions(events, CLICK), "itemid")
         .where(same_visit & (F.col("next.itemid") != F.col("itemid")))
         .groupBy("itemid", F.col("next.itemid").alias("next_itemid"))
         .agg(F.count_distinct("mid").alias("devices"), F.count("*").alias("moves"))

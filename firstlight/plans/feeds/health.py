@@ -7,7 +7,7 @@ from firstlight.functions import clock
 from firstlight.functions.fields import filled
 from firstlight.operators.dedup import seen_devices
 from firstlight.operators.logs import is_usable
-from firstlight.operators.ordered import with_neighbours
+from firstlight.operators.ordered import Slicing, with_neighbours
 from firstlight.schemas import DEVICE_DAY, MESSAGE_ID, STARTUP
 from firstlight.sources.tables import read_table
 
@@ -16,14 +16,9 @@ OFFSETS_PER_SLICE = 4096
 
 def offset_gaps(topic: DataFrame) -> DataFrame:
     """Each range of offsets missing between two messages of a partition, and when it went by."""
-    positions = topic.select(*MESSAGE_ID, F.unix_millis("arrived_at").alias("arrived")).distinct()
+    positions = topic.select(*MESSAGE_ID, F.unix_millis("arrived_at").alias("arrived"))
     neighbours = with_neighbours(
-        positions,
-        "topic_partition",
-        ["topic_offset"],
-        fields=["topic_offset", "arrived"],
-        offsets={"next": 1},
-        slice_width=OFFSETS_PER_SLICE,
+        positions, "topic_partition", ["topic_offset"], ["arrived"], Slicing(OFFSETS_PER_SLICE)
     )
     lower, higher = F.col("topic_offset"), F.col("next.topic_offset")
     return neighbours.where(higher - lower > 1).select(

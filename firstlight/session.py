@@ -61,14 +61,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def written(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` to a new Parquet folder and read them back.
-
-    Unlike a checkpoint, this also gives the optimizer the true size of the rows.
-    """
+    """Write ``rows`` to a new Parquet folder and read them back."""
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def staged(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, for large rows: readers prune columns and know the true size."""
+    return written(rows, new_work_folder(rows.sparkSession, "staged"))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for the actions inside a ``with`` block."""

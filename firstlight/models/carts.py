@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from firstlight.functions import clock
 from firstlight.models.classifier import Classifier
 from firstlight.models.evaluation import classifier_quality, first_test_day, report_quality
-from firstlight.operators.logs import messages, product_actions, usable
+from firstlight.operators.logs import EVENT_ORDER, message_rows, product_actions, usable
 from firstlight.operators.ordered import asof_join
 from firstlight.operators.skew import salted_join
 from firstlight.schemas import CART, CLICK
@@ -27,14 +27,14 @@ PRIOR_NOT_CARTED = 12
 def label_clicks(events: DataFrame) -> DataFrame:
     """Each click with ``carted``: whether its device carted its product within half an hour."""
     interest = F.struct("mid", "itemid").alias("interest")
-    clicks = messages(product_actions(events, CLICK), "itemid", "pgid", "npgid", "area")
+    clicks = message_rows(product_actions(events, CLICK), "itemid", "pgid", "npgid", "area")
     # A cart must come strictly later, which is the same as not earlier once it is moved back by 1.
-    carts = product_actions(events, CART).select(interest, (F.col("ts") - 1).alias("ts")).distinct()
+    carts = product_actions(events, CART).select(interest, (F.col("ts") - 1).alias("ts"), "log_id")
     matched = asof_join(
         clicks.select("*", interest),
         carts,
         "interest",
-        ["ts"],
+        EVENT_ORDER,
         "cart",
         CART_WITHIN_MS - 1,
         forward=True,

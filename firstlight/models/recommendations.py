@@ -7,7 +7,7 @@ from firstlight.functions import clock
 from firstlight.models.evaluation import first_test_day, report_quality
 from firstlight.models.tastes import Tastes, learn_tastes
 from firstlight.operators.logs import product_actions
-from firstlight.operators.ordered import with_running_sums
+from firstlight.operators.ordered import Slicing, with_running_sums
 from firstlight.operators.ranking import top_per_key
 from firstlight.operators.skew import salted_join
 from firstlight.schemas import CART, CLICK, FAVOR
@@ -26,7 +26,7 @@ def _ranked(scores: DataFrame) -> DataFrame:
             "position", F.monotonically_increasing_id()
         )
     )
-    counted = with_running_sums(in_order, "taste", ["position"], {"rank": F.lit(1)}, 2**20)
+    counted = with_running_sums(in_order, "taste", ["position"], {"rank": F.lit(1)}, Slicing(2**20))
     return checkpoint(counted.select("taste", "itemid", "score", (F.col("rank") - 1).alias("rank")))
 
 

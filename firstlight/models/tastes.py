@@ -38,8 +38,7 @@ class _Steps:
     """The two steps of EM. Both tables have a column per taste; the expressions are built once."""
 
     def __init__(self, pairs: DataFrame, names: list[str]) -> None:
-        self._pairs = pairs
-        self._largest = {key: largest_group(pairs, key) for key in ("mid", "itemid")}
+        self._by_device, self._by_product = SaltedTable(pairs, "mid"), SaltedTable(pairs, "itemid")
 
         def each_taste(value: Callable[[str], Column]) -> list[Column]:
             return [value(name).alias(name) for name in names]
@@ -58,12 +57,9 @@ class _Steps:
         self._all_likelihoods = sum(map(F.col, names))
         self._shares = each_taste(lambda name: F.col(name) / total)
 
-    def _pairs_with(self, table: DataFrame, key: str) -> DataFrame:
-        return salted_join(self._pairs, table, [key], largest_key=self._largest[key])
-
     def log_chances(self, memberships: DataFrame) -> DataFrame:
         """Per product, the logarithm of each taste's chance of picking it."""
-        by_product = self._pairs_with(memberships, "mid").groupBy("itemid")
+        by_product = self._by_device.join(memberships).groupBy("itemid")
         counts = checkpoint(by_product.agg(F.count("*").alias("all"), *self._counts))
         with_total = counts.withColumn("total", counts.agg(self._totals).scalar())
         return with_total.select("itemid", *self._log_chances)
@@ -71,7 +67,7 @@ class _Steps:
     def memberships(self, log_chances: DataFrame) -> DataFrame:
         """Per device, its number of ``products`` and the chance that it has each taste."""
         return (
-            self._pairs_with(log_chances, "itemid")
+            self._by_product.join(log_chances)
             .groupBy("mid")
             .agg(F.count("*").alias("products"), *self._likelihoods)
             .withColumn("total", self._all_likelihoods)

@@ -32,7 +32,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = passes.pop()[0] if passes else edges.toDF("node", "component")
     for groups, most_nodes in reversed(passes):
         merges = labels.toDF("component", "merged")
-        labels = salted_join(groups, merges, ["component"], "left", most_nodes).select(
+        labels = salted_join(groups, merges, ["component"], "left").select(
             "node", F.coalesce("merged", "component").alias("component")
         )
     return labels
@@ -56,11 +56,11 @@ def _choose_groups(edges: DataFrame, most_nodes: int) -> DataFrame:
         .agg(F.min("winner")["node"].alias("parent"))
     )
     onward = pointers.toDF("parent", "component")
-    return salted_join(pointers, onward, ["parent"], "inner", most_nodes).select("node", "component")
+    return salted_join(pointers, onward, ["parent"]).select("node", "component")
 
 
 def _contract(edges: DataFrame, groups: DataFrame, most_nodes: int) -> DataFrame:
     for end in ("a", "b"):
-        joined = salted_join(edges, groups.toDF(end, "component"), [end], "inner", most_nodes)
+        joined = salted_join(edges, groups.toDF(end, "component"), [end])
         edges = joined.withColumn(end, F.col("component")).drop("component")
     return _tidy(edges)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from firstlight.operators.moments import inner_products
 from firstlight.operators.skew import SaltedTable
-from firstlight.session import checkpoint, new_work_folder, written
+from firstlight.session import checkpoint, staged
 
 STEPS_PER_SWEEP = 8
 
@@ -26,17 +26,9 @@ def _follower(links: DataFrame, nodes: DataFrame) -> Callable[[DataFrame], DataF
     own_links = nodes.select(
         F.col("node").alias("source"), F.col("node").alias("target"), F.lit(True).alias("own")
     )
-    links = written(
-        links.withColumn("own", F.lit(False)).unionByName(own_links, allowMissingColumns=True),
-        new_work_folder(links.sparkSession, "links"),
-    )
-    most_links = largest_group(links, "source")
-
-    def follow(state: DataFrame) -> DataFrame:
-        by_source = state.withColumnRenamed("node", "source")
-        return salted_join(links, by_source, ["source"], largest_key=most_links)
-
-    return follow
+    links = links.withColumn("own", F.lit(False)).unionByName(own_links, allowMissingColumns=True)
+    by_source = SaltedTable(staged(links), "source")
+    return lambda state: by_source.join(state.withColumnRenamed("node", "source"))
 
 
 def shortest_paths(links: DataFrame, nodes: DataFrame, start: DataFrame) -> DataFrame:

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firstlight.operators.logs import EVENT_ORDER, VISIT_GAP_MS, messages
-from firstlight.operators.ordered import with_neighbours
+from firstlight.operators.logs import VISIT_GAP_MS, device_timelines
 from firstlight.operators.skew import salted_join
 from firstlight.operators.walks import fixed_point, shortest_paths
 from firstlight.plans.behaviour.pages import page_jumps
@@ -75,15 +74,14 @@ def cart_chances(events: DataFrame) -> DataFrame:
     Every event is one step of a Markov chain: to the cart, to the visit's next page, or out.
     A step from a page to itself only delays the outcome, so such steps are left out of the odds.
     """
-    views = messages(
+    views = device_timelines(
         events.where(F.col("pgid").isNotNull()),
         F.col("pgid").alias("source"),
         F.col("evid").eqNullSafe(CART).alias("to_cart"),
     )
     moves_on = ~F.col("to_cart") & (F.col("next.ts") - F.col("ts") <= VISIT_GAP_MS)
     steps = checkpoint(
-        with_neighbours(views, "mid", EVENT_ORDER, ["ts", "source"], {"next": 1})
-        .groupBy("source", F.when(moves_on, F.col("next.source")).alias("target"), "to_cart")
+        views.groupBy("source", F.when(moves_on, F.col("next.source")).alias("target"), "to_cart")
         .count()
     )
     stays = F.col("source").eqNullSafe(F.col("target"))

@@ -100,14 +100,7 @@ def device_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_first_events(launches: DataFrame, events: DataFrame) -> DataFrame:
     """Each launch with its device's first event in the following ten minutes, if any."""
     matched = asof_join(
-        launches,
-        events,
-        "mid",
-        EVENT_ORDER,
-        "event",
-        FIRST_EVENT_WAIT_MS,
-        forward=True,
-        slice_width=clock.MINUTE_MS,
+        launches, events, "mid", EVENT_ORDER, "event", FIRST_EVENT_WAIT_MS, forward=True
     )
     return matched.select(
         *launches.columns,
@@ -132,7 +125,7 @@ def _match_batch(batch: DataFrame, changes: Transaction) -> None:
     events = nearby(MATCHABLE_EVENTS, extent.widened(FIRST_EVENT_WAIT_MS, FIRST_EVENT_WAIT_MS))
     launch = [*FIRST_EVENTS.key, "log_date"]
     launches = rows.where(F.col("feed") == STARTUP).select(*launch).union(stored.select(*launch))
-    matches = match_first_events(launches.distinct(), events.drop("log_date"))
+    matches = match_first_events(launches, events.drop("log_date"))
     changes.revise(FIRST_EVENTS, stored, matches)
 
 

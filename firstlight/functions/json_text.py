@@ -1,105 +1,150 @@
 """Expressions on the text of JSON objects whose fields are not known in advance.
 
-Every function here expects text that is one well-formed object.
+``is_object`` and ``sealed_parse`` take any text. The others expect one well-formed object.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRING = r'"((?:[^"\\]++|\\.)*+)"'
-
-
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often ``use`` refers to it."""
-    return F.transform(F.array(value), use)[0]
-
-
-def _has_repeats(names: Column) -> Column:
-    return F.size(F.array_distinct(names)) < F.size(names)
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 
-def _last_of_each_key(entries: Column) -> Column:
-    keys = entries["key"]
+# What nearly every client sends: a flat object without white space or escapes.
+_PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
+_PLAIN_FIELD = f"{_PLAIN_STRING}:(?:{_PLAIN_STRING}|[1-9][0-9]{{0,19}}+|0|null)"
+_PLAIN_OBJECT = rf"\A\{{{_PLAIN_FIELD}(?:,{_PLAIN_FIELD})*+\}}\z"
 
-    def is_last(entry: Column, i: Column) -> Column:
-        return ~F.array_contains(F.slice(keys, i + 2, F.size(keys)), entry["key"])
 
-    return F.when(_has_repeats(keys), F.filter(entries, is_last)).otherwise(entries)
+def _seal(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
 
 
-def _with_plain_letters(text: Column) -> Column:
-    """Write out letters that are given as ``\\u`` escapes, by way of their percent encoding."""
-    encoded = F.replace(F.url_encode(text), F.lit("%5C%5C"), F.lit("\\\\"))
-    return F.url_decode(F.regexp_replace(encoded, "(?i)%5Cu00([46][1-9a-f]|[57][0-9a])", "%$1"))
+def sealed_parse(text: Column, fields: Sequence[str]) -> Column:
+    """Parse the top-level ``fields`` as text, in a form from which ``unseal`` takes them.
 
+    ``from_json`` ignores whatever follows the first value, so it would accept two messages torn
+    into one line. The text is therefore parsed as the first item of an array whose second item
+    holds the text's hash: the parser gets to that item only if nothing else lies between.
+    """
+    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{fields[0]}":'), _seal(text), F.lit("}]"))
+    schema = f"array<struct<{', '.join(f'`{name}` string' for name in fields)}>>"
+    return F.from_json(sealed, schema, _STANDARD_JSON)
 
-def _split_fields(fields: Column) -> Column:
-    """Cut one line of ``"name":value`` pairs at the commas outside all strings and brackets."""
 
-    def add(line: Column, piece: Column) -> Column:
-        bare = F.regexp_replace(piece, _STRING, "")
-        opened = F.regexp_count(bare, F.lit(r"[{\[]")) - F.regexp_count(bare, F.lit(r"[}\]]"))
-        separator = F.when(line["depth"] == 0, "\n").otherwise(",")
-        return F.struct(
-            F.concat_ws("", F.concat(line["text"], separator), piece).alias("text"),
-            (line["depth"] + opened).alias("depth"),
-        )
+def unseal(parsed: Column, text: Column, fields: Sequence[str]) -> Column:
+    """The struct of ``fields`` from a ``sealed_parse``; null unless ``text`` is one object."""
+    return F.when(F.get(parsed, 1)[fields[0]] == _seal(text), F.get(parsed, 0))
 
-    pieces = F.regexp_extract_all(fields, F.lit(f'(?:{_STRING}|[^",]++)++'), 0)
-    nothing = F.struct(F.lit(None).cast("string").alias("text"), F.lit(0).alias("depth"))
-    return F.split(F.aggregate(pieces, nothing, add)["text"], "\n")
 
+def is_object(text: Column) -> Column:
+    """Whether a text is exactly one well-formed object. Plain ones are spared the parser."""
+    fields = ["seal"]
+    parses = _once(sealed_parse(text, fields), lambda rows: unseal(rows, text, fields).isNotNull())
+    return text.isNotNull() & (text.rlike(_PLAIN_OBJECT) | parses)
 
-def _tidied(fields: Column, without: str) -> Column:
-    def entry(field: Column) -> Column:
-        key = F.json_object_keys(F.concat(F.lit("{"), field, F.lit("}")))[0]
-        return F.struct(key.alias("key"), field.alias("field"))
 
-    entries = _once(F.transform(_split_fields(_with_plain_letters(fields)), entry), _last_of_each_key)
-    return F.array_join(F.filter(entries, lambda kept: kept["key"] != without)["field"], ",")
+def string_field(text: Column, name: str) -> Column:
+    """The top-level field ``name`` if it is a string, and null for any other type."""
+    return _once(
+        F.from_json(text, f"`{name}` VARIANT")[name],
+        lambda value: F.when(F.schema_of_variant(value) == "STRING", value.cast("string")),
+    )
 
 
 def set_number(text: Column, name: str, value: Column) -> Column:
     """The object on one line, with the top-level field ``name`` set to ``value``.
 
     The text is edited rather than parsed and written again, so no number loses a digit. Most
-    objects just get the field appended. One that already has it, repeats a name or writes letters
-    as escapes is tidied first, so that a plain search finds the words a JSON reader would see.
+    objects just get the field put in front. One that already has it, repeats a name, spans lines
+    or writes letters as escapes is tidied, so that a plain search finds what a JSON reader sees.
     """
-    untidy = text.rlike(r"\\u00[4-7]") | _once(
-        F.json_object_keys(text), lambda names: F.array_contains(names, name) | _has_repeats(names)
+    new_field = F.concat(F.lit(f'"{name}":'), value.cast("string"))
+    is_tidy = (
+        text.startswith('{"')
+        & ~text.rlike(r"[\r\n]|\\u00[4-7]")
+        & ~_once(F.array_append(F.json_object_keys(text), name), _has_repeats)
     )
-    line = F.trim(F.regexp_replace(text, r"[\r\n\t]", ""))
-    fields = _once(line, lambda braced: F.trim(braced.substr(F.lit(2), F.length(braced) - 2)))
-    others = F.when(untidy, _tidied(fields, without=name)).otherwise(fields)
-    parts = F.array(others, F.concat(F.lit(f'"{name}":'), value.cast("string")))
-    return F.concat(F.lit("{"), F.array_join(F.array_remove(parts, ""), ","), F.lit("}"))
+    extended = F.concat(F.lit("{"), new_field, F.lit(","), F.substr(text, F.lit(2)))
+    tidied = F.concat_ws(",", new_field, _tidy_fields(text, without=name))
+    return F.when(is_tidy, extended).otherwise(F.concat(F.lit("{"), tidied, F.lit("}")))
 
 
-def typed_fields(text: Column) -> Column:
-    """The top-level fields as an array of ``(name, json_type, string_value)``.
+def field_types(text: Column) -> Column:
+    """The top-level fields as an array of ``(name, json_type)``; of a repeated name, the last.
 
-    Of a repeated name the last counts. Spark reads ``"1"`` and ``1`` alike as text, so every
-    string is first given a leading ``s``; the first character of a value then tells its type.
+    Spark reads ``"1"`` and ``1`` alike as text, so every string is first given a leading ``s``.
+    The first character of a value then tells its type.
     """
 
     def describe(entry: Column) -> Column:
         first = F.substring(entry["value"], 1, 1)
         json_type = (
-            F.when(first.isNull(), "null")
-            .when(first == "s", "string")
+            F.when(first == "s", "string")
+            .when(first.isNull(), "null")
             .when(first == "{", "object")
             .when(first == "[", "array")
             .when(first.isin("t", "f"), "boolean")
             .otherwise("number")
         )
-        return F.struct(
-            F.substr(entry["key"], F.lit(2)).alias("name"),
-            json_type.alias("json_type"),
-            F.when(first == "s", F.substr(entry["value"], F.lit(2))).alias("string_value"),
-        )
+        name = F.substr(entry["key"], F.lit(2))
+        return F.struct(name.alias("name"), json_type.alias("json_type"))
 
     marked = F.from_json(F.regexp_replace(text, _STRING, '"s$1"'), "map<string, string>")
     return F.transform(_once(F.map_entries(marked), _last_of_each_key), describe)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once, however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _has_repeats(names: Column) -> Column:
+    return F.size(F.array_distinct(names)) < F.size(names)
+
+
+def _last_of_each_key(entries: Column) -> Column:
+    keys = entries["key"]
+
+    def is_last(entry: Column, i: Column) -> Column:
+        return ~F.array_contains(F.slice(keys, i + 2, F.size(keys)), entry["key"])
+
+    return F.when(_has_repeats(keys), F.filter(entries, is_last)).otherwise(entries)
+
+
+def _tidy_fields(text: Column, without: str) -> Column:
+    """The ``"name":value`` texts of an object: on one line, once per name, less ``without``."""
+
+    def entry(field: Column) -> Column:
+        key = F.json_object_keys(F.concat(F.lit("{"), field, F.lit("}")))[0]
+        return F.struct(key.alias("key"), field.alias("field"))
+
+    # Inside strings these characters are always escaped, so only layout and the braces go.
+    line = F.regexp_replace(text, r"\A\s*\{\s*|\}\s*\z|[\r\n\t]", "")
+    entries = _once(F.transform(_split_fields(_with_plain_letters(line)), entry), _last_of_each_key)
+    return F.filter(entries, lambda kept: kept["key"] != without)["field"]
+
+
+def _with_plain_letters(text: Column) -> Column:
+    """Write out letters that are given as ``\\u`` escapes, by way of their percent encoding."""
+    encoded = F.replace(F.url_encode(text), F.lit("%5C%5C"), F.lit("\\\\"))
+    return F.url_decode(F.regexp_replace(encoded, "(?i)%5Cu00([46][1-9a-f]|[57][0-9a])", "%$1"))
+
+
+def _split_fields(line: Column) -> Column:
+    """Cut one line of ``"name":value`` pairs at the commas outside all strings and brackets."""
+
+    def add(joined: Column, piece: Column) -> Column:
+        bare = F.regexp_replace(piece, _STRING, "")
+        opened = F.regexp_count(bare, F.lit(r"[{\[]")) - F.regexp_count(bare, F.lit(r"[}\]]"))
+        separator = F.when(joined["depth"] == 0, "\n").otherwise(",")
+        return F.struct(
+            F.concat(joined["text"], separator, piece).alias("text"),
+            (joined["depth"] + opened).alias("depth"),
+        )
+
+    pieces = F.regexp_extract_all(line, F.lit(f'(?:{_STRING}|[^",]++)++'), 0)
+    nothing = F.struct(F.lit("").alias("text"), F.lit(0).alias("depth"))
+    return F.array_remove(F.split(F.aggregate(pieces, nothing, add)["text"], "\n"), "")

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firstlight.functions import clock
 from firstlight.maintenance.compaction import one_row_per_device
 from firstlight.operators.dedup import dated_launches, earliest_launches, with_set_day
 from firstlight.operators.logs import is_usable
 from firstlight.outputs import DETAIL, SEEN_SETS
 from firstlight.schemas import DEVICE_DAY, LAUNCH_SCHEMA, SEEN_SET_PREFIX
-from firstlight.session import cached, checkpoint
+from firstlight.session import cached, staged
 from firstlight.sources.lookups import stored_for_days
 from firstlight.sources.store import Store, Table
 from firstlight.sources.tables import read_table
@@ -16,13 +17,15 @@ from firstlight.sources.tables import read_table
 UNUSABLE_LAUNCHES = Table("unusable_launches", LAUNCH_SCHEMA, day_column=None, key=("log_id",))
 
 
-def upsert_detail(logs: DataFrame, store: Store, tidy_other_days: bool = False) -> None:
+def upsert_detail(
+    logs: DataFrame, store: Store, time_zone: str = clock.UTC, tidy_other_days: bool = False
+) -> None:
     """Leave each device and day with its earliest known launch; a tie keeps the stored one.
 
     Only the days of ``logs`` are read and rewritten. With ``tidy_other_days``, so is every other
     day that holds a device twice.
     """
-    incoming = checkpoint(earliest_launches(logs))
+    incoming = staged(earliest_launches(logs, time_zone))
     with store.transaction() as changes:
         days = incoming.select("log_date")
         if tidy_other_days:
@@ -57,10 +60,10 @@ def dau_detail_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_outcome(store.read(DETAIL), before)
 
 
-def add_seen_devices(logs: DataFrame, store: Store) -> DataFrame:
+def add_seen_devices(logs: DataFrame, store: Store, time_zone: str = clock.UTC) -> DataFrame:
     """Add the devices of ``logs`` to the seen sets of their days, and return the new members."""
     with (
-        cached(dated_launches(logs).select(*DEVICE_DAY).distinct()) as active,
+        cached(dated_launches(logs, time_zone).select(*DEVICE_DAY).distinct()) as active,
         store.transaction() as changes,
     ):
         members = stored_for_days(changes, SEEN_SETS, active, *DEVICE_DAY)

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from firstlight.functions import clock
 from firstlight.functions.fields import if_filled, share_of
-from firstlight.operators.logs import VISIT_GAP_MS, device_timelines, messages
+from firstlight.operators.logs import EVENT_ORDER, VISIT_GAP_MS, message_rows, messages
+from firstlight.operators.ordered import with_neighbours
 from firstlight.schemas import CART, CLICK, COMMENT, COUPON, FAVOR
 
 # People rarely act again this soon.
@@ -28,7 +29,7 @@ def _share_of_events(condition: Column) -> Column:
 def behaviour_features(startups: DataFrame, events: DataFrame, *keys: str) -> DataFrame:
     """One row per ``keys`` (``mid``, perhaps with ``day``); every other column is a feature."""
     common = ["day", if_filled("uid").alias("uid")]
-    actions = device_timelines(events, *common, "evid", "itemid")
+    actions = with_neighbours(message_rows(events, *common, "evid", "itemid"), "mid", EVENT_ORDER)
     rows = actions.withColumn("is_event", F.lit(True)).unionByName(
         messages(startups, *common).withColumn("is_event", F.lit(False)), allowMissingColumns=True
     )

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firstlight.functions import clock
 from firstlight.models.behaviour import behaviour_features
 from firstlight.models.classifier import Classifier
 from firstlight.models.evaluation import classifier_quality, report_quality
+from firstlight.operators.logs import device_days
 from firstlight.session import checkpoint, new_work_folder
 from firstlight.sources.files import Folder
 from firstlight.sources.tables import read_feeds, read_table
@@ -13,9 +15,12 @@ from firstlight.sources.tables import read_feeds, read_table
 # Labels are few and some are wrong, so the weights are held back more than usual.
 REGULARISATION = 0.1
 
+# The score from which an unlabelled device counts as a bot.
+BOT_FROM = 0.5
+
 
 def score_bots(startups: DataFrame, events: DataFrame, labels: DataFrame, path: str) -> DataFrame:
-    """Train on the labels that are not held out, save the model to ``path`` and score all devices."""
+    """Train on the labels not held out, save the model to ``path`` and score all devices."""
     folder = Folder(labels.sparkSession, path)
     features = behaviour_features(startups, events, "mid")
     label_use = (
@@ -39,3 +44,22 @@ def bot_device_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's chance of being a script, so that bots can be kept out of active counts."""
     labels = read_table(spark, data_dir, "device_labels")
     return score_bots(*read_feeds(spark, data_dir), labels, new_work_folder(spark, "bot-model"))
+
+
+def human_actives(startups: DataFrame, scored: DataFrame, threshold: float = BOT_FROM) -> DataFrame:
+    """Each day's devices split into bots and humans. A label overrules the device's score."""
+    verdict = F.coalesce("is_bot", F.col("score") >= threshold)
+    bots = scored.where(verdict).select("mid", F.lit(True).alias("is_bot"))
+    return (
+        device_days(startups)
+        .join(bots, "mid", "left")
+        .groupBy(clock.day_text("day").alias("log_date"))
+        .agg(F.count("*").alias("devices"), F.count("is_bot").alias("bot_devices"))
+        .withColumn("human_devices", F.col("devices") - F.col("bot_devices"))
+    )
+
+
+def dau_without_bots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily active devices less those that are labelled or scored as scripts."""
+    startups = read_table(spark, data_dir, "startup_logs")
+    return human_actives(startups, bot_device_classifier(spark, data_dir))

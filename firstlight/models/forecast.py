@@ -46,7 +46,7 @@ def _day_scales(daily: dict[int, int]) -> list[float]:
 
     growth = 1.0
     weeks = np.arange(-min(len(history) // TEST_DAYS, TREND_WEEKS), 0)
-    totals = [sum(daily.get(TEST_DAYS * week + day, 0) for day in range(TEST_DAYS)) for week in weeks]
+    totals = [sum(daily[day] for day in daily if day // TEST_DAYS == week) for week in weeks]
     if len(weeks) > 2 and all(totals):
         slope = np.polyfit(weeks, np.log(totals), 1)[0]
         mean_week = np.average(history // TEST_DAYS, weights=weights)
@@ -92,9 +92,10 @@ def forecast_week(logs: DataFrame, path: str) -> DataFrame:
     )
     whole_week, same_hour = Window.partitionBy("area"), Window.partitionBy("area", "hour")
     past, shared, local = F.col("past"), F.col("shared"), F.col("local")
+    own_rhythm = _leaning(shared, F.sum(past).over(same_hour), F.sum(shared).over(same_hour))
     forecasts = checkpoint(
         cells.withColumn("shared", F.col("share") * F.sum(past).over(whole_week))
-        .withColumn("local", _leaning(shared, F.sum(past).over(same_hour), F.sum(shared).over(same_hour)))
+        .withColumn("local", own_rhythm)
         .select(
             "area",
             clock.day_text(F.col("weekday") + start).alias("log_date"),

@@ -5,7 +5,7 @@ Mahalanobis distance from it. That also catches ordinary values in an odd combin
 many accounts with few launches.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
 
 import numpy as np
@@ -18,7 +18,7 @@ from firstlight.models.classifier import MODEL_FILE
 from firstlight.models.evaluation import save_json
 from firstlight.operators.moments import inner_products
 from firstlight.operators.ranking import top_per_key
-from firstlight.session import checkpoint, new_work_folder
+from firstlight.session import new_work_folder, staged
 from firstlight.sources.files import Folder
 from firstlight.sources.tables import read_feeds
 
@@ -51,34 +51,37 @@ class Norm:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``score``, the distance, and ``reason``, the feature that adds most to it."""
-        values = F.array(*self.features)
-        offsets = F.col("offsets")
-
-        def part(weights: Column, i: Column) -> Column:
-            return offsets[i] * _total(F.zip_with(weights, offsets, lambda a, b: a * b))
-
-        largest = (F.array_position("parts", F.array_max("parts")) - 1).cast("int")
-        direction = F.when(offsets[largest] > 0, "high ").otherwise("low ")
+        offsets = {
+            f"{name}_offset": F.col(name) - mean
+            for name, mean in zip(self.features, self.means, strict=True)
+        }
+        parts = {
+            f"{name}_part": F.col(name) * _weighted_sum(offsets, weights)
+            for name, weights in zip(offsets, self.precision, strict=True)
+        }
+        largest = (F.array_position(F.array(*parts), F.greatest(*parts)) - 1).cast("int")
+        direction = F.when(F.array(*offsets)[largest] > 0, "high ").otherwise("low ")
         return (
-            rows.withColumn("offsets", F.zip_with(values, F.lit(self.means), lambda a, b: a - b))
-            .withColumn("parts", F.transform(F.lit(self.precision), part))
+            rows.withColumns(offsets)
+            .withColumns(parts)
             .select(
                 *rows.columns,
-                F.sqrt(F.abs(_total(F.col("parts")))).alias("score"),
+                F.sqrt(F.abs(sum(map(F.col, parts)))).alias("score"),
                 F.concat(direction, F.lit(self.features)[largest]).alias("reason"),
             )
         )
 
 
-def _total(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+def _weighted_sum(names: Iterable[str], weights: Iterable[float]) -> Column:
+    terms = (f"{weight!r}D * {name}" for name, weight in zip(names, weights, strict=True))
+    return F.expr(" + ".join(terms))
 
 
 def strangest_devices(
     startups: DataFrame, events: DataFrame, path: str, places: int = PLACES_PER_DAY
 ) -> DataFrame:
     """Each day's ``places`` most unusual devices and why. The model is saved to ``path``."""
-    device_days = checkpoint(behaviour_features(startups, events, "day", "mid"))
+    device_days = staged(behaviour_features(startups, events, "day", "mid"))
     features = device_days.drop("day", "mid").columns
 
     rough = Norm.fit(device_days, features).score(device_days)

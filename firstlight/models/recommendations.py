@@ -43,10 +43,11 @@ def best_unseen(pairs: DataFrame, tastes: Tastes, places: int = LIST_PLACES) ->
         .agg(F.collect_list("rank").alias("seen"))
     )
     last_rank = F.col("products") + places - 1
+    blocks = F.sequence(F.lit(0), last_rank, F.lit(RANKS_PER_BLOCK))
     block = F.sequence("block", F.least(F.col("block") + RANKS_PER_BLOCK - 1, last_rank))
     unseen = F.slice(F.array_except(block, F.coalesce("seen", F.array())), 1, places)
     candidates = (
-        devices.withColumn("block", F.explode(F.sequence(F.lit(0), last_rank, F.lit(RANKS_PER_BLOCK))))
+        devices.withColumn("block", F.explode(blocks))
         .join(seen_ranks, ["mid", "block"], "left")
         .select("mid", "taste", F.explode(unseen).alias("rank"))
     )

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firstlight.operators.skew import salted_join
-from firstlight.session import new_work_folder, written
+from firstlight.session import staged
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,19 +20,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The label is some node of the component. Nodes may be of any orderable type; those that are
     linked only to themselves get no row.
     """
-    folder = new_work_folder(edges.sparkSession, "components")
-    edges = written(_tidy(edges), f"{folder}/edges-0")
+    edges = staged(_tidy(edges))
     passes: list[tuple[DataFrame, int]] = []
     while most_nodes := 2 * edges.count():
-        number = len(passes) + 1
-        groups = written(_choose_groups(edges, most_nodes), f"{folder}/groups-{number}")
-        edges = written(_contract(edges, groups, most_nodes), f"{folder}/edges-{number}")
+        groups = staged(_choose_groups(edges, most_nodes, seed=len(passes)))
+        edges = staged(_contract(edges, groups, most_nodes))
         passes.append((groups, most_nodes))
 
     labels = passes.pop()[0] if passes else edges.toDF("node", "component")
     for groups, most_nodes in reversed(passes):
         merges = labels.toDF("component", "merged")
-        labels = salted_join(groups, merges, ["component"], "left").select(
+        labels = salted_join(groups, merges, ["component"], "left", most_rows=most_nodes).select(
             "node", F.coalesce("merged", "component").alias("component")
         )
     return labels
@@ -43,9 +41,9 @@ def _tidy(edges: DataFrame) -> DataFrame:
     return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _choose_groups(edges: DataFrame, most_nodes: int) -> DataFrame:
+def _choose_groups(edges: DataFrame, most_nodes: int, seed: int) -> DataFrame:
     def ticket(node: str) -> Column:
-        return F.struct(F.xxhash64(node).alias("hash"), F.col(node).alias("node"))
+        return F.struct(F.xxhash64(node, F.lit(seed)).alias("hash"), F.col(node).alias("node"))
 
     pointers = (
         edges.select(
@@ -56,11 +54,11 @@ def _choose_groups(edges: DataFrame, most_nodes: int) -> DataFrame:
         .agg(F.min("winner")["node"].alias("parent"))
     )
     onward = pointers.toDF("parent", "component")
-    return salted_join(pointers, onward, ["parent"]).select("node", "component")
+    return salted_join(pointers, onward, ["parent"], most_rows=most_nodes).drop("parent")
 
 
 def _contract(edges: DataFrame, groups: DataFrame, most_nodes: int) -> DataFrame:
     for end in ("a", "b"):
-        joined = salted_join(edges, groups.toDF(end, "component"), [end])
+        joined = salted_join(edges, groups.toDF(end, "component"), [end], most_rows=most_nodes)
         edges = joined.withColumn(end, F.col("component")).drop("component")
     return _tidy(edges)

@@ -59,9 +59,10 @@ def with_neighbours(
         .where(F.col(order[0]).isNotNull())
     )
     in_order = Window.partitionBy(key, "_slice").orderBy(*order)
+    neighbours = {"previous": F.lag(record).over(in_order), "next": F.lead(record).over(in_order)}
     return (
         _without_copies(_stack(hot, others, guests), order, in_order)
-        .withColumns({"previous": F.lag(record).over(in_order), "next": F.lead(record).over(in_order)})
+        .withColumns(neighbours)
         .where(F.col("_guest").isNull())
         .select(*rows.columns, "previous", "next")
     )

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from firstlight.functions import clock
 from firstlight.functions.fields import epoch_ms, filled, whole_number
+from firstlight.functions.json_text import sealed_parse, unseal
 from firstlight.schemas import EVENT_FIELDS, LAUNCH_FIELDS
 
 OK = "ok"
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _COLUMN_NAMES = {"type": "log_type"}
 _NUMBER_READERS = {
     "ts": epoch_ms,
@@ -22,19 +22,10 @@ _NUMBER_READERS = {
 
 
 def with_json_body(rows: DataFrame, text: str, fields: Sequence[str]) -> DataFrame:
-    """Add ``body``: the top-level ``fields`` as text, or null unless ``text`` is one JSON object.
-
-    ``from_json`` ignores whatever follows the first value, so it would accept two messages torn
-    into one line. The text is therefore parsed as the first item of an array whose second item
-    holds the text's hash: the parser gets to that item only if nothing else lies between.
-    """
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{fields[0]}":'), seal, F.lit("}]"))
-    schema = f"array<struct<{', '.join(f'`{name}` string' for name in fields)}>>"
+    """Add ``body``: the top-level ``fields`` as text; null unless ``text`` is one JSON object."""
     # A generator stops the optimizer from copying the parse into every filter on its result.
-    parsed = rows.withColumn("body", F.explode(F.array(F.from_json(sealed, schema, _STANDARD_JSON))))
-    intact = F.get("body", 1)[fields[0]] == seal
-    return parsed.withColumn("body", F.when(intact, F.get("body", 0)))
+    parsed = rows.withColumn("body", F.explode(F.array(sealed_parse(F.col(text), fields))))
+    return parsed.withColumn("body", unseal(F.col("body"), F.col(text), fields))
 
 
 def _parse(rows: DataFrame, text: str, fields: Sequence[str]) -> DataFrame:

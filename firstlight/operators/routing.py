@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firstlight.functions import clock
-from firstlight.functions.json_text import set_number
-from firstlight.operators.parsing import with_json_body
+from firstlight.functions.json_text import is_object, set_number
 from firstlight.schemas import EVENT, REJECTED, STARTUP
 
 ROUTING_RULES = ("text", "type")
@@ -15,16 +14,15 @@ def stamp_requests(requests: DataFrame, time_zone: str = clock.UTC) -> DataFrame
     """Add ``ts`` and ``log_date`` from ``received_at``, and the stamped ``message``.
 
     The server's time replaces any ``ts`` that the client sent, since device clocks can be
-    decades off. A request is ``accepted`` if it is one JSON object; others get no message.
+    decades off. A request that is not one JSON object gets no message.
     """
-    stamped = set_number(F.col("log_string"), "ts", F.col("ts"))
+    text = F.col("log_string")
+    message = F.when(is_object(text), set_number(text, "ts", F.col("ts")))
     return (
-        with_json_body(requests, "log_string", ["type"])
-        .withColumn("ts", F.unix_millis("received_at"))
+        requests.withColumn("ts", F.unix_millis("received_at"))
         .withColumn("log_date", clock.log_date("ts", time_zone))
-        .withColumn("accepted", F.col("body").isNotNull())
-        .withColumn("message", F.when(F.col("accepted"), stamped))
-        .drop("body")
+        # As a generator it runs once, rather than again in every filter on its result.
+        .withColumn("message", F.explode(F.array(message)))
     )
 
 

@@ -64,15 +64,20 @@ def salted_join(
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
+    *,
+    most_rows: int | None = None,
     rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``lookup`` that has few rows per key.
 
     The rows of a hot key are dealt over several salts and its lookup rows repeated once per salt;
-    all other keys join as they are. The result equals that of the plain join.
+    all other keys join as they are. The result equals that of the plain join. A caller that
+    knows there are ``most_rows`` at most spares the search for hot keys when none can exist.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the repeated lookup rows")
+    if most_rows is not None and most_rows <= rows_per_salt:
+        return rows.join(lookup, list(keys), how)
     hot = HotKeys.of(rows, keys, rows_per_salt)
     return _join_on_salts(hot.deal(rows), lookup, hot, how)
 

@@ -32,7 +32,7 @@ def _follower(links: DataFrame, nodes: DataFrame) -> Callable[[DataFrame], DataF
 
 
 def shortest_paths(links: DataFrame, nodes: DataFrame, start: DataFrame) -> DataFrame:
-    """Each reachable ``node`` with its ``depth`` from ``start`` and its smallest parent, ``via``."""
+    """Each ``node`` that ``start`` reaches, with its ``depth`` and its smallest parent, ``via``."""
     follow = _follower(links, nodes)
     no_parent = F.lit(None).cast(nodes.schema["node"].dataType)
     reached = start.select(

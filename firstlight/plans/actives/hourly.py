@@ -27,7 +27,7 @@ class HourlyReport(NamedTuple):
 
 
 def _count_by_first_hour(launches: DataFrame, *groups: str) -> DataFrame:
-    """``devices`` and their ``rows`` per group, ``day`` and ``hour`` of the wall clock ``local``."""
+    """``devices`` and their ``rows`` per group, ``day`` and ``hour`` of the ``local`` time."""
     return (
         launches.groupBy(*groups, clock.day_number("local").alias("day"), "mid")
         .agg(clock.hour_number(F.min_by("local", "ts")).alias("hour"), F.count("*").alias("rows"))
@@ -65,7 +65,8 @@ def hourly_report(
     are counted in the same pass, as one group without a device or day; rows without a time
     belong to no day and are always among them.
     """
-    launches = logs.where(F.col("ts").isNull() | _within_days(time_zone, first_day, last_day)).select(
+    in_range = F.col("ts").isNull() | _within_days(time_zone, first_day, last_day)
+    launches = logs.where(in_range).select(
         "ts",
         F.when(is_usable(), F.col("mid")).alias("mid"),
         F.when(is_usable(), clock.wall_clock("ts", time_zone)).alias("local"),
@@ -84,8 +85,13 @@ def dau_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_from_detail(detail: DataFrame) -> DataFrame:
-    """The same report from a detail table that holds one row per device and day."""
-    return detail.groupBy("log_date", "log_hour").agg(F.count("*").alias("devices"))
+    """The same report from a detail table, even one that holds a device twice in a day."""
+    return (
+        detail.groupBy("log_date", "mid")
+        .agg(F.min_by(F.col("log_hour").cast("int"), "ts").alias("hour"))
+        .groupBy("log_date", clock.hour_text("hour").alias("log_hour"))
+        .agg(F.count("*").alias("devices"))
+    )
 
 
 def hourly_by_zone(logs: DataFrame, zones: Sequence[str] = REPORTING_ZONES) -> DataFrame:

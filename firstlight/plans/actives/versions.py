@@ -1,16 +1,18 @@
-"""App versions: each device's history, and each version's share of the active base."""
+"""App versions: each device's history, and each version's share and stability."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firstlight.functions import clock
 from firstlight.functions.fields import filled
-from firstlight.operators.logs import EVENT_ORDER, device_timelines, usable
-from firstlight.operators.ordered import with_running_sums
+from firstlight.operators.logs import EVENT_ORDER, device_timelines, message_rows, usable
+from firstlight.operators.ordered import with_neighbours, with_running_sums
 from firstlight.plans.actives.daily import WEEK_DAYS, carry_forward
 from firstlight.session import staged
 from firstlight.sources.tables import read_table
 
+RELAUNCH_MS = 30 * clock.SECOND_MS
+
 
 def version_periods(logs: DataFrame) -> DataFrame:
     """Each run of a device's launches with the same version, as a period of validity.
@@ -68,3 +70,30 @@ def version_shares(logs: DataFrame, days: int = WEEK_DAYS) -> DataFrame:
 def version_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each app version's daily share among recently active devices."""
     return version_shares(read_table(spark, data_dir, "startup_logs"))
+
+
+def relaunch_rates(logs: DataFrame, within_ms: int = RELAUNCH_MS) -> DataFrame:
+    """Per version and system, the launches and devices that start over within ``within_ms``.
+
+    A device's launches with the same time are resends of one, and the last of them stands for it.
+    """
+    pause = F.col("next.ts") - F.col("ts")
+    return (
+        with_neighbours(message_rows(logs, "vs", "os"), "mid", EVENT_ORDER)
+        .where(~pause.eqNullSafe(0))
+        .groupBy("vs", "os", "mid")
+        .agg(F.count("*").alias("launches"), F.count_if(pause <= within_ms).alias("relaunches"))
+        .groupBy("vs", "os")
+        .agg(
+            F.sum("launches").alias("launches"),
+            F.sum("relaunches").alias("relaunches"),
+            F.count("*").alias("devices"),
+            F.count_if(F.col("relaunches") > 0).alias("relaunching_devices"),
+        )
+        .withColumn("device_share", F.col("relaunching_devices") / F.col("devices"))
+    )
+
+
+def version_relaunch_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Launches that are repeated within seconds, by version: the trace that a crash leaves."""
+    return relaunch_rates(read_table(spark, data_dir, "startup_logs"))

@@ -14,6 +14,8 @@ from firstlight.sources.tables import read_table
 AREA_CHART_PLACES = 10
 NEXT_ITEM_PLACES = 5
 
+_CLICKED, _CARTED, _COMPLETED = 1, 2, 3
+
 
 def daily_funnel(events: DataFrame) -> DataFrame:
     """Per day, the journeys (device and product) that go from click to cart to coupon in order.
@@ -33,12 +35,13 @@ def daily_funnel(events: DataFrame) -> DataFrame:
         .where(F.col("first_click").isNotNull())
     )
     carts = product_actions(events, CART).select(*journey, moment(CART).alias("cart"))
+    stage = F.when(F.col("cart") < F.col("last_coupon"), _COMPLETED).otherwise(_CARTED)
     good_carts = (
         salted_join(carts, clicked, journey)
         .where(F.col("cart") > F.col("first_click"))
-        .select(*journey, F.when(F.col("cart") < F.col("last_coupon"), 3).otherwise(2).alias("stage"))
+        .select(*journey, stage.alias("stage"))
     )
-    clicks = product_actions(events, CLICK).select(*journey, F.lit(1).alias("stage"))
+    clicks = product_actions(events, CLICK).select(*journey, F.lit(_CLICKED).alias("stage"))
     return (
         clicks.unionByName(good_carts)
         .groupBy(*journey)
@@ -46,8 +49,8 @@ def daily_funnel(events: DataFrame) -> DataFrame:
         .groupBy(clock.day_text("day").alias("log_date"))
         .agg(
             F.count("*").alias("clicked"),
-            F.count_if(F.col("stage") >= 2).alias("carted"),
-            F.count_if(F.col("stage") == 3).alias("completed"),
+            F.count_if(F.col("stage") >= _CARTED).alias("carted"),
+            F.count_if(F.col("stage") == _COMPLETED).alias("completed"),
         )
         .withColumn("completion_rate", F.col("completed") / F.col("clicked"))
     )

@@ -5,27 +5,26 @@ from pyspark.sql import functions as F
 
 from firstlight.functions import clock
 from firstlight.functions.fields import filled
-from firstlight.functions.json_text import typed_fields
+from firstlight.functions.json_text import field_types, is_object, string_field
 from firstlight.operators.medians import lower_median
 from firstlight.operators.parsing import with_json_body
 from firstlight.operators.routing import route_requests
-from firstlight.schemas import EVENT, EVENT_FIELDS, LAUNCH_FIELDS, STARTUP
-from firstlight.session import checkpoint
-from firstlight.sources.tables import read_table
+from firstlight.schemas import EVENT, EVENT_FIELDS, LAUNCH_FIELDS, REJECTED, STARTUP
+from firstlight.session import checkpoint, staged
+from firstlight.sources.tables import read_for_parsing
 
 WRONG_CLOCK_MS = clock.MINUTE_MS
 
 
 def routing_disagreements(requests: DataFrame) -> DataFrame:
     """Accepted requests by day, declared type and the topic that each routing rule picks."""
-    type_fields = F.filter(typed_fields(F.col("log_string")), lambda field: field["name"] == "type")
     type_topic = F.when(F.col("log_type") == STARTUP, STARTUP).otherwise(EVENT)
     return (
         route_requests(requests)
-        .where("accepted")
+        .where(F.col("topic") != REJECTED)
         .groupBy(
             "log_date",
-            F.get(type_fields, 0)["string_value"].alias("log_type"),
+            string_field(F.col("message"), "type").alias("log_type"),
             F.col("topic").alias("text_topic"),
         )
         .count()
@@ -42,7 +41,7 @@ def routing_disagreements(requests: DataFrame) -> DataFrame:
 
 def routing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often routing by the word "startup" disagrees with routing by type."""
-    return routing_disagreements(read_table(spark, data_dir, "log_requests"))
+    return routing_disagreements(read_for_parsing(spark, data_dir, "log_requests"))
 
 
 def field_profile(requests: DataFrame) -> DataFrame:
@@ -50,11 +49,10 @@ def field_profile(requests: DataFrame) -> DataFrame:
     # An object's first field, or the null row of an empty one, stands for the request itself.
     stands_for_request = F.zeroifnull("position") == 0
     profile = checkpoint(
-        with_json_body(requests, "log_string", ["type"])
-        .where(F.col("body").isNotNull())
+        requests.where(is_object(F.col("log_string")))
         .select(
             clock.day_number(F.unix_millis("received_at")).alias("day"),
-            F.posexplode_outer(typed_fields(F.col("log_string"))).alias("position", "field"),
+            F.posexplode_outer(field_types(F.col("log_string"))).alias("position", "field"),
         )
         .groupBy(F.col("field.name").alias("field_name"), "field.json_type")
         .agg(
@@ -77,12 +75,12 @@ def field_profile(requests: DataFrame) -> DataFrame:
 
 def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schema drift: the fields and types that clients really send."""
-    return field_profile(read_table(spark, data_dir, "log_requests"))
+    return field_profile(read_for_parsing(spark, data_dir, "log_requests"))
 
 
 def clock_skew(requests: DataFrame) -> DataFrame:
     """How far each device's clock is ahead of the collector's, judged by the exact median."""
-    skews = checkpoint(
+    skews = staged(
         with_json_body(requests.where(F.col("client_time").isNotNull()), "log_string", ["mid"])
         .select("body.mid", (F.col("client_time") - F.unix_millis("received_at")).alias("skew"))
         .where(filled("mid"))
@@ -104,4 +102,4 @@ def clock_skew(requests: DataFrame) -> DataFrame:
 
 def client_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's clock checked against the collector's."""
-    return clock_skew(read_table(spark, data_dir, "log_requests"))
+    return clock_skew(read_for_parsing(spark, data_dir, "log_requests"))

@@ -33,7 +33,8 @@ def _with_word(devices: DataFrame, sizes: DataFrame) -> DataFrame:
 def _device_bits() -> Column:
     digest = F.xxhash64("mid", "log_date")
     positions = [F.shiftright(digest, 6 * i).bitwiseAND(63) for i in range(BITS_PER_DEVICE)]
-    bits = [F.call_function("shiftleft", F.lit(1).cast("bigint"), at.cast("int")) for at in positions]
+    one = F.lit(1).cast("bigint")
+    bits = [F.call_function("shiftleft", one, position.cast("int")) for position in positions]
     return reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)
 
 

@@ -53,7 +53,7 @@ class Folder:
 
 
 class NumberedFiles:
-    """JSON files numbered from 1 without gaps, a thousand to a subfolder so that listings are short."""
+    """JSON files numbered from 1 without gaps, a thousand to a subfolder for short listings."""
 
     def __init__(self, folder: Folder) -> None:
         self._folder = folder

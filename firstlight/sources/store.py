@@ -226,7 +226,9 @@ class Store:
     def transaction(self) -> Iterator[Transaction]:
         """Commit the changes made in a ``with`` block, or none of them if it raises."""
         base = self.snapshot()
-        changes = Transaction(self.spark, self.root, base.version + 1, {*base.parts}, {**base.marks})
+        changes = Transaction(
+            self.spark, self.root, base.version + 1, set(base.parts), dict(base.marks)
+        )
         yield changes
         if (changes.parts, changes.marks) != (base.parts, base.marks):
             self._commit(base, changes)

@@ -1,10 +1,12 @@
 """Topics as streams of ``topic_partition``, ``topic_offset``, ``arrived_at`` and ``payload``.
 
 A topic is either ``kafka://host:port[,host:port]/name`` or a folder that receives Parquet files
-of those columns. Kafka needs the ``spark-sql-kafka`` package on the class path.
+of those columns. Kafka needs the ``spark-sql-kafka`` package on the class path, and takes further
+reader options after the name, as in ``?maxOffsetsPerTrigger=50000000``.
 """
 
 from collections.abc import Mapping
+from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +17,9 @@ from firstlight.sources.files import Folder
 KAFKA_SCHEME = "kafka://"
 STARTING_POSITIONS = ("latest", "earliest")
 
+# A busy Kafka partition is read by several tasks of at most this many messages.
+MESSAGES_PER_TASK = 200_000
+
 _POSITION_FILE = "joined-after.json"
 
 
@@ -59,10 +64,17 @@ def _joining_position(
 
 def kafka_options(source: str, starting: str) -> dict[str, str]:
     """The reader options for a ``kafka://`` address."""
-    servers, _, topic = source.removeprefix(KAFKA_SCHEME).partition("/")
+    address, _, settings = source.removeprefix(KAFKA_SCHEME).partition("?")
+    servers, _, topic = address.partition("/")
     if not (servers and topic):
         raise ValueError(f"expected {KAFKA_SCHEME}host:port/topic, not {source!r}")
-    return {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": starting}
+    return {
+        "kafka.bootstrap.servers": servers,
+        "subscribe": topic,
+        "startingOffsets": starting,
+        "maxRecordsPerPartition": str(MESSAGES_PER_TASK),
+        **dict(parse_qsl(settings)),
+    }
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

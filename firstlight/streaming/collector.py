@@ -14,8 +14,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from firstlight.functions import clock
 from firstlight.operators.routing import route_requests
-from firstlight.schemas import EVENT, REJECTED, REQUEST_SCHEMA, STARTUP
-from firstlight.sources.tables import read_table
+from firstlight.schemas import EVENT, REJECTED, STARTUP
+from firstlight.sources.requests import read_requests
+from firstlight.sources.tables import read_for_parsing
 from firstlight.sources.topics import read_folder, to_kafka_records
 from firstlight.streaming.job import Pace
 from firstlight.streaming.replay import Replay, split_by_arrival
@@ -30,19 +31,22 @@ ROUTED_SCHEMA = (
 class Collector:
     """The collector's folders and settings.
 
-    ``source`` receives Parquet files of requests. With ``kafka_servers`` the two topics are also
-    published under ``kafka_topics``, at least once.
+    ``source`` receives files of requests in ``source_format``. With ``kafka_servers`` the two
+    topics are also published under ``kafka_topics``, at least once.
     """
 
     source: str
     topics: str
     archive: str
     checkpoint: str
+    source_format: str = "parquet"
     time_zone: str = clock.UTC
     routing_rule: str = "text"
     pace: Pace = Pace()
     kafka_servers: str | None = None
-    kafka_topics: Mapping[str, str] = field(default_factory=lambda: {STARTUP: STARTUP, EVENT: EVENT})
+    kafka_topics: Mapping[str, str] = field(
+        default_factory=lambda: {STARTUP: STARTUP, EVENT: EVENT}
+    )
 
     def start(self, spark: SparkSession) -> list[StreamingQuery]:
         """Start all stages. When catching up, each finishes before the next one starts."""
@@ -71,13 +75,13 @@ class Collector:
         )
 
     def _stages(self, spark: SparkSession) -> Iterator[DataStreamWriter]:
-        requests = read_folder(spark, self.source, REQUEST_SCHEMA)
+        requests = read_requests(spark, self.source, self.source_format)
         routed = route_requests(requests, self.time_zone, self.routing_rule).select(
             "request_id",
             "ts",
             "log_date",
             "message",
-            F.when(~F.col("accepted"), F.col("log_string")).alias("rejected_text"),
+            F.when(F.col("topic") == REJECTED, F.col("log_string")).alias("rejected_text"),
             "topic",
         )
         writer = self.pace.writer(routed, f"{self.checkpoint}/topics")
@@ -107,7 +111,7 @@ def collector_for(replay: Replay) -> Collector:
 
 def collect_logs_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stored requests through the collector: each with its topic and stamped message."""
-    replay = Replay(read_table(spark, data_dir, "log_requests"))
+    replay = Replay(read_for_parsing(spark, data_dir, "log_requests"))
     collector = collector_for(replay)
     for selection in split_by_arrival(replay.feeds, "received_at"):
         replay.deliver(selection)

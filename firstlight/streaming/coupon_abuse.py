@@ -1,12 +1,13 @@
 """Alerts on devices that claim coupons under several accounts without looking at a product."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from firstlight.functions import clock
 from firstlight.functions.fields import if_filled
 from firstlight.operators.logs import is_late, is_usable
+from firstlight.operators.skew import salted_join
 from firstlight.schemas import CLICK, COUPON
 from firstlight.sources.lookups import Extent, narrow
 from firstlight.sources.store import Table, Transaction
@@ -45,21 +46,37 @@ def _evidence_in(events: DataFrame) -> DataFrame:
     )
 
 
+def _minutes_from(first: Column) -> Column:
+    return F.explode(F.sequence(first, first + _WINDOW_REACH_MS, F.lit(clock.MINUTE_MS)))
+
+
 def _find_alerts(evidence: DataFrame) -> DataFrame:
-    """All counts are of distinct values, so evidence that is stored twice changes nothing."""
-    starts = F.sequence(F.col("minute") - _WINDOW_REACH_MS, "minute", F.lit(clock.MINUTE_MS))
-    windows = evidence.withColumn("window_start", F.explode(starts))
-    browsing = windows.where(F.col("claim").isNull()).select(*ALERTS.key)
-    return (
-        windows.where(F.col("claim").isNotNull())
+    """Find the few windows with enough accounts first, and only then look at what else they hold.
+
+    All counts are of distinct values, so evidence that is stored twice changes nothing.
+    """
+    suspects = (
+        evidence.where(F.col("uid").isNotNull())
+        .withColumn("window_start", _minutes_from(F.col("minute") - _WINDOW_REACH_MS))
         .groupBy(*ALERTS.key)
+        .agg(F.count_distinct("uid").alias("accounts"))
+        .where(F.col("accounts") >= MIN_ACCOUNTS)
+        .withColumn("minute", _minutes_from(F.col("window_start")))
+    )
+    return (
+        salted_join(evidence.drop("uid", "log_date"), suspects, ["mid", "minute"])
+        .groupBy(*ALERTS.key, "accounts", "itemid")
         .agg(
-            F.count_distinct("uid").alias("accounts"),
             F.count_distinct("claim").alias("coupons"),
-            F.count_distinct("itemid").alias("coupon_items"),
+            F.bool_or(F.col("claim").isNull()).alias("browsed"),
         )
-        .where(F.col("accounts") >= MIN_ACCOUNTS)
-        .join(browsing, list(ALERTS.key), "left_anti")
+        .groupBy(*ALERTS.key, "accounts")
+        .agg(
+            F.sum("coupons").alias("coupons"),
+            F.count("itemid").alias("coupon_items"),
+            F.bool_or("browsed").alias("browsed"),
+        )
+        .where(~F.col("browsed"))
     )
 
 

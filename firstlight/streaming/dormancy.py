@@ -62,7 +62,7 @@ def _notify_batch(batch: DataFrame, changes: Transaction) -> None:
 
 
 def start_dormancy_notices(launches: DataFrame, job: Job) -> StreamingQuery:
-    """Raise notices, complete them when a device returns and withdraw those a late launch refutes."""
+    """Raise notices, complete them on a return and withdraw those that a late launch refutes."""
     return job.start(launches.where(is_usable()).select("mid", "ts"), _notify_batch)
 
 

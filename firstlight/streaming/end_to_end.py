@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from firstlight.plans.actives.hourly import hourly_from_detail
 from firstlight.schemas import STARTUP
-from firstlight.sources.tables import read_table
+from firstlight.sources.tables import read_for_parsing
 from firstlight.streaming.collector import Collector, collector_for
 from firstlight.streaming.job import Job
 from firstlight.streaming.recorder import EARLIEST_DETAIL, start_recorder
@@ -25,7 +25,7 @@ def start_system(collector: Collector, job: Job) -> list[StreamingQuery]:
 
 def requests_to_hourly_dau(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly active devices, from raw requests streamed through collection and recording."""
-    replay = Replay(read_table(spark, data_dir, "log_requests"))
+    replay = Replay(read_for_parsing(spark, data_dir, "log_requests"))
     store = replay.run(
         lambda _, job: start_system(collector_for(replay), job)[-1],
         split_by_arrival(replay.feeds, "received_at"),

@@ -1,7 +1,7 @@
 """Run a stream so that each micro-batch changes the stored tables exactly once."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -62,3 +62,14 @@ class Job:
                     changes.marks[mark] = number
             except ConflictError as conflict:
                 logger.warning("repeating batch %d: %s", number, conflict)
+
+
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
+    running = list(queries)
+    try:
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
+    finally:
+        for query in running:
+            query.stop()

@@ -12,7 +12,12 @@ from firstlight.sources.topics import read_topic
 from firstlight.streaming.job import Job
 from firstlight.streaming.replay import Replay, split_by_arrival
 
-LANDED = Table("landed_messages", f"{MESSAGE_SCHEMA}, arrival_date STRING", "arrival_date", MESSAGE_ID)
+LANDED = Table(
+    "landed_messages",
+    f"{MESSAGE_SCHEMA}, arrival_date STRING",
+    day_column="arrival_date",
+    key=MESSAGE_ID,
+)
 
 
 def _land_batch(batch: DataFrame, changes: Transaction) -> None:
@@ -27,7 +32,7 @@ def land_topic(source: str, job: Job, starting: str = "latest") -> StreamingQuer
 
 def consumption(topic: DataFrame, landed: DataFrame) -> DataFrame:
     """Per partition, how many of the topic's messages were skipped and which were consumed."""
-    published = topic.groupBy("topic_partition").agg(F.count_distinct("topic_offset").alias("total"))
+    published = topic.select(*MESSAGE_ID).distinct().groupBy("topic_partition").count()
     consumed = landed.groupBy("topic_partition").agg(
         F.count("*").alias("consumed"),
         F.min("topic_offset").alias("first_offset"),
@@ -36,7 +41,7 @@ def consumption(topic: DataFrame, landed: DataFrame) -> DataFrame:
     )
     return published.join(consumed, "topic_partition", "left").select(
         "topic_partition",
-        (F.col("total") - F.zeroifnull("consumed")).alias("skipped"),
+        (F.col("count") - F.zeroifnull("consumed")).alias("skipped"),
         F.zeroifnull("consumed").alias("consumed"),
         "first_offset",
         "last_offset",

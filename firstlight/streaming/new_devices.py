@@ -4,6 +4,8 @@ Every device ever seen has to be remembered, and no day narrows the search. So t
 Spark's state store, where a micro-batch pays for its own devices only.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from firstlight.functions import clock
 from firstlight.operators.logs import EVENT_ORDER, is_usable
 from firstlight.operators.ranking import first_per_key
+from firstlight.outputs import DETAIL
 from firstlight.sources.files import Folder
 from firstlight.sources.store import Table, Transaction
 from firstlight.sources.tables import read_table
@@ -30,7 +33,7 @@ def _known_devices(known: DataFrame | None, job: Job) -> DataFrame:
     """A stream that delivers, in the first micro-batch, the devices known when the job began."""
     folder = Folder(job.store.spark, f"{job.checkpoint}/known-devices")
     if not folder.exists("_SUCCESS"):
-        devices = job.store.read(REGISTER).select("mid")
+        devices = job.store.read(REGISTER).select("mid").union(job.store.read(DETAIL).select("mid"))
         if known is not None:
             devices = devices.union(known.select("mid"))
         devices.distinct().write.mode("append").parquet(folder.path)
@@ -44,7 +47,7 @@ def _register_batch(batch: DataFrame, changes: Transaction) -> None:
 def start_new_devices(
     launches: DataFrame, job: Job, known: DataFrame | None = None
 ) -> StreamingQuery:
-    """Write the first launch of each device that is neither in ``known`` nor in the register.
+    """Write the first launch of each device not in ``known``, the register or the detail table.
 
     Rows carry the time of their micro-batch, which is the same when a batch is repeated. A device
     is new as long as its first and its latest row carry the same one. Known devices enter the
@@ -69,4 +72,4 @@ def new_devices_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The devices of the launch feed that the stored history has never seen."""
     history = read_table(spark, data_dir, "dau_history")
     replay = Replay(read_table(spark, data_dir, "startup_logs"))
-    return replay.run(lambda launches, job: start_new_devices(launches, job, history)).read(REGISTER)
+    return replay.run(partial(start_new_devices, known=history)).read(REGISTER)

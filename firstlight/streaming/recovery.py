@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from firstlight.outputs import DETAIL, detail_with_origin
 from firstlight.sources.store import Store
-from firstlight.sources.tables import read_table
+from firstlight.sources.tables import read_for_parsing, read_table
 from firstlight.streaming.job import Job, Step
 from firstlight.streaming.recorder import BATCH_COUNTS, batch_report, record_topic, replay_topic
 from firstlight.streaming.replay import Replay, split_by_arrival
@@ -53,7 +53,7 @@ def check_recorded_counts(store: Store) -> None:
 
 def dau_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crash the recorder midway through the topic, restart it and return its batch report."""
-    replay = Replay(read_table(spark, data_dir, "startup_topic"))
+    replay = Replay(read_for_parsing(spark, data_dir, "startup_topic"))
     source, job = replay.inboxes[0], replay.job
     deliveries = split_by_arrival(replay.feeds)
     for number, selection in enumerate(deliveries):
@@ -67,7 +67,7 @@ def dau_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dau_stream_takeover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record the topic onto an inherited detail table, then lose the progress and do it again."""
-    replay = Replay(read_table(spark, data_dir, "startup_topic"))
+    replay = Replay(read_for_parsing(spark, data_dir, "startup_topic"))
     store = replay.job.store
     store.append(DETAIL, read_table(spark, data_dir, "dau_history"))
     inherited = store.snapshot().version

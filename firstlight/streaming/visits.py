@@ -139,4 +139,5 @@ def start_first_events(launches: DataFrame, events: DataFrame, job: Job) -> Stre
 
 def startup_first_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each launch's first action after both feeds have streamed in."""
-    return _replay_feeds(spark, data_dir).run(start_first_events).read(FIRST_EVENTS).drop("log_date")
+    store = _replay_feeds(spark, data_dir).run(start_first_events)
+    return store.read(FIRST_EVENTS).drop("log_date")

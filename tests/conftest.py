@@ -21,6 +21,8 @@ def spark() -> SparkSession:
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Pacific/Chatham",
             "spark.ui.showConsoleProgress": "false",
+            # Lets the many short streams share their generated code.
+            "spark.sql.artifact.isolation.enabled": "false",
         }
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -1,15 +1,13 @@
 """Building small DataFrames and comparing results."""
 
-import importlib
 import math
-import pkgutil
 from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
-import firstlight
 from firstlight.sources.tables import INPUT_SCHEMAS
 from firstlight.statements import statement
 from tests.awkward_data import arrow_table
@@ -37,13 +35,14 @@ def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
             spark.conf.set(name, value)
 
 
-def find_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
-    """The library's function of this name."""
-    for module in pkgutil.walk_packages(firstlight.__path__, "firstlight."):
-        query = getattr(importlib.import_module(module.name), name, None)
-        if callable(query):
-            return query
-    raise LookupError(name)
+def in_parallel(check: Callable[[str], None], *cases: str) -> None:
+    """Run a check on several cases at once. On small data a single one leaves most cores idle."""
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        outcomes = {case: pool.submit(check, case) for case in cases}
+    for case, outcome in outcomes.items():
+        if failure := outcome.exception():
+            failure.add_note(f"in the case of {case}")
+            raise failure
 
 
 def database(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -38,7 +38,8 @@ def test_components_of_a_long_chain_a_star_and_loose_ends(spark):
     edges = [(i, i + 1) for i in range(700)] + [(1000, 1001 + i) for i in range(12_000)]
     edges += [(rng.randrange(20_000, 20_400), rng.randrange(20_400, 20_800)) for _ in range(400)]
     found = defaultdict(set)
-    labels = connected_components(frame(spark, "a BIGINT, b BIGINT", [*edges, *edges[:9], (-1, -1)]))
+    untidy = [*edges, *edges[:9], (-1, -1)]
+    labels = connected_components(frame(spark, "a BIGINT, b BIGINT", untidy))
     for node, component in labels.collect():
         found[component].add(node)
     expected = groups_of({node for edge in edges for node in edge}, edges)
@@ -71,7 +72,8 @@ def test_daily_people(spark, data_dir):
 def test_page_rank_is_the_fixed_point(spark, data_dir):
     jumps = sql_rows(
         data_dir,
-        "SELECT pgid, npgid FROM (SELECT DISTINCT * FROM event_logs) WHERE pgid + npgid IS NOT NULL",
+        """SELECT pgid, npgid FROM (SELECT DISTINCT * FROM event_logs)
+        WHERE pgid + npgid IS NOT NULL""",
     )
     index = {page: i for i, page in enumerate({page for jump in jumps for page in jump})}
     size = len(index)

@@ -102,6 +102,27 @@ def test_bot_classifier_is_accurate_and_blind_to_holdout_labels(spark, data_root
     assert_same_rows(again.select("mid", "score"), scored.select("mid", "score"), tolerance=1e-6)
 
 
+def test_a_label_overrules_the_score_when_bots_are_taken_out(spark):
+    verdicts = [("a", None, 0.9), ("b", None, 0.1), ("c", True, 0.1), ("d", False, 0.9)]
+    scored = frame(spark, "mid STRING, is_bot BOOLEAN, score DOUBLE", verdicts)
+    launches = [*((mid, START) for mid in "aabcd"), ("", START), ("a", START + DAY)]
+    counts = bots.human_actives(frame(spark, "mid STRING, ts BIGINT", launches), scored)
+    assert_same_rows(counts, [("2024-02-19", 4, 2, 2), ("2024-02-20", 1, 1, 0)])
+
+
+def test_daily_actives_without_bots_keep_all_labelled_humans(spark, generated):
+    labelled = sql_rows(
+        generated,
+        f"""SELECT strftime(epoch_ms(ts), '%Y-%m-%d'), count(DISTINCT mid),
+            count(DISTINCT mid) FILTER (is_bot), count(DISTINCT mid) FILTER (NOT is_bot)
+        FROM {usable("startup_logs")} LEFT JOIN device_labels USING (mid) GROUP BY 1 ORDER BY 1""",
+    )
+    rows = sorted(bots.dau_without_bots(spark, generated).collect())
+    for row, (day, devices, known_bots, known_humans) in zip(rows, labelled, strict=True):
+        assert (row.log_date, row.devices) == (day, devices)
+        assert row.bot_devices >= known_bots and row.human_devices >= known_humans
+
+
 def test_cart_model_rows(spark, data_dir):
     events = usable("event_logs", "itemid IS NOT NULL")
     expected = sql_rows(
@@ -126,7 +147,8 @@ def test_cart_model_is_accurate_and_blind_to_the_future(spark, generated, tmp_pa
     without_later_carts = events.where(f"ts < {moment} OR evid <> 'addCart'")
     earlier = events.where(f"ts <= {moment}").select("log_id")
     again = carts.predict_carts(without_later_carts, str(tmp_path / "cut"))
-    again = dict(again.join(earlier, "log_id", "left_semi").select("log_id", "probability").collect())
+    again = again.join(earlier, "log_id", "left_semi")
+    again = dict(again.select("log_id", "probability").collect())
     original = dict(zip(scored.log_id, scored.probability, strict=True))
     assert again and again == pytest.approx({log_id: original[log_id] for log_id in again})
 
@@ -137,15 +159,15 @@ def test_segments_are_tight_and_written(spark, data_dir, tmp_path):
     expected = sql_rows(
         data_dir,
         f"""SELECT mid, count(*), count(DISTINCT day),
-            count(*) FILTER (evid = 'addCart') / count(*), count(*) FILTER (evid = 'coupon') / count(*)
+            count(*) FILTER (evid = 'addCart') / count(*),
+            count(*) FILTER (evid = 'coupon') / count(*)
         FROM {usable("event_logs")} GROUP BY mid""",
     )
     assert_same_rows(result.drop("segment"), expected)
 
     devices = result.toPandas()
-    points = np.column_stack(
-        [np.log(devices.event_count), np.log(devices.active_days), devices.cart_share, devices.coupon_share]
-    )
+    counts = np.log(devices[["event_count", "active_days"]])
+    points = np.column_stack([counts, devices.cart_share, devices.coupon_share])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     centres = np.array([points[devices.segment == segment].mean(axis=0) for segment in range(5)])
     distances = ((points[:, None] - centres) ** 2).sum(axis=2)
@@ -156,9 +178,10 @@ def test_segments_are_tight_and_written(spark, data_dir, tmp_path):
 
 
 def known_and_new_items(data_dir: str) -> tuple[dict[str, set], dict[str, set]]:
-    events = usable("event_logs", "itemid IS NOT NULL AND evid IN ('clickItem', 'addFavor', 'addCart')")
+    interest = "itemid IS NOT NULL AND evid IN ('clickItem', 'addFavor', 'addCart')"
+    meetings = f"SELECT mid, itemid, min(day) FROM {usable('event_logs', interest)} GROUP BY ALL"
     known, new = defaultdict(set), defaultdict(set)
-    for mid, item, day in sql_rows(data_dir, f"SELECT mid, itemid, min(day) FROM {events} GROUP BY ALL"):
+    for mid, item, day in sql_rows(data_dir, meetings):
         (known if day < 0 else new)[mid].add(item)
     return dict(known), new
 

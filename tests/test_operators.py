@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from firstlight.operators.medians import lower_median
-from firstlight.operators.ordered import asof_join, with_neighbours, with_running_sums
+from firstlight.operators.ordered import Slicing, asof_join, with_neighbours, with_running_sums
 from firstlight.operators.ranking import first_per_key
 from firstlight.operators.skew import salted_join
 from firstlight.operators.spans import merge_spans
@@ -18,6 +18,9 @@ from tests.helpers import assert_same_rows, frame, session_settings
 TIMELINE = "key STRING, time BIGINT, id BIGINT, value BIGINT"
 ORDER = ["time", "id"]
 
+# Every key sliced, only the hot key sliced, and none.
+SLICINGS = [Slicing(1, 1), Slicing(7, 1), Slicing(1000, 1), Slicing(7, 100), Slicing(7, 10_000)]
+
 
 def timeline(seed: int, count: int = 400) -> list[tuple]:
     rng = random.Random(seed)
@@ -27,35 +30,49 @@ def timeline(seed: int, count: int = 400) -> list[tuple]:
     ]
 
 
+def with_copies(rows):
+    return rows.union(rows.where("id % 3 = 0"))
+
+
 def test_first_per_key_puts_nulls_first_and_keeps_the_row_whole(spark):
     rows = [("a", 5, 1, None), ("a", 5, 2, 7), ("b", None, 3, 1), ("b", 0, 4, 2), (None, 1, 5, 3)]
     firsts = first_per_key(frame(spark, TIMELINE, rows), ["key"], ["time"], rows=F.count("*"))
     assert_same_rows(firsts, [("a", 5, 1, None, 2), ("b", None, 3, 1, 2), (None, 1, 5, 3, 1)])
 
 
-@pytest.mark.parametrize("slice_width", [1, 7, 1000])
-def test_neighbours_equal_a_window_over_the_whole_key(spark, slice_width):
+@pytest.mark.parametrize("slicing", SLICINGS, ids=str)
+def test_neighbours_equal_a_window_over_the_whole_key(spark, slicing):
     rows = frame(spark, TIMELINE, timeline(1))
-    offsets = {"before": -1, "after": 1, "third": 3}
+    record = F.struct(*ORDER, "value")
     whole_key = Window.partitionBy("key").orderBy(*ORDER)
     expected = rows.withColumns(
-        {name: F.lead(F.struct("id", "value"), n).over(whole_key) for name, n in offsets.items()}
+        {"previous": F.lag(record).over(whole_key), "next": F.lead(record).over(whole_key)}
     )
-    found = with_neighbours(rows, "key", ORDER, ["id", "value"], offsets, slice_width)
+    found = with_neighbours(with_copies(rows), "key", ORDER, ["value"], slicing)
     assert_same_rows(found, expected)
 
 
-@pytest.mark.parametrize("slice_width", [1, 7, 1000])
-def test_running_sums_equal_a_window_over_the_whole_key(spark, slice_width):
+def test_the_timeline_of_a_hot_key_is_spread_over_the_tasks(spark):
+    rows = spark.range(40_000).withColumn("key", F.greatest(F.col("id") - 36_000, F.lit(0)))
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = with_neighbours(rows, "key", ["id"], slicing=Slicing(width=100))
+        sizes = [row[1] for row in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 40_000
+    assert max(sizes) < 40_000 / 4
+
+
+@pytest.mark.parametrize("slicing", SLICINGS, ids=str)
+def test_running_sums_equal_a_window_over_the_whole_key(spark, slicing):
     rows = frame(spark, TIMELINE, timeline(2))
-    expected = rows.withColumn("total", F.sum("value").over(Window.partitionBy("key").orderBy(*ORDER)))
-    found = with_running_sums(rows, "key", ORDER, {"total": F.col("value")}, slice_width)
+    whole_key = Window.partitionBy("key").orderBy(*ORDER)
+    expected = rows.withColumn("total", F.sum("value").over(whole_key))
+    found = with_running_sums(with_copies(rows), "key", ORDER, {"total": F.col("value")}, slicing)
     assert_same_rows(found, expected)
 
 
 @pytest.mark.parametrize("forward", [False, True])
-@pytest.mark.parametrize("slice_width", [1, 7, 1000])
-def test_asof_join_equals_trying_every_pair(spark, forward, slice_width):
+@pytest.mark.parametrize("slicing", SLICINGS, ids=str)
+def test_asof_join_equals_trying_every_pair(spark, forward, slicing):
     rows, candidates = timeline(3), timeline(4, count=90)
     sign = 1 if forward else -1
     expected = []
@@ -63,22 +80,23 @@ def test_asof_join_equals_trying_every_pair(spark, forward, slice_width):
         near = [c[1:3] for c in candidates if c[0] == key and 0 <= sign * (c[1] - time) <= 20]
         expected.append((row_id, (min if forward else max)(near)[1] if near else None))
     matched = asof_join(
-        frame(spark, TIMELINE, rows),
-        frame(spark, TIMELINE, candidates),
+        with_copies(frame(spark, TIMELINE, rows)),
+        with_copies(frame(spark, TIMELINE, candidates)),
         "key",
         ORDER,
         "match",
         tolerance=20,
         forward=forward,
-        slice_width=slice_width,
+        slicing=slicing,
     )
     assert_same_rows(matched.select("id", "match.id"), expected)
 
 
 def test_spans_merge_below_the_gap_and_not_at_it(spark):
     spans = [("a", 0, 0, 1), ("a", 9, 9, 1), ("a", 19, 19, 1), ("a", 20, 70, 5), ("a", 45, 45, 1)]
-    rows = frame(spark, "mid STRING, start_ts BIGINT, end_ts BIGINT, n BIGINT", [*spans, ("b", 9, 9, 1)])
-    assert_same_rows(merge_spans(rows, 10, ["n"]), [("a", 0, 9, 2), ("a", 19, 70, 7), ("b", 9, 9, 1)])
+    alone = ("b", 9, 9, 1)
+    rows = frame(spark, "mid STRING, start_ts BIGINT, end_ts BIGINT, n BIGINT", [*spans, alone])
+    assert_same_rows(merge_spans(rows, 10, ["n"]), [("a", 0, 9, 2), ("a", 19, 70, 7), alone])
 
 
 @pytest.mark.parametrize("shape", [{}, {"levels": 2, "bits": 3}, {"levels": 1}])

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from firstlight.functions import clock
-from firstlight.functions.json_text import typed_fields
+from firstlight.functions.json_text import field_types
 from firstlight.operators.parsing import add_log_date_hour, parse_events, parse_launches
 from firstlight.operators.routing import route_requests
 from firstlight.schemas import REQUEST_SCHEMA
@@ -51,7 +51,8 @@ def test_anything_but_one_object_is_bad_json(spark):
     assert {(row.status, row.mid, row.ts) for row in parsed(spark, NOT_ONE_OBJECT)} == {
         ("bad_json", None, None)
     }
-    assert {(row.topic, row.message) for row in routed(spark, NOT_ONE_OBJECT)} == {("rejected", None)}
+    requests = routed(spark, NOT_ONE_OBJECT)
+    assert {(row.topic, row.message) for row in requests} == {("rejected", None)}
 
 
 def test_the_first_defect_names_the_status(spark):
@@ -114,7 +115,8 @@ def test_stamping_sets_the_time_and_keeps_everything_else(spark):
         assert "\n" not in row.message and "\r" not in row.message
         expected = json.loads(text, parse_float=str) | {"ts": 99}
         assert json.loads(row.message, parse_float=str) == expected
-        assert [name for name, _ in json.loads(row.message, object_pairs_hook=list)].count("ts") == 1
+        fields = json.loads(row.message, object_pairs_hook=list)
+        assert [name for name, _ in fields].count("ts") == 1
 
 
 def test_routing_by_text_and_by_type(spark):
@@ -137,8 +139,9 @@ def test_routing_by_text_and_by_type(spark):
 
 
 def test_field_types_are_as_written(spark):
-    text = '{"a":"1","b":-1.5,"c":"{","d":{"k":1,"k":2},"e":[],"f":null,"\\u0067":false,"a":2,"":""}'
-    fields = spark.range(1).select(F.inline(typed_fields(F.lit(text)))).collect()
+    text = '{"a":"1","b":-1.5,"c":"{","d":{"k":1,"k":2},"e":[],"f":null,'
+    text += '"\\u0067":false,"a":2,"":""}'
+    fields = spark.range(1).select(F.inline(field_types(F.lit(text)))).collect()
     assert {field.name: field.json_type for field in fields} == {
         "a": "number",
         "b": "number",

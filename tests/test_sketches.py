@@ -10,7 +10,9 @@ from firstlight.streaming.windows import online_devices_approx_stream
 from tests.awkward_data import DAY, START
 from tests.helpers import sql_rows
 
-LAUNCHES = "(SELECT *, epoch_ms(ts)::DATE AS day FROM startup_logs WHERE mid <> '' AND ts IS NOT NULL)"
+LAUNCHES = """(
+    SELECT *, epoch_ms(ts)::DATE AS day FROM startup_logs WHERE mid <> '' AND ts IS NOT NULL
+)"""
 
 
 def by_key(rows, values: int = 1) -> dict:

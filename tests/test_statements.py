@@ -2,18 +2,19 @@
 
 import pytest
 
+from firstlight.catalog import queries
 from firstlight.statements import stated_queries, statement
-from tests.helpers import assert_as_stated, find_query, sql_rows
+from tests.helpers import assert_as_stated, in_parallel, sql_rows
 
 
 @pytest.mark.parametrize("name", stated_queries())
-def test_query_matches_its_statement(spark, data_dir, name):
-    assert_as_stated(find_query(name)(spark, data_dir), name, data_dir)
+def test_query_matches_its_statement(spark, generated, awkward, empty, name):
+    query = queries()[name]
 
+    def check(data_dir: str) -> None:
+        assert_as_stated(query(spark, data_dir), name, data_dir)
 
-@pytest.mark.parametrize("name", stated_queries())
-def test_query_accepts_empty_tables(spark, empty, name):
-    assert_as_stated(find_query(name)(spark, empty), name, empty)
+    in_parallel(check, generated, awkward, empty)
 
 
 @pytest.mark.parametrize("name", stated_queries())

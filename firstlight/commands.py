@@ -10,6 +10,7 @@ from firstlight.maintenance import compaction, expiry, loading, merging, profile
 from firstlight.outputs import DETAIL
 from firstlight.plans.actives.hourly import hourly_from_detail, hourly_report
 from firstlight.schemas import EVENT, EVENT_SCHEMA, LAUNCH_SCHEMA, REQUEST_SCHEMA, STARTUP
+from firstlight.sources.archive import read_archive
 from firstlight.sources.store import Store, Table
 from firstlight.sources.topics import read_folder
 from firstlight.sources.warehouse import Warehouse
@@ -178,7 +179,7 @@ def backfill(spark: SparkSession, archive: str, store: str, time_zone: str = UTC
 
 def load_events(spark: SparkSession, archive: str, store: str, time_zone: str = UTC) -> None:
     """Load the archive's event lines into the typed event table."""
-    loading.load_events(archive, Store(spark, store), time_zone)
+    loading.load_events(read_archive(spark, archive), Store(spark, store), time_zone)
 
 
 def upsert(spark: SparkSession, logs: str, store: str, time_zone: str = UTC) -> None:

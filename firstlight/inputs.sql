@@ -18,12 +18,12 @@ first_launches AS (
 actions AS (
     SELECT DISTINCT *,
         strftime(epoch_ms(ts), '%Y-%m-%d') AS log_date,
-        epoch_us(arrived_at) // 1000 AS arrived_ms
+        epoch_us(arrived_at) > (ts + 3600000) * 1000 AS late
     FROM event_logs
     WHERE ts IS NOT NULL AND mid <> ''
 ),
-timely_launches AS (SELECT * FROM launches WHERE arrived_ms <= ts + 3600000),
-timely_actions AS (SELECT * FROM actions WHERE arrived_ms <= ts + 3600000),
+timely_launches AS (SELECT * FROM launches WHERE epoch_us(arrived_at) <= (ts + 3600000) * 1000),
+timely_actions AS (SELECT * FROM actions WHERE NOT late),
 page_jumps AS (SELECT DISTINCT * FROM event_logs WHERE pgid IS NOT NULL AND npgid IS NOT NULL),
 json_requests AS (
     SELECT *,

@@ -10,14 +10,14 @@ from firstlight.operators.logs import EVENT_ORDER, message_rows, product_actions
 from firstlight.operators.ordered import asof_join
 from firstlight.operators.skew import salted_join
 from firstlight.schemas import CART, CLICK
-from firstlight.session import checkpoint, new_work_folder
+from firstlight.session import new_work_folder, staged
 from firstlight.sources.files import Folder
 from firstlight.sources.tables import read_table
 
 CART_WITHIN_MS = 30 * clock.MINUTE_MS
 
 # Each of these fields gives one feature: how earlier clicks with the same value turned out.
-HISTORY_FIELDS = ("mid", "itemid", "pgid", "npgid", "area")
+HISTORY_FIELDS = ("mid", "itemid", "npgid")
 
 # Imagined outcomes that every history starts with, so that a short one says little.
 PRIOR_CARTED = 3
@@ -27,7 +27,7 @@ PRIOR_NOT_CARTED = 12
 def label_clicks(events: DataFrame) -> DataFrame:
     """Each click with ``carted``: whether its device carted its product within half an hour."""
     interest = F.struct("mid", "itemid").alias("interest")
-    clicks = message_rows(product_actions(events, CLICK), "itemid", "pgid", "npgid", "area")
+    clicks = message_rows(product_actions(events, CLICK), "itemid", "npgid")
     # A cart must come strictly later, which is the same as not earlier once it is moved back by 1.
     carts = product_actions(events, CART).select(interest, (F.col("ts") - 1).alias("ts"), "log_id")
     matched = asof_join(
@@ -49,8 +49,9 @@ def with_history(clicks: DataFrame) -> DataFrame:
     days. So no feature depends on anything that happened at or after the click.
     """
     histories = F.array(*(F.xxhash64(F.lit(name), name) for name in HISTORY_FIELDS))
-    cases = clicks.select("*", F.posexplode(histories).alias("field", "history"))
-    questions = cases.select("log_id", "field", "history", clock.day_number("ts").alias("day"))
+    click = ["log_id", "mid", "itemid", "ts", "carted"]
+    cases = clicks.select(*click, F.posexplode(histories).alias("field", "history"))
+    questions = cases.withColumn("day", clock.day_number("ts"))
     outcomes = cases.select(
         "history", clock.day_number(F.col("ts") + CART_WITHIN_MS).alias("day"), "carted"
     )
@@ -69,15 +70,14 @@ def with_history(clicks: DataFrame) -> DataFrame:
         F.max(F.when(F.col("field") == number, F.col("odds"))).alias(f"{name}_odds")
         for number, name in enumerate(HISTORY_FIELDS)
     ]
-    answered = salted_join(questions, answers, ["history", "day"]).groupBy("log_id").agg(*features)
-    return clicks.join(answered, "log_id")
+    return salted_join(questions, answers, ["history", "day"]).groupBy(*click).agg(*features)
 
 
 def predict_carts(events: DataFrame, path: str) -> DataFrame:
     """Score the last week's clicks with a model trained on earlier ones and saved to ``path``."""
     folder = Folder(events.sparkSession, path)
     test_start = first_test_day(usable(events).where(F.col("itemid").isNotNull())) * clock.DAY_MS
-    clicks = checkpoint(with_history(checkpoint(label_clicks(events))))
+    clicks = staged(with_history(staged(label_clicks(events))))
 
     settled = clicks.where(F.col("ts") + CART_WITHIN_MS < test_start)
     Classifier.fit(settled, [f"{name}_odds" for name in HISTORY_FIELDS], "carted").save(folder)

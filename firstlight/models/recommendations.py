@@ -7,11 +7,11 @@ from firstlight.functions import clock
 from firstlight.models.evaluation import first_test_day, report_quality
 from firstlight.models.tastes import Tastes, learn_tastes
 from firstlight.operators.logs import product_actions
-from firstlight.operators.ordered import Slicing, with_running_sums
+from firstlight.operators.ordered import with_running_sums
 from firstlight.operators.ranking import top_per_key
 from firstlight.operators.skew import salted_join
 from firstlight.schemas import CART, CLICK, FAVOR
-from firstlight.session import checkpoint, new_work_folder, written
+from firstlight.session import new_work_folder, staged, written
 from firstlight.sources.files import Folder
 from firstlight.sources.tables import read_table
 
@@ -21,13 +21,9 @@ RANKS_PER_BLOCK = 1024
 
 def _ranked(scores: DataFrame) -> DataFrame:
     """Number each taste's products from 0, by a sort that is spread over the cluster."""
-    in_order = checkpoint(
-        scores.orderBy("taste", F.desc("score"), "itemid").withColumn(
-            "position", F.monotonically_increasing_id()
-        )
-    )
-    counted = with_running_sums(in_order, "taste", ["position"], {"rank": F.lit(1)}, Slicing(2**20))
-    return checkpoint(counted.select("taste", "itemid", "score", (F.col("rank") - 1).alias("rank")))
+    scores = staged(scores).withColumn("shortfall", -F.col("score"))
+    counted = with_running_sums(scores, "taste", ["shortfall", "itemid"], {"rank": F.lit(1)})
+    return staged(counted.select("taste", "itemid", "score", (F.col("rank") - 1).alias("rank")))
 
 
 def best_unseen(pairs: DataFrame, tastes: Tastes, places: int = LIST_PLACES) -> DataFrame:
@@ -36,7 +32,7 @@ def best_unseen(pairs: DataFrame, tastes: Tastes, places: int = LIST_PLACES) ->
     A device that knows n products finds its list within its taste's first n + ``places`` ranks.
     Those ranks are searched in blocks, so one that knows the whole catalogue is spread out too.
     """
-    ranking, devices = _ranked(tastes.scores), checkpoint(tastes.devices)
+    ranking, devices = _ranked(tastes.scores), staged(tastes.devices)
     seen_ranks = (
         salted_join(salted_join(pairs, devices, ["mid"]), ranking, ["taste", "itemid"])
         .groupBy("mid", clock.floor_to("rank", RANKS_PER_BLOCK).alias("block"))
@@ -51,7 +47,7 @@ def best_unseen(pairs: DataFrame, tastes: Tastes, places: int = LIST_PLACES) ->
         .join(seen_ranks, ["mid", "block"], "left")
         .select("mid", "taste", F.explode(unseen).alias("rank"))
     )
-    chosen = checkpoint(top_per_key(candidates, ["mid"], ["rank"], places))
+    chosen = staged(top_per_key(candidates, ["mid"], ["rank"], places))
     return salted_join(chosen, ranking, ["taste", "rank"]).select("mid", "place", "itemid", "score")
 
 
@@ -66,16 +62,13 @@ def popular_taste(pairs: DataFrame) -> Tastes:
 
 def recommend(events: DataFrame, path: str) -> DataFrame:
     """Learn from all but the last week, and write the lists and their hits in it to ``path``."""
-    first_meetings = checkpoint(
+    first_meetings = staged(
         product_actions(events, CLICK, FAVOR, CART)
         .groupBy("mid", "itemid")
         .agg(F.min("day").alias("first_day"), F.max("day").alias("day"))
     )
     is_training = F.col("first_day") < first_test_day(first_meetings)
-    pairs = written(
-        first_meetings.where(is_training).select("mid", "itemid"),
-        new_work_folder(events.sparkSession, "pairs"),
-    )
+    pairs = staged(first_meetings.where(is_training).select("mid", "itemid"))
     lists = written(best_unseen(pairs, learn_tastes(pairs)), f"{path}/lists")
 
     trained = pairs.select("mid").distinct()

@@ -27,10 +27,11 @@ def drop_seen(launches: DataFrame, seen: DataFrame) -> DataFrame:
 def first_unseen(launches: DataFrame, seen: DataFrame, order: Sequence[str]) -> DataFrame:
     """Both filters: the first launch by ``order`` of each device and day not in ``seen``.
 
-    Reducing first leaves one row per key, so the join that follows has no hot key.
+    A seen device competes as a row of nulls, which beats any launch. So one aggregation does
+    both, and shrinks a hot key on either side before the shuffle.
     """
-    firsts = first_per_key(launches, DEVICE_DAY, order)
-    return firsts.join(seen.select(*DEVICE_DAY), list(DEVICE_DAY), "left_anti")
+    rivals = launches.unionByName(seen.select(*DEVICE_DAY), allowMissingColumns=True)
+    return first_per_key(rivals, DEVICE_DAY, order).where(F.col(order[0]).isNotNull())
 
 
 def earliest_launches(logs: DataFrame, time_zone: str = clock.UTC) -> DataFrame:

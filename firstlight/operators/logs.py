@@ -22,7 +22,8 @@ def is_late(allowed_delay_ms: int = ALLOWED_DELAY_MS) -> Column:
 
     Lateness is a property of the row, so it is the same in whatever order rows are read.
     """
-    return F.unix_millis("arrived_at") - allowed_delay_ms > F.col("ts")
+    rounded_up = F.unix_millis(F.col("arrived_at") + F.expr("INTERVAL 999 MICROSECONDS"))
+    return rounded_up - allowed_delay_ms > F.col("ts")
 
 
 def usable(logs: DataFrame) -> DataFrame:

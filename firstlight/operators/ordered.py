@@ -1,54 +1,34 @@
 """Operators on each key's rows in order, without ever sorting a hot key in one task.
 
-An ordinary key is one window. The timeline of a hot key is cut into slices of fixed width, and
-each slice is a window of its own. What a slice needs to know of the others is worked out from one
-summary row per slice, and joins the slice as a guest row that is dropped afterwards.
+An ordinary key is one window. The rows of hot keys are sorted across the cluster and cut into
+slices of equal size, however they bunch in time, and each slice is a window of its own. What a
+slice needs to know of the others is worked out from one summary row per slice, and joins the
+slice as a guest row that is dropped afterwards.
 
-``order`` starts with the integer column that is sliced. Rows that are equal in key and order
-must be copies of each other, and come out once.
+The columns of ``order`` are never null. Rows that are equal in key and order must be copies of
+each other, and come out once. The input is read more than once, so it should be cheap to compute.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from firstlight.functions import clock
-from firstlight.operators.skew import ROWS_PER_SALT, HotKeys
+from firstlight.operators.skew import HotKeys
+from firstlight.session import staged
 
-
-@dataclass(frozen=True)
-class Slicing:
-    """Keys with more than ``hot_rows`` rows are cut into slices of ``width``."""
-
-    width: int = clock.MINUTE_MS
-    hot_rows: int = ROWS_PER_SALT
-
-    def split(self, rows: DataFrame, key: str, time: str) -> tuple[DataFrame, DataFrame]:
-        """The distinct rows of hot keys with their ``_slice``, and all other rows as they are.
-
-        Only a hot key can hold many copies of a row, so only its rows pay for a shuffle here.
-        """
-        hot, others = HotKeys.of(rows, [key], self.hot_rows).split(rows)
-        return hot.distinct().withColumn("_slice", clock.slot(time, self.width)), others
-
-
-BY_MINUTE = Slicing()
+ROWS_PER_SLICE = 50_000
 
 
 def with_neighbours(
-    rows: DataFrame,
-    key: str,
-    order: Sequence[str],
-    fields: Sequence[str] = (),
-    slicing: Slicing = BY_MINUTE,
+    rows: DataFrame, key: str, order: Sequence[str], fields: Sequence[str] = ()
 ) -> DataFrame:
     """Add the structs ``previous`` and ``next``: ``order`` and ``fields`` of the adjoining rows.
 
     They are null at the two ends of a key's rows.
     """
-    hot, others = slicing.split(rows, key, order[0])
+    hot, others = _slice_hot_keys(rows, key, order)
     record = F.struct(*order, *fields)
     by_slice = Window.partitionBy(key).orderBy("_slice")
     guests = (
@@ -69,22 +49,15 @@ def with_neighbours(
 
 
 def with_running_sums(
-    rows: DataFrame,
-    key: str,
-    order: Sequence[str],
-    sums: Mapping[str, Column],
-    slicing: Slicing = BY_MINUTE,
+    rows: DataFrame, key: str, order: Sequence[str], sums: Mapping[str, Column]
 ) -> DataFrame:
     """Add, for each named expression, its sum over the key's rows up to and including each row."""
-    hot, others = slicing.split(rows.withColumns(dict(sums)), key, order[0])
-    earlier_slices = (
-        Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    hot, others = _slice_hot_keys(rows.withColumns(dict(sums)), key, order)
     # A guest carries the totals of the earlier slices. Its order is null, which sorts first.
     guests = (
         hot.groupBy(key, "_slice")
         .agg(*(F.sum(name).alias(name) for name in sums))
-        .withColumns({name: F.sum(name).over(earlier_slices) for name in sums})
+        .withColumns({name: F.sum(name).over(_earlier_slices(key)) for name in sums})
     )
     in_order = Window.partitionBy(key, "_slice").orderBy(*order)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
@@ -104,52 +77,67 @@ def asof_join(
     name: str,
     tolerance: int,
     forward: bool = False,
-    slicing: Slicing = BY_MINUTE,
 ) -> DataFrame:
     """Add the struct ``name``: the key's nearest candidate within ``tolerance``, or null.
 
-    Looking back, that is the last candidate by ``order`` whose time is not after the row's;
-    looking ``forward``, the first whose time is not before it. Rows and candidates are sorted
-    into one timeline, so no pairs are ever formed.
+    ``order`` begins with the time. Looking back, the match is the last candidate by ``order``
+    whose time is not after the row's; looking ``forward``, the first whose time is not before it.
+    Rows and candidates are sorted into one timeline, so no pairs are ever formed.
     """
     time, *tie_breaks = order
     nearest, direction = (F.min, F.desc) if forward else (F.max, F.asc)
     candidate = F.struct(*order, *candidates.drop(key, *order).columns).alias("_candidate")
-    hot, others = slicing.split(_stack(rows, candidates.select(key, time, candidate)), key, time)
-
-    passed_slices = (
-        Window.partitionBy(key)
-        .orderBy(direction("_slice"))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+    is_row = F.col("_candidate").isNull()
+    walk = [direction(time), is_row, *tie_breaks]
+    timeline = _stack(rows, candidates.select(key, *order, candidate))
+    hot, others = _slice_hot_keys(timeline, key, walk)
     guests = (
         hot.groupBy(key, "_slice")
         .agg(nearest("_candidate").alias("_candidate"))
-        .withColumn("_candidate", nearest("_candidate").over(passed_slices))
-        .where(F.col("_candidate").isNotNull())
+        .withColumn("_candidate", nearest("_candidate").over(_earlier_slices(key)))
+        .where(~is_row)
         .withColumn(time, F.col("_candidate")[time])
     )
 
-    is_row = F.col("_candidate").isNull()
-    in_order = Window.partitionBy(key, "_slice").orderBy(direction(time), is_row, *tie_breaks)
+    in_order = Window.partitionBy(key, "_slice").orderBy(*walk)
     match = nearest("_candidate").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
     close_enough = F.abs(F.col(name)[time] - F.col(time)) <= tolerance
     return (
         _stack(hot, others, guests)
-        .withColumns({name: match, "_copy": _is_copy(order, in_order)})
+        .withColumns({name: match, "_copy": _is_copy([is_row, *order], in_order)})
         .where(is_row & ~F.col("_copy"))
         .select(*rows.columns, F.when(close_enough, F.col(name)).alias(name))
     )
 
 
+def _slice_hot_keys(
+    rows: DataFrame, key: str, order: Sequence[Column | str]
+) -> tuple[DataFrame, DataFrame]:
+    """The distinct rows of hot keys with a ``_slice`` that rises with ``order``, and all others.
+
+    Where a distributed sort makes its cuts depends on a sample, so the slices are written once.
+    """
+    is_hot = HotKeys.of(rows, [key], ROWS_PER_SLICE).condition()
+    if is_hot is None:
+        return rows.limit(0).withColumn("_slice", F.lit(0)), rows
+    number = clock.slot(F.col("_position"), ROWS_PER_SLICE)
+    in_order = rows.where(is_hot).distinct().orderBy(key, *order)
+    numbered = in_order.withColumn("_position", F.monotonically_increasing_id())
+    return staged(numbered.select(*rows.columns, number.alias("_slice"))), rows.where(~is_hot)
+
+
+def _earlier_slices(key: str) -> WindowSpec:
+    return Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+
+
 def _stack(first: DataFrame, *more: DataFrame) -> DataFrame:
     for rows in more:
         first = first.unionByName(rows, allowMissingColumns=True)
     return first
 
 
-def _is_copy(order: Sequence[str], in_order: WindowSpec) -> Column:
-    return F.struct(*order).eqNullSafe(F.lag(F.struct(*order)).over(in_order))
+def _is_copy(identity: Sequence[Column | str], in_order: WindowSpec) -> Column:
+    return F.struct(*identity).eqNullSafe(F.lag(F.struct(*identity)).over(in_order))
 
 
 def _without_copies(rows: DataFrame, order: Sequence[str], in_order: WindowSpec) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firstlight.session import staged
@@ -25,9 +25,7 @@ class HotKeys:
     table: DataFrame
 
     @classmethod
-    def of(
-        cls, rows: DataFrame, keys: Sequence[str], rows_per_salt: int = ROWS_PER_SALT
-    ) -> "HotKeys":
+    def of(cls, rows: DataFrame, keys: Sequence[str], rows_per_salt: int) -> "HotKeys":
         """Count ``rows`` by key. Only the key columns are read, and only counts are shuffled."""
         salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(MAX_SALTS))
         table = (
@@ -40,23 +38,25 @@ class HotKeys:
         )
         return cls(keys, table)
 
-    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows of the hot keys, and all others."""
-        return self._join(rows, "left_semi"), self._join(rows, "left_anti")
+    def condition(self) -> Column | None:
+        """Whether a row has one of the hot keys; ``None`` if there are none."""
+        hashes = [key_hash for key_hash, _ in self.table.collect()]
+        return F.xxhash64(*self.keys).isin(hashes) if hashes else None
 
     def deal(self, rows: DataFrame) -> DataFrame:
         """Give each row one of its key's salts, as ``_salt``."""
         # The partition number separates rows that are equal in every column.
         salt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), "_salts")
-        return self._join(rows, "left").select(*rows.columns, F.zeroifnull(salt).alias("_salt"))
+        return self._with_salts(rows).select(*rows.columns, F.zeroifnull(salt).alias("_salt"))
 
     def repeat(self, rows: DataFrame) -> DataFrame:
         """Repeat each row once for every ``_salt`` of its key."""
         salts = F.sequence(F.lit(0), F.zeroifnull(F.col("_salts") - 1))
-        return self._join(rows, "left").select(*rows.columns, F.explode(salts).alias("_salt"))
+        return self._with_salts(rows).select(*rows.columns, F.explode(salts).alias("_salt"))
 
-    def _join(self, rows: DataFrame, how: str) -> DataFrame:
-        return rows.join(F.broadcast(self.table), F.xxhash64(*self.keys) == F.col("_key_hash"), how)
+    def _with_salts(self, rows: DataFrame) -> DataFrame:
+        same_key = F.xxhash64(*self.keys) == F.col("_key_hash")
+        return rows.join(F.broadcast(self.table), same_key, "left")
 
 
 def salted_join(
@@ -66,7 +66,6 @@ def salted_join(
     how: str = "inner",
     *,
     most_rows: int | None = None,
-    rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``lookup`` that has few rows per key.
 
@@ -76,18 +75,18 @@ def salted_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the repeated lookup rows")
-    if most_rows is not None and most_rows <= rows_per_salt:
+    if most_rows is not None and most_rows <= ROWS_PER_SALT:
         return rows.join(lookup, list(keys), how)
-    hot = HotKeys.of(rows, keys, rows_per_salt)
+    hot = HotKeys.of(rows, keys, ROWS_PER_SALT)
     return _join_on_salts(hot.deal(rows), lookup, hot, how)
 
 
 class SaltedTable:
     """Rows that an iteration joins again and again, so they are salted and written only once."""
 
-    def __init__(self, rows: DataFrame, key: str, rows_per_salt: int = ROWS_PER_SALT) -> None:
+    def __init__(self, rows: DataFrame, key: str) -> None:
         self._key = key
-        self._hot = HotKeys([key], staged(HotKeys.of(rows, [key], rows_per_salt).table))
+        self._hot = HotKeys([key], staged(HotKeys.of(rows, [key], ROWS_PER_SALT).table))
         self._is_skewed = not self._hot.table.isEmpty()
         self._rows = staged(self._hot.deal(rows)) if self._is_skewed else rows
 

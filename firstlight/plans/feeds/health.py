@@ -7,27 +7,37 @@ from firstlight.functions import clock
 from firstlight.functions.fields import filled
 from firstlight.operators.dedup import seen_devices
 from firstlight.operators.logs import is_usable
-from firstlight.operators.ordered import Slicing, with_neighbours
-from firstlight.schemas import DEVICE_DAY, MESSAGE_ID, STARTUP
+from firstlight.operators.ordered import with_neighbours
+from firstlight.schemas import DEVICE_DAY, STARTUP
+from firstlight.session import staged
 from firstlight.sources.tables import read_table
 
-OFFSETS_PER_SLICE = 4096
-
 
 def offset_gaps(topic: DataFrame) -> DataFrame:
-    """Each range of offsets missing between two messages of a partition, and when it went by."""
-    positions = topic.select(*MESSAGE_ID, F.unix_millis("arrived_at").alias("arrived"))
-    neighbours = with_neighbours(
-        positions, "topic_partition", ["topic_offset"], ["arrived"], Slicing(OFFSETS_PER_SLICE)
+    """Each range of offsets missing between two messages of a partition, and when it went by.
+
+    Every message reports to the borders on its two sides. A border that hears from one side only
+    is the edge of a gap, and only those few are put in order.
+    """
+    offset, arrived = F.col("topic_offset"), F.unix_millis("arrived_at")
+    border = F.col("border")
+    edges = staged(
+        topic.withColumn("border", F.explode(F.array(offset, F.try_add(offset, F.lit(1)))))
+        .groupBy("topic_partition", "border")
+        .agg(
+            F.max(F.when(offset < border, arrived)).alias("before_ms"),
+            F.max(F.when(offset == border, arrived)).alias("after_ms"),
+        )
+        .where(F.col("before_ms").isNull() != F.col("after_ms").isNull())
     )
-    lower, higher = F.col("topic_offset"), F.col("next.topic_offset")
-    return neighbours.where(higher - lower > 1).select(
+    neighbours = with_neighbours(edges, "topic_partition", ["border"], ["after_ms"])
+    return neighbours.where(F.col("next.after_ms").isNotNull()).select(
         "topic_partition",
-        (lower + 1).alias("first_missing"),
-        (higher - 1).alias("last_missing"),
-        (higher - lower - 1).alias("missing"),
-        F.col("arrived").alias("before_ms"),
-        F.col("next.arrived").alias("after_ms"),
+        border.alias("first_missing"),
+        (F.col("next.border") - 1).alias("last_missing"),
+        (F.col("next.border") - border).alias("missing"),
+        "before_ms",
+        "next.after_ms",
     )
 
 

@@ -1,6 +1,6 @@
 SELECT ts // 600000 * 600000 AS window_start, evid,
-    count(*) FILTER (arrived_ms <= ts + 3600000) AS event_count,
-    count(DISTINCT mid) FILTER (arrived_ms <= ts + 3600000) AS devices,
-    count(*) FILTER (arrived_ms > ts + 3600000) AS late_events
+    count(*) FILTER (NOT late) AS event_count,
+    count(DISTINCT mid) FILTER (NOT late) AS devices,
+    count(*) FILTER (late) AS late_events
 FROM actions
 GROUP BY ALL

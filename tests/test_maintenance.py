@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from firstlight.maintenance import compaction, expiry, loading, merging, profiles
 from firstlight.operators.dedup import with_set_day
 from firstlight.outputs import DETAIL, INVALID_MESSAGES, SEEN_SETS
-from firstlight.sources.archive import restore_archive
+from firstlight.sources.archive import read_archive, restore_archive
 from firstlight.sources.tables import read_table
 from tests.awkward_data import DAY, START
 from tests.helpers import assert_as_stated, assert_same_rows
@@ -57,8 +57,9 @@ def test_backfill(inherited, archive):
     assert len(set(quarantine)) == len(quarantine)
 
 
-def test_loading_events(store, archive):
-    assert_repeatable_and_local(store, loading.EVENTS, lambda: loading.load_events(archive, store))
+def test_loading_events(spark, store, archive):
+    lines = read_archive(spark, archive)
+    assert_repeatable_and_local(store, loading.EVENTS, lambda: loading.load_events(lines, store))
     quarantine = store.read(loading.INVALID_LINES).collect()
     assert quarantine and all(archive in row.file_name for row in quarantine)
 

@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from firstlight.operators import ordered, skew
 from firstlight.operators.medians import lower_median
-from firstlight.operators.ordered import Slicing, asof_join, with_neighbours, with_running_sums
+from firstlight.operators.ordered import asof_join, with_neighbours, with_running_sums
 from firstlight.operators.ranking import first_per_key
 from firstlight.operators.skew import salted_join
 from firstlight.operators.spans import merge_spans
@@ -18,8 +19,11 @@ from tests.helpers import assert_same_rows, frame, session_settings
 TIMELINE = "key STRING, time BIGINT, id BIGINT, value BIGINT"
 ORDER = ["time", "id"]
 
-# Every key sliced, only the hot key sliced, and none.
-SLICINGS = [Slicing(1, 1), Slicing(7, 1), Slicing(1000, 1), Slicing(7, 100), Slicing(7, 10_000)]
+
+@pytest.fixture(params=[1, 7, 100, 1000])
+def any_slice_size(request, monkeypatch):
+    """Sizes at which every key is sliced, only the hot one, or none."""
+    monkeypatch.setattr(ordered, "ROWS_PER_SLICE", request.param)
 
 
 def timeline(seed: int, count: int = 400) -> list[tuple]:
@@ -40,39 +44,37 @@ def test_first_per_key_puts_nulls_first_and_keeps_the_row_whole(spark):
     assert_same_rows(firsts, [("a", 5, 1, None, 2), ("b", None, 3, 1, 2), (None, 1, 5, 3, 1)])
 
 
-@pytest.mark.parametrize("slicing", SLICINGS, ids=str)
-def test_neighbours_equal_a_window_over_the_whole_key(spark, slicing):
+def test_neighbours_equal_a_window_over_the_whole_key(spark, any_slice_size):
     rows = frame(spark, TIMELINE, timeline(1))
     record = F.struct(*ORDER, "value")
     whole_key = Window.partitionBy("key").orderBy(*ORDER)
     expected = rows.withColumns(
         {"previous": F.lag(record).over(whole_key), "next": F.lead(record).over(whole_key)}
     )
-    found = with_neighbours(with_copies(rows), "key", ORDER, ["value"], slicing)
+    found = with_neighbours(with_copies(rows), "key", ORDER, ["value"])
     assert_same_rows(found, expected)
 
 
-def test_the_timeline_of_a_hot_key_is_spread_over_the_tasks(spark):
+def test_a_hot_key_is_spread_over_the_tasks_even_if_its_times_are_tied(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "ROWS_PER_SLICE", 200)
     rows = spark.range(40_000).withColumn("key", F.greatest(F.col("id") - 36_000, F.lit(0)))
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        found = with_neighbours(rows, "key", ["id"], slicing=Slicing(width=100))
+        found = with_neighbours(rows.withColumn("time", F.col("key") * 2), "key", ORDER)
         sizes = [row[1] for row in found.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 40_000
     assert max(sizes) < 40_000 / 4
 
 
-@pytest.mark.parametrize("slicing", SLICINGS, ids=str)
-def test_running_sums_equal_a_window_over_the_whole_key(spark, slicing):
+def test_running_sums_equal_a_window_over_the_whole_key(spark, any_slice_size):
     rows = frame(spark, TIMELINE, timeline(2))
     whole_key = Window.partitionBy("key").orderBy(*ORDER)
     expected = rows.withColumn("total", F.sum("value").over(whole_key))
-    found = with_running_sums(with_copies(rows), "key", ORDER, {"total": F.col("value")}, slicing)
+    found = with_running_sums(with_copies(rows), "key", ORDER, {"total": F.col("value")})
     assert_same_rows(found, expected)
 
 
 @pytest.mark.parametrize("forward", [False, True])
-@pytest.mark.parametrize("slicing", SLICINGS, ids=str)
-def test_asof_join_equals_trying_every_pair(spark, forward, slicing):
+def test_asof_join_equals_trying_every_pair(spark, forward, any_slice_size):
     rows, candidates = timeline(3), timeline(4, count=90)
     sign = 1 if forward else -1
     expected = []
@@ -87,7 +89,6 @@ def test_asof_join_equals_trying_every_pair(spark, forward, slicing):
         "match",
         tolerance=20,
         forward=forward,
-        slicing=slicing,
     )
     assert_same_rows(matched.select("id", "match.id"), expected)
 
@@ -112,19 +113,21 @@ def test_lower_median_is_exact(spark, shape):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salted_join_equals_the_plain_join(spark, how):
+def test_salted_join_equals_the_plain_join(spark, monkeypatch, how):
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 20)
     rows = frame(spark, TIMELINE, [*timeline(6), *[(None, 0, 0, 0)] * 30])
     lookup = frame(spark, "key STRING, note BIGINT", [("h", 1), ("h", 2), ("a", 3), (None, 4)])
-    salted = salted_join(rows, lookup, ["key"], how, rows_per_salt=20)
+    salted = salted_join(rows, lookup, ["key"], how)
     assert_same_rows(salted, rows.join(lookup, "key", how))
 
 
-def test_salted_join_spreads_a_hot_key_over_the_tasks(spark):
+def test_salted_join_spreads_a_hot_key_over_the_tasks(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 200)
     rows = spark.range(40_000).withColumn("key", F.greatest(F.col("id") - 36_000, F.lit(0)))
     lookup = spark.range(5000).toDF("key")
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
     with session_settings(spark, settings):
-        joined = salted_join(rows, lookup, ["key"], rows_per_salt=200)
+        joined = salted_join(rows, lookup, ["key"])
         sizes = [row[1] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 40_000
     assert max(sizes) < 40_000 / 4

@@ -43,7 +43,7 @@ def test_online_gauge_estimates(spark, data_dir):
         data_dir,
         """SELECT (ts // 900000 - back) * 900000, count(DISTINCT mid)
         FROM event_logs, range(4) AS windows(back)
-        WHERE mid <> '' AND epoch_us(arrived_at) // 1000 <= ts + 3600000 GROUP BY 1""",
+        WHERE mid <> '' AND epoch_us(arrived_at) <= (ts + 3600000) * 1000 GROUP BY 1""",
     )
     assert_close_counts(online_devices_approx_stream(spark, data_dir).collect(), exact)
 

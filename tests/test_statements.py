@@ -3,9 +3,28 @@
 import pytest
 
 from firstlight.catalog import queries
+from firstlight.operators import ordered, skew
 from firstlight.statements import stated_queries, statement
 from tests.helpers import assert_as_stated, in_parallel, sql_rows
 
+SLICED_OR_SALTED = (
+    "channel_engagement",
+    "coupon_abuse_alerts_stream",
+    "dau_stream_history_only",
+    "events_with_startup",
+    "filter_seen",
+    "item_funnel",
+    "items_viewed_next",
+    "page_click_depth",
+    "page_dwell_and_exits",
+    "page_transitions",
+    "startup_first_event_stream",
+    "top_page_paths",
+    "topic_offset_gaps",
+    "version_history",
+    "version_relaunch_rates",
+)
+
 
 @pytest.mark.parametrize("name", stated_queries())
 def test_query_matches_its_statement(spark, generated, awkward, empty, name):
@@ -17,6 +36,17 @@ def test_query_matches_its_statement(spark, generated, awkward, empty, name):
     in_parallel(check, generated, awkward, empty)
 
 
+def test_results_are_the_same_when_most_keys_count_as_hot(spark, awkward, monkeypatch):
+    monkeypatch.setattr(ordered, "ROWS_PER_SLICE", 5)
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 2)
+    found = queries()
+
+    def check(name: str) -> None:
+        assert_as_stated(found[name](spark, awkward), name, awkward)
+
+    in_parallel(check, *SLICED_OR_SALTED)
+
+
 @pytest.mark.parametrize("name", stated_queries())
 def test_awkward_tables_give_every_query_rows_to_compare(awkward, name):
     assert sql_rows(awkward, statement(name))

@@ -21,6 +21,7 @@ OPTIONS = {
     "data": {"help": "folder that holds the input tables as NAME.parquet"},
     "feeds": {"help": "folder of each feed that the job reads, launches first", "nargs": "+"},
     "first_day": {"help": "first day to include, yyyy-MM-dd"},
+    "forget_after": {"help": "for online-gauge: age at which windows close, such as '2 days'"},
     "interval": {"help": "seconds between micro-batches", "type": int},
     "job": {"help": "the job to run", "choices": commands.FEED_JOBS},
     "kafka_servers": {"help": "also publish both topics to these brokers, host:port,..."},
@@ -28,6 +29,7 @@ OPTIONS = {
     "keep_days": {"help": "number of latest days to keep", "type": int},
     "last_day": {"help": "last day to include, yyyy-MM-dd"},
     "logs": {"help": "Parquet file or folder of launches"},
+    "max_days_late": {"help": "for late-limit: days of delay to accept", "type": int},
     "output": {"help": "new folder for the result as Parquet; without it, a preview is printed"},
     "query": {"help": "one of the names that 'list' prints", "metavar": "NAME"},
     "routing_rule": {"help": "what makes a message a launch", "choices": ROUTING_RULES},
@@ -36,6 +38,7 @@ OPTIONS = {
     "source": {"help": "folder to read as a stream; a topic may also be kafka://host:port/name"},
     "source_format": {"help": "form of the request files", "choices": REQUEST_FORMATS},
     "starting": {"help": "where to begin without saved progress", "choices": STARTING_POSITIONS},
+    "statement": {"help": "a query that names tables such as dau_detail"},
     "store": {"help": "folder of the output tables"},
     "table": {"help": "name of a stored table, such as dau_detail", "metavar": "NAME"},
     "time_zone": {"help": "zone whose midnight ends a day"},

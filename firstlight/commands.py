@@ -135,16 +135,24 @@ def stream(
     feeds: Sequence[str],
     store: str,
     checkpoint: str,
+    time_zone: str | None = None,
+    max_days_late: int | None = None,
+    forget_after: str | None = None,
     interval: int = BATCH_SECONDS,
     catch_up: bool = False,
 ) -> None:
-    """Run one of the streaming jobs on the launch, event or request feed."""
+    """Run one of the streaming jobs on the launch, event or request feed.
+
+    Only late-limit and live-counts take a time zone.
+    """
     start, schemas = FEED_JOBS[job]
     if len(feeds) != len(schemas):
         raise ValueError(f"{job} reads {len(schemas)} feeds, not {len(feeds)}")
     streams = [read_folder(spark, *feed) for feed in zip(feeds, schemas, strict=True)]
+    options = {"time_zone": time_zone, "max_days_late": max_days_late, "forget_after": forget_after}
+    given = {name: value for name, value in options.items() if value is not None}
     pace = Pace(interval, catch_up)
-    start(*streams, Job(Store(spark, store), checkpoint, pace)).awaitTermination()
+    start(*streams, Job(Store(spark, store), checkpoint, pace), **given).awaitTermination()
 
 
 def hourly(
@@ -156,7 +164,8 @@ def hourly(
     output: str | None = None,
 ) -> None:
     """Count daily active devices by hour, from launch logs."""
-    _deliver(hourly_report(_launches(spark, logs), time_zone, first_day, last_day).counts, output)
+    report = hourly_report(_launches(spark, logs), time_zone, first_day, last_day)
+    _deliver(report.counts.orderBy("log_date", "log_hour"), output)
 
 
 def recorded_hourly(
@@ -169,7 +178,7 @@ def recorded_hourly(
 ) -> None:
     """Count daily active devices by hour, from the detail table that was recorded by a rule."""
     detail = _stored_days(Store(spark, store), RULES[rule].table, first_day, last_day)
-    _deliver(hourly_from_detail(detail), output)
+    _deliver(hourly_from_detail(detail).orderBy("log_date", "log_hour"), output)
 
 
 def backfill(spark: SparkSession, archive: str, store: str, time_zone: str = UTC) -> None:
@@ -198,8 +207,11 @@ def profile(spark: SparkSession, logs: str, store: str) -> None:
 
 
 def compact(spark: SparkSession, store: str) -> None:
-    """Rewrite the detail table's closed days into few files, and print those days."""
-    print(*compaction.compact_detail(Store(spark, store)), sep="\n")
+    """Rewrite the closed days of all tables into few files, and print the detail table's."""
+    tables = Store(spark, store)
+    print(*compaction.compact_detail(tables), sep="\n")
+    for table in catalog.tables().values():
+        compaction.merge_closed_days(tables, table)
 
 
 def expire(spark: SparkSession, store: str, keep_days: int = expiry.KEEP_DAYS) -> None:
@@ -233,6 +245,12 @@ def show(spark: SparkSession, store: str, table: str, output: str | None = None)
     _deliver(Store(spark, store).read(catalog.tables()[table]), output)
 
 
+def sql(spark: SparkSession, store: str, statement: str, output: str | None = None) -> None:
+    """Run a Spark SQL statement on the stored tables."""
+    Store(spark, store).snapshot().create_views(catalog.tables().values())
+    _deliver(spark.sql(statement), output)
+
+
 def run(spark: SparkSession, query: str, data: str, output: str | None = None) -> None:
     """Run a query on a folder of input tables."""
     _deliver(catalog.queries()[query](spark, data), output)
@@ -257,6 +275,7 @@ COMMANDS = (
     released,
     export,
     show,
+    sql,
     run,
 )
 
@@ -275,4 +294,4 @@ def _deliver(rows: DataFrame, output: str | None) -> None:
     if output:
         rows.write.parquet(output)
     else:
-        rows.orderBy(*rows.columns).show(PREVIEW_ROWS)
+        rows.show(PREVIEW_ROWS)

@@ -1,8 +1,9 @@
 """Forecast a week of hourly active devices for each area.
 
-A single area's hour of the week is mostly noise, so the forecast starts from the area's size
-times the weekly rhythm of all areas, and moves towards the area's own counts as far as their
-number warrants. Recent weeks weigh more, and the result is scaled by the overall trend.
+Each day's total is the latest week's level times a factor for the weekday. It is shared out over
+areas and hours as on past days, of which recent ones weigh more and those with a surge or an
+outage hardly at all. One area's count for one hour of the week is mostly noise, so shares start
+from the rhythm of all areas and lean towards an area's own counts as far as their size warrants.
 """
 
 import numpy as np
@@ -17,16 +18,23 @@ from firstlight.session import checkpoint, new_work_folder
 from firstlight.sources.files import Folder
 from firstlight.sources.tables import read_table
 
-WEEK_HOURS = 24 * TEST_DAYS
+HISTORY_DAYS = 8 * TEST_DAYS
 WEEKLY_DECAY = 0.85
-TREND_WEEKS = 5
-TREND_DAMPING = 0.5
 
-# An area's own pattern counts as much as the shared one once it rests on this many devices.
+# A day is disturbed if an hour is off by this share of its usual count and by this many standard
+# deviations. It keeps a little weight, in case its weekday has no other days.
+DISTURBED_SHARE = 0.8
+DISTURBED_DEVIATIONS = 5
+DISTURBED_WEIGHT = 0.001
+
+# A pattern of its own counts as much as the shared one once it rests on this many devices.
 PRIOR_DEVICES = 200
 
+_LEVEL_FITTING_PASSES = 20
+
 
-def _hourly_counts(logs: DataFrame) -> DataFrame:
+def hourly_counts(logs: DataFrame) -> DataFrame:
+    """``devices`` by the ``area``, ``day`` and ``hour`` of their first launch of the day."""
     launches = usable(logs).select("day", "mid", *EVENT_ORDER, "area")
     return (
         first_per_key(launches, ["day", "mid"], EVENT_ORDER)
@@ -35,81 +43,37 @@ def _hourly_counts(logs: DataFrame) -> DataFrame:
     )
 
 
-def _day_scales(daily: dict[int, int]) -> list[float]:
-    """Per weekday, the factor that turns weighted past counts into a forecast.
-
-    ``daily`` has the devices of all areas by days from the start of the test week (negative).
-    """
-    history = np.arange(min(daily, default=0), 0)
-    weights = WEEKLY_DECAY ** -(history // TEST_DAYS + 1)
-    exposure = np.bincount(history % TEST_DAYS, weights, minlength=TEST_DAYS)
-
-    growth = 1.0
-    weeks = np.arange(-min(len(history) // TEST_DAYS, TREND_WEEKS), 0)
-    totals = [sum(daily[day] for day in daily if day // TEST_DAYS == week) for week in weeks]
-    if len(weeks) > 2 and all(totals):
-        slope = np.polyfit(weeks, np.log(totals), 1)[0]
-        mean_week = np.average(history // TEST_DAYS, weights=weights)
-        growth = np.exp(-TREND_DAMPING * slope * mean_week)
-    return [float(growth / days) if days else 0.0 for days in exposure]
-
-
-def _leaning(prior: Column, own: Column, expected: Column) -> Column:
-    """Move ``prior`` by the ratio of ``own`` to ``expected``, as far as their size warrants."""
-    return prior * (own + PRIOR_DEVICES) / (expected + PRIOR_DEVICES)
+def forecast_counts(counts: DataFrame) -> DataFrame:
+    """The last week of ``hourly_counts``, with its ``forecast`` and the ``week_before``."""
+    first_day = first_test_day(counts) - HISTORY_DAYS
+    counts = counts.withColumn("day", F.col("day") - first_day)
+    history = counts.where(F.col("day").between(0, HISTORY_DAYS - 1))
+    totals = np.zeros((HISTORY_DAYS, 24))
+    for day, hour, devices in history.groupBy("day", "hour").sum("devices").collect():
+        totals[day, hour] = devices
+
+    weights = _day_weights(totals)
+    cells = _with_smoothed_past(_week_cells(counts, weights, _rhythm(totals, weights)))
+    scales = F.lit(_weekday_scales(totals, weights).tolist())
+    return cells.select(
+        "area",
+        clock.day_text(first_day + HISTORY_DAYS + F.col("weekday")).alias("log_date"),
+        clock.hour_text("hour").alias("log_hour"),
+        "devices",
+        (F.col("smoothed") * scales[F.col("weekday")]).alias("forecast"),
+        "week_before",
+    )
 
 
 def forecast_week(logs: DataFrame, path: str) -> DataFrame:
     """The last week's true and forecast devices. The errors are saved to ``path``."""
-    counts = checkpoint(_hourly_counts(logs))
-    start = first_test_day(counts)
-    week = clock.slot(F.col("day") - start, TEST_DAYS)
-    slot = (F.pmod(F.col("day") - start, F.lit(TEST_DAYS)) * 24 + F.col("hour")).cast("int")
-    weighted = F.when(week < 0, F.col("devices") * F.pow(WEEKLY_DECAY, -week - 1))
-
-    earlier = counts.where(week < 0)
-    scales = _day_scales(dict(earlier.groupBy(F.col("day") - start).sum("devices").collect()))
-    rhythm = dict(earlier.groupBy(slot).agg(F.sum(weighted)).collect())
-    total = sum(rhythm.values()) or 1.0
-    shares = [rhythm.get(hour, 0.0) / total for hour in range(WEEK_HOURS)]
-
-    def devices_in(number: int) -> Column:
-        return F.zeroifnull(F.sum(F.when(week == number, F.col("devices"))))
-
-    grid = earlier.select("area").distinct().select("*", F.posexplode(F.lit(shares)))
-    cells = (
-        grid.toDF("area", "slot", "share")
-        .unionByName(counts.withColumn("slot", slot), allowMissingColumns=True)
-        .groupBy("area", "slot")
-        .agg(
-            F.max("share").alias("share"),
-            F.zeroifnull(F.sum(weighted)).alias("past"),
-            devices_in(0).alias("devices"),
-            devices_in(-1).alias("week_before"),
-        )
-        .where(F.col("share").isNotNull())
-        .withColumns({"weekday": clock.slot("slot", 24), "hour": F.col("slot") % 24})
-    )
-    whole_week, same_hour = Window.partitionBy("area"), Window.partitionBy("area", "hour")
-    past, shared, local = F.col("past"), F.col("shared"), F.col("local")
-    own_rhythm = _leaning(shared, F.sum(past).over(same_hour), F.sum(shared).over(same_hour))
-    forecasts = checkpoint(
-        cells.withColumn("shared", F.col("share") * F.sum(past).over(whole_week))
-        .withColumn("local", own_rhythm)
-        .select(
-            "area",
-            clock.day_text(F.col("weekday") + start).alias("log_date"),
-            clock.hour_text("hour").alias("log_hour"),
-            "devices",
-            (_leaning(local, past, local) * F.lit(scales)[F.col("weekday")]).alias("forecast"),
-            "week_before",
-        )
-    )
-    report_quality(Folder(logs.sparkSession, path), _errors(forecasts))
+    forecasts = checkpoint(forecast_counts(checkpoint(hourly_counts(logs))))
+    report_quality(Folder(logs.sparkSession, path), errors(forecasts))
     return forecasts.drop("week_before")
 
 
-def _errors(forecasts: DataFrame) -> dict[str, float]:
+def errors(forecasts: DataFrame) -> dict[str, float]:
+    """The errors of the forecast, beside those of just repeating the week before."""
     figures = [F.sum("devices").alias("devices")]
     for name in ("forecast", "week_before"):
         error = F.col(name) - F.col("devices")
@@ -122,3 +86,79 @@ def hourly_dau_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """A forecast of the last week's hourly devices per area, beside the true counts."""
     logs = read_table(spark, data_dir, "startup_logs")
     return forecast_week(logs, new_work_folder(spark, "forecast"))
+
+
+def _ratio(numerator: np.ndarray, denominator: np.ndarray) -> np.ndarray:
+    return numerator / np.where(denominator > 0, denominator, np.inf)
+
+
+def _day_weights(totals: np.ndarray) -> np.ndarray:
+    """How much each past day counts, given the devices of all areas by day and hour."""
+    daily = totals.sum(axis=1)
+    active = daily > 0
+    if not active.any():
+        return daily
+    usual = np.outer(daily, np.median(totals[active] / daily[active, None], axis=0))
+    margin = np.maximum(DISTURBED_SHARE * usual, DISTURBED_DEVIATIONS * np.sqrt(usual + 1))
+    disturbed = (np.abs(totals - usual) > margin).any(axis=1)
+    weeks_ago = np.arange(HISTORY_DAYS)[::-1] // TEST_DAYS
+    return active * WEEKLY_DECAY**weeks_ago * np.where(disturbed, DISTURBED_WEIGHT, 1)
+
+
+def _rhythm(totals: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The share of the weighted past by weekday and hour, if all weekdays had the same shape."""
+    past = (weights[:, None] * totals).reshape(-1, TEST_DAYS, 24).sum(axis=0)
+    return _ratio(np.outer(past.sum(axis=1), past.sum(axis=0)), past.sum() ** 2)
+
+
+def _weekday_scales(totals: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Per weekday, the factor that turns its weighted past into one day at the latest level."""
+    weights = weights.reshape(-1, TEST_DAYS)
+    past = weights * totals.sum(axis=1).reshape(-1, TEST_DAYS)
+    levels = np.ones(len(past))
+    for _ in range(_LEVEL_FITTING_PASSES):
+        weekdays = _ratio(past.sum(axis=0), levels @ weights)
+        levels = _ratio(past.sum(axis=1), weights @ weekdays)
+    latest = next((level for level in reversed(levels) if level), 0)
+    return _ratio(latest * weekdays, past.sum(axis=0))
+
+
+def _week_cells(counts: DataFrame, weights: np.ndarray, rhythm: np.ndarray) -> DataFrame:
+    """A row for each known area and hour of the week, with its weighted ``past``."""
+    day = F.col("day")
+
+    def devices_from(first: int) -> Column:
+        in_week = day.between(first, first + TEST_DAYS - 1)
+        return F.zeroifnull(F.sum(F.when(in_week, F.col("devices"))))
+
+    areas = counts.where(day < HISTORY_DAYS).select("area").distinct()
+    grid = areas.select("area", F.posexplode(F.lit(rhythm.tolist())).alias("weekday", "shares"))
+    grid = grid.select("area", "weekday", F.posexplode("shares").alias("hour", "share"))
+    by_weekday = counts.withColumn("weekday", F.pmod(day, F.lit(TEST_DAYS)).cast("int"))
+    weight = F.get(F.lit(weights.tolist()), day.try_cast("int"))
+    return (
+        grid.unionByName(by_weekday, allowMissingColumns=True)
+        .groupBy("area", "weekday", "hour")
+        .agg(
+            F.max("share").alias("share"),
+            F.zeroifnull(F.sum(weight * F.col("devices"))).alias("past"),
+            devices_from(HISTORY_DAYS).alias("devices"),
+            devices_from(HISTORY_DAYS - TEST_DAYS).alias("week_before"),
+        )
+        .where(F.col("share").isNotNull())
+    )
+
+
+def _with_smoothed_past(cells: DataFrame) -> DataFrame:
+    """Lean from the shared rhythm to the area's own hours of the day, then to the cell itself."""
+    past, smoothed = F.col("past"), F.col("smoothed")
+
+    def lean(own: Column, expected: Column) -> Column:
+        return smoothed * (own + PRIOR_DEVICES) / (expected + PRIOR_DEVICES)
+
+    whole_week, same_hour = Window.partitionBy("area"), Window.partitionBy("area", "hour")
+    return (
+        cells.withColumn("smoothed", F.col("share") * F.sum(past).over(whole_week))
+        .withColumn("smoothed", lean(F.sum(past).over(same_hour), F.sum(smoothed).over(same_hour)))
+        .withColumn("smoothed", lean(past, smoothed))
+    )

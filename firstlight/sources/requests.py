@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstlight.schemas import REQUEST_SCHEMA
+from firstlight.sources.addresses import split_options
 from firstlight.sources.topics import read_folder
 
 REQUEST_FORMATS = ("parquet", "text")
 
 
-def read_requests(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
+def read_requests(spark: SparkSession, source: str, file_format: str = "parquet") -> DataFrame:
     """Stream Parquet files of requests, or text files with one client message per line.
 
     A line is taken as received when its file was last written, and is numbered by a hash of its
@@ -18,8 +19,9 @@ def read_requests(spark: SparkSession, path: str, file_format: str = "parquet")
     if file_format not in REQUEST_FORMATS:
         raise ValueError(f"the format must be one of {REQUEST_FORMATS}, not {file_format!r}")
     if file_format == "parquet":
-        return read_folder(spark, path, REQUEST_SCHEMA)
-    return spark.readStream.text(path).select(
+        return read_folder(spark, source, REQUEST_SCHEMA)
+    path, options = split_options(source)
+    return spark.readStream.options(**options).text(path).select(
         F.xxhash64("_metadata.file_path", "value").alias("request_id"),
         F.col("_metadata.file_modification_time").alias("received_at"),
         F.col("_metadata.file_name").alias("collector"),

@@ -13,7 +13,7 @@ the tables no longer use, for the storage's own clean-up.
 
 import uuid
 from collections import defaultdict
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -30,8 +30,13 @@ from firstlight.sources.files import Folder, NumberedFiles
 
 VERSION = "_version"
 REMOVED = "_removed"
+
+# A day's folders are merged whenever there are this many that were merged equally often.
 MERGE_FAN_IN = 32
 
+# An append may use this many tasks for one day even when a single file could hold its rows.
+APPEND_WRITERS = 16
+
 
 class ConflictError(RuntimeError):
     """Another writer changed the same days first. Nothing was committed; run the step again."""
@@ -109,6 +114,11 @@ class Snapshot:
             rows = _latest_changes(table, rows).where(~F.col(REMOVED))
         return rows.drop(VERSION, REMOVED)
 
+    def create_views(self, tables: Iterable[Table]) -> None:
+        """Make ``tables`` known to ``spark.sql`` under their names."""
+        for table in tables:
+            self.read(table).createOrReplaceTempView(table.name)
+
 
 class Transaction(Snapshot):
     """Changes that become visible together. It reads its own writes."""
@@ -120,7 +130,8 @@ class Transaction(Snapshot):
         ``_removed`` column is true. One transaction may change a key once.
         """
         self._merge_full_generations(table)
-        return self.scan(table, self._write(table, self._stamped(rows))).drop(VERSION)
+        parts = self._write(table, self._stamped(rows), writers=APPEND_WRITERS)
+        return self.scan(table, parts).drop(VERSION)
 
     @contextmanager
     def appending(self, table: Table, rows: DataFrame) -> Iterator[None]:
@@ -156,8 +167,11 @@ class Transaction(Snapshot):
 
     def merge_parts(self, table: Table, parts: Collection[Part]) -> None:
         """Rewrite ``parts`` as one folder per day. What readers see stays the same."""
-        generation = max(part.generation for part in parts) + 1
-        self._write(table, _latest_changes(table, self.scan(table, parts)), generation)
+        rows = _latest_changes(table, self.scan(table, parts))
+        # A removal has to be remembered only while another folder may hold the removed row.
+        if len(parts) == len(self.parts_of(table, {part.day for part in parts})):
+            rows = rows.where(~F.col(REMOVED))
+        self._write(table, rows, generation=max(part.generation for part in parts) + 1)
         self.parts -= set(parts)
 
     def _merge_full_generations(self, table: Table) -> None:
@@ -173,7 +187,9 @@ class Transaction(Snapshot):
         removed = F.col(REMOVED) if REMOVED in rows.columns else F.lit(False)
         return rows.withColumns({VERSION: F.lit(self.version), REMOVED: removed})
 
-    def _write(self, table: Table, rows: DataFrame, generation: int = 0) -> set[Part]:
+    def _write(
+        self, table: Table, rows: DataFrame, generation: int = 0, writers: int = 1
+    ) -> set[Part]:
         path = f"{table.name}/{self.version:012d}-{uuid.uuid4().hex[:12]}"
         rows = rows.selectExpr(
             *(f"CAST({f.name} AS {f.dataType.simpleString()})" for f in table.file_schema)
@@ -183,9 +199,12 @@ class Transaction(Snapshot):
             rows.hint("rebalance").write.parquet(f"{self.root.path}/{path}")
             folders = {None: path}
         else:
-            laid_out = rows.withColumn("day", _folder_label(F.col(table.day_column)))
-            writer = laid_out.hint("rebalance", "day").write.partitionBy("day")
-            writer.parquet(f"{self.root.path}/{path}")
+            placement = {
+                "day": _folder_label(F.col(table.day_column)),
+                "_writer": F.spark_partition_id() % writers,
+            }
+            laid_out = rows.withColumns(placement).hint("rebalance", *placement).drop("_writer")
+            laid_out.write.partitionBy("day").parquet(f"{self.root.path}/{path}")
             names = [name for name in self.root.names_in(path) if name.startswith("day=")]
             folders = {_day_of_folder(name): f"{path}/{name}" for name in names}
         parts = {Part(table.name, *folder, self.version, generation) for folder in folders.items()}

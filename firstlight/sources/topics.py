@@ -1,17 +1,17 @@
 """Topics as streams of ``topic_partition``, ``topic_offset``, ``arrived_at`` and ``payload``.
 
 A topic is either ``kafka://host:port[,host:port]/name`` or a folder that receives Parquet files
-of those columns. Kafka needs the ``spark-sql-kafka`` package on the class path, and takes further
-reader options after the name, as in ``?maxOffsetsPerTrigger=50000000``.
+of those columns. Kafka needs the ``spark-sql-kafka`` package on the class path. Both kinds take
+Spark's reader options after the name, as in ``inbox?maxBytesPerTrigger=200g``.
 """
 
 from collections.abc import Mapping
-from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstlight.schemas import MESSAGE_SCHEMA
+from firstlight.sources.addresses import split_options
 from firstlight.sources.files import Folder
 
 KAFKA_SCHEME = "kafka://"
@@ -43,9 +43,10 @@ def read_topic(
     return stream.where(F.col("arrived_at") > F.timestamp_micros(F.lit(joined_after)))
 
 
-def read_folder(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_folder(spark: SparkSession, source: str, schema: str) -> DataFrame:
     """Stream the Parquet files that appear in a folder."""
-    return spark.readStream.schema(schema).parquet(path)
+    path, options = split_options(source)
+    return spark.readStream.schema(schema).options(**options).parquet(path)
 
 
 def _joining_position(
@@ -56,7 +57,7 @@ def _joining_position(
     if not saved.exists(_POSITION_FILE):
         position = None
         if starting == "latest":
-            backlog = spark.read.schema(MESSAGE_SCHEMA).parquet(source)
+            backlog = spark.read.schema(MESSAGE_SCHEMA).parquet(split_options(source)[0])
             position = backlog.agg(F.max(F.unix_micros("arrived_at"))).first()[0]
         saved.publish_json(_POSITION_FILE, position)
     return saved.read_json(_POSITION_FILE)
@@ -64,7 +65,7 @@ def _joining_position(
 
 def kafka_options(source: str, starting: str) -> dict[str, str]:
     """The reader options for a ``kafka://`` address."""
-    address, _, settings = source.removeprefix(KAFKA_SCHEME).partition("?")
+    address, options = split_options(source.removeprefix(KAFKA_SCHEME))
     servers, _, topic = address.partition("/")
     if not (servers and topic):
         raise ValueError(f"expected {KAFKA_SCHEME}host:port/topic, not {source!r}")
@@ -73,7 +74,7 @@ def kafka_options(source: str, starting: str) -> dict[str, str]:
         "subscribe": topic,
         "startingOffsets": starting,
         "maxRecordsPerPartition": str(MESSAGES_PER_TASK),
-        **dict(parse_qsl(settings)),
+        **options,
     }
 
 

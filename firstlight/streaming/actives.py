@@ -24,9 +24,9 @@ LIVE_COUNTS = Table(
 )
 
 
-def _in_batches(launches: DataFrame, job: Job) -> DataFrame:
+def _in_batches(launches: DataFrame, job: Job, time_zone: str) -> DataFrame:
     batch_start = clock.batch_start(job.pace.interval_seconds)
-    return dated_launches(launches).withColumn("batch_start", batch_start)
+    return dated_launches(launches, time_zone).withColumn("batch_start", batch_start)
 
 
 def _record(launches: DataFrame, changes: Transaction) -> DataFrame:
@@ -35,18 +35,21 @@ def _record(launches: DataFrame, changes: Transaction) -> DataFrame:
     return changes.append(DETAIL, first_unseen(launches, stored, ["batch_start", *EVENT_ORDER]))
 
 
-def start_late_limit(launches: DataFrame, job: Job, max_days_late: int = 1) -> StreamingQuery:
+def start_late_limit(
+    launches: DataFrame, job: Job, time_zone: str = clock.UTC, max_days_late: int = 1
+) -> StreamingQuery:
     """Record devices, but set aside launches that arrive over ``max_days_late`` after their day.
 
     Older days of the detail table are then never read again, and may be expired.
     """
-    days_late = clock.day_number(F.unix_millis("arrived_at")) - clock.day_number("ts")
+    arrival_day = clock.day_number(F.unix_millis("arrived_at"), time_zone)
+    days_late = arrival_day - clock.day_number("ts", time_zone)
 
     def step(batch: DataFrame, changes: Transaction) -> None:
         with changes.appending(LATE_LAUNCHES, batch.where(days_late > max_days_late).distinct()):
             _record(batch.where(days_late <= max_days_late), changes)
 
-    return job.start(_in_batches(launches, job), step)
+    return job.start(_in_batches(launches, job, time_zone), step)
 
 
 def lateness_losses(tables: Snapshot) -> DataFrame:
@@ -78,13 +81,13 @@ def _count_batch(batch: DataFrame, changes: Transaction) -> None:
     add_counts(changes, LIVE_COUNTS, stored, increases)
 
 
-def start_live_counts(launches: DataFrame, job: Job) -> StreamingQuery:
+def start_live_counts(launches: DataFrame, job: Job, time_zone: str = clock.UTC) -> StreamingQuery:
     """Keep devices per day, hour and area current.
 
     Counts rise only by the rows that the same commit adds to the detail table, so input that is
     handled twice never raises them.
     """
-    return job.start(_in_batches(launches, job), _count_batch)
+    return job.start(_in_batches(launches, job, time_zone), _count_batch)
 
 
 def dau_live_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:

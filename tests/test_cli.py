@@ -88,8 +88,10 @@ def test_launches_are_merged_into_three_tables(firstlight, awkward, output):
         firstlight(f"{command} --logs {awkward}/startup_logs.parquet --store ~/store")
     firstlight("show --store ~/store --table dau_detail --output ~/detail")
     assert_as_stated(output("detail"), "first_touch", awkward)
-    assert "dau:2024-02-19" in firstlight("show --store ~/store --table seen_sets")
-    assert "hot" in firstlight("show --store ~/store --table device_profiles")
+    first_set = "SELECT min(set_key) FROM seen_sets"
+    assert "dau:2024-02-18" in firstlight(f"sql --store ~/store --statement '{first_set}'")
+    busiest = "SELECT max_by(mid, launches) FROM device_profiles"
+    assert " hot|" in firstlight(f"sql --store ~/store --statement '{busiest}'")
 
 
 def test_a_job_on_two_feeds(firstlight, inbox, awkward, output):

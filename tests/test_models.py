@@ -258,6 +258,23 @@ def test_forecast_beats_last_week_and_is_blind_to_the_test_week(spark, generated
     assert_same_rows(again.drop("devices"), rows.drop("devices"))
 
 
+def test_a_busy_apps_forecast_does_not_repeat_past_surges_and_outages(spark):
+    weeks, weekdays = np.array([0.9, 0.95, 0.98, 1, 1, 1]), np.array([1, 1, 1, 1, 1.1, 1.3, 1.3])
+    hours = 2 + np.sin(np.arange(24) / 4)
+    means = np.einsum("a,w,d,h->awdh", np.array([400, 100, 20]), weeks, weekdays, hours)
+    for week, hour in ((1, 10), (2, 20), (3, 6)):
+        means[:, week, 3, hour] *= 10
+    means[:, 3, 5, 19] = 0
+    devices = np.random.default_rng(1).poisson(means)
+    rows = [
+        (str(area), START // DAY + 7 * week + weekday, hour, int(count))
+        for (area, week, weekday, hour), count in np.ndenumerate(devices)
+    ]
+    counts = frame(spark, "area STRING, day BIGINT, hour BIGINT, devices BIGINT", rows)
+    errors = forecast.errors(forecast.forecast_counts(counts))
+    assert errors["forecast_squared_error"] < 0.7 * errors["week_before_squared_error"]
+
+
 def test_a_planted_scraper_tops_its_day(spark, generated, tmp_path):
     startups, events = read_feeds(spark, generated)
     # A made-up script that favours 600 products, one per second, without ever launching the app.

@@ -103,6 +103,14 @@ def test_a_crash_after_the_write_counts_and_quarantines_everything_once(topic, j
     assert_same_rows(quarantine, [("not json", "bad_json"), ('{"mid":"a"}', "bad_ts")])
 
 
+def test_a_backlog_can_be_read_in_bounded_batches(topic, job):
+    topic.publish(("a", 10))
+    topic.publish(("a", 1))
+    record_topic(f"{topic.path}?maxFilesPerTrigger=1", job, starting="earliest").awaitTermination()
+    assert job.store.snapshot().version == 2
+    assert_same_rows(launches_in(job.store.read(DETAIL)), [("a", 10)])
+
+
 def test_a_row_that_no_batch_reported_fails_the_check(spark, store):
     store.append(DETAIL, frame(spark, DETAIL_SCHEMA, [{"mid": "a", "log_date": "2024-02-19"}]))
     with pytest.raises(RuntimeError, match="0 rows were reported"):

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from firstlight.maintenance.compaction import merge_closed_days
 from firstlight.sources import store as store_module
 from firstlight.sources.files import Folder, NumberedFiles
 from firstlight.sources.lookups import BROADCAST_HASHES, narrow
@@ -74,6 +75,27 @@ def test_many_small_writes_end_in_few_folders(store, rows, monkeypatch):
     assert len(store.snapshot().parts) <= 4
 
 
+def test_merging_a_closed_day_leaves_only_its_current_rows(store, rows):
+    store.append(KEYED, rows((MONDAY, "a", 1), (MONDAY, "gone", 1), (TUESDAY, "a", 1)))
+    after = [(MONDAY, "a", 2), (TUESDAY, "a", 2)]
+    with store.transaction() as changes:
+        changes.revise(KEYED, changes.read(KEYED), rows(*after))
+    merge_closed_days(store, KEYED)
+
+    tables = store.snapshot()
+    assert_same_rows(tables.read(KEYED), after)
+    assert tables.scan(KEYED, tables.parts_of(KEYED, [MONDAY])).count() == 1
+    assert len(tables.parts_of(KEYED, [TUESDAY])) == 2
+
+
+def test_a_small_append_is_one_file_and_a_large_one_is_shared_out(spark, store):
+    for day, size in ((MONDAY, 100), (TUESDAY, 300_000)):
+        devices = spark.range(0, size, 1, 8).select(F.lit(day), F.md5(F.hex("id")), "id")
+        store.append(LOG, devices.toDF(*LOG.columns))
+    assert len(store.read(LOG, [MONDAY]).inputFiles()) == 1
+    assert len(store.read(LOG, [TUESDAY]).inputFiles()) > 1
+
+
 def test_writers_on_different_days_both_commit(spark, store, rows):
     with store.transaction() as changes:
         changes.append(LOG, rows((MONDAY, "a", 1)))

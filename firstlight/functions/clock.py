@@ -19,6 +19,10 @@ BATCH_SECONDS = 5
 
 _EPOCH = date(1970, 1, 1).toordinal()
 
+# The first and the last instant of the years 1 to 9999.
+FIRST_MS = (date.min.toordinal() - _EPOCH) * DAY_MS
+LAST_MS = (date.max.toordinal() + 1 - _EPOCH) * DAY_MS - 1
+
 
 def floor_to(value: Column | str, width: int) -> Column:
     """The greatest multiple of ``width`` that is not above ``value``."""
@@ -79,5 +83,4 @@ def midnight_ms(day: str) -> int:
 
 def date_at(ms: int) -> str:
     """The UTC date of one instant, held within the years 1 to 9999."""
-    ordinal = min(max(_EPOCH + ms // DAY_MS, 1), date.max.toordinal())
-    return date.fromordinal(ordinal).isoformat()
+    return date.fromordinal(_EPOCH + min(max(ms, FIRST_MS), LAST_MS) // DAY_MS).isoformat()

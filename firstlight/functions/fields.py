@@ -29,6 +29,12 @@ def whole_number(text: Column) -> Column:
     return F.when(text.rlike(r"\A-?[0-9]+\z"), text.try_cast("bigint"))
 
 
+def bit_at(position: Column) -> Column:
+    """A 64-bit word with one bit set, chosen by the lowest six bits of ``position``."""
+    one = F.lit(1).cast("bigint")
+    return F.call_function("shiftleft", one, position.bitwiseAND(63).cast("int"))
+
+
 def share_of(condition: Column) -> Column:
     """Aggregate: the fraction of rows that meet ``condition``."""
     return F.count_if(condition) / F.count("*")

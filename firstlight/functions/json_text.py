@@ -8,7 +8,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "fault",
+}
 
 _STRING = r'"((?:[^"\\]++|\\.)*+)"'
 
@@ -26,17 +30,20 @@ def sealed_parse(text: Column, fields: Sequence[str]) -> Column:
     """Parse the top-level ``fields`` as text, in a form from which ``unseal`` takes them.
 
     ``from_json`` ignores whatever follows the first value, so it would accept two messages torn
-    into one line. The text is therefore parsed as the first item of an array whose second item
-    holds the text's hash: the parser gets to that item only if nothing else lies between.
+    into one line. The text is therefore parsed inside an array, between two items that hold its
+    hash. They come out first and third only if exactly one value lies between them.
     """
-    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{fields[0]}":'), _seal(text), F.lit("}]"))
-    schema = f"array<struct<{', '.join(f'`{name}` string' for name in fields)}>>"
-    return F.from_json(sealed, schema, _STANDARD_JSON)
+    seal = F.concat(F.lit(f'{{"{fields[0]}":"'), _seal(text), F.lit('"}'))
+    sealed = F.concat(F.lit('{"items":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
+    item = ", ".join(f"`{name}` STRING" for name in fields)
+    return F.from_json(sealed, f"items ARRAY<STRUCT<{item}>>, fault STRING", _STRICT_JSON)
 
 
 def unseal(parsed: Column, text: Column, fields: Sequence[str]) -> Column:
     """The struct of ``fields`` from a ``sealed_parse``; null unless ``text`` is one object."""
-    return F.when(F.get(parsed, 1)[fields[0]] == _seal(text), F.get(parsed, 0))
+    before, body, after = (F.get(parsed["items"], position) for position in range(3))
+    intact = (before[fields[0]] == _seal(text)) & (after[fields[0]] == before[fields[0]])
+    return F.when(parsed["fault"].isNull() & intact, body)
 
 
 def is_object(text: Column) -> Column:

@@ -75,7 +75,7 @@ def add_seen_devices(logs: DataFrame, store: Store, time_zone: str = clock.UTC)
 def seen_sets_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored seen sets after the launch feed was added, telling which members are new."""
     store = Store.in_work_folder(spark, "seen-sets")
-    store.append(SEEN_SETS, with_set_day(read_table(spark, data_dir, "seen_sets")))
+    store.append(SEEN_SETS, with_set_day(read_table(spark, data_dir, "seen_sets").distinct()))
     before = store.read(SEEN_SETS)
     added = add_seen_devices(read_table(spark, data_dir, "startup_logs"), store)
     return before.select("set_key", "mid", F.lit(False).alias("added")).union(

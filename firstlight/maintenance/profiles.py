@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from firstlight.functions.fields import filled
 from firstlight.operators.logs import EVENT_ORDER, usable
 from firstlight.schemas import STARTUP
-from firstlight.sources.lookups import first_deliveries, narrow, receipts_table
+from firstlight.sources.lookups import first_deliveries, keys_of, receipts_table
 from firstlight.sources.store import Store, Table
 from firstlight.sources.tables import read_table
 from firstlight.streaming.replay import split_by_arrival
@@ -59,7 +59,7 @@ def merge_profiles(load: DataFrame, store: Store) -> None:
         store.transaction() as changes,
         first_deliveries(launches, changes, PROFILE_RECEIPTS) as fresh,
     ):
-        stored = narrow(changes.read(PROFILES), fresh, fresh.count(), "mid")
+        stored = changes.read(PROFILES, only=keys_of(fresh, fresh.count(), "mid"))
         all_days = F.array_distinct(F.flatten(F.collect_list("days")))
         merged = _combine(_profiles_of(fresh).unionByName(stored), all_days)
         changes.revise(PROFILES, stored, merged)

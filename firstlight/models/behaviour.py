@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firstlight.functions import clock
-from firstlight.functions.fields import if_filled, share_of
+from firstlight.functions.fields import bit_at, if_filled, share_of
 from firstlight.operators.logs import EVENT_ORDER, VISIT_GAP_MS, message_rows, messages
 from firstlight.operators.ordered import with_neighbours
 from firstlight.schemas import CART, CLICK, COMMENT, COUPON, FAVOR
@@ -34,7 +34,7 @@ def behaviour_features(startups: DataFrame, events: DataFrame, *keys: str) -> Da
         messages(startups, *common).withColumn("is_event", F.lit(False)), allowMissingColumns=True
     )
     pause = F.col("ts") - F.col("previous.ts")
-    hour_bit = F.call_function("shiftleft", F.lit(1), clock.hour_number("ts"))
+    hour_bit = bit_at(clock.hour_number("ts"))
     return rows.groupBy(*keys).agg(
         F.log1p(F.count_if(~F.col("is_event"))).alias("log_launches"),
         F.log1p(F.count_if("is_event")).alias("log_events"),

@@ -12,9 +12,14 @@ VISIT_GAP_MS = 30 * clock.MINUTE_MS
 EVENT_ORDER = ("ts", "log_id")
 
 
+def has_time() -> Column:
+    """Whether ``ts`` lies in the calendar, unlike a null, a sentinel or a time in nanoseconds."""
+    return F.col("ts").isNotNull() & F.col("ts").between(clock.FIRST_MS, clock.LAST_MS)
+
+
 def is_usable() -> Column:
     """Whether a row says which device acted and when."""
-    return filled("mid") & F.col("ts").isNotNull()
+    return filled("mid") & has_time()
 
 
 def is_late(allowed_delay_ms: int = ALLOWED_DELAY_MS) -> Column:

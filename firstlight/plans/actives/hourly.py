@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firstlight.functions import clock
-from firstlight.operators.logs import is_usable, usable
+from firstlight.operators.logs import has_time, is_usable, usable
 from firstlight.session import checkpoint
 from firstlight.sources.tables import read_table
 
@@ -65,7 +65,7 @@ def hourly_report(
     are counted in the same pass, as one group without a device or day; rows without a time
     belong to no day and are always among them.
     """
-    in_range = F.col("ts").isNull() | _within_days(time_zone, first_day, last_day)
+    in_range = ~has_time() | _within_days(time_zone, first_day, last_day)
     launches = logs.where(in_range).select(
         "ts",
         F.when(is_usable(), F.col("mid")).alias("mid"),

@@ -80,9 +80,10 @@ def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clock_skew(requests: DataFrame) -> DataFrame:
     """How far each device's clock is ahead of the collector's, judged by the exact median."""
+    skew = F.try_subtract("client_time", F.unix_millis("received_at"))
     skews = staged(
-        with_json_body(requests.where(F.col("client_time").isNotNull()), "log_string", ["mid"])
-        .select("body.mid", (F.col("client_time") - F.unix_millis("received_at")).alias("skew"))
+        with_json_body(requests.where(skew.isNotNull()), "log_string", ["mid"])
+        .select("body.mid", skew.alias("skew"))
         .where(filled("mid"))
     )
     extremes = skews.groupBy("mid").agg(
@@ -96,7 +97,7 @@ def clock_skew(requests: DataFrame) -> DataFrame:
         "min_skew_ms",
         F.col("median").alias("median_skew_ms"),
         "max_skew_ms",
-        (F.abs("median") > WRONG_CLOCK_MS).alias("wrong_clock"),
+        (~F.col("median").between(-WRONG_CLOCK_MS, WRONG_CLOCK_MS)).alias("wrong_clock"),
     )
 
 

@@ -1,5 +1,6 @@
 WITH marks AS (
-    SELECT set_key[5:] AS log_date, mid, true AS is_marked FROM seen_sets WHERE set_key LIKE 'dau:%'
+    SELECT DISTINCT set_key[5:] AS log_date, mid, true AS is_marked
+    FROM seen_sets WHERE set_key LIKE 'dau:%'
 ),
 stored AS (SELECT log_date, mid, count(*) AS n FROM dau_history GROUP BY ALL)
 SELECT log_date, mid, is_marked IS NOT NULL AS marked, coalesce(n, 0) AS detail_rows,

@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firstlight.functions.fields import bit_at
 from firstlight.operators.dedup import dated_launches, seen_devices
 from firstlight.schemas import DEVICE_DAY
 from firstlight.sources.store import Snapshot, Store, Table
@@ -32,9 +33,7 @@ def _with_word(devices: DataFrame, sizes: DataFrame) -> DataFrame:
 
 def _device_bits() -> Column:
     digest = F.xxhash64("mid", "log_date")
-    positions = [F.shiftright(digest, 6 * i).bitwiseAND(63) for i in range(BITS_PER_DEVICE)]
-    one = F.lit(1).cast("bigint")
-    bits = [F.call_function("shiftleft", one, position.cast("int")) for position in positions]
+    bits = [bit_at(F.shiftright(digest, 6 * i)) for i in range(BITS_PER_DEVICE)]
     return reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)
 
 

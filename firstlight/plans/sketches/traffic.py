@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from firstlight.functions import clock
 from firstlight.functions.fields import if_filled
+from firstlight.operators.logs import has_time
 from firstlight.schemas import EVENT, STARTUP
 from firstlight.sources.tables import read_feeds, read_table
 
@@ -31,7 +32,7 @@ def heavy_hitters(events: DataFrame) -> DataFrame:
 
     fields = {"mid": if_filled("mid"), "itemid": F.col("itemid"), "pgid": F.col("pgid")}
     return (
-        events.where(F.col("ts").isNotNull())
+        events.where(has_time())
         .groupBy(clock.day_number("ts").alias("day"))
         .agg(F.array(*(summary(name, value) for name, value in fields.items())).alias("fields"))
         .select(clock.day_text("day").alias("log_date"), F.inline("fields"))
@@ -50,7 +51,7 @@ def lag_quantiles(startups: DataFrame, events: DataFrame) -> DataFrame:
     """Per feed and day, percentiles of the time that rows took from collector to topic."""
 
     def lags(feed: str, logs: DataFrame) -> DataFrame:
-        return logs.where(F.col("ts").isNotNull()).select(
+        return logs.where(has_time()).select(
             F.lit(feed).alias("feed"),
             clock.day_number("ts").alias("day"),
             (F.unix_millis("arrived_at") - F.col("ts")).alias("lag"),

@@ -15,21 +15,21 @@ from pyspark.sql import functions as F
 
 from firstlight.functions import clock
 from firstlight.session import cached
-from firstlight.sources.store import Snapshot, Table, Transaction
+from firstlight.sources.store import Selection, Snapshot, Table, Transaction
 
 BROADCAST_HASHES = 1_000_000
 
 
-def narrow(stored: DataFrame, batch: DataFrame, batch_rows: int, *keys: str) -> DataFrame:
-    """Keep at least the stored rows whose ``keys`` occur in the batch, and only whole keys.
+def keys_of(batch: DataFrame, batch_rows: int, *keys: str) -> Selection | None:
+    """A selection of at least the stored rows whose ``keys`` occur in the batch.
 
     A small batch broadcasts its key hashes, eight bytes each, so that the rest of the state is
-    never shuffled. Beside a larger one the state is kept as it is.
+    never shuffled. A larger one gets no selection.
     """
     if batch_rows > BROADCAST_HASHES:
-        return stored
-    hashes = batch.select(F.xxhash64(*keys).alias("_hash"))
-    return stored.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_hash"), "left_semi")
+        return None
+    hashes = F.broadcast(batch.select(F.xxhash64(*keys).alias("_hash")))
+    return lambda stored: stored.join(hashes, F.xxhash64(*keys) == F.col("_hash"), "left_semi")
 
 
 def rows_by_day(batch: DataFrame) -> dict[str, int]:
@@ -40,7 +40,7 @@ def rows_by_day(batch: DataFrame) -> dict[str, int]:
 def stored_for_days(snapshot: Snapshot, table: Table, batch: DataFrame, *keys: str) -> DataFrame:
     """The rows of ``table`` on the batch's own days, narrowed by ``keys``."""
     days = rows_by_day(batch) if snapshot.parts_of(table) else {}
-    return narrow(snapshot.read(table, days), batch, sum(days.values()), *keys)
+    return snapshot.read(table, days, keys_of(batch, sum(days.values()), *keys))
 
 
 @dataclass(frozen=True)
@@ -69,13 +69,15 @@ class Extent:
         """Whether a time lies in the range."""
         return F.col(time).between(self.low, self.high)
 
-    def stored(self, snapshot: Snapshot, table: Table, time: str) -> DataFrame:
+    def stored(
+        self, snapshot: Snapshot, table: Table, time: str, only: Selection | None = None
+    ) -> DataFrame:
         """The rows of ``table`` whose ``time`` is in the range. Its days must follow ``time``."""
         days = None
         if table.day_column:
             first, last = clock.date_at(self.low), clock.date_at(self.high)
             days = [day for day in snapshot.days(table) if first <= day <= last]
-        return snapshot.read(table, days).where(self.holds(time))
+        return snapshot.read(table, days, only).where(self.holds(time))
 
 
 def receipts_table(name: str) -> Table:

@@ -13,7 +13,7 @@ the tables no longer use, for the storage's own clean-up.
 
 import uuid
 from collections import defaultdict
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -37,6 +37,9 @@ MERGE_FAN_IN = 32
 # An append may use this many tasks for one day even when a single file could hold its rows.
 APPEND_WRITERS = 16
 
+# Keeps some of a table's rows, and of each key either all or none.
+Selection = Callable[[DataFrame], DataFrame]
+
 
 class ConflictError(RuntimeError):
     """Another writer changed the same days first. Nothing was committed; run the step again."""
@@ -107,9 +110,16 @@ class Snapshot:
         paths = [f"{self.root.path}/{part.path}" for part in parts]
         return self.spark.read.schema(table.file_schema).parquet(*paths)
 
-    def read(self, table: Table, days: Collection[str] | None = None) -> DataFrame:
-        """The current rows of ``table``. With ``days``, no other day's folder is even listed."""
+    def read(
+        self, table: Table, days: Collection[str] | None = None, only: Selection | None = None
+    ) -> DataFrame:
+        """The current rows of ``table``.
+
+        With ``days``, no other day's folder is even listed. ``only`` applies before any shuffle.
+        """
         rows = self.scan(table, self.parts_of(table, days))
+        if only:
+            rows = only(rows)
         if table.key:
             rows = _latest_changes(table, rows).where(~F.col(REMOVED))
         return rows.drop(VERSION, REMOVED)
@@ -242,15 +252,19 @@ class Store:
             changes.append(table, rows)
 
     @contextmanager
-    def transaction(self) -> Iterator[Transaction]:
-        """Commit the changes made in a ``with`` block, or none of them if it raises."""
+    def transaction(self, only_tidies: bool = False) -> Iterator[Transaction]:
+        """Commit the changes made in a ``with`` block, or none of them if it raises.
+
+        The commit is refused if another writer changed one of the same days meanwhile. A step
+        that ``only_tidies`` existing folders is not disturbed by rows added beside them.
+        """
         base = self.snapshot()
         changes = Transaction(
             self.spark, self.root, base.version + 1, set(base.parts), dict(base.marks)
         )
         yield changes
         if (changes.parts, changes.marks) != (base.parts, base.marks):
-            self._commit(base, changes)
+            self._commit(base, changes, only_tidies)
 
     def released_folders(self, since_version: int = 0) -> list[str]:
         """The folders given up by the commits after ``since_version``."""
@@ -260,7 +274,7 @@ class Store:
             for path in self._commits.read(version)["released"]
         ]
 
-    def _commit(self, base: Snapshot, changes: Transaction) -> None:
+    def _commit(self, base: Snapshot, changes: Transaction, only_tidies: bool) -> None:
         """Publish ``changes`` on top of whatever other writers did to other days meanwhile."""
         released, added = base.parts - changes.parts, changes.parts - base.parts
         touched = {(part.table, part.day) for part in released | added}
@@ -274,7 +288,8 @@ class Store:
             },
         ):
             latest = self.snapshot()
-            clashes = touched & {(part.table, part.day) for part in latest.parts ^ base.parts}
+            foreign = base.parts - latest.parts if only_tidies else base.parts ^ latest.parts
+            clashes = touched & {(part.table, part.day) for part in foreign}
             if clashes:
                 raise ConflictError(f"changed by another writer: {sorted(clashes, key=str)}")
 

@@ -9,7 +9,7 @@ from firstlight.functions.fields import if_filled
 from firstlight.operators.logs import is_late, is_usable
 from firstlight.operators.skew import salted_join
 from firstlight.schemas import CLICK, COUPON
-from firstlight.sources.lookups import Extent, narrow
+from firstlight.sources.lookups import Extent, keys_of
 from firstlight.sources.store import Table, Transaction
 from firstlight.sources.tables import read_table
 from firstlight.streaming.job import Job
@@ -50,33 +50,39 @@ def _minutes_from(first: Column) -> Column:
     return F.explode(F.sequence(first, first + _WINDOW_REACH_MS, F.lit(clock.MINUTE_MS)))
 
 
-def _find_alerts(evidence: DataFrame) -> DataFrame:
-    """Find the few windows with enough accounts first, and only then look at what else they hold.
-
-    All counts are of distinct values, so evidence that is stored twice changes nothing.
-    """
-    suspects = (
-        evidence.where(F.col("uid").isNotNull())
+def _suspect_windows(evidence: DataFrame) -> DataFrame:
+    """The windows with several accounts and no click, found from a few numbers per minute."""
+    account = F.when(F.col("uid").isNotNull(), F.xxhash64("uid"))
+    summary = [
+        F.min("lowest").alias("lowest"),
+        F.max("highest").alias("highest"),
+        F.bool_or("browsed").alias("browsed"),
+    ]
+    return (
+        evidence.withColumns({"lowest": account, "highest": account, "browsed": F.isnull("claim")})
+        .groupBy("mid", "minute")
+        .agg(*summary)
         .withColumn("window_start", _minutes_from(F.col("minute") - _WINDOW_REACH_MS))
         .groupBy(*ALERTS.key)
-        .agg(F.count_distinct("uid").alias("accounts"))
-        .where(F.col("accounts") >= MIN_ACCOUNTS)
-        .withColumn("minute", _minutes_from(F.col("window_start")))
+        .agg(*summary)
+        .where(~F.col("browsed") & (F.col("lowest") != F.col("highest")))
+        .select(*ALERTS.key)
     )
+
+
+def _find_alerts(evidence: DataFrame) -> DataFrame:
+    """All counts are of distinct values, so evidence that is stored twice changes nothing."""
+    suspects = _suspect_windows(evidence).withColumn("minute", _minutes_from(F.col("window_start")))
+    claims = evidence.where(F.col("claim").isNotNull()).drop("log_date")
     return (
-        salted_join(evidence.drop("uid", "log_date"), suspects, ["mid", "minute"])
-        .groupBy(*ALERTS.key, "accounts", "itemid")
+        salted_join(claims, suspects, ["mid", "minute"])
+        .groupBy(*ALERTS.key)
         .agg(
+            F.count_distinct("uid").alias("accounts"),
             F.count_distinct("claim").alias("coupons"),
-            F.bool_or(F.col("claim").isNull()).alias("browsed"),
+            F.count_distinct("itemid").alias("coupon_items"),
         )
-        .groupBy(*ALERTS.key, "accounts")
-        .agg(
-            F.sum("coupons").alias("coupons"),
-            F.count("itemid").alias("coupon_items"),
-            F.bool_or("browsed").alias("browsed"),
-        )
-        .where(~F.col("browsed"))
+        .where(F.col("accounts") >= MIN_ACCOUNTS)
     )
 
 
@@ -86,10 +92,10 @@ def _judge_batch(batch: DataFrame, changes: Transaction) -> None:
     if not extent.rows:
         return
     windows = extent.widened(before=_WINDOW_REACH_MS)
-    evidence = windows.widened(after=_WINDOW_REACH_MS).stored(changes, EVIDENCE, "minute")
-    stored = narrow(windows.stored(changes, ALERTS, "window_start"), added, extent.rows, "mid")
-    alerts = _find_alerts(narrow(evidence, added, extent.rows, "mid"))
-    changes.revise(ALERTS, stored, alerts.where(windows.holds("window_start")))
+    devices = keys_of(added, extent.rows, "mid")
+    evidence = windows.widened(after=_WINDOW_REACH_MS).stored(changes, EVIDENCE, "minute", devices)
+    stored = windows.stored(changes, ALERTS, "window_start", devices)
+    changes.revise(ALERTS, stored, _find_alerts(evidence).where(windows.holds("window_start")))
 
 
 def start_coupon_alerts(events: DataFrame, job: Job) -> StreamingQuery:

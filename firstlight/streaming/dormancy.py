@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from firstlight.functions import clock
 from firstlight.operators.logs import is_usable
 from firstlight.operators.spans import merge_spans
-from firstlight.sources.lookups import Extent, narrow
+from firstlight.sources.lookups import Extent, keys_of
 from firstlight.sources.store import REMOVED, Table, Transaction
 from firstlight.sources.tables import read_table
 from firstlight.streaming.job import Job
@@ -37,7 +37,7 @@ NOTICES = Table(
 
 def _extend_stretches(batch: DataFrame, batch_rows: int, changes: Transaction) -> DataFrame:
     """Merge launches into their devices' stretches, and return what that changed or removed."""
-    stored = narrow(changes.read(STRETCHES), batch, batch_rows, "mid")
+    stored = changes.read(STRETCHES, only=keys_of(batch, batch_rows, "mid"))
     spans = stored.drop("returned_ts").union(batch.select("mid", "ts", "ts"))
     next_start = F.lead("start_ts").over(Window.partitionBy("mid").orderBy("start_ts"))
     merged = merge_spans(spans, DORMANT_AFTER_MS + 1).withColumn("returned_ts", next_start)

@@ -8,7 +8,7 @@ from firstlight.functions import clock
 from firstlight.operators.logs import is_late, product_actions
 from firstlight.operators.ranking import top_per_key
 from firstlight.schemas import CLICK
-from firstlight.sources.lookups import Extent, narrow
+from firstlight.sources.lookups import Extent, keys_of
 from firstlight.sources.store import Table, Transaction
 from firstlight.sources.tables import read_table
 from firstlight.streaming.job import Job
@@ -45,7 +45,8 @@ def _chart_batch(batch: DataFrame, changes: Transaction) -> None:
     extent = Extent.of(batch, "hour_start")
     if not extent.rows:
         return
-    counted = narrow(extent.stored(changes, VIEWERS, "hour_start"), batch, extent.rows, "mid")
+    same_viewers = keys_of(batch, extent.rows, "itemid", "mid")
+    counted = extent.stored(changes, VIEWERS, "hour_start", same_viewers)
     changes.append(VIEWERS, batch.distinct().join(counted, VIEWERS.columns, "left_anti"))
 
     # A click moves the chart of its own hour and of the next, and each looks one hour back.

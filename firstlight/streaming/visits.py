@@ -9,7 +9,7 @@ from firstlight.operators.logs import EVENT_ORDER, VISIT_GAP_MS, is_late, is_usa
 from firstlight.operators.ordered import asof_join
 from firstlight.operators.spans import merge_spans
 from firstlight.schemas import EVENT, STARTUP
-from firstlight.sources.lookups import Extent, first_deliveries, narrow, receipts_table
+from firstlight.sources.lookups import Extent, first_deliveries, keys_of, receipts_table
 from firstlight.sources.store import Table, Transaction
 from firstlight.sources.tables import read_feeds
 from firstlight.streaming.job import Job, Step
@@ -70,7 +70,7 @@ def _extend_sessions(batch: DataFrame, changes: Transaction) -> None:
             return
         # A session that a row can join ends after the row's time less the gap, however much after.
         reach = extent.widened(before=VISIT_GAP_MS).open_ended()
-        stored = narrow(reach.stored(changes, SESSIONS, "end_ts"), fresh, extent.rows, "mid")
+        stored = reach.stored(changes, SESSIONS, "end_ts", keys_of(fresh, extent.rows, "mid"))
         moments = fresh.select(
             "mid",
             F.col("ts").alias("start_ts"),
@@ -116,13 +116,16 @@ def _match_batch(batch: DataFrame, changes: Transaction) -> None:
     if not extent.rows:
         return
     changes.append(MATCHABLE_EVENTS, rows.where(F.col("feed") == EVENT))
+    devices = keys_of(rows, extent.rows, "mid")
 
     def nearby(table: Table, reach: Extent) -> DataFrame:
-        return narrow(reach.stored(changes, table, "ts"), rows, extent.rows, "mid")
+        return reach.stored(changes, table, "ts", devices)
 
-    # The batch can change launches up to one wait before it, which may match up to one after.
-    stored = nearby(FIRST_EVENTS, extent.widened(before=FIRST_EVENT_WAIT_MS))
-    events = nearby(MATCHABLE_EVENTS, extent.widened(FIRST_EVENT_WAIT_MS, FIRST_EVENT_WAIT_MS))
+    # The batch can change only those launches that were still waiting at its earliest time.
+    waited_until = F.col("ts") + F.coalesce("wait_ms", F.lit(FIRST_EVENT_WAIT_MS))
+    recent = nearby(FIRST_EVENTS, extent.widened(before=FIRST_EVENT_WAIT_MS))
+    stored = recent.where(waited_until >= extent.low)
+    events = nearby(MATCHABLE_EVENTS, extent.widened(after=FIRST_EVENT_WAIT_MS))
     launch = [*FIRST_EVENTS.key, "log_date"]
     launches = rows.where(F.col("feed") == STARTUP).select(*launch).union(stored.select(*launch))
     matches = match_first_events(launches, events.drop("log_date"))

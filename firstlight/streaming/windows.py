@@ -8,7 +8,7 @@ from firstlight.functions import clock
 from firstlight.operators.logs import is_late, is_usable
 from firstlight.plans.sketches.audiences import SKETCH_BITS
 from firstlight.schemas import EVENT, EVENT_SCHEMA
-from firstlight.sources.lookups import Extent, add_counts, first_deliveries, narrow, receipts_table
+from firstlight.sources.lookups import Extent, add_counts, first_deliveries, keys_of, receipts_table
 from firstlight.sources.store import Table, Transaction
 from firstlight.sources.tables import read_table
 from firstlight.streaming.job import Job
@@ -38,8 +38,9 @@ def _new_window_devices(on_time: DataFrame, changes: Transaction) -> DataFrame:
     """Store and return the devices that a window and action had not counted yet."""
     devices = on_time.select(*WINDOW_COUNTS.key, "mid")
     extent = Extent.of(devices, "window_start")
-    counted = extent.stored(changes, WINDOW_DEVICES, "window_start").drop("log_date")
-    new = devices.distinct().subtract(narrow(counted, devices, extent.rows, "mid"))
+    same_devices = keys_of(devices, extent.rows, "window_start", "mid")
+    counted = extent.stored(changes, WINDOW_DEVICES, "window_start", same_devices)
+    new = devices.distinct().subtract(counted.drop("log_date"))
     dated = new.withColumn("log_date", clock.log_date("window_start"))
     return changes.append(WINDOW_DEVICES, dated)
 

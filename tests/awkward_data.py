@@ -157,6 +157,7 @@ def make_tables(seed: int) -> dict[str, list[dict]]:
     ]
     members = {(f"dau:{row['log_date']}", row["mid"]) for row in _history(rng)}
     members |= {("mau:2024-02", "a"), ("2024-02-19", "b"), ("dau:", "c"), ("dau:some/day", "d")}
+    marks = [{"set_key": key, "mid": mid} for key, mid in sorted(members)]
     devices = sorted({*MIDS} - {None}) + [f"rare-{number}" for number in range(0, 70, 2)]
     return {
         "log_requests": _requests(rng),
@@ -165,7 +166,7 @@ def make_tables(seed: int) -> dict[str, list[dict]]:
         "startup_logs": _with_copies(rng, _logs(rng, 900)),
         "event_logs": _with_copies(rng, _logs(rng, 3000)),
         "dau_history": _with_copies(rng, _history(rng)),
-        "seen_sets": [{"set_key": key, "mid": mid} for key, mid in sorted(members)],
+        "seen_sets": marks + marks[::5],
         "device_labels": [
             {"mid": mid, "is_bot": rng.choice([None, True, False]), "holdout": rng.random() < 0.3}
             for mid in devices

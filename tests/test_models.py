@@ -291,6 +291,12 @@ def test_a_planted_scraper_tops_its_day(spark, generated, tmp_path):
     assert set(Counter(row.log_date for row in ranked).values()) == {5}
 
 
+def test_the_strangest_devices_are_mostly_bots_though_no_label_is_used(spark, generated):
+    podium = outliers.unusual_device_days(spark, generated).where("place <= 3")
+    labelled = podium.join(read_table(spark, generated, "device_labels"), "mid")
+    assert labelled.agg(F.avg(F.col("is_bot").cast("int"))).first()[0] > 0.7
+
+
 def test_outlier_scores_are_finite_on_awkward_rows(spark, awkward):
     scores = [row.score for row in outliers.unusual_device_days(spark, awkward).collect()]
     assert scores and all(map(math.isfinite, scores))

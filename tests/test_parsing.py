@@ -25,6 +25,8 @@ NOT_ONE_OBJECT = [
     '{"mid":"a","ts":1}{"mid":"b","ts":2}',
     '{"mid":"a","ts":1},{"mid":"b"}',
     '{"mid":"a","ts":1},{"mid":"b"}]',
+    '{"mid":"a","ts":1}],"items":[{},{"mid":"b","ts":2}',
+    '{"ts":1,"mid":"a","uid":"torn\n}',
     '{"mid":"a","ts":1,}',
     "{'mid':'a','ts':1}",
     '{"mid":"a","ts":1,"x":NaN}',

@@ -11,8 +11,9 @@ from firstlight.outputs import DETAIL
 from firstlight.plans.actives.hourly import hourly_report
 from firstlight.schemas import DEVICE_DAY, LAUNCH_SCHEMA
 from firstlight.session import checkpoint, shared_folder, staged
-from firstlight.sources.lookups import stored_for_days
+from firstlight.sources.lookups import Extent, keys_of, stored_for_days
 from firstlight.sources.tables import read_table
+from firstlight.streaming.visits import SESSIONS
 from tests.awkward_data import DAY, HOUR, START
 from tests.helpers import assert_same_rows, frame
 
@@ -66,6 +67,15 @@ def test_a_batch_reads_only_the_devices_of_its_own_days(spark, awkward, store, p
     assert "ReadSchema: struct<mid:string,log_date:string>" in plan_of(stored)
 
 
+def test_keyed_state_is_narrowed_before_it_is_shuffled(spark, store, plan_of):
+    store.append(SESSIONS, frame(spark, SESSIONS.schema, [("a", START, START, 1, 0, "2024-02-19")]))
+    devices = keys_of(frame(spark, "mid STRING", [("a",)]), 1, "mid")
+    extent = Extent(1, START, START + HOUR)
+    plan = plan_of(extent.stored(store.snapshot(), SESSIONS, "end_ts", devices))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(end_ts", plan)
+    assert plan.index(") BroadcastHashJoin") < plan.index(") Exchange")
+
+
 def test_lineage_is_cut_in_the_shared_folder(spark):
     folder = shared_folder(spark).removeprefix("file:")
     assert all(folder in path for path in staged(spark.range(3)).inputFiles())

@@ -5,6 +5,7 @@ import pytest
 from firstlight.catalog import queries
 from firstlight.operators import ordered, skew
 from firstlight.statements import stated_queries, statement
+from tests.awkward_data import START, make_tables, write_tables
 from tests.helpers import assert_as_stated, in_parallel, sql_rows
 
 SLICED_OR_SALTED = (
@@ -47,6 +48,20 @@ def test_results_are_the_same_when_most_keys_count_as_hot(spark, awkward, monkey
     in_parallel(check, *SLICED_OR_SALTED)
 
 
+def test_a_time_beyond_the_calendar_counts_as_none(spark, awkward, tmp_path):
+    tables = make_tables(seed=1)
+    for row in (*tables["startup_logs"], *tables["event_logs"]):
+        if row["ts"] is None:
+            row["ts"] = (START * 10**6, 2**63 - 1, -(2**63))[row["log_id"] % 3]
+    corrupted, found = write_tables(tmp_path, **tables), queries()
+
+    def check(name: str) -> None:
+        assert_as_stated(found[name](spark, corrupted), name, awkward)
+
+    reports = ("dau_hourly", "dau_hourly_by_zone", "startup_quality_daily")
+    in_parallel(check, "event_window_counts_stream", "dormant_devices_stream", *reports)
+
+
 @pytest.mark.parametrize("name", stated_queries())
 def test_awkward_tables_give_every_query_rows_to_compare(awkward, name):
     assert sql_rows(awkward, statement(name))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from firstlight.maintenance.compaction import merge_closed_days
 from firstlight.sources import store as store_module
 from firstlight.sources.files import Folder, NumberedFiles
-from firstlight.sources.lookups import BROADCAST_HASHES, narrow
+from firstlight.sources.lookups import BROADCAST_HASHES, keys_of
 from firstlight.sources.store import ConflictError, Store, Table
 from tests.helpers import assert_same_rows, frame
 
@@ -114,6 +114,21 @@ def test_of_two_writers_on_one_day_the_slower_is_refused(spark, store, rows):
     assert_same_rows(store.read(LOG), [(MONDAY, "b", 2)])
 
 
+def test_tidying_gets_past_late_rows_but_not_past_a_removal(spark, store, rows):
+    other = Store(spark, store.root.path)
+    store.append(KEYED, rows((MONDAY, "a", 1), (MONDAY, "b", 1)))
+    with store.transaction(only_tidies=True) as changes:
+        changes.merge_parts(KEYED, changes.parts_of(KEYED))
+        other.append(KEYED, rows((MONDAY, "a", 2)))
+    assert_same_rows(store.read(KEYED), [(MONDAY, "a", 2), (MONDAY, "b", 1)])
+
+    with pytest.raises(ConflictError), store.transaction(only_tidies=True) as changes:
+        changes.merge_parts(KEYED, changes.parts_of(KEYED))
+        with other.transaction() as expiring:
+            expiring.drop_days(KEYED, [MONDAY])
+    assert store.read(KEYED).isEmpty()
+
+
 def test_the_latest_commit_is_found_without_the_old_ones(spark, tmp_path):
     files = NumberedFiles(Folder(spark, str(tmp_path)))
     assert files.latest() == 0
@@ -124,5 +139,5 @@ def test_the_latest_commit_is_found_without_the_old_ones(spark, tmp_path):
 
 def test_only_a_small_batch_is_broadcast_to_narrow_the_state(rows):
     stored, batch = rows((MONDAY, "a", 1), (MONDAY, "b", 2)), rows((TUESDAY, "a", 3))
-    assert_same_rows(narrow(stored, batch, 1, "mid"), [(MONDAY, "a", 1)])
-    assert narrow(stored, batch, BROADCAST_HASHES + 1, "mid") is stored
+    assert_same_rows(keys_of(batch, 1, "mid")(stored), [(MONDAY, "a", 1)])
+    assert keys_of(batch, BROADCAST_HASHES + 1, "mid") is None

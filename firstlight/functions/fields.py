@@ -1,5 +1,7 @@
 """Small tests and conversions for single fields."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,6 +37,12 @@ def bit_at(position: Column) -> Column:
     return F.call_function("shiftleft", one, position.bitwiseAND(63).cast("int"))
 
 
+def weighted_sum(names: Iterable[str], weights: Iterable[float]) -> Column:
+    """The sum of the named columns, each times its weight."""
+    terms = (f"{float(weight)!r}D * {name}" for name, weight in zip(names, weights, strict=True))
+    return F.expr(" + ".join(terms))
+
+
 def share_of(condition: Column) -> Column:
     """Aggregate: the fraction of rows that meet ``condition``."""
     return F.count_if(condition) / F.count("*")

@@ -5,7 +5,7 @@ Mahalanobis distance from it. That also catches ordinary values in an odd combin
 many accounts with few launches.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 import numpy as np
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstlight.functions import clock
+from firstlight.functions.fields import weighted_sum
 from firstlight.models.behaviour import behaviour_features
 from firstlight.models.classifier import MODEL_FILE
 from firstlight.models.evaluation import save_json
@@ -56,7 +57,7 @@ class Norm:
             for name, mean in zip(self.features, self.means, strict=True)
         }
         parts = {
-            f"{name}_part": F.col(name) * _weighted_sum(offsets, weights)
+            f"{name}_part": F.col(name) * weighted_sum(offsets, weights)
             for name, weights in zip(offsets, self.precision, strict=True)
         }
         largest = (F.array_position(F.array(*parts), F.greatest(*parts)) - 1).cast("int")
@@ -72,11 +73,6 @@ class Norm:
         )
 
 
-def _weighted_sum(names: Iterable[str], weights: Iterable[float]) -> Column:
-    terms = (f"{weight!r}D * {name}" for name, weight in zip(names, weights, strict=True))
-    return F.expr(" + ".join(terms))
-
-
 def strangest_devices(
     startups: DataFrame, events: DataFrame, path: str, places: int = PLACES_PER_DAY
 ) -> DataFrame:

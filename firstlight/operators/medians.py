@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 
 def lower_median(
-    rows: DataFrame, key: str, value: str, levels: int = 3, bits: int = 22
+    rows: DataFrame, key: str, value: str, levels: int = 4, bits: int = 16
 ) -> DataFrame:
     """Each key's ``median`` of an integer column, the lower of two middles. Nulls are ignored.
 

@@ -12,6 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firstlight.functions.fields import weighted_sum
 from firstlight.operators.moments import inner_products
 from firstlight.operators.skew import SaltedTable
 from firstlight.session import checkpoint, staged
@@ -94,15 +95,15 @@ def _largest_residual(state: DataFrame) -> float:
 
 def _best_corrections(terms: DataFrame) -> np.ndarray:
     """How much more of each term to add so that the sum of squared residuals is least."""
-    drops = [F.col(term) - F.col(following) for term, following in pairwise(_TERMS)]
-    products = inner_products(terms.select(*drops, _TERMS[-1]))
+    drops = [f"{term} - {following}" for term, following in pairwise(_TERMS)]
+    products = inner_products(terms.selectExpr(*drops, _TERMS[-1]))
     return np.linalg.lstsq(products[:-1, :-1], products[:-1, -1], rcond=1e-14)[0]
 
 
 def _add_terms(terms: DataFrame, corrections: np.ndarray) -> DataFrame:
     """Add the terms to the values. The residual that is left starts the next series."""
-    value, residual = F.col("value"), F.col(_TERMS[-1])
-    for correction, (term, following) in zip(corrections.tolist(), pairwise(_TERMS), strict=True):
-        value += (1 + correction) * F.col(term)
-        residual -= correction * (F.col(term) - F.col(following))
+    shares = 1 + corrections
+    value = F.col("value") + weighted_sum(_TERMS[:-1], shares)
+    # The share that is taken of one term leaves as much of the following one to be added.
+    residual = weighted_sum(_TERMS, -np.diff(shares, prepend=1, append=0))
     return terms.select("node", value.alias("value"), residual.alias(_TERMS[0]))

@@ -17,15 +17,14 @@ PROBABILITY_TOLERANCE = 1e-11
 
 
 def _page_graph(events: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The links with their ``jumps``, and each ``node`` with its jumps in, out and to itself."""
+    """The links with their ``jumps``, and each ``node`` with ``jumps_in`` and ``jumps_out``."""
     links = checkpoint(
         page_jumps(events).groupBy("pgid", "npgid").count().toDF("source", "target", "jumps")
     )
-    counters = ("jumps_in", "jumps_out", "loops")
-    loops = F.when(F.col("source") == F.col("target"), F.col("jumps")).otherwise(0)
+    counters = ("jumps_in", "jumps_out")
     pages = checkpoint(
-        links.select("target", "jumps", F.lit(0), F.lit(0))
-        .union(links.select("source", F.lit(0), "jumps", loops))
+        links.select("target", "jumps", F.lit(0))
+        .union(links.select("source", F.lit(0), "jumps"))
         .toDF("node", *counters)
         .groupBy("node")
         .agg(*(F.sum(name).alias(name) for name in counters))
@@ -38,21 +37,17 @@ def rank_pages(events: DataFrame, damping: float = DAMPING) -> DataFrame:
 
     Restarts and dead ends both spread their score evenly, so together they give every page the
     same amount. Solving with 1 for that amount and scaling the sum to 1 gives the same scores.
-    Jumps from a page to itself multiply what it receives by a known factor, so they are not
-    iterated either.
     """
     links, pages = _page_graph(events)
-    loop_share = F.zeroifnull(F.try_divide("loops", "jumps_out"))
-    pages = pages.withColumns({"echo": 1 / (1 - damping * loop_share), "constant": F.lit(1.0)})
-    sources = pages.select(F.col("node").alias("source"), "jumps_out", "echo")
-    weight = damping * F.col("echo") * F.col("jumps") / F.col("jumps_out")
-    weighted = salted_join(links.where("source <> target"), sources, ["source"]).select(
-        "source", "target", weight.alias("weight")
+    out_totals = pages.select(F.col("node").alias("source"), "jumps_out")
+    weighted = salted_join(links, out_totals, ["source"]).select(
+        "source", "target", (damping * F.col("jumps") / F.col("jumps_out")).alias("weight")
+    )
+    ranks = fixed_point(weighted, pages.withColumn("constant", F.lit(1.0)), RANK_TOLERANCE)
+    score = F.col("value") / ranks.agg(F.sum("value")).scalar()
+    return pages.join(ranks, "node").select(
+        F.col("node").alias("pgid"), score.alias("score"), "jumps_in", "jumps_out"
     )
-    received = fixed_point(weighted, pages, RANK_TOLERANCE)
-    ranks = pages.join(received, "node").withColumn("rank", F.col("echo") * F.col("value"))
-    score = F.col("rank") / ranks.agg(F.sum("rank")).scalar()
-    return ranks.select(F.col("node").alias("pgid"), score.alias("score"), "jumps_in", "jumps_out")
 
 
 def page_rank(spark: SparkSession, data_dir: str) -> DataFrame:

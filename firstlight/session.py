@@ -27,7 +27,7 @@ DEFAULT_SETTINGS = {
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session with the library's defaults, on which no result depends."""
+    """Return a session with the library's defaults, or the one that is already running."""
     merged = {**DEFAULT_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName("firstlight").config(map=merged).getOrCreate()
 

@@ -25,11 +25,11 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
     """Read a table of JSON text so that every core gets a share of it.
 
     Such text compresses very well and is slow to parse, so a few splits can hold minutes of work.
-    A table that fits into one wave of tasks is dealt out evenly; a larger one is not shuffled.
+    A table with fewer splits than there are cores is dealt out; a larger one is not shuffled.
     """
     rows = read_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() <= cores else rows
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
 
 def read_feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

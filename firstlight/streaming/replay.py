@@ -16,6 +16,9 @@ from firstlight.streaming.job import Job, Pace
 
 DELIVERIES = 3
 
+# Small row groups let several tasks share one delivered file.
+_INBOX_OPTIONS = {"parquet.block.size": 4 * 2**20}
+
 
 def split_by_arrival(
     feeds: Sequence[DataFrame], arrival: str = "arrived_at", pieces: int = DELIVERIES
@@ -46,7 +49,7 @@ class Replay:
     def deliver(self, selection: Column) -> None:
         """Put the selected rows of each feed into its inbox."""
         for feed, inbox in zip(self.feeds, self.inboxes, strict=True):
-            feed.where(selection).write.mode("append").parquet(inbox)
+            feed.where(selection).write.options(**_INBOX_OPTIONS).parquet(inbox, mode="append")
 
     def streams(self) -> list[DataFrame]:
         """The inboxes as streams."""

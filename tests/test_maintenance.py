@@ -9,7 +9,7 @@ from firstlight.outputs import DETAIL, INVALID_MESSAGES, SEEN_SETS
 from firstlight.sources.archive import read_archive, restore_archive
 from firstlight.sources.tables import read_table
 from tests.awkward_data import DAY, START
-from tests.helpers import assert_as_stated, assert_same_rows
+from tests.helpers import assert_as_stated, assert_same_rows, sql_rows
 
 FIRST_DAY = "2024-02-19"
 
@@ -92,6 +92,23 @@ def test_profiles_do_not_depend_on_how_the_input_is_split(store, table, awkward)
     assert_as_stated(profiles.read_profiles(store), "device_profile_upsert", awkward)
 
 
+def test_compaction_leaves_closed_days_one_file_and_one_row_per_device(spark, data_dir):
+    expected = sql_rows(
+        data_dir,
+        """SELECT log_date, log_date < max(log_date) OVER () AS closed, count(*),
+            if(closed, count(DISTINCT mid), count(*)), count(DISTINCT mid)
+        FROM dau_history GROUP BY log_date""",
+    )
+    report = compaction.dau_detail_compaction(spark, data_dir).collect()
+    assert_same_rows([row[:5] for row in report], expected)
+    assert all(row.files_after == (1 if row.closed else row.files_before) for row in report)
+    assert max(row.files_before for row in report) > 1
+
+
+def test_compacting_no_days_reports_none(spark, empty):
+    assert compaction.dau_detail_compaction(spark, empty).collect() == []
+
+
 def test_a_rerun_of_the_compaction_does_what_is_left(inherited, table):
     *closed, open_day = inherited.snapshot().days(DETAIL)
     open_parts = inherited.snapshot().parts_of(DETAIL, [open_day])

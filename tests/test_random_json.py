@@ -18,7 +18,7 @@ NAMES = ["mid", "mid", "ts", "type", "", "a,b", "t\\u0073", "startup", "seal", '
 STRINGS = ["startup", "st\\u0061rtup", "\\\\u0073tartup", "", "17", "}", "[,", "\\\\", "+ %41🛒"]
 SCALARS = ["0", "17", "-3", "2.50", "1e400", "1" * 40, "true", "false", "null"]
 SPACES = ["", "", "", "", "", "", " ", "\n", "\t", "\r\n"]
-DAMAGE = ["", "", *'{}[],:"\\ 0-.\x00\x0b﻿']
+DAMAGE = ["", "", *'{}[],:"\\ 0-.\x00\x0b\ufeff']
 JSON_TYPES = {str: "string", bool: "boolean", list: "array", dict: "object", type(None): "null"}
 
 

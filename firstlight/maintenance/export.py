@@ -9,7 +9,10 @@ from firstlight.sources.warehouse import Warehouse, warehouse_rows
 
 
 def dau_detail_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's first launches as the warehouse holds them after an export, here in ORC files."""
+    """Each day's first launches under the warehouse's column names, as its analysts see them.
+
+    A folder of ORC files stands in for the warehouse.
+    """
     detail = earliest_launches(read_table(spark, data_dir, "startup_logs"))
     folder = new_work_folder(spark, "warehouse")
     Warehouse("orc", {"path": folder}).send(detail)

@@ -52,7 +52,10 @@ def with_outcome(after: DataFrame, before: DataFrame) -> DataFrame:
 
 
 def dau_detail_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored detail table after the launch feed was merged in, with each row's outcome."""
+    """Merge launches found later into the detail table, so that each day's earliest one wins.
+
+    One row per device and day, whose ``outcome`` is inserted, updated or kept.
+    """
     store = Store.in_work_folder(spark, "upsert")
     store.append(DETAIL, read_table(spark, data_dir, "dau_history"))
     before = store.read(DETAIL)
@@ -73,7 +76,7 @@ def add_seen_devices(logs: DataFrame, store: Store, time_zone: str = clock.UTC)
 
 
 def seen_sets_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored seen sets after the launch feed was added, telling which members are new."""
+    """Add newly active devices to the stored per-day seen sets, and tell which members are new."""
     store = Store.in_work_folder(spark, "seen-sets")
     store.append(SEEN_SETS, with_set_day(read_table(spark, data_dir, "seen_sets").distinct()))
     before = store.read(SEEN_SETS)

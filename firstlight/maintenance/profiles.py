@@ -79,7 +79,7 @@ def read_profiles(store: Store) -> DataFrame:
 
 
 def device_profile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The profiles after the launch feed was merged in several loads, in order of arrival."""
+    """One profile per device, with its first and latest launch, kept current load by load."""
     logs = read_table(spark, data_dir, "startup_logs")
     store = Store.in_work_folder(spark, "profiles")
     for selection in split_by_arrival([logs]):

@@ -15,9 +15,14 @@ TEST_DAYS = 7
 QUALITY_FILE = "quality.json"
 
 
+def first_future_day(rows: DataFrame) -> int:
+    """The day after the greatest ``day``."""
+    return (rows.agg(F.max("day")).first()[0] or 0) + 1
+
+
 def first_test_day(rows: DataFrame) -> int:
     """The first of the seven days that end with the greatest ``day``."""
-    return (rows.agg(F.max("day")).first()[0] or 0) - TEST_DAYS + 1
+    return first_future_day(rows) - TEST_DAYS
 
 
 def save_json(folder: Folder, name: str, content: Any) -> None:

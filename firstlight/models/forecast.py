@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firstlight.functions import clock
-from firstlight.models.evaluation import TEST_DAYS, first_test_day, report_quality
+from firstlight.models.evaluation import TEST_DAYS, first_future_day, first_test_day, report_quality
 from firstlight.operators.logs import EVENT_ORDER, usable
 from firstlight.operators.ranking import first_per_key
 from firstlight.session import checkpoint, new_work_folder
@@ -43,9 +43,9 @@ def hourly_counts(logs: DataFrame) -> DataFrame:
     )
 
 
-def forecast_counts(counts: DataFrame) -> DataFrame:
-    """The last week of ``hourly_counts``, with its ``forecast`` and the ``week_before``."""
-    first_day = first_test_day(counts) - HISTORY_DAYS
+def forecast_counts(counts: DataFrame, week_start: int) -> DataFrame:
+    """One week of ``hourly_counts``, with its ``forecast`` and the ``week_before``."""
+    first_day = week_start - HISTORY_DAYS
     counts = counts.withColumn("day", F.col("day") - first_day)
     history = counts.where(F.col("day").between(0, HISTORY_DAYS - 1))
     totals = np.zeros((HISTORY_DAYS, 24))
@@ -67,11 +67,18 @@ def forecast_counts(counts: DataFrame) -> DataFrame:
 
 def forecast_week(logs: DataFrame, path: str) -> DataFrame:
     """The last week's true and forecast devices. The errors are saved to ``path``."""
-    forecasts = checkpoint(forecast_counts(checkpoint(hourly_counts(logs))))
+    counts = checkpoint(hourly_counts(logs))
+    forecasts = checkpoint(forecast_counts(counts, first_test_day(counts)))
     report_quality(Folder(logs.sparkSession, path), errors(forecasts))
     return forecasts.drop("week_before")
 
 
+def forecast_next_week(logs: DataFrame) -> DataFrame:
+    """The forecast for the seven days after ``logs``, whose last day should be complete."""
+    counts = checkpoint(hourly_counts(logs))
+    return forecast_counts(counts, first_future_day(counts)).drop("devices", "week_before")
+
+
 def errors(forecasts: DataFrame) -> dict[str, float]:
     """The errors of the forecast, beside those of just repeating the week before."""
     figures = [F.sum("devices").alias("devices")]
@@ -88,6 +95,11 @@ def hourly_dau_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_week(logs, new_work_folder(spark, "forecast"))
 
 
+def hourly_dau_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly devices to expect in each area over the coming week, for planning capacity."""
+    return forecast_next_week(read_table(spark, data_dir, "startup_logs"))
+
+
 def _ratio(numerator: np.ndarray, denominator: np.ndarray) -> np.ndarray:
     return numerator / np.where(denominator > 0, denominator, np.inf)
 

@@ -7,11 +7,12 @@ from firstlight.models.classifier import Classifier
 from firstlight.models.evaluation import (
     TEST_DAYS,
     classifier_quality,
+    first_future_day,
     first_test_day,
     report_quality,
 )
 from firstlight.operators.logs import messages
-from firstlight.session import checkpoint, new_work_folder
+from firstlight.session import new_work_folder, staged
 from firstlight.sources.files import Folder
 from firstlight.sources.tables import read_table
 
@@ -33,19 +34,16 @@ def _features(days_ago: Column) -> dict[str, Column]:
     }
 
 
-def predict_returns(logs: DataFrame, path: str) -> DataFrame:
-    """Score the devices active before the last week, with a model saved to ``path``.
+def _active_days(logs: DataFrame) -> DataFrame:
+    return staged(messages(logs, "day").groupBy("mid", "day").count())
 
-    The model learns from the same question asked about the weeks before that one.
-    """
-    folder = Folder(logs.sparkSession, path)
-    active_days = checkpoint(messages(logs, "day").groupBy("mid", "day").count())
-    test_week = first_test_day(active_days)
-    weeks = [test_week - back * TEST_DAYS for back in range(TRAINING_WEEKS + 1)]
 
+def _score_week(active_days: DataFrame, week_start: int, folder: Folder) -> DataFrame:
+    """The model learns from the same question asked about the weeks before this one."""
+    weeks = [week_start - back * TEST_DAYS for back in range(TRAINING_WEEKS + 1)]
     days_ago = F.col("week") - F.col("day")
     features = _features(days_ago)
-    examples = checkpoint(
+    examples = staged(
         active_days.withColumn("week", F.explode(F.lit(weeks)))
         .where(days_ago.between(1 - TEST_DAYS, RECENT_DAYS))
         .groupBy("mid", "week")
@@ -55,16 +53,34 @@ def predict_returns(logs: DataFrame, path: str) -> DataFrame:
         )
         .where(F.col("idle_days").isNotNull())
     )
-
-    is_test = F.col("week") == test_week
-    Classifier.fit(examples.where(~is_test), list(features), "came_back").save(folder)
+    is_asked = F.col("week") == week_start
+    Classifier.fit(examples.where(~is_asked), list(features), "came_back").save(folder)
     probability = Classifier.load(folder).probability().alias("probability")
-    scored = examples.where(is_test).select("mid", probability, "came_back")
+    return examples.where(is_asked).select("mid", probability, "came_back")
+
+
+def predict_returns(logs: DataFrame, path: str) -> DataFrame:
+    """Score the devices active before the last week. The model and its quality go to ``path``."""
+    folder, active_days = Folder(logs.sparkSession, path), _active_days(logs)
+    scored = _score_week(active_days, first_test_day(active_days), folder)
     report_quality(folder, classifier_quality(scored, "probability", "came_back"))
     return scored
 
 
+def predict_churn(logs: DataFrame, path: str) -> DataFrame:
+    """Each recent device's ``risk`` of staying away for the week after ``logs``."""
+    folder, active_days = Folder(logs.sparkSession, path), _active_days(logs)
+    scored = _score_week(active_days, first_future_day(active_days), folder)
+    return scored.select("mid", (1 - F.col("probability")).alias("risk"))
+
+
 def device_return_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each recently active device's chance of coming back, beside whether it did."""
     logs = read_table(spark, data_dir, "startup_logs")
     return predict_returns(logs, new_work_folder(spark, "return-model"))
+
+
+def device_churn_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The devices likely to stay away in the coming week, while they can still be won back."""
+    logs = read_table(spark, data_dir, "startup_logs")
+    return predict_churn(logs, new_work_folder(spark, "churn-model"))

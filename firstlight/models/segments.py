@@ -54,6 +54,6 @@ def segment_devices(events: DataFrame, path: str, segments: int = SEGMENTS) -> D
 
 
 def device_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five behavioural segments of devices."""
+    """Five segments of devices, by how much and how they shop."""
     events = read_table(spark, data_dir, "event_logs")
     return segment_devices(events, new_work_folder(spark, "segments"))

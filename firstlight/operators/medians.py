@@ -1,39 +1,23 @@
 """Exact medians of groups too large for one task."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firstlight.operators.ordered import with_running_sums
 
-def lower_median(
-    rows: DataFrame, key: str, value: str, levels: int = 4, bits: int = 16
-) -> DataFrame:
-    """Each key's ``median`` of an integer column, the lower of two middles. Nulls are ignored.
 
-    Values are counted into ``levels`` nested histograms, where a bin has at most ``2 ** bits``
-    children. The search starts in the coarsest and steps into the one bin that holds the middle
-    rank, so no window or join meets more than one bin's children. The defaults cover 64 bits.
-    """
-    histograms = [
-        rows.where(F.col(value).isNotNull()).groupBy(key, F.col(value).alias("bin")).count()
-    ]
-    parent = F.shiftright("bin", bits)
-    for _ in range(levels - 1):
-        coarser = histograms[-1].groupBy(key, parent.alias("bin"))
-        histograms.append(coarser.agg(F.sum("count").alias("count")))
-
-    middle = F.shiftright(F.sum("count").over(Window.partitionBy(key)) + 1, 1)
-    found = _bin_holding(histograms.pop(), key, middle)
-    while histograms:
-        children = histograms.pop().withColumn("parent", parent).join(found, [key, "parent"])
-        found = _bin_holding(children, key, F.col("rank"))
-    return found.select(key, F.col("parent").alias("median"))
+def lower_median(histogram: DataFrame, key: str, value: str) -> DataFrame:
+    """Each key's ``median``, the lower of two middles, from one ``count`` per key and value.
 
-
-def _bin_holding(bins: DataFrame, key: str, rank: Column) -> DataFrame:
-    """Per key, the bin that holds ``rank`` (as ``parent``) and the ``rank`` within that bin."""
-    before = F.sum("count").over(Window.partitionBy(key).orderBy("bin")) - F.col("count")
+    A key's balance opens at minus its number of values, and each value in order adds two. The
+    median is the value at which the balance stops being negative. Nulls are ignored.
+    """
+    counts = histogram.where(F.col(value).isNotNull())
+    openings = counts.groupBy(key).agg(F.min(value).alias(value), (-F.sum("count")).alias("step"))
+    steps = openings.union(counts.select(key, value, 2 * F.col("count")))
     return (
-        bins.withColumn("rank", rank - before)
-        .where(F.col("rank").between(1, F.col("count")))
-        .select(key, F.col("bin").alias("parent"), "rank")
+        with_running_sums(steps, key, [value, "step"], {"balance": F.col("step")})
+        .where(F.col("balance") >= 0)
+        .groupBy(key)
+        .agg(F.min(value).alias("median"))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firstlight.functions import clock
-from firstlight.functions.fields import if_filled
+from firstlight.functions.fields import filled, if_filled
 from firstlight.operators.logs import EVENT_ORDER, device_days, messages, usable
 from firstlight.operators.ranking import first_per_key
 from firstlight.sources.tables import read_table
@@ -18,20 +18,19 @@ MONTH_DAYS = 30
 
 def daily_totals(logs: DataFrame) -> DataFrame:
     """Exact devices, accounts and launches per day."""
-    logged_in = F.count_distinct(F.when(F.col("uid").isNotNull(), F.col("mid")))
-    devices, launches = F.count_distinct("mid"), F.sum("count")
+    is_device = F.col("mid").isNotNull()
     return (
-        messages(logs, "day", if_filled("uid").alias("uid"))
-        .groupBy("day", "mid", "uid")
-        .count()
+        messages(logs, "day", if_filled("uid").alias("uid"), filled("uid").alias("logged_in"))
+        .groupingSets([("day", "mid"), ("day", "uid")], "day", "mid", "uid")
+        .agg(F.count("*").alias("launches"), F.bool_or("logged_in").alias("logged_in"))
         .groupBy(clock.day_text("day").alias("log_date"))
         .agg(
-            devices.alias("devices"),
-            F.count_distinct("uid").alias("accounts"),
-            launches.alias("launches"),
-            (devices - logged_in).alias("logged_out_devices"),
-            (launches / devices).alias("launches_per_device"),
+            F.count("mid").alias("devices"),
+            F.count("uid").alias("accounts"),
+            F.sum(F.when(is_device, F.col("launches"))).alias("launches"),
+            F.count_if(is_device & ~F.col("logged_in")).alias("logged_out_devices"),
         )
+        .withColumn("launches_per_device", F.col("launches") / F.col("devices"))
     )
 
 
@@ -104,5 +103,5 @@ def rolling_actives(logs: DataFrame) -> DataFrame:
 
 
 def active_devices_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily, weekly and monthly active devices, with stickiness."""
+    """Exact active devices over 1, 7 and 30 days, and the first as a share of the last."""
     return rolling_actives(read_table(spark, data_dir, "startup_logs"))

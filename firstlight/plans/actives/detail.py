@@ -33,12 +33,12 @@ def firsts_per_batch(logs: DataFrame, batch_seconds: int = clock.BATCH_SECONDS)
 
 
 def first_in_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What removing duplicates within each micro-batch alone leaves."""
+    """One launch per device and day within each five-second batch, with the repeats dropped."""
     return firsts_per_batch(read_table(spark, data_dir, "startup_logs"))
 
 
 def filter_seen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the history filter alone leaves: all launches of devices not in their day's set."""
+    """The history filter alone: all launches of devices that are not in their day's seen set."""
     launches = dated_launches(read_table(spark, data_dir, "startup_logs"))
     seen = seen_devices(read_table(spark, data_dir, "seen_sets"))
     return drop_seen(launches.select("log_id", "log_date", "mid", "uid", "ts"), seen)

@@ -177,5 +177,5 @@ def hourly_anomalies(logs: DataFrame) -> DataFrame:
 
 
 def hourly_dau_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Outages and surges in newly active devices."""
+    """Outages and surges: hours whose newly active devices are far from the past week's."""
     return hourly_anomalies(read_table(spark, data_dir, "startup_logs"))

@@ -53,7 +53,7 @@ def cohort_retention(logs: DataFrame, days_after: Sequence[int] = RETENTION_DAYS
 
 
 def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Retention by first day and install channel."""
+    """How many devices come back after 1, 3, 7, 14 and 30 days, by first day and channel."""
     return cohort_retention(read_table(spark, data_dir, "startup_logs"))
 
 
@@ -91,7 +91,7 @@ def daily_growth(logs: DataFrame) -> DataFrame:
 
 
 def growth_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain each day's change in active devices."""
+    """Explain each day's change in active devices by new, retained, returned and lapsed ones."""
     return daily_growth(read_table(spark, data_dir, "startup_logs"))
 
 
@@ -122,5 +122,5 @@ def streaks(logs: DataFrame) -> DataFrame:
 
 
 def active_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs of consecutive active days per device."""
+    """Habit: each device's unbroken runs of active days and the pauses between them."""
     return streaks(read_table(spark, data_dir, "startup_logs"))

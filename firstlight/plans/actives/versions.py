@@ -44,7 +44,7 @@ def version_periods(logs: DataFrame) -> DataFrame:
 
 
 def version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each device's app-version history."""
+    """Each device's app versions as periods of validity, to look up what it ran at any time."""
     return version_periods(read_table(spark, data_dir, "startup_logs"))
 
 

@@ -33,7 +33,7 @@ def attribute_events(startups: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def events_with_startup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each event the channel and app version that it lacks."""
+    """Give each event the channel and app version that it lacks, from the launch before it."""
     return attribute_events(*read_feeds(spark, data_dir))
 
 

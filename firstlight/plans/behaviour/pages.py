@@ -13,9 +13,6 @@ from firstlight.sources.tables import read_table
 TOP_ROUTES = 100
 ROUTE = ("page_1", "page_2", "page_3", "page_4")
 
-# Two histogram levels of this many bits cover every dwell up to the visit gap.
-_DWELL_BITS = (VISIT_GAP_MS.bit_length() + 1) // 2
-
 
 def page_jumps(events: DataFrame, *columns: str) -> DataFrame:
     """Each message that names both its page and the next one, once."""
@@ -77,24 +74,23 @@ def top_page_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dwell_and_exits(events: DataFrame) -> DataFrame:
     """Per page: visits that begin and end there, and the mean and exact median time spent."""
-    neighbours = device_timelines(events, "pgid")
     pause, stay = F.col("ts") - F.col("previous.ts"), F.col("next.ts") - F.col("ts")
-    views = staged(
-        neighbours.where(F.col("pgid").isNotNull()).select(
-            "pgid",
-            (pause.isNull() | (pause > VISIT_GAP_MS)).alias("opens"),
-            F.when(stay <= VISIT_GAP_MS, stay).alias("dwell"),
-        )
+    opens = pause.isNull() | (pause > VISIT_GAP_MS)
+    histogram = staged(
+        device_timelines(events, "pgid")
+        .where(F.col("pgid").isNotNull())
+        .groupBy("pgid", F.when(stay <= VISIT_GAP_MS, stay).alias("dwell"))
+        .agg(F.count("*").alias("count"), F.count_if(opens).alias("entries"))
     )
-    closes = F.col("dwell").isNull()
-    totals = views.groupBy("pgid").agg(
-        F.count("*").alias("page_events"),
-        F.count_if("opens").alias("entries"),
-        F.count_if(closes).alias("exits"),
-        F.count_if(F.col("opens") & closes).alias("bounces"),
-        F.avg("dwell").alias("mean_dwell_ms"),
+    count, is_exit = F.col("count"), F.col("dwell").isNull()
+    totals = histogram.groupBy("pgid").agg(
+        F.sum(count).alias("page_events"),
+        F.sum("entries").alias("entries"),
+        F.sum(F.when(is_exit, count).otherwise(0)).alias("exits"),
+        F.sum(F.when(is_exit, F.col("entries")).otherwise(0)).alias("bounces"),
+        (F.sum(count * F.col("dwell")) / F.sum(F.when(~is_exit, count))).alias("mean_dwell_ms"),
     )
-    medians = lower_median(views, "pgid", "dwell", levels=2, bits=_DWELL_BITS)
+    medians = lower_median(histogram, "pgid", "dwell")
     return totals.join(medians.withColumnRenamed("median", "median_dwell_ms"), "pgid", "left")
 
 

@@ -42,7 +42,7 @@ def offset_gaps(topic: DataFrame) -> DataFrame:
 
 
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The offsets that the consumer never read."""
+    """The ranges of topic offsets that the consumer never read, and so may have lost."""
     return offset_gaps(read_table(spark, data_dir, "startup_topic"))
 
 
@@ -71,7 +71,7 @@ def feed_quality(logs: DataFrame) -> DataFrame:
 
 
 def startup_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily health report of the launch feed."""
+    """The launch feed's daily health: repeats and unusable, misrouted, logged-out or late rows."""
     return feed_quality(read_table(spark, data_dir, "startup_logs"))
 
 

@@ -85,9 +85,11 @@ def clock_skew(requests: DataFrame) -> DataFrame:
         with_json_body(requests.where(skew.isNotNull()), "log_string", ["mid"])
         .select("body.mid", skew.alias("skew"))
         .where(filled("mid"))
+        .groupBy("mid", "skew")
+        .count()
     )
     extremes = skews.groupBy("mid").agg(
-        F.count("*").alias("requests"),
+        F.sum("count").alias("requests"),
         F.min("skew").alias("min_skew_ms"),
         F.max("skew").alias("max_skew_ms"),
     )
@@ -102,5 +104,5 @@ def clock_skew(requests: DataFrame) -> DataFrame:
 
 
 def client_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each device's clock checked against the collector's."""
+    """How far each device's clock is from the collector's, and whether it is over a minute off."""
     return clock_skew(read_for_parsing(spark, data_dir, "log_requests"))

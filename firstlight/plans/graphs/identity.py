@@ -78,5 +78,5 @@ def people_per_day(logs: DataFrame) -> DataFrame:
 
 
 def daily_active_people(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily active people rather than devices."""
+    """Daily active people rather than devices: devices that share an account count as one."""
     return people_per_day(read_table(spark, data_dir, "startup_logs"))

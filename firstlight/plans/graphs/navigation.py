@@ -51,7 +51,7 @@ def rank_pages(events: DataFrame, damping: float = DAMPING) -> DataFrame:
 
 
 def page_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The app's pages by their importance."""
+    """The app's pages by their importance in the graph of observed jumps."""
     return rank_pages(read_table(spark, data_dir, "event_logs"))
 
 

@@ -34,8 +34,11 @@ REMOVED = "_removed"
 # A day's folders are merged whenever there are this many that were merged equally often.
 MERGE_FAN_IN = 32
 
-# An append may use this many tasks for one day even when a single file could hold its rows.
-APPEND_WRITERS = 16
+# A day that was written whole ranks so high that small appends are never merged into it.
+WHOLE_DAY_GENERATION = 10
+
+# A write may use this many tasks for one day even when a single file could hold its rows.
+WRITERS_PER_DAY = 16
 
 # Keeps some of a table's rows, and of each key either all or none.
 Selection = Callable[[DataFrame], DataFrame]
@@ -140,7 +143,7 @@ class Transaction(Snapshot):
         ``_removed`` column is true. One transaction may change a key once.
         """
         self._merge_full_generations(table)
-        parts = self._write(table, self._stamped(rows), writers=APPEND_WRITERS)
+        parts = self._write(table, self._stamped(rows), writers=WRITERS_PER_DAY)
         return self.scan(table, parts).drop(VERSION)
 
     @contextmanager
@@ -165,10 +168,11 @@ class Transaction(Snapshot):
         )
         return self.append(table, changes)
 
-    def replace_days(self, table: Table, rows: DataFrame) -> None:
+    def replace_days(self, table: Table, rows: DataFrame, writers: int = WRITERS_PER_DAY) -> None:
         """Make ``rows`` the whole content of every day in which they fall."""
         earlier = self.parts_of(table)
-        days = {part.day for part in self._write(table, self._stamped(rows))}
+        parts = self._write(table, self._stamped(rows), WHOLE_DAY_GENERATION, writers)
+        days = {part.day for part in parts}
         self.parts -= {part for part in earlier if part.day in days}
 
     def drop_days(self, table: Table, days: Collection[str]) -> None:

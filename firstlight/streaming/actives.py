@@ -70,7 +70,10 @@ def lateness_losses(tables: Snapshot) -> DataFrame:
 
 
 def dau_stream_late_limit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What accepting launches for today and yesterday only costs each day."""
+    """Record launches for today and yesterday only, and show what that bound on state costs.
+
+    One row per day: devices recorded, launches set aside, and devices lost that way.
+    """
     store = Replay(read_table(spark, data_dir, "startup_logs")).run(start_late_limit)
     return lateness_losses(store.snapshot())
 
@@ -91,6 +94,6 @@ def start_live_counts(launches: DataFrame, job: Job, time_zone: str = clock.UTC)
 
 
 def dau_live_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard table after all launches have streamed in."""
+    """A small dashboard table of active devices per day, hour and area, kept current live."""
     store = Replay(read_table(spark, data_dir, "startup_logs")).run(start_live_counts)
     return store.read(LIVE_COUNTS)

@@ -110,7 +110,10 @@ def collector_for(replay: Replay) -> Collector:
 
 
 def collect_logs_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the stored requests through the collector: each with its topic and stamped message."""
+    """Stamp raw requests with the server's time, archive them and route them to their topic.
+
+    One row per request. One that is no JSON object has the topic ``rejected`` and no message.
+    """
     replay = Replay(read_for_parsing(spark, data_dir, "log_requests"))
     collector = collector_for(replay)
     for selection in split_by_arrival(replay.feeds, "received_at"):

@@ -107,7 +107,10 @@ def start_coupon_alerts(events: DataFrame, job: Job) -> StreamingQuery:
 
 
 def coupon_abuse_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alerts that stand after the whole event feed has streamed in."""
+    """Devices that claim coupons under three accounts in five minutes without viewing a product.
+
+    One row per device and window. A window begins every minute, so one burst can raise five.
+    """
     events = read_table(spark, data_dir, "event_logs")
     events = events.select("log_id", "mid", "uid", "evid", "itemid", "ts", "arrived_at")
     return Replay(events).run(start_coupon_alerts).read(ALERTS)

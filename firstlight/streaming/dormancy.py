@@ -67,6 +67,9 @@ def start_dormancy_notices(launches: DataFrame, job: Job) -> StreamingQuery:
 
 
 def dormant_devices_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The notices that stand after the whole launch feed has streamed in."""
+    """A notice for each time that a device stayed away for seven days, and when it came back.
+
+    Time ends with the feed's newest launch; the wall clock plays no part.
+    """
     launches = read_table(spark, data_dir, "startup_logs").select("mid", "ts", "arrived_at")
     return Replay(launches).run(start_dormancy_notices).read(NOTICES)

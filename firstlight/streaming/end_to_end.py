@@ -24,7 +24,7 @@ def start_system(collector: Collector, job: Job) -> list[StreamingQuery]:
 
 
 def requests_to_hourly_dau(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly active devices, from raw requests streamed through collection and recording."""
+    """The whole system end to end: raw requests in, active devices per day and hour out."""
     replay = Replay(read_for_parsing(spark, data_dir, "log_requests"))
     store = replay.run(
         lambda _, job: start_system(collector_for(replay), job)[-1],

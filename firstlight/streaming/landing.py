@@ -50,7 +50,11 @@ def consumption(topic: DataFrame, landed: DataFrame) -> DataFrame:
 
 
 def topic_read_from_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a consumer gets that joins the startup topic at its end, when the first day is over."""
+    """Join the startup topic at its end and land what follows, also across a stop.
+
+    The consumer joins when the topic's first day is over. One row per partition, with the messages
+    skipped as backlog and those consumed.
+    """
     topic = read_table(spark, data_dir, "startup_topic")
     first_day = topic.agg(clock.day_number(F.unix_millis(F.min("arrived_at")))).first()[0] or 0
     backlog = F.col("arrived_at") < F.timestamp_millis(F.lit((first_day + 1) * clock.DAY_MS))

@@ -69,7 +69,10 @@ def start_new_devices(
 
 
 def new_devices_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The devices of the launch feed that the stored history has never seen."""
+    """Register each device that has never been seen before, with the launch that first shows it.
+
+    Devices found anywhere in ``dau_history`` are known already.
+    """
     history = read_table(spark, data_dir, "dau_history")
     replay = Replay(read_table(spark, data_dir, "startup_logs"))
     return replay.run(partial(start_new_devices, known=history)).read(REGISTER)

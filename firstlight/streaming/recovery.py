@@ -52,7 +52,10 @@ def check_recorded_counts(store: Store) -> None:
 
 
 def dau_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Crash the recorder midway through the topic, restart it and return its batch report."""
+    """Crash the recorder midway and restart it, to show that nothing is lost or recorded twice.
+
+    One row per arrival batch, with its messages, the invalid ones and the rows that it recorded.
+    """
     replay = Replay(read_for_parsing(spark, data_dir, "startup_topic"))
     source, job = replay.inboxes[0], replay.job
     deliveries = split_by_arrival(replay.feeds)
@@ -66,7 +69,11 @@ def dau_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dau_stream_takeover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Record the topic onto an inherited detail table, then lose the progress and do it again."""
+    """Replay the topic onto an existing detail table, as after losing the stream's progress.
+
+    Returns the table, in which ``origin`` tells stored rows from those that the stream added. The
+    topic is replayed twice, and the second time adds nothing.
+    """
     replay = Replay(read_for_parsing(spark, data_dir, "startup_topic"))
     store = replay.job.store
     store.append(DETAIL, read_table(spark, data_dir, "dau_history"))

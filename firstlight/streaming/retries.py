@@ -57,7 +57,10 @@ def start_retry_dedup(requests: DataFrame, job: Job) -> StreamingQuery:
 
 
 def request_retry_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The uploads that remain of the request stream once retries are removed."""
+    """Remove client retries from the requests before they inflate launch and event counts.
+
+    One row per upload: its earliest request and its number of ``copies``.
+    """
     replay = Replay(read_table(spark, data_dir, "log_requests"))
     store = replay.run(start_retry_dedup, split_by_arrival(replay.feeds, "received_at"))
     ts = F.unix_millis("received_at").alias("ts")

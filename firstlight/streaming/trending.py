@@ -68,7 +68,10 @@ def start_trending(events: DataFrame, job: Job) -> StreamingQuery:
 
 
 def trending_items_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every hour's chart after the whole event feed has streamed in."""
+    """Each hour's five products whose audience grew most since the hour before.
+
+    A product's audience is the devices that clicked it, so one busy device cannot lift it.
+    """
     events = read_table(spark, data_dir, "event_logs")
     events = events.select("mid", "evid", "itemid", "ts", "arrived_at")
     return Replay(events).run(start_trending).read(CHART)

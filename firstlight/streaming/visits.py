@@ -93,7 +93,10 @@ def start_sessions(launches: DataFrame, events: DataFrame, job: Job) -> Streamin
 
 
 def device_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every device's sessions after both feeds have streamed in."""
+    """Each device's sessions: its launches and events until it is idle for 30 minutes.
+
+    One row per session, the open ones too. Rows that arrive over an hour late are set aside.
+    """
     return _replay_feeds(spark, data_dir).run(start_sessions).read(SESSIONS).drop("end_date")
 
 
@@ -141,6 +144,6 @@ def start_first_events(launches: DataFrame, events: DataFrame, job: Job) -> Stre
 
 
 def startup_first_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each launch's first action after both feeds have streamed in."""
+    """Each launch's first action and the wait for it, or nulls if none came within ten minutes."""
     store = _replay_feeds(spark, data_dir).run(start_first_events)
     return store.read(FIRST_EVENTS).drop("log_date")

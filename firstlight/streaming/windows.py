@@ -78,7 +78,10 @@ def start_window_counts(events: DataFrame, job: Job) -> StreamingQuery:
 
 
 def event_window_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten-minute counts after the whole event feed has streamed in."""
+    """Events and devices per action in ten-minute windows, to watch traffic as it happens.
+
+    Events that arrive over an hour late are set aside and counted apart, as ``late_events``.
+    """
     store = Replay(read_table(spark, data_dir, "event_logs")).run(start_window_counts)
     return store.read(WINDOW_COUNTS)
 
@@ -104,6 +107,6 @@ def start_online_gauge(
 
 
 def online_devices_approx_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gauge after the whole event feed has streamed in."""
+    """A live estimate of the devices active in the past hour, refreshed every 15 minutes."""
     events = read_table(spark, data_dir, "event_logs").select("mid", "ts", "arrived_at")
     return Replay(events).run(start_online_gauge).read(ONLINE_DEVICES)

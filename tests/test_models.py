@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from firstlight.models import bots, carts, forecast, outliers, recommendations, returns, segments
 from firstlight.models.classifier import Classifier
 from firstlight.models.evaluation import QUALITY_FILE
-from firstlight.schemas import EVENT_SCHEMA
+from firstlight.schemas import EVENT_SCHEMA, LAUNCH_SCHEMA
 from firstlight.sources.files import Folder
 from firstlight.sources.tables import read_feeds, read_table
 from tests.awkward_data import DAY, START, instant
@@ -79,6 +79,20 @@ def test_return_model_is_accurate_and_blind_to_the_test_week(spark, generated, t
     assert_same_rows(again.drop("came_back"), expected, tolerance=1e-6)
 
 
+def test_looking_ahead_gives_what_the_test_of_that_week_gives(spark, data_dir, tmp_path):
+    logs = read_table(spark, data_dir, "startup_logs")
+    start = last_week_start(data_dir, "startup_logs")
+    eve = [{"log_id": -1, "mid": "eve", "ts": start - 1}]
+    logs = logs.unionByName(frame(spark, LAUNCH_SCHEMA, eve))
+    so_far = logs.where(F.col("ts") < start)
+
+    tested = returns.predict_returns(logs, str(tmp_path / "tested"))
+    risks = returns.predict_churn(so_far, str(tmp_path / "ahead"))
+    assert_same_rows(risks, tested.select("mid", 1 - F.col("probability")), tolerance=1e-6)
+    week = forecast.forecast_week(logs, str(tmp_path / "week"))
+    assert_same_rows(forecast.forecast_next_week(so_far), week.drop("devices"))
+
+
 def test_bot_classifier_rows(spark, data_dir):
     expected = sql_rows(
         data_dir,
@@ -271,7 +285,7 @@ def test_a_busy_apps_forecast_does_not_repeat_past_surges_and_outages(spark):
         for (area, week, weekday, hour), count in np.ndenumerate(devices)
     ]
     counts = frame(spark, "area STRING, day BIGINT, hour BIGINT, devices BIGINT", rows)
-    errors = forecast.errors(forecast.forecast_counts(counts))
+    errors = forecast.errors(forecast.forecast_counts(counts, START // DAY + 35))
     assert errors["forecast_squared_error"] < 0.7 * errors["week_before_squared_error"]
 
 
@@ -306,10 +320,13 @@ def test_outlier_scores_are_finite_on_awkward_rows(spark, awkward):
     "query",
     [
         bots.bot_device_classifier,
+        bots.dau_without_bots,
         carts.cart_propensity_model,
         forecast.hourly_dau_forecast,
+        forecast.hourly_dau_outlook,
         outliers.unusual_device_days,
         recommendations.item_recommendations,
+        returns.device_churn_risk,
         returns.device_return_model,
         segments.device_segments,
     ],

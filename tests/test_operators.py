@@ -100,15 +100,15 @@ def test_spans_merge_below_the_gap_and_not_at_it(spark):
     assert_same_rows(merge_spans(rows, 10, ["n"]), [("a", 0, 9, 2), ("a", 19, 70, 7), alone])
 
 
-@pytest.mark.parametrize("shape", [{}, {"levels": 2, "bits": 3}, {"levels": 1}])
-def test_lower_median_is_exact(spark, shape):
+def test_lower_median_is_exact(spark, any_slice_size):
     rng = random.Random(5)
     values = defaultdict(list)
     for _ in range(600):
         magnitude = rng.choice([3, 30, 2**23, 2**45, 2**63])
         values[f"key-{int(rng.expovariate(0.1))}"].append(rng.randrange(-magnitude, magnitude))
     rows = [(key, value) for key, group in values.items() for value in (*group, None)]
-    found = lower_median(frame(spark, "key STRING, value BIGINT", rows), "key", "value", **shape)
+    histogram = frame(spark, "key STRING, value BIGINT", rows).groupBy("key", "value").count()
+    found = lower_median(histogram, "key", "value")
     assert_same_rows(found, [(key, statistics.median_low(group)) for key, group in values.items()])
 
 

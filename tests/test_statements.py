@@ -10,6 +10,7 @@ from tests.helpers import assert_as_stated, in_parallel, sql_rows
 
 SLICED_OR_SALTED = (
     "channel_engagement",
+    "client_clock_skew",
     "coupon_abuse_alerts_stream",
     "dau_stream_history_only",
     "events_with_startup",

@@ -71,16 +71,17 @@ def recommend(events: DataFrame, path: str) -> DataFrame:
     pairs = staged(first_meetings.where(is_training).select("mid", "itemid"))
     lists = written(best_unseen(pairs, learn_tastes(pairs)), f"{path}/lists")
 
-    trained = pairs.select("mid").distinct()
     discoveries = first_meetings.where(~is_training).select("mid", "itemid")
+    popular = popular_taste(pairs)
+    judged = staged(popular.devices.join(discoveries.select("mid").distinct(), "mid"))
 
     def hits(offered: DataFrame) -> int:
         return offered.join(discoveries, ["mid", "itemid"]).select("mid").distinct().count()
 
     quality = {
-        "judged_devices": discoveries.select("mid").distinct().join(trained, "mid").count(),
+        "judged_devices": judged.count(),
         "hits": hits(lists),
-        "popularity_hits": hits(best_unseen(pairs, popular_taste(pairs))),
+        "popularity_hits": hits(best_unseen(pairs, Tastes(judged, popular.scores))),
     }
     report_quality(Folder(events.sparkSession, path), quality)
     return lists

@@ -2,12 +2,17 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from firstlight.sources.files import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+Stage = Callable[[DataFrame], DataFrame]
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -71,6 +76,23 @@ def staged(rows: DataFrame) -> DataFrame:
     return written(rows, new_work_folder(rows.sparkSession, "staged"))
 
 
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Stage]:
+    """Give a ``with`` block its own ``staged``, whose tables are removed when the block ends.
+
+    Inside the block Spark also drops a query's shuffle files as soon as its table is written, so
+    a job of many steps needs the disk of its largest step rather than that of all of them.
+    """
+    folder = Folder(spark, new_work_folder(spark, "scratch"))
+    cleanup_before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield lambda rows: written(rows, f"{folder.path}/{uuid.uuid4().hex}")
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, cleanup_before)
+        folder.remove()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for the actions inside a ``with`` block."""

@@ -1,4 +1,4 @@
-"""Small control files on any Hadoop file system. Nothing here deletes or overwrites."""
+"""Folders and small control files on any Hadoop file system."""
 
 import json
 import uuid
@@ -28,6 +28,10 @@ class Folder:
             return []
         return [status.getPath().getName() for status in self._fs.listStatus(self._child(name))]
 
+    def remove(self, name: str = "") -> None:
+        """Remove something that this run has made, with all that it holds."""
+        self._fs.delete(self._child(name), True)
+
     def read_json(self, name: str) -> Any:
         """The content of a JSON file."""
         stream = self._fs.open(self._child(name))

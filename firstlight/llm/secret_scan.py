@@ -136,33 +136,31 @@ def peak_entropy(candidate: Column, characters: CharacterClass) -> Column:
     def state(counts: Column, total: Column, least: Column) -> Column:
         return F.struct(counts.alias("counts"), total.alias("total"), least.alias("least"))
 
-    def slide(symbols: Column) -> Column:
-        def step(before: Column, place: Column) -> Column:
-            entering, leaving = symbols[place], F.get(symbols, place - window)
-            counts = before["counts"]
-            gain = terms[counts[entering] + 1] - terms[counts[entering]]
-            loss = F.coalesce(terms[counts[leaving]] - terms[counts[leaving] - 1], F.lit(0.0))
-            change = F.when(entering == leaving, 0.0).otherwise(gain - loss)
-            moved = let(
-                F.array(entering, F.coalesce(leaving, F.lit(-1))),
-                lambda pair: F.transform(
-                    counts, lambda n, i: n + (i == pair[0]).cast("int") - (i == pair[1]).cast("int")
-                ),
-            )
-            return let(
-                before["total"] + change,
-                lambda total: state(
-                    moved, total, F.least(before["least"], F.when(place >= window - 1, total))
-                ),
-            )
-
-        start = state(F.lit([0] * len(characters.alphabet)), F.lit(0.0), terms[window])
-        return F.aggregate(F.transform(symbols, lambda _, place: place), start, step)["least"]
+    def step(before: Column, move: Column) -> Column:
+        counts, entering, leaving = before["counts"], move["entering"], move["leaving"]
+        gain = terms[counts[entering] + 1] - terms[counts[entering]]
+        loss = F.when(leaving < 0, 0.0).otherwise(terms[counts[leaving]] - terms[counts[leaving] - 1])
+        total = before["total"] + F.when(entering == leaving, 0.0).otherwise(gain - loss)
+        moved = F.transform(
+            counts, lambda n, i: n + (i == entering).cast("int") - (i == leaving).cast("int")
+        )
+        return state(moved, total, F.least(before["least"], F.when(move["is_full"], total)))
+
+    def moves(symbols: Column) -> Column:
+        return F.transform(
+            symbols,
+            lambda symbol, place: F.struct(
+                symbol.alias("entering"),
+                F.when(place < window, -1).otherwise(symbols[place - window]).alias("leaving"),
+                (place >= window - 1).alias("is_full"),
+            ),
+        )
 
     symbols = F.transform(
         F.split(candidate, ""), lambda letter: F.position(letter, F.lit(characters.alphabet)) - 1
     )
-    return math.log2(window) - let(symbols, slide) / window
+    empty = state(F.lit([0] * len(characters.alphabet)), F.lit(0.0), terms[window])
+    return math.log2(window) - F.aggregate(let(symbols, moves), empty, step)["least"] / window
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,8 +35,8 @@ class Lattice:
     def segment(self, words: Iterable[str]) -> Iterator[tuple[str, tuple[str, ...]]]:
         """Each of some distinct words with its pieces, in the order of the words' trie."""
         advance, may_follow, is_bpe = self._advance, self._may_follow, self._is_bpe
-        # For each prefix on the branch: its score, its pieces, and its end that may start a piece.
-        branch = [(0.0, ("",), "")]
+        # For each prefix on the branch: its score, its last piece, and its end that may start one.
+        branch = [(0.0, "", "")]
         previous = ""
         for word in sorted(words):
             fork = 0
@@ -49,13 +49,17 @@ class Lattice:
                 tail, candidates = advance(branch[-1][2] + letter)
                 best = -math.inf
                 for piece, back, score in candidates:
-                    total, path, _ = branch[back]
-                    if total + score > best and (not is_bpe or may_follow(path[-1], piece)):
-                        best, best_path = total + score, (*path, piece)
+                    total, before, _ = branch[back]
+                    if total + score > best and (not is_bpe or may_follow(before, piece)):
+                        best, last = total + score, piece
                         if is_bpe:
                             break
-                branch.append((best, best_path, tail))
-            yield word, branch[-1][1][1:]
+                branch.append((best, last, tail))
+            path, end = [], len(word)
+            while end:
+                path.append(branch[end][1])
+                end -= len(path[-1])
+            yield word, tuple(reversed(path))
             previous = word
 
     def _pieces_ending(self, tail: str) -> tuple[str, list[tuple[str, int, float]]]:

@@ -37,7 +37,9 @@ class JsonEncoder:
             and splitter.get("use_regex", True)
             and not splitter["add_prefix_space"]
             and not any(
-                token["rstrip"] or token["single_word"] or _BYTE_LEVEL_BREAK.search(token["content"])
+                token["rstrip"]
+                or token["single_word"]
+                or _BYTE_LEVEL_BREAK.search(token["content"])
                 for token in settings["added_tokens"]
             )
         )
@@ -49,7 +51,8 @@ class JsonEncoder:
 
     def token_starts(self, text: str) -> list[int]:
         """The character at which each token starts."""
-        return [start for start, _ in self._tokenizer.encode(text, add_special_tokens=False).offsets]
+        encoding = self._tokenizer.encode(text, add_special_tokens=False)
+        return [start for start, _ in encoding.offsets]
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:

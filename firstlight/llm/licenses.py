@@ -52,7 +52,9 @@ def scan_licenses(
     Repeated rows each get a row, null ids too. Other columns are ignored.
     """
     steps = F.array_remove(F.split("path", "/"), "")
-    is_license_file = F.coalesce(F.try_element_at(steps, F.lit(-1)).rlike(_LICENSE_FILE), F.lit(False))
+    is_license_file = F.coalesce(
+        F.try_element_at(steps, F.lit(-1)).rlike(_LICENSE_FILE), F.lit(False)
+    )
     with scratch(files.sparkSession) as stage:
         listed = stage(
             files.select("doc_id", "path", whole_text()).select(
@@ -128,7 +130,8 @@ def match_templates(
         .join(lengths, "passage")
         .where(cosine >= min_cosine)
         .groupBy("passage")
-        .agg(F.min(F.struct((-cosine).alias("distance"), match.alias("match")))["match"].alias("match"))
+        .agg(F.min(F.struct(-cosine, match.alias("match"))).alias("nearest"))
+        .select("passage", "nearest.match")
     )
 
 
@@ -149,7 +152,9 @@ def _template_index(
     postings = []
     for template, (name, bag) in enumerate(bags):
         weights = {term: (1 + math.log(count)) * rarity(term) for term, count in bag.items()}
-        about = {"template": template, "license": name, "template_length": math.hypot(*weights.values())}
+        about = {
+            "template": template, "license": name, "template_length": math.hypot(*weights.values())
+        }
         postings += [about | {"term": t, "template_weight": w} for t, w in weights.items()]
     rarities = pa.table({"term": list(uses), "rarity": list(map(rarity, uses))})
     tables = map(spark.createDataFrame, (rarities, pa.Table.from_pylist(postings)))
@@ -174,7 +179,8 @@ def _passages(text: Column) -> Column:
     def runs(paragraphs: Column) -> Column:
         sizes = F.sequence(F.lit(1), F.lit(_PARAGRAPHS_PER_NOTICE))
         firsts = F.filter(
-            F.sequence(F.lit(1), F.size(paragraphs)), lambda i: _has_cue(F.element_at(paragraphs, i))
+            F.sequence(F.lit(1), F.size(paragraphs)),
+            lambda i: _has_cue(F.element_at(paragraphs, i)),
         )
         return F.transform(
             firsts,
@@ -203,7 +209,9 @@ def _inherited(scanned: DataFrame) -> DataFrame:
         scanned.where(F.col("directory").isNotNull())
         .select("directory")
         .distinct()
-        .withColumn("ancestor", F.explode(F.transform(depths, lambda n: F.slice("directory", 1, n))))
+        .withColumn(
+            "ancestor", F.explode(F.transform(depths, lambda n: F.slice("directory", 1, n)))
+        )
     )
     return (
         salted_join(ancestors, declared, ["ancestor"])

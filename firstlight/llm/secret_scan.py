@@ -97,7 +97,8 @@ def secret_spans(text: Column, allow_list: Sequence[str] = ALLOW_LIST) -> Column
     found = [_shape_spans(text, shape, rank) for rank, shape in enumerate(SHAPES)]
     ordered = F.sort_array(F.concat(*found, _entropy_spans(text, allow_list, len(SHAPES))))
     return F.transform(
-        ordered, lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end")))
+        ordered,
+        lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))),
     )
 
 
@@ -139,7 +140,8 @@ def peak_entropy(candidate: Column, characters: CharacterClass) -> Column:
     def step(before: Column, move: Column) -> Column:
         counts, entering, leaving = before["counts"], move["entering"], move["leaving"]
         gain = terms[counts[entering] + 1] - terms[counts[entering]]
-        loss = F.when(leaving < 0, 0.0).otherwise(terms[counts[leaving]] - terms[counts[leaving] - 1])
+        drop = terms[counts[leaving]] - terms[counts[leaving] - 1]
+        loss = F.when(leaving < 0, 0.0).otherwise(drop)
         total = before["total"] + F.when(entering == leaving, 0.0).otherwise(gain - loss)
         moved = F.transform(
             counts, lambda n, i: n + (i == entering).cast("int") - (i == leaving).cast("int")
@@ -183,7 +185,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _matches(text: Column, pattern: str, group: int = 0) -> Column:
-    """The ``value`` of a group and the ``end`` of each match, by adding up the lengths before it."""
+    """The ``value`` of a group and the ``end`` of each match, found by adding up lengths."""
 
     def locate(values: Column) -> Column:
         wholes = F.regexp_extract_all(text, F.lit(pattern), 0) if group else values
@@ -198,7 +200,10 @@ def _matches(text: Column, pattern: str, group: int = 0) -> Column:
 def _span(match: Column, kind: Column, rank: int) -> Column:
     start = match["end"] - F.length(match["value"])
     return F.struct(
-        start.alias("start"), F.lit(rank).alias("rank"), kind.alias("kind"), match["end"].alias("end")
+        start.alias("start"),
+        F.lit(rank).alias("rank"),
+        kind.alias("kind"),
+        match["end"].alias("end"),
     )
 
 
@@ -218,7 +223,9 @@ def _entropy_spans(text: Column, allow_list: Sequence[str], rank: int) -> Column
         return kind
 
     candidates = _matches(text, _run_of(CHARACTER_CLASSES[-1]))
-    spans = F.transform(candidates, lambda match: _span(match, kind_if_random(match["value"]), rank))
+    spans = F.transform(
+        candidates, lambda match: _span(match, kind_if_random(match["value"]), rank)
+    )
     return F.filter(spans, lambda span: span["kind"].isNotNull())
 
 

@@ -193,7 +193,7 @@ def _error_patterns(spark: SparkSession, max_distance: int) -> DataFrame:
 
 
 def _at_anchors(fingerprints: DataFrame, patterns: DataFrame) -> DataFrame:
-    """Each ``fingerprint`` with every ``anchor`` to which one of the patterns leads a half of it."""
+    """Each ``fingerprint`` with every ``anchor`` to which a pattern leads one of its halves."""
     low = F.col("fingerprint").bitwiseAND((1 << _HALF_BITS) - 1)
     high = F.shiftrightunsigned("fingerprint", _HALF_BITS)
     halves = fingerprints.select(

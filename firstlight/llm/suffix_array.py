@@ -90,9 +90,8 @@ def remove_long_repeats(documents: DataFrame, min_words: int = MIN_WORDS) -> Dat
 
         in_doubt = findings.where(F.col("doubt").isNotNull())
         place = F.xxhash64("doc_key", "start")
-        settled = stage(
-            in_doubt.groupBy("doubt").agg((F.min(place) != F.max(place)).alias("twice")).where("twice")
-        )
+        twice = (F.min(place) != F.max(place)).alias("twice")
+        settled = stage(in_doubt.groupBy("doubt").agg(twice).where("twice"))
         spans = findings.where(F.col("doubt").isNull()).unionByName(
             in_doubt.join(settled, "doubt", "left_semi")
         )
@@ -194,4 +193,6 @@ def _doubts(pair: Iterable[_Suffix], least_back: int, min_words: int) -> Iterato
             for skipped in range(min(most_back - least_back, len(words) - min_words) + 1):
                 window = b" ".join(words[skipped : skipped + min_words])
                 start = positions[0] - most_back + skipped
-                yield _Finding(doc_key, start, start + min_words, hashlib.sha256(window).digest()[:16])
+                yield _Finding(
+                    doc_key, start, start + min_words, hashlib.sha256(window).digest()[:16]
+                )

@@ -27,7 +27,10 @@ OVERLAP_CHARS = 128
 
 _WIDENING = 16
 _CHUNK_SCHEMA = "doc_key BINARY, origin INT, text STRING"
-_ENCODED_SCHEMA = "doc_key BINARY, origin INT, n_tokens BIGINT, head MAP<INT, INT>, tail MAP<INT, INT>"
+# The maps go from a place in the document to the number of the chunk's tokens before it.
+_ENCODED_SCHEMA = (
+    "doc_key BINARY, origin INT, n_tokens BIGINT, head MAP<INT, INT>, tail MAP<INT, INT>"
+)
 
 
 def count_tokens(
@@ -121,7 +124,7 @@ def _cut(batch: pa.RecordBatch, stride: int, overlap: int) -> Columns:
 
 
 def _encode_chunks(batch: pa.RecordBatch, encoder: Encoder, overlap: int) -> Columns:
-    """Each chunk's tokens, and the places to splice in its first and last ``overlap`` characters."""
+    """Each chunk's tokens, and the places to splice in the ``overlap`` at either of its ends."""
     counts, heads, tails = [], [], []
     for origin, text in zip(batch["origin"].to_pylist(), batch["text"].to_pylist(), strict=True):
         starts = encoder.token_starts(text)
@@ -129,7 +132,9 @@ def _encode_chunks(batch: pa.RecordBatch, encoder: Encoder, overlap: int) -> Col
         for places, begin in ((heads, 0), (tails, max(len(text) - overlap, 0))):
             barriers = (m.start() for m in encoder.barrier.finditer(text, begin, begin + overlap))
             tokens_before = ((place, bisect_left(starts, place)) for place in barriers)
-            places.append([(origin + at, n) for at, n in tokens_before if starts[n : n + 1] == [at]])
+            places.append(
+                [(origin + at, n) for at, n in tokens_before if starts[n : n + 1] == [at]]
+            )
     return {
         "doc_key": batch["doc_key"],
         "origin": batch["origin"],

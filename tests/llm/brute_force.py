@@ -90,9 +90,9 @@ def base_counts(text: str | None) -> tuple:
 
 
 def known_secrets(text: str | None) -> list[tuple[str, int, int]]:
-    assignment = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    setting = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [
-        ("assign", f"(?ai){assignment}", 2, 8),
+        ("assign", f"(?ai){setting}", 2, 8),
         ("access", "AKIA[A-Z0-9]+", 0, 16),
         ("hex", "[0-9a-f]+", 0, 32),
     ]

@@ -32,7 +32,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of a ``benchmark`` item, or a shorter item.
+    """Drop the documents with ten consecutive words of a ``benchmark`` item, or a shorter item.
 
     Empty texts stay, and repeated rows share their fate.
     """

@@ -21,6 +21,17 @@ _PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
 _PLAIN_FIELD = f"{_PLAIN_STRING}:(?:{_PLAIN_STRING}|[1-9][0-9]{{0,19}}+|0|null)"
 _PLAIN_OBJECT = rf"\A\{{{_PLAIN_FIELD}(?:,{_PLAIN_FIELD})*+\}}\z"
 
+# The parser would send these numbers through a double, so that 2.10 became 2.1. They are therefore
+# handed to it as strings that begin with a mark, made of two code points that are no characters.
+_FRAGILE_NUMBER = (
+    r"(?:-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+|-0)(?=\s*+[,}\]])"
+)
+_NEXT_FRAGILE_NUMBER = (
+    rf'\G((?:"(?:[^"\\]++|\\.)*+"|[^":,\[]++|[:,\[](?!\s*+{_FRAGILE_NUMBER}))*+[:,\[]\s*+)'
+    f"({_FRAGILE_NUMBER})"
+)
+_NUMBER_MARK = "\ufdd0\ufdef"
+
 
 def _seal(text: Column) -> Column:
     return F.xxhash64(text).cast("string")
@@ -34,16 +45,27 @@ def sealed_parse(text: Column, fields: Sequence[str]) -> Column:
     hash. They come out first and third only if exactly one value lies between them.
     """
     seal = F.concat(F.lit(f'{{"{fields[0]}":"'), _seal(text), F.lit('"}'))
-    sealed = F.concat(F.lit('{"items":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
+    body = F.regexp_replace(text, _NEXT_FRAGILE_NUMBER, f'$1"{_NUMBER_MARK}$2"')
+    sealed = F.concat(F.lit('{"items":['), seal, F.lit(","), body, F.lit(","), seal, F.lit("]}"))
     item = ", ".join(f"`{name}` STRING" for name in fields)
     return F.from_json(sealed, f"items ARRAY<STRUCT<{item}>>, fault STRING", _STRICT_JSON)
 
 
 def unseal(parsed: Column, text: Column, fields: Sequence[str]) -> Column:
-    """The struct of ``fields`` from a ``sealed_parse``; null unless ``text`` is one object."""
+    """The struct of ``fields`` from a ``sealed_parse``; null unless ``text`` is one object.
+
+    Numbers are spelled as in the text, at any depth.
+    """
     before, body, after = (F.get(parsed["items"], position) for position in range(3))
     intact = (before[fields[0]] == _seal(text)) & (after[fields[0]] == before[fields[0]])
-    return F.when(parsed["fault"].isNull() & intact, body)
+    marks = f'\\A{_NUMBER_MARK}|"{_NUMBER_MARK}([^"]*)"'
+
+    def unmarked(value: Column) -> Column:
+        spelled = F.regexp_replace(value, marks, "$1")
+        return F.when(value.contains(_NUMBER_MARK), spelled).otherwise(value)
+
+    values = F.struct(*(unmarked(body[name]).alias(name) for name in fields))
+    return F.when(parsed["fault"].isNull() & intact, values)
 
 
 def is_object(text: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firstlight.functions import clock
-from firstlight.functions.fields import epoch_ms, filled, whole_number
+from firstlight.functions.fields import column, epoch_ms, filled, whole_number
 from firstlight.functions.json_text import sealed_parse, unseal
 from firstlight.schemas import EVENT_FIELDS, LAUNCH_FIELDS
 
@@ -28,23 +28,26 @@ def with_json_body(rows: DataFrame, text: str, fields: Sequence[str]) -> DataFra
     return parsed.withColumn("body", unseal(F.col("body"), F.col(text), fields))
 
 
-def _parse(rows: DataFrame, text: str, fields: Sequence[str]) -> DataFrame:
+def _parse(
+    rows: DataFrame, text: str, fields: Sequence[str], fallback_ts: Column | None = None
+) -> DataFrame:
     body = F.col("body")
+    values = {name: _NUMBER_READERS.get(name, column)(body[name]) for name in fields}
+    if fallback_ts is not None:
+        values["ts"] = F.coalesce(values["ts"], fallback_ts)
     status = (
         F.when(body.isNull(), "bad_json")
         .when(~filled(body["mid"]), "no_mid")
-        .when(epoch_ms(body["ts"]).isNull(), "bad_ts")
+        .when(values["ts"].isNull(), "bad_ts")
         .otherwise(OK)
     )
-
-    def typed(name: str) -> Column:
-        value = _NUMBER_READERS[name](body[name]) if name in _NUMBER_READERS else body[name]
-        return F.when(is_valid(), value)
-
+    typed = {
+        _COLUMN_NAMES.get(name, name): F.when(is_valid(), value) for name, value in values.items()
+    }
     return (
         with_json_body(rows, text, fields)
         .withColumn("status", status)
-        .withColumns({_COLUMN_NAMES.get(name, name): typed(name) for name in fields})
+        .withColumns(typed)
         .drop("body")
     )
 
@@ -66,12 +69,15 @@ def add_log_date_hour(rows: DataFrame, time_zone: str = clock.UTC) -> DataFrame:
     )
 
 
-def parse_launches(rows: DataFrame, text: str, time_zone: str = clock.UTC) -> DataFrame:
+def parse_launches(
+    rows: DataFrame, text: str, time_zone: str = clock.UTC, fallback_ts: Column | None = None
+) -> DataFrame:
     """Add ``status`` and the eleven detail columns, which are null unless the status is ``ok``.
 
     The other statuses are ``bad_json``, ``no_mid`` and ``bad_ts``; the first that applies wins.
+    A ``fallback_ts`` stands in for a time that is missing or unusable.
     """
-    return add_log_date_hour(_parse(rows, text, LAUNCH_FIELDS), time_zone)
+    return add_log_date_hour(_parse(rows, text, LAUNCH_FIELDS, fallback_ts), time_zone)
 
 
 def parse_events(rows: DataFrame, text: str, time_zone: str = clock.UTC) -> DataFrame:

@@ -83,6 +83,15 @@ def test_fields_are_decoded_but_not_tidied(spark):
     assert (row.log_date, row.log_hour, row.ts) == ("1970-01-01", "00", 0)
 
 
+def test_numbers_keep_their_spelling(spark):
+    text = '{"mid":1.10,"uid": 1e3 ,"vs":2.10,"os":-0,"ch":1e400,"area":{"a":[2.50,"2.50"]},"ts":1}'
+    (row,) = parsed(spark, [text])
+    assert (row.mid, row.uid, row.vs, row.os, row.ch) == ("1.10", "1e3", "2.10", "-0", "1e400")
+    assert row.area == '{"a":[2.50,"2.50"]}'
+    broken = ['{"mid":01.5,"ts":1}', '{"mid":1.,"ts":1}', '{"mid":"a",2.5:1}', '{"mid":1e,"ts":1}']
+    assert {row.status for row in parsed(spark, broken)} == {"bad_json"}
+
+
 def test_a_bad_page_id_keeps_the_event(spark):
     values = ["-3", '"12"', "2.5", '"home"', '""', "9223372036854775808", '"+1"', '" 1"']
     texts = [f'{{"mid":"a","ts":1,"pgid":{value}}}' for value in values]

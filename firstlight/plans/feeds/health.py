@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from firstlight.functions import clock
 from firstlight.functions.fields import filled
 from firstlight.operators.dedup import seen_devices
-from firstlight.operators.logs import has_time, is_usable
 from firstlight.operators.ordered import with_neighbours
 from firstlight.schemas import DEVICE_DAY, STARTUP
 from firstlight.session import staged
@@ -51,11 +50,11 @@ def feed_quality(logs: DataFrame) -> DataFrame:
     arrival_day = clock.day_number(F.unix_millis("arrived_at"))
     checks = {
         "no_mid": ~filled("mid"),
-        "no_ts": ~has_time(),
-        "valid": is_usable(),
+        "no_ts": F.col("ts").isNull(),
+        "valid": filled("mid") & F.col("ts").isNotNull(),
         "wrong_type": ~F.col("log_type").eqNullSafe(STARTUP),
         "logged_out": ~filled("uid"),
-        "earlier_day": has_time() & (F.col("ts") < arrival_day * clock.DAY_MS),
+        "earlier_day": F.col("ts") < arrival_day * clock.DAY_MS,
     }
     return (
         logs.withColumns({"day": arrival_day, **checks})

@@ -1,12 +1,15 @@
 """Held-out weeks and the quality reports that are saved beside each model."""
 
 import logging
+from bisect import bisect_left
+from itertools import accumulate
 from typing import Any
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firstlight.functions import clock
 from firstlight.sources.files import Folder
 
 logger = logging.getLogger(__name__)
@@ -14,15 +17,28 @@ logger = logging.getLogger(__name__)
 TEST_DAYS = 7
 QUALITY_FILE = "quality.json"
 
+# A day with fewer devices than this share of a typical day is taken to come from wrong clocks.
+REGULAR_DAY_SHARE = 0.1
 
-def first_future_day(rows: DataFrame) -> int:
-    """The day after the greatest ``day``."""
-    return (rows.agg(F.max("day")).first()[0] or 0) + 1
+
+def first_future_day(devices: DataFrame, as_of: str | None = None) -> int:
+    """The day after ``as_of`` (``yyyy-MM-dd``), given rows of ``day`` and ``devices``.
+
+    By default ``as_of`` is the last regular day, so that a few times far in the future do not move
+    it. The typical day is the one that the median device was active on.
+    """
+    if as_of:
+        return clock.midnight_ms(as_of) // clock.DAY_MS + 1
+    daily = sorted(devices.groupBy("day").sum("devices").collect(), key=lambda row: row[1])
+    sizes = [size for _, size in daily] or [0]
+    typical = sizes[bisect_left(list(accumulate(sizes)), sum(sizes) / 2)]
+    enough = max(REGULAR_DAY_SHARE * typical, min(2, typical))
+    return max((day for day, size in daily if size >= enough), default=0) + 1
 
 
 def first_test_day(rows: DataFrame) -> int:
     """The first of the seven days that end with the greatest ``day``."""
-    return first_future_day(rows) - TEST_DAYS
+    return (rows.agg(F.max("day")).first()[0] or 0) + 1 - TEST_DAYS
 
 
 def save_json(folder: Folder, name: str, content: Any) -> None:

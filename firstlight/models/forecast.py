@@ -1,11 +1,13 @@
 """Forecast a week of hourly active devices for each area.
 
 Each day's total is the latest week's level times a factor for the weekday. It is shared out over
-areas and hours as on past days, of which recent ones weigh more and those with a surge or an
+areas and hours as on all past days, of which recent ones weigh more and those with a surge or an
 outage hardly at all. One area's count for one hour of the week is mostly noise, so shares start
 from the rhythm of all areas and lean towards an area's own counts as far as their size warrants.
 """
 
+from bisect import bisect_left
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,7 +20,6 @@ from firstlight.session import checkpoint, new_work_folder
 from firstlight.sources.files import Folder
 from firstlight.sources.tables import read_table
 
-HISTORY_DAYS = 8 * TEST_DAYS
 WEEKLY_DECAY = 0.85
 
 # A day is disturbed if an hour is off by this share of its usual count and by this many standard
@@ -30,7 +31,7 @@ DISTURBED_WEIGHT = 0.001
 # A pattern of its own counts as much as the shared one once it rests on this many devices.
 PRIOR_DEVICES = 200
 
-_LEVEL_FITTING_PASSES = 20
+_LEVEL_TOLERANCE = 1e-6
 
 
 def hourly_counts(logs: DataFrame) -> DataFrame:
@@ -45,19 +46,23 @@ def hourly_counts(logs: DataFrame) -> DataFrame:
 
 def forecast_counts(counts: DataFrame, week_start: int) -> DataFrame:
     """One week of ``hourly_counts``, with its ``forecast`` and the ``week_before``."""
-    first_day = week_start - HISTORY_DAYS
-    counts = counts.withColumn("day", F.col("day") - first_day)
-    history = counts.where(F.col("day").between(0, HISTORY_DAYS - 1))
-    totals = np.zeros((HISTORY_DAYS, 24))
-    for day, hour, devices in history.groupBy("day", "hour").sum("devices").collect():
-        totals[day, hour] = devices
+    counts = counts.withColumn("day", F.col("day") - week_start)
+    history = counts.where(F.col("day") < 0).groupBy("day", "hour").sum("devices").collect()
+    # Weeks without any launch are left out, so a stray time long ago costs one week, not centuries.
+    weeks = sorted({day // TEST_DAYS for day, _, _ in history}) or [-1]
+    days = [week * TEST_DAYS + weekday for week in weeks for weekday in range(TEST_DAYS)]
+    totals = np.zeros((len(days), 24))
+    for day, hour, devices in history:
+        totals[bisect_left(days, day), hour] = devices
 
     weights = _day_weights(totals)
-    cells = _with_smoothed_past(_week_cells(counts, weights, _rhythm(totals, weights)))
+    weight = F.map_from_arrays(F.lit(days).cast("array<bigint>"), F.lit(weights.tolist()))
+    weighted = counts.withColumn("weight", F.try_element_at(weight, "day"))
+    cells = _with_smoothed_past(_week_cells(weighted, _rhythm(totals, weights)))
     scales = F.lit(_weekday_scales(totals, weights).tolist())
     return cells.select(
         "area",
-        clock.day_text(first_day + HISTORY_DAYS + F.col("weekday")).alias("log_date"),
+        clock.day_text(week_start + F.col("weekday")).alias("log_date"),
         clock.hour_text("hour").alias("log_hour"),
         "devices",
         (F.col("smoothed") * scales[F.col("weekday")]).alias("forecast"),
@@ -73,10 +78,10 @@ def forecast_week(logs: DataFrame, path: str) -> DataFrame:
     return forecasts.drop("week_before")
 
 
-def forecast_next_week(logs: DataFrame) -> DataFrame:
-    """The forecast for the seven days after ``logs``, whose last day should be complete."""
+def forecast_next_week(logs: DataFrame, as_of: str | None = None) -> DataFrame:
+    """The forecast for the seven days after ``as_of``, by default the last regular day."""
     counts = checkpoint(hourly_counts(logs))
-    return forecast_counts(counts, first_future_day(counts)).drop("devices", "week_before")
+    return forecast_counts(counts, first_future_day(counts, as_of)).drop("devices", "week_before")
 
 
 def errors(forecasts: DataFrame) -> dict[str, float]:
@@ -113,7 +118,7 @@ def _day_weights(totals: np.ndarray) -> np.ndarray:
     usual = np.outer(daily, np.median(totals[active] / daily[active, None], axis=0))
     margin = np.maximum(DISTURBED_SHARE * usual, DISTURBED_DEVIATIONS * np.sqrt(usual + 1))
     disturbed = (np.abs(totals - usual) > margin).any(axis=1)
-    weeks_ago = np.arange(HISTORY_DAYS)[::-1] // TEST_DAYS
+    weeks_ago = np.arange(len(totals))[::-1] // TEST_DAYS
     return active * WEEKLY_DECAY**weeks_ago * np.where(disturbed, DISTURBED_WEIGHT, 1)
 
 
@@ -127,15 +132,15 @@ def _weekday_scales(totals: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Per weekday, the factor that turns its weighted past into one day at the latest level."""
     weights = weights.reshape(-1, TEST_DAYS)
     past = weights * totals.sum(axis=1).reshape(-1, TEST_DAYS)
-    levels = np.ones(len(past))
-    for _ in range(_LEVEL_FITTING_PASSES):
+    previous, levels = np.zeros(len(past)), np.ones(len(past))
+    while not np.allclose(levels, previous, rtol=_LEVEL_TOLERANCE):
         weekdays = _ratio(past.sum(axis=0), levels @ weights)
-        levels = _ratio(past.sum(axis=1), weights @ weekdays)
+        previous, levels = levels, _ratio(past.sum(axis=1), weights @ weekdays)
     latest = next((level for level in reversed(levels) if level), 0)
     return _ratio(latest * weekdays, past.sum(axis=0))
 
 
-def _week_cells(counts: DataFrame, weights: np.ndarray, rhythm: np.ndarray) -> DataFrame:
+def _week_cells(counts: DataFrame, rhythm: np.ndarray) -> DataFrame:
     """A row for each known area and hour of the week, with its weighted ``past``."""
     day = F.col("day")
 
@@ -143,19 +148,18 @@ def _week_cells(counts: DataFrame, weights: np.ndarray, rhythm: np.ndarray) -> D
         in_week = day.between(first, first + TEST_DAYS - 1)
         return F.zeroifnull(F.sum(F.when(in_week, F.col("devices"))))
 
-    areas = counts.where(day < HISTORY_DAYS).select("area").distinct()
+    areas = counts.where(day < 0).select("area").distinct()
     grid = areas.select("area", F.posexplode(F.lit(rhythm.tolist())).alias("weekday", "shares"))
     grid = grid.select("area", "weekday", F.posexplode("shares").alias("hour", "share"))
     by_weekday = counts.withColumn("weekday", F.pmod(day, F.lit(TEST_DAYS)).cast("int"))
-    weight = F.get(F.lit(weights.tolist()), day.try_cast("int"))
     return (
         grid.unionByName(by_weekday, allowMissingColumns=True)
         .groupBy("area", "weekday", "hour")
         .agg(
             F.max("share").alias("share"),
-            F.zeroifnull(F.sum(weight * F.col("devices"))).alias("past"),
-            devices_from(HISTORY_DAYS).alias("devices"),
-            devices_from(HISTORY_DAYS - TEST_DAYS).alias("week_before"),
+            F.zeroifnull(F.sum(F.col("weight") * F.col("devices"))).alias("past"),
+            devices_from(0).alias("devices"),
+            devices_from(-TEST_DAYS).alias("week_before"),
         )
         .where(F.col("share").isNotNull())
     )

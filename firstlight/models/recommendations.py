@@ -11,7 +11,7 @@ from firstlight.operators.ordered import with_running_sums
 from firstlight.operators.ranking import top_per_key
 from firstlight.operators.skew import salted_join
 from firstlight.schemas import CART, CLICK, FAVOR
-from firstlight.session import new_work_folder, staged, written
+from firstlight.session import Stage, new_work_folder, scratch, staged, written
 from firstlight.sources.files import Folder
 from firstlight.sources.tables import read_table
 
@@ -19,20 +19,22 @@ LIST_PLACES = 10
 RANKS_PER_BLOCK = 1024
 
 
-def _ranked(scores: DataFrame) -> DataFrame:
+def _ranked(scores: DataFrame, stage: Stage) -> DataFrame:
     """Number each taste's products from 0, by a sort that is spread over the cluster."""
-    scores = staged(scores).withColumn("shortfall", -F.col("score"))
+    scores = stage(scores).withColumn("shortfall", -F.col("score"))
     counted = with_running_sums(scores, "taste", ["shortfall", "itemid"], {"rank": F.lit(1)})
-    return staged(counted.select("taste", "itemid", "score", (F.col("rank") - 1).alias("rank")))
+    return stage(counted.select("taste", "itemid", "score", (F.col("rank") - 1).alias("rank")))
 
 
-def best_unseen(pairs: DataFrame, tastes: Tastes, places: int = LIST_PLACES) -> DataFrame:
+def best_unseen(
+    pairs: DataFrame, tastes: Tastes, places: int = LIST_PLACES, stage: Stage = staged
+) -> DataFrame:
     """Each device's best products that are not among its ``pairs``, exactly.
 
     A device that knows n products finds its list within its taste's first n + ``places`` ranks.
     Those ranks are searched in blocks, so one that knows the whole catalogue is spread out too.
     """
-    ranking, devices = _ranked(tastes.scores), staged(tastes.devices)
+    ranking, devices = _ranked(tastes.scores, stage), stage(tastes.devices)
     seen_ranks = (
         salted_join(salted_join(pairs, devices, ["mid"]), ranking, ["taste", "itemid"])
         .groupBy("mid", clock.floor_to("rank", RANKS_PER_BLOCK).alias("block"))
@@ -47,7 +49,7 @@ def best_unseen(pairs: DataFrame, tastes: Tastes, places: int = LIST_PLACES) ->
         .join(seen_ranks, ["mid", "block"], "left")
         .select("mid", "taste", F.explode(unseen).alias("rank"))
     )
-    chosen = staged(top_per_key(candidates, ["mid"], ["rank"], places))
+    chosen = stage(top_per_key(candidates, ["mid"], ["rank"], places))
     return salted_join(chosen, ranking, ["taste", "rank"]).select("mid", "place", "itemid", "score")
 
 
@@ -62,18 +64,23 @@ def popular_taste(pairs: DataFrame) -> Tastes:
 
 def recommend(events: DataFrame, path: str) -> DataFrame:
     """Learn from all but the last week, and write the lists and their hits in it to ``path``."""
-    first_meetings = staged(
+    with scratch(events.sparkSession) as stage:
+        return _recommend(events, path, stage)
+
+
+def _recommend(events: DataFrame, path: str, stage: Stage) -> DataFrame:
+    first_meetings = stage(
         product_actions(events, CLICK, FAVOR, CART)
         .groupBy("mid", "itemid")
         .agg(F.min("day").alias("first_day"), F.max("day").alias("day"))
     )
     is_training = F.col("first_day") < first_test_day(first_meetings)
-    pairs = staged(first_meetings.where(is_training).select("mid", "itemid"))
-    lists = written(best_unseen(pairs, learn_tastes(pairs)), f"{path}/lists")
+    pairs = stage(first_meetings.where(is_training).select("mid", "itemid"))
+    lists = written(best_unseen(pairs, learn_tastes(pairs), stage=stage), f"{path}/lists")
 
     discoveries = first_meetings.where(~is_training).select("mid", "itemid")
     popular = popular_taste(pairs)
-    judged = staged(popular.devices.join(discoveries.select("mid").distinct(), "mid"))
+    judged = stage(popular.devices.join(discoveries.select("mid").distinct(), "mid"))
 
     def hits(offered: DataFrame) -> int:
         return offered.join(discoveries, ["mid", "itemid"]).select("mid").distinct().count()
@@ -81,7 +88,7 @@ def recommend(events: DataFrame, path: str) -> DataFrame:
     quality = {
         "judged_devices": judged.count(),
         "hits": hits(lists),
-        "popularity_hits": hits(best_unseen(pairs, Tastes(judged, popular.scores))),
+        "popularity_hits": hits(best_unseen(pairs, Tastes(judged, popular.scores), stage=stage)),
     }
     report_quality(Folder(events.sparkSession, path), quality)
     return lists

@@ -1,8 +1,9 @@
 """Predict which recently active devices will launch the app again in the coming week."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from firstlight.functions import clock
 from firstlight.models.classifier import Classifier
 from firstlight.models.evaluation import (
     TEST_DAYS,
@@ -12,48 +13,60 @@ from firstlight.models.evaluation import (
     report_quality,
 )
 from firstlight.operators.logs import messages
-from firstlight.session import new_work_folder, staged
+from firstlight.session import checkpoint, new_work_folder
 from firstlight.sources.files import Folder
 from firstlight.sources.tables import read_table
 
-RECENT_DAYS = 14
-TRAINING_WEEKS = 2
+# A device is asked about if it was active in one of so many weeks before.
+RECENT_WEEKS = 2
 
 
-def _features(days_ago: Column) -> dict[str, Column]:
-    """Aggregates over a device's active days. Only the ``RECENT_DAYS`` before the week count."""
-    recent = days_ago.between(1, RECENT_DAYS)
-    idle_days = F.min(F.when(recent, days_ago))
+def _features() -> dict[str, Column]:
+    """What is known of a device at the start of a ``week``, from all its earlier weeks."""
+    weeks = Window.partitionBy("mid").orderBy("week")
+    ever = weeks.rangeBetween(Window.unboundedPreceding, -1)
+    recently, last_week = weeks.rangeBetween(-RECENT_WEEKS, -1), weeks.rangeBetween(-1, -1)
+    idle_days = F.col("week") * TEST_DAYS - F.max("last_day").over(ever)
+    known_for_days = F.col("week") * TEST_DAYS - F.min("first_day").over(ever)
     return {
         "idle_days": idle_days,
         "log_idle_days": F.log(idle_days),
-        "known_for_days": F.max(F.when(recent, days_ago)),
-        "log_active_days": F.log(F.count_if(recent)),
-        "active_days_last_week": F.count_if(days_ago.between(1, TEST_DAYS)),
-        "log_launches": F.log(F.sum(F.when(recent, F.col("count")))),
+        "log_known_for_days": F.log(known_for_days),
+        "log_active_days": F.log(F.sum("days").over(ever)),
+        "log_launches": F.log(F.sum("launches").over(ever)),
+        "log_recent_days": F.log(F.sum("days").over(recently)),
+        "days_last_week": F.zeroifnull(F.sum("days").over(last_week)),
     }
 
 
 def _active_days(logs: DataFrame) -> DataFrame:
-    return staged(messages(logs, "day").groupBy("mid", "day").count())
+    return checkpoint(messages(logs, "day").groupBy("mid", "day").count())
 
 
 def _score_week(active_days: DataFrame, week_start: int, folder: Folder) -> DataFrame:
-    """The model learns from the same question asked about the weeks before this one."""
-    weeks = [week_start - back * TEST_DAYS for back in range(TRAINING_WEEKS + 1)]
-    days_ago = F.col("week") - F.col("day")
-    features = _features(days_ago)
-    examples = staged(
-        active_days.withColumn("week", F.explode(F.lit(weeks)))
-        .where(days_ago.between(1 - TEST_DAYS, RECENT_DAYS))
-        .groupBy("mid", "week")
+    """The model learns from the same question asked about every week before this one."""
+    day, features = F.col("day") - week_start, _features()
+    weekly = (
+        active_days.where(day < TEST_DAYS)
+        .groupBy("mid", clock.slot(day, TEST_DAYS).alias("week"))
         .agg(
-            F.bool_or(days_ago <= 0).alias("came_back"),
-            *(value.alias(name) for name, value in features.items()),
+            F.count("*").alias("days"),
+            F.sum("count").alias("launches"),
+            F.min(day).alias("first_day"),
+            F.max(day).alias("last_day"),
         )
-        .where(F.col("idle_days").isNotNull())
     )
-    is_asked = F.col("week") == week_start
+    # An active week also gives a row, without activity, to each week that it makes a question of.
+    activity = ("days", "launches", "first_day", "last_day")
+    own = [F.max(F.when(F.col("ahead") == 0, F.col(name))).alias(name) for name in activity]
+    examples = checkpoint(
+        weekly.withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(RECENT_WEEKS))))
+        .groupBy("mid", (F.col("week") + F.col("ahead")).alias("week"))
+        .agg(*own)
+        .withColumns({"came_back": F.col("days").isNotNull(), **features})
+        .where((F.col("week") <= 0) & F.col("log_recent_days").isNotNull())
+    )
+    is_asked = F.col("week") == 0
     Classifier.fit(examples.where(~is_asked), list(features), "came_back").save(folder)
     probability = Classifier.load(folder).probability().alias("probability")
     return examples.where(is_asked).select("mid", probability, "came_back")
@@ -67,10 +80,14 @@ def predict_returns(logs: DataFrame, path: str) -> DataFrame:
     return scored
 
 
-def predict_churn(logs: DataFrame, path: str) -> DataFrame:
-    """Each recent device's ``risk`` of staying away for the week after ``logs``."""
+def predict_churn(logs: DataFrame, path: str, as_of: str | None = None) -> DataFrame:
+    """Each recent device's ``risk`` of staying away for the week after ``as_of``.
+
+    That is by default the last regular day of ``logs``.
+    """
     folder, active_days = Folder(logs.sparkSession, path), _active_days(logs)
-    scored = _score_week(active_days, first_future_day(active_days), folder)
+    week_start = first_future_day(active_days.withColumn("devices", F.lit(1)), as_of)
+    scored = _score_week(active_days, week_start, folder)
     return scored.select("mid", (1 - F.col("probability")).alias("risk"))
 
 

@@ -1,31 +1,28 @@
 """Learn groups of devices that like the same products: a mixture of multinomials, fitted by EM.
 
 Each iteration is two joins and two aggregations over the distinct (device, product) pairs, so
-the cost is linear in the data and no pairs of products or devices are ever formed.
+the cost is linear in the data and no pairs of products or devices are ever formed. The pairs are
+partitioned once by device and once by product, and never shuffled again.
 """
 
+import math
 from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firstlight.operators.skew import SaltedTable
+from firstlight.operators.skew import joined_often
 from firstlight.session import checkpoint
 
 TASTES = 16
-ITERATIONS = 8
+TOLERANCE = 0.05
+EVIDENCE_PRODUCTS = 5
+INFLUENCE_PRODUCTS = 50
 
 # A taste begins as this many interactions spread by popularity, so every product has a chance.
 PRIOR_INTERACTIONS = 20
 
-# All of a device's products count, but together as evidence for at most this many. That keeps
-# memberships soft enough to improve from one iteration to the next.
-EVIDENCE_PRODUCTS = 5
-
-# A device with more products than this, such as an id of many handsets, gets no extra weight.
-INFLUENCE_PRODUCTS = 50
-
 
 class Tastes(NamedTuple):
     """``devices`` (mid, taste, products) and ``scores`` (taste, itemid, score)."""
@@ -34,64 +31,70 @@ class Tastes(NamedTuple):
     scores: DataFrame
 
 
-class _Steps:
-    """The two steps of EM. Both tables have a column per taste; the expressions are built once."""
-
-    def __init__(self, pairs: DataFrame, names: list[str]) -> None:
-        self._by_device, self._by_product = SaltedTable(pairs, "mid"), SaltedTable(pairs, "itemid")
-
-        def each_taste(value: Callable[[str], Column]) -> list[Column]:
-            return [value(name).alias(name) for name in names]
-
-        influence = F.least(F.lit(1.0), INFLUENCE_PRODUCTS / F.col("products"))
-        self._counts = each_taste(lambda name: F.sum(influence * F.col(name)))
-        self._totals = F.struct(F.sum("all").alias("all"), *each_taste(F.sum))
-        total = F.col("total")
-        prior = PRIOR_INTERACTIONS * F.col("all") / total["all"]
-        self._log_chances = each_taste(
-            lambda name: F.log((F.col(name) + prior) / (total[name] + PRIOR_INTERACTIONS))
-        )
-
-        evidence = F.least(F.count("*"), F.lit(EVIDENCE_PRODUCTS)) / F.count("*")
-        self._likelihoods = each_taste(lambda name: F.exp(evidence * F.sum(name)))
-        self._all_likelihoods = sum(map(F.col, names))
-        self._shares = each_taste(lambda name: F.col(name) / total)
-
-    def log_chances(self, memberships: DataFrame) -> DataFrame:
-        """Per product, the logarithm of each taste's chance of picking it."""
-        by_product = self._by_device.join(memberships).groupBy("itemid")
-        counts = checkpoint(by_product.agg(F.count("*").alias("all"), *self._counts))
-        with_total = counts.withColumn("total", counts.agg(self._totals).scalar())
-        return with_total.select("itemid", *self._log_chances)
-
-    def memberships(self, log_chances: DataFrame) -> DataFrame:
-        """Per device, its number of ``products`` and the chance that it has each taste."""
-        return (
-            self._by_product.join(log_chances)
-            .groupBy("mid")
-            .agg(F.count("*").alias("products"), *self._likelihoods)
-            .withColumn("total", self._all_likelihoods)
-            .select("mid", "products", *self._shares)
-        )
-
-
-def learn_tastes(pairs: DataFrame, tastes: int = TASTES, iterations: int = ITERATIONS) -> Tastes:
-    """Find each ``mid``'s likeliest taste, and each taste's chance of picking each ``itemid``."""
+def learn_tastes(
+    pairs: DataFrame,
+    tastes: int = TASTES,
+    tolerance: float = TOLERANCE,
+    evidence_products: float = EVIDENCE_PRODUCTS,
+    influence_products: float = INFLUENCE_PRODUCTS,
+) -> Tastes:
+    """Find each ``mid``'s likeliest taste, and each taste's chance of picking each ``itemid``.
+
+    Iterations go on until the information that a taste gives about a product grows by less than the
+    share ``tolerance``. All products of a device count, with smoothly diminishing returns. As
+    evidence of its taste they tend to the weight of ``evidence_products``, which keeps memberships
+    soft enough to improve. In shaping a taste they tend to that of ``influence_products``, so that
+    an id of many handsets does not take one over.
+    """
     names = [f"taste_{number}" for number in range(tastes)]
-    steps = _Steps(pairs, names)
+
+    def each_taste(value: Callable[[str], Column]) -> list[Column]:
+        return [value(name).alias(name) for name in names]
+
+    def damping(products: Column, limit: float) -> Column:
+        return limit * F.tanh(products / limit) / products
+
+    influence = damping(F.col("products"), influence_products)
+    weighted_counts = each_taste(lambda name: F.sum(influence * F.col(name)))
+    evidence = damping(F.count("*"), evidence_products)
+    likelihoods = each_taste(lambda name: F.exp(evidence * F.sum(name)))
+    shares = each_taste(lambda name: F.col(name) / F.col("total"))
+    all_tastes = F.expr(" + ".join(names))
+
     first_guess = F.pmod(F.xxhash64("mid"), F.lit(tastes))
     memberships = pairs.groupBy("mid").agg(
         F.count("*").alias("products"),
         *((first_guess == number).cast("double").alias(name) for number, name in enumerate(names)),
     )
-    for _ in range(iterations):
-        log_chances = steps.log_chances(memberships)
-        memberships = steps.memberships(log_chances)
-
-    by_taste = F.array(*names)
-    likeliest = (F.array_position(by_taste, F.array_max(by_taste)) - 1).cast("int")
+    previous, information = -math.inf, 0.0
+    with joined_often(pairs, "mid") as by_device, joined_often(pairs, "itemid") as by_product:
+        while information - previous > tolerance * information:
+            counts = checkpoint(by_device(memberships).groupBy("itemid").agg(*weighted_counts))
+            previous = information
+            log_chances, information = _log_chances(counts.withColumn("total", all_tastes), names)
+            memberships = (
+                by_product(log_chances)
+                .groupBy("mid")
+                .agg(F.count("*").alias("products"), *likelihoods)
+                .withColumn("total", all_tastes)
+                .select("mid", "products", *shares)
+            )
+        by_taste = F.array(*names)
+        likeliest = (F.array_position(by_taste, F.array_max(by_taste)) - 1).cast("int")
+        devices = checkpoint(memberships.select("mid", likeliest.alias("taste"), "products"))
     scores = F.posexplode(F.transform(by_taste, F.exp)).alias("taste", "score")
-    return Tastes(
-        memberships.select("mid", likeliest.alias("taste"), "products"),
-        log_chances.select("itemid", scores),
+    return Tastes(devices, log_chances.select("itemid", scores))
+
+
+def _log_chances(counts: DataFrame, names: list[str]) -> tuple[DataFrame, float]:
+    """The logarithm of each taste's chance of each product, and the two's mutual information."""
+    surprise = " + ".join(f"zeroifnull({name} * ln({name} / total))" for name in names)
+    sums = counts.selectExpr(*(f"zeroifnull(sum({term}))" for term in (surprise, *names))).first()
+    given_product, *sizes = sums
+    total = sum(sizes) or 1.0
+    information = given_product - sum(size * math.log(size / total) for size in sizes if size)
+    chances = (
+        f"ln(({name} + total * {PRIOR_INTERACTIONS / total!r}D) / {size + PRIOR_INTERACTIONS!r}D)"
+        for name, size in zip(names, sizes, strict=True)
     )
+    return counts.selectExpr("itemid", *chances).toDF("itemid", *names), max(information / total, 0)

@@ -1,15 +1,15 @@
 """Find the keys that are too busy for one task, and join in spite of them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firstlight.session import staged
+from firstlight.session import cached, checkpoint
 
 ROWS_PER_SALT = 10_000
-MAX_SALTS = 65_536
 MAX_HOT_KEYS = 10_000
 
 
@@ -17,8 +17,9 @@ MAX_HOT_KEYS = 10_000
 class HotKeys:
     """The busiest values of some key columns, each with the number of salts that it needs.
 
-    Keys are known by their hash, so the table has at most ``MAX_HOT_KEYS`` rows of 16 bytes and
-    is safe to broadcast. A key that misses the list holds less than that fraction of the rows.
+    A salt takes ``rows_per_salt`` rows, or one in ``MAX_HOT_KEYS`` of all rows if that is more.
+    Every key that needs several salts is listed, yet there cannot be more than ``MAX_HOT_KEYS``.
+    Keys are known by their hash, so the table has 16 bytes a row and is safe to broadcast.
     """
 
     keys: Sequence[str]
@@ -27,15 +28,10 @@ class HotKeys:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], rows_per_salt: int) -> "HotKeys":
         """Count ``rows`` by key. Only the key columns are read, and only counts are shuffled."""
-        salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(MAX_SALTS))
-        table = (
-            rows.groupBy(F.xxhash64(*keys).alias("_key_hash"))
-            .count()
-            .where(F.col("count") > rows_per_salt)
-            .orderBy(F.desc("count"), "_key_hash")
-            .limit(MAX_HOT_KEYS)
-            .select("_key_hash", salts.alias("_salts"))
-        )
+        counts = rows.groupBy(F.xxhash64(*keys).alias("_key_hash")).count()
+        share = counts.agg(F.sum("count") / MAX_HOT_KEYS).scalar()
+        salts = F.ceil(F.col("count") / F.greatest(F.lit(rows_per_salt), share))
+        table = counts.select("_key_hash", salts.alias("_salts")).where(F.col("_salts") > 1)
         return cls(keys, table)
 
     def condition(self) -> Column | None:
@@ -81,20 +77,21 @@ def salted_join(
     return _join_on_salts(hot.deal(rows), lookup, hot, how)
 
 
-class SaltedTable:
-    """Rows that an iteration joins again and again, so they are salted and written only once."""
+@contextmanager
+def joined_often(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a ``with`` block the inner join of ``rows`` with any lookup that has few rows per key.
 
-    def __init__(self, rows: DataFrame, key: str) -> None:
-        self._key = key
-        self._hot = HotKeys([key], staged(HotKeys.of(rows, [key], ROWS_PER_SALT).table))
-        self._is_skewed = not self._hot.table.isEmpty()
-        self._rows = staged(self._hot.deal(rows)) if self._is_skewed else rows
-
-    def join(self, lookup: DataFrame) -> DataFrame:
-        """The inner join with a ``lookup`` that has few rows per key."""
-        if self._is_skewed:
-            return _join_on_salts(self._rows, lookup, self._hot, "inner")
-        return self._rows.join(lookup, self._key)
+    The rows are salted, partitioned and sorted once, so each join shuffles its lookup only.
+    """
+    hot = HotKeys([key], checkpoint(HotKeys.of(rows, [key], ROWS_PER_SALT).table))
+    is_skewed = not hot.table.isEmpty()
+    dealt, keys = (hot.deal(rows), [key, "_salt"]) if is_skewed else (rows, [key])
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    with cached(dealt.repartition(partitions, *keys).sortWithinPartitions(*keys)) as placed:
+        if is_skewed:
+            yield lambda lookup: _join_on_salts(placed, lookup, hot, "inner")
+        else:
+            yield lambda lookup: placed.join(lookup, key)
 
 
 def _join_on_salts(dealt: DataFrame, lookup: DataFrame, hot: HotKeys, how: str) -> DataFrame:

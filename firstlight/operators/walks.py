@@ -1,12 +1,10 @@
 """Values that spread along the directed links ``(source, target)`` of a graph.
 
-A step is one join and one aggregation. Every node also gets a link to itself, marked ``own``,
-that carries its state along; several steps then form one plan whose size is linear in their
-number, and lineage is cut by a checkpoint only after each such sweep.
+A step is one join and one aggregation. The links are partitioned once, so only values are shuffled.
 """
 
 from collections.abc import Callable
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -14,48 +12,40 @@ from pyspark.sql import functions as F
 
 from firstlight.functions.fields import weighted_sum
 from firstlight.operators.moments import inner_products
-from firstlight.operators.skew import SaltedTable
-from firstlight.session import checkpoint, staged
+from firstlight.operators.skew import joined_often
+from firstlight.session import checkpoint
 
 STEPS_PER_SWEEP = 8
 
 _TERMS = [f"term_{step}" for step in range(STEPS_PER_SWEEP + 1)]
 
 
-def _follower(links: DataFrame, nodes: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """A function that puts the state of each ``node`` on the links that leave it."""
-    own_links = nodes.select(
-        F.col("node").alias("source"), F.col("node").alias("target"), F.lit(True).alias("own")
-    )
-    links = links.withColumn("own", F.lit(False)).unionByName(own_links, allowMissingColumns=True)
-    by_source = SaltedTable(staged(links), "source")
-    return lambda state: by_source.join(state.withColumnRenamed("node", "source"))
-
-
 def shortest_paths(links: DataFrame, nodes: DataFrame, start: DataFrame) -> DataFrame:
     """Each ``node`` that ``start`` reaches, with its ``depth`` and its smallest parent, ``via``."""
-    follow = _follower(links, nodes)
     no_parent = F.lit(None).cast(nodes.schema["node"].dataType)
-    reached = start.select(
-        "node", F.lit(0).alias("depth"), no_parent.alias("via"), F.lit(True).alias("frontier")
+    reached = frontier = checkpoint(
+        start.select("node", F.lit(0).alias("depth"), no_parent.alias("via"))
     )
-    own = F.col("own")
-    offer = F.struct(
-        F.when(own, F.col("depth")).otherwise(F.col("depth") + 1).alias("depth"),
-        F.when(own, F.col("via")).otherwise(F.col("source")).alias("via"),
-        (~own).alias("frontier"),
+    with joined_often(links, "source") as leaving:
+        for depth in count(1):
+            if frontier.isEmpty():
+                return reached
+            frontier = checkpoint(next_frontier(leaving, frontier, reached, depth))
+            reached = reached.union(frontier)
+            if depth % STEPS_PER_SWEEP == 0:
+                reached = checkpoint(reached.hint("rebalance"))
+
+
+def next_frontier(
+    leaving: Callable[[DataFrame], DataFrame], frontier: DataFrame, reached: DataFrame, depth: int
+) -> DataFrame:
+    """The new nodes one link beyond the frontier. The links of no other node are followed."""
+    return (
+        leaving(frontier.select(F.col("node").alias("source")))
+        .groupBy(F.col("target").alias("node"))
+        .agg(F.lit(depth).alias("depth"), F.min("source").alias("via"))
+        .join(reached.select("node"), "node", "left_anti")
     )
-    while not reached.where("frontier").isEmpty():
-        for _ in range(STEPS_PER_SWEEP):
-            reached = (
-                follow(reached)
-                .where(own | F.col("frontier"))
-                .groupBy(F.col("target").alias("node"))
-                .agg(F.min(offer).alias("best"))
-                .select("node", "best.*")
-            )
-        reached = checkpoint(reached)
-    return reached.drop("frontier")
 
 
 def fixed_point(links: DataFrame, constants: DataFrame, tolerance: float) -> DataFrame:
@@ -65,8 +55,21 @@ def fixed_point(links: DataFrame, constants: DataFrame, tolerance: float) -> Dat
     the one before it sent along the links. A sweep computes the next few terms, and the remainder
     is cut short by the combination of them that leaves the least residual (reduced rank
     extrapolation). Sweeps go on until no node's equation is off by more than ``tolerance``.
+
+    Every node also gets a link to itself, marked ``own``, that carries its state along. The steps
+    of a sweep then form one plan whose size is linear in their number.
     """
-    follow = _follower(links, constants)
+    own_links = constants.select(
+        F.col("node").alias("source"), F.col("node").alias("target"), F.lit(True).alias("own")
+    )
+    links = links.withColumn("own", F.lit(False)).unionByName(own_links, allowMissingColumns=True)
+    with joined_often(checkpoint(links), "source") as leaving:
+        return _sweep(leaving, constants, tolerance)
+
+
+def _sweep(
+    leaving: Callable[[DataFrame], DataFrame], constants: DataFrame, tolerance: float
+) -> DataFrame:
     kept = [F.sum(F.when(F.col("own"), F.col(name))).alias(name) for name in ("value", *_TERMS)]
     sent_on = [
         F.sum(F.zeroifnull("weight") * F.col(term)).alias(following)
@@ -76,7 +79,8 @@ def fixed_point(links: DataFrame, constants: DataFrame, tolerance: float) -> Dat
     residual = best = _largest_residual(state)
     while residual > tolerance:
         for step, received in enumerate(sent_on):
-            arrivals = follow(state).groupBy(F.col("target").alias("node"))
+            on_links = leaving(state.withColumnRenamed("node", "source"))
+            arrivals = on_links.groupBy(F.col("target").alias("node"))
             state = arrivals.agg(*kept[: step + 2], received)
         terms = checkpoint(state)
         state = _add_terms(terms, _best_corrections(terms))

@@ -14,43 +14,45 @@ from firstlight.sources.tables import read_table
 AREA_CHART_PLACES = 10
 NEXT_ITEM_PLACES = 5
 
-_CLICKED, _CARTED, _COMPLETED = 1, 2, 3
+_JOURNEY = ["day", "mid", "itemid"]
 
 
-def daily_funnel(events: DataFrame) -> DataFrame:
-    """Per day, the journeys (device and product) that go from click to cart to coupon in order.
-
-    A cart counts if it follows the journey's first click, and completes the journey if it also
-    precedes the last coupon. Two aggregates and a join therefore replace any sorting.
-    """
+def journey_steps(events: DataFrame) -> DataFrame:
+    """A row per journey with its first click and last coupon, and a row for each of its carts."""
 
     def moment(action: str) -> Column:
         return F.when(F.col("evid") == action, F.struct(*EVENT_ORDER))
 
-    journey = ["day", "mid", "itemid"]
-    clicked = (
-        product_actions(events, CLICK, COUPON)
-        .groupBy(*journey)
+    return (
+        product_actions(events, CLICK, CART, COUPON)
+        .groupBy(*_JOURNEY, moment(CART).alias("cart"))
         .agg(F.min(moment(CLICK)).alias("first_click"), F.max(moment(COUPON)).alias("last_coupon"))
-        .where(F.col("first_click").isNotNull())
     )
-    carts = product_actions(events, CART).select(*journey, moment(CART).alias("cart"))
-    stage = F.when(F.col("cart") < F.col("last_coupon"), _COMPLETED).otherwise(_CARTED)
-    good_carts = (
-        salted_join(carts, clicked, journey)
+
+
+def daily_funnel(events: DataFrame) -> DataFrame:
+    """Per day, the journeys (device and product) that go from click to cart to coupon in order.
+
+    A cart counts if it follows the journey's first click, and completes the journey if it also
+    precedes the last coupon. One pass over the events and a join therefore replace any sorting.
+    """
+    steps = checkpoint(journey_steps(events))
+    clicked = steps.where(F.col("first_click").isNotNull()).drop("cart")
+    carts = steps.where(F.col("cart").isNotNull()).select(*_JOURNEY, "cart")
+    carted = (
+        salted_join(carts, clicked, _JOURNEY)
         .where(F.col("cart") > F.col("first_click"))
-        .select(*journey, stage.alias("stage"))
+        .groupBy(*_JOURNEY)
+        .agg((F.count_if(F.col("cart") < F.col("last_coupon")) > 0).alias("is_complete"))
     )
-    clicks = product_actions(events, CLICK).select(*journey, F.lit(_CLICKED).alias("stage"))
     return (
-        clicks.unionByName(good_carts)
-        .groupBy(*journey)
-        .agg(F.max("stage").alias("stage"))
+        clicked.select("day")
+        .unionByName(carted, allowMissingColumns=True)
         .groupBy(clock.day_text("day").alias("log_date"))
         .agg(
-            F.count("*").alias("clicked"),
-            F.count_if(F.col("stage") >= _CARTED).alias("carted"),
-            F.count_if(F.col("stage") == _COMPLETED).alias("completed"),
+            F.count_if(F.col("is_complete").isNull()).alias("clicked"),
+            F.count("is_complete").alias("carted"),
+            F.count_if("is_complete").alias("completed"),
         )
         .withColumn("completion_rate", F.col("completed") / F.col("clicked"))
     )

@@ -84,13 +84,52 @@ def test_looking_ahead_gives_what_the_test_of_that_week_gives(spark, data_dir, t
     start = last_week_start(data_dir, "startup_logs")
     eve = [{"log_id": -1, "mid": "eve", "ts": start - 1}]
     logs = logs.unionByName(frame(spark, LAUNCH_SCHEMA, eve))
-    so_far = logs.where(F.col("ts") < start)
+    so_far, as_of = logs.where(F.col("ts") < start), f"{instant(start - 1):%Y-%m-%d}"
 
     tested = returns.predict_returns(logs, str(tmp_path / "tested"))
-    risks = returns.predict_churn(so_far, str(tmp_path / "ahead"))
+    risks = returns.predict_churn(so_far, str(tmp_path / "ahead"), as_of)
     assert_same_rows(risks, tested.select("mid", 1 - F.col("probability")), tolerance=1e-6)
     week = forecast.forecast_week(logs, str(tmp_path / "week"))
-    assert_same_rows(forecast.forecast_next_week(so_far), week.drop("devices"))
+    assert_same_rows(forecast.forecast_next_week(so_far, as_of), week.drop("devices"))
+
+
+def test_stray_times_in_the_future_do_not_move_the_coming_week(spark, generated, tmp_path):
+    logs = read_table(spark, generated, "startup_logs")
+    strays = [{"log_id": -days, "mid": "stray", "ts": START + days * DAY} for days in (45, 90_000)]
+    with_strays = logs.unionByName(frame(spark, LAUNCH_SCHEMA, strays))
+    last_day = f"{instant(last_week_start(generated, 'startup_logs') + 6 * DAY):%Y-%m-%d}"
+    assert_same_rows(
+        returns.predict_churn(with_strays, str(tmp_path / "strays")),
+        returns.predict_churn(logs, str(tmp_path / "clean"), last_day),
+        tolerance=1e-6,
+    )
+    outlook = forecast.forecast_next_week(with_strays)
+    assert_same_rows(outlook, forecast.forecast_next_week(logs, last_day))
+
+
+def test_activity_of_months_ago_still_tells_who_will_return(spark, tmp_path):
+    """Both kinds of device show up once in the past fortnight; only regulars did so months ago."""
+    visits = []
+    for n in range(60):
+        recent = 140 + 7 * (n % 3)
+        visits += [(f"regular-{n}", day) for day in (0, 1, 2, recent, recent + 7)]
+        visits += [(f"passer-by-{n}", recent)]
+    rows = [
+        {"log_id": i, "mid": mid, "ts": START + day * DAY} for i, (mid, day) in enumerate(visits)
+    ]
+    scored = returns.predict_returns(frame(spark, LAUNCH_SCHEMA, rows), str(tmp_path)).collect()
+    chances = {row.mid: row.probability for row in scored}
+    assert chances["regular-2"] > chances["passer-by-2"] + 0.3
+
+
+def test_an_area_with_only_old_history_gets_a_forecast(spark):
+    today = START // DAY + 150
+    rows = [("old", today - days, 9, 500) for days in range(130, 144)]
+    rows += [("new", today - days, 9, 50) for days in (*range(1, 144), 700_000)]
+    counts = frame(spark, "area STRING, day BIGINT, hour BIGINT, devices BIGINT", rows)
+    totals = dict(forecast.forecast_counts(counts, today).groupBy("area").sum("forecast").collect())
+    assert 0 < totals["old"] < totals["new"]
+    assert sum(totals.values()) == pytest.approx(7 * 50, rel=0.1)
 
 
 def test_bot_classifier_rows(spark, data_dir):

@@ -133,6 +133,12 @@ def test_salted_join_spreads_a_hot_key_over_the_tasks(spark, monkeypatch):
     assert max(sizes) < 40_000 / 4
 
 
+def test_no_hot_key_is_left_out_however_many_keys_are_busy(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 10)
+    rows = spark.range(1000).select((F.greatest("id", F.lit(290)) / 10).cast("long").alias("key"))
+    assert [row._salts for row in skew.HotKeys.of(rows, ["key"], 2).table.collect()] == [3]
+
+
 def test_salted_join_refuses_joins_that_it_would_get_wrong(spark):
     with pytest.raises(ValueError, match="full"):
         salted_join(spark.range(1), spark.range(1), ["id"], "full")

@@ -20,7 +20,8 @@ def queries() -> dict[str, Query]:
 
 def tables() -> dict[str, Table]:
     """Every table that a job keeps in a store."""
-    return {member.name: member for member in _members() if isinstance(member, Table)}
+    found = (member for member in _members() if isinstance(member, Table))
+    return {table.name: table for table in found if table.name}
 
 
 def _members() -> Iterator[object]:

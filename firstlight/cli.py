@@ -10,7 +10,7 @@ from firstlight.operators.routing import ROUTING_RULES
 from firstlight.session import build_session
 from firstlight.sources.requests import REQUEST_FORMATS
 from firstlight.sources.topics import STARTING_POSITIONS
-from firstlight.sources.warehouse import Warehouse
+from firstlight.sources.warehouse import parse_warehouse
 from firstlight.streaming.recorder import RULES
 
 OPTIONS = {
@@ -19,7 +19,11 @@ OPTIONS = {
     "catch_up": {"help": "handle what has arrived, then stop", "action": "store_true"},
     "checkpoint": {"help": "folder in which the stream saves its progress"},
     "data": {"help": "folder that holds the input tables as NAME.parquet"},
-    "feeds": {"help": "folder of each feed that the job reads, launches first", "nargs": "+"},
+    "devices": {"help": "Parquet file or folder with the column mid"},
+    "feeds": {
+        "help": "each feed, launches first: kafka://host:port/name, topic:FOLDER or a typed FOLDER",
+        "nargs": "+",
+    },
     "first_day": {"help": "first day to include, yyyy-MM-dd"},
     "forget_after": {"help": "for online-gauge: age at which windows close, such as '2 days'"},
     "interval": {"help": "seconds between micro-batches", "type": int},
@@ -28,13 +32,16 @@ OPTIONS = {
     "kafka_topics": {"help": "names of the startup and the event topic", "nargs": 2},
     "keep_days": {"help": "number of latest days to keep", "type": int},
     "last_day": {"help": "last day to include, yyyy-MM-dd"},
+    "lines": {"help": "folder that receives the lines of orders"},
     "logs": {"help": "Parquet file or folder of launches"},
     "max_days_late": {"help": "for late-limit: days of delay to accept", "type": int},
+    "orders": {"help": "folder that receives new orders"},
     "output": {"help": "new folder for the result as Parquet; without it, a preview is printed"},
     "query": {"help": "one of the names that 'list' prints", "metavar": "NAME"},
+    "request": {"help": "name of the erasure in the audit; give the same one to resume it"},
     "routing_rule": {"help": "what makes a message a launch", "choices": ROUTING_RULES},
     "rule": {"help": "which launches of a device and day to keep", "choices": RULES},
-    "since_version": {"help": "leave out what this and earlier commits gave up", "type": int},
+    "side": {"help": "what to run behind the collector", "choices": commands.SIDES},
     "source": {"help": "folder to read as a stream; a topic may also be kafka://host:port/name"},
     "source_format": {"help": "form of the request files", "choices": REQUEST_FORMATS},
     "starting": {"help": "where to begin without saved progress", "choices": STARTING_POSITIONS},
@@ -42,10 +49,10 @@ OPTIONS = {
     "store": {"help": "folder of the output tables"},
     "table": {"help": "name of a stored table, such as dau_detail", "metavar": "NAME"},
     "time_zone": {"help": "zone whose midnight ends a day"},
-    "topics": {"help": "folder of the routed messages"},
+    "topics": {"help": "folder that gets the topics startup and event, and the rejected requests"},
     "warehouse": {
-        "help": "outside table for detail rows, as FORMAT?option=value&...",
-        "type": Warehouse.parse,
+        "help": "outside table: parquet?path=..., orc?path=... or jdbc?url=...&dbtable=...",
+        "type": parse_warehouse,
     },
 }
 

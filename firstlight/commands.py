@@ -6,12 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from firstlight import catalog
 from firstlight.functions.clock import BATCH_SECONDS, UTC
-from firstlight.maintenance import compaction, expiry, loading, merging, profiles
+from firstlight.maintenance import compaction, erasure, expiry, loading, merging, profiles
+from firstlight.maintenance.export import export_detail
+from firstlight.maintenance.redrive import redrive_quarantine
 from firstlight.outputs import DETAIL
 from firstlight.plans.actives.hourly import hourly_from_detail, hourly_report
-from firstlight.schemas import EVENT, EVENT_SCHEMA, LAUNCH_SCHEMA, REQUEST_SCHEMA, STARTUP
+from firstlight.schemas import (
+    EVENT,
+    LAUNCH_SCHEMA,
+    ORDER_LINE_SCHEMA,
+    ORDER_SCHEMA,
+    REQUEST_SCHEMA,
+    STARTUP,
+)
 from firstlight.sources.archive import read_archive
+from firstlight.sources.feeds import read_feed
 from firstlight.sources.store import Store, Table
+from firstlight.sources.tables import read_table
 from firstlight.sources.topics import read_folder
 from firstlight.sources.warehouse import Warehouse
 from firstlight.streaming import (
@@ -20,33 +31,37 @@ from firstlight.streaming import (
     dormancy,
     new_devices,
     retries,
+    sales,
     trending,
     visits,
     windows,
 )
+from firstlight.streaming.access_logs import LANDED_REQUESTS, start_landing
 from firstlight.streaming.collector import Collector
-from firstlight.streaming.end_to_end import start_system
+from firstlight.streaming.end_to_end import start_event_side, start_system
 from firstlight.streaming.job import Job, Pace, await_all
 from firstlight.streaming.landing import land_topic
 from firstlight.streaming.recorder import RULES, record_topic
 
 PREVIEW_ROWS = 50
 
-# How each job on the typed feeds is started, and the schema of each feed that it reads.
+# How each job on the feeds is started, and which feeds it reads.
 FEED_JOBS = {
-    "late-limit": (actives.start_late_limit, [LAUNCH_SCHEMA]),
-    "live-counts": (actives.start_live_counts, [LAUNCH_SCHEMA]),
-    "new-devices": (new_devices.start_new_devices, [LAUNCH_SCHEMA]),
-    "dormancy": (dormancy.start_dormancy_notices, [LAUNCH_SCHEMA]),
-    "window-counts": (windows.start_window_counts, [EVENT_SCHEMA]),
-    "online-gauge": (windows.start_online_gauge, [EVENT_SCHEMA]),
-    "coupon-alerts": (coupon_abuse.start_coupon_alerts, [EVENT_SCHEMA]),
-    "trending": (trending.start_trending, [EVENT_SCHEMA]),
-    "sessions": (visits.start_sessions, [LAUNCH_SCHEMA, EVENT_SCHEMA]),
-    "first-events": (visits.start_first_events, [LAUNCH_SCHEMA, EVENT_SCHEMA]),
-    "retry-dedup": (retries.start_retry_dedup, [REQUEST_SCHEMA]),
+    "late-limit": (actives.start_late_limit, [STARTUP]),
+    "live-counts": (actives.start_live_counts, [STARTUP]),
+    "new-devices": (new_devices.start_new_devices, [STARTUP]),
+    "dormancy": (dormancy.start_dormancy_notices, [STARTUP]),
+    "window-counts": (windows.start_window_counts, [EVENT]),
+    "online-gauge": (windows.start_online_gauge, [EVENT]),
+    "coupon-alerts": (coupon_abuse.start_coupon_alerts, [EVENT]),
+    "trending": (trending.start_trending, [EVENT]),
+    "sessions": (visits.start_sessions, [STARTUP, EVENT]),
+    "first-events": (visits.start_first_events, [STARTUP, EVENT]),
 }
 
+# What can run behind the collector in the same application.
+SIDES = {"launches": start_system, "events": start_event_side, "requests": start_landing}
+
 
 def collect(
     spark: SparkSession,
@@ -102,17 +117,31 @@ def system(
     archive: str,
     store: str,
     checkpoint: str,
+    side: str = "launches",
     source_format: str = "parquet",
     time_zone: str = UTC,
+    kafka_servers: str | None = None,
+    kafka_topics: Sequence[str] = (STARTUP, EVENT),
     interval: int = BATCH_SECONDS,
     catch_up: bool = False,
 ) -> None:
-    """Collect and record in one application, by the rule 'earliest'."""
+    """Collect, and in the same application record launches, follow events or keep the requests.
+
+    Launches are recorded by the rule 'earliest'. Events give sessions and coupon alerts.
+    """
     pace = Pace(interval, catch_up)
     collector = Collector(
-        source, topics, archive, f"{checkpoint}/collector", source_format, time_zone, pace=pace
+        source,
+        topics,
+        archive,
+        f"{checkpoint}/collector",
+        source_format=source_format,
+        time_zone=time_zone,
+        pace=pace,
+        kafka_servers=kafka_servers,
+        kafka_topics=dict(zip((STARTUP, EVENT), kafka_topics, strict=True)),
     )
-    await_all(start_system(collector, Job(Store(spark, store), f"{checkpoint}/recorder", pace)))
+    await_all(SIDES[side](collector, Job(Store(spark, store), f"{checkpoint}/{side}", pace)))
 
 
 def land(
@@ -135,26 +164,58 @@ def stream(
     feeds: Sequence[str],
     store: str,
     checkpoint: str,
+    starting: str = "earliest",
     time_zone: str | None = None,
     max_days_late: int | None = None,
     forget_after: str | None = None,
     interval: int = BATCH_SECONDS,
     catch_up: bool = False,
 ) -> None:
-    """Run one of the streaming jobs on the launch, event or request feed.
+    """Run one of the streaming jobs on the launch and event feeds.
 
     Only late-limit and live-counts take a time zone.
     """
-    start, schemas = FEED_JOBS[job]
-    if len(feeds) != len(schemas):
-        raise ValueError(f"{job} reads {len(schemas)} feeds, not {len(feeds)}")
-    streams = [read_folder(spark, *feed) for feed in zip(feeds, schemas, strict=True)]
+    start, names = FEED_JOBS[job]
+    if len(feeds) != len(names):
+        raise ValueError(f"{job} reads {len(names)} feeds, not {len(feeds)}")
+    sources = zip(names, feeds, strict=True)
+    streams = [read_feed(spark, name, source, checkpoint, starting) for name, source in sources]
     options = {"time_zone": time_zone, "max_days_late": max_days_late, "forget_after": forget_after}
     given = {name: value for name, value in options.items() if value is not None}
     pace = Pace(interval, catch_up)
     start(*streams, Job(Store(spark, store), checkpoint, pace), **given).awaitTermination()
 
 
+def drop_retries(
+    spark: SparkSession,
+    source: str,
+    store: str,
+    checkpoint: str,
+    interval: int = BATCH_SECONDS,
+    catch_up: bool = False,
+) -> None:
+    """Keep the first request of each upload from a folder of requests."""
+    job = Job(Store(spark, store), checkpoint, Pace(interval, catch_up))
+    retries.start_retry_dedup(read_folder(spark, source, REQUEST_SCHEMA), job).awaitTermination()
+
+
+def join_sales(
+    spark: SparkSession,
+    orders: str,
+    lines: str,
+    data: str,
+    store: str,
+    checkpoint: str,
+    interval: int = BATCH_SECONDS,
+    catch_up: bool = False,
+) -> None:
+    """Join the feeds of orders and of their lines with the tables 'customer' and 'part'."""
+    feeds = read_folder(spark, orders, ORDER_SCHEMA), read_folder(spark, lines, ORDER_LINE_SCHEMA)
+    standing = read_table(spark, data, "customer"), read_table(spark, data, "part")
+    job = Job(Store(spark, store), checkpoint, Pace(interval, catch_up))
+    sales.start_sale_details(*feeds, job, *standing).awaitTermination()
+
+
 def hourly(
     spark: SparkSession,
     logs: str,
@@ -177,7 +238,8 @@ def recorded_hourly(
     output: str | None = None,
 ) -> None:
     """Count daily active devices by hour, from the detail table that was recorded by a rule."""
-    detail = _stored_days(Store(spark, store), RULES[rule].table, first_day, last_day)
+    tables, table = Store(spark, store), RULES[rule].table
+    detail = tables.read(table, _days_between(tables, table, first_day, last_day))
     _deliver(hourly_from_detail(detail).orderBy("log_date", "log_hour"), output)
 
 
@@ -211,7 +273,9 @@ def compact(spark: SparkSession, store: str) -> None:
     tables = Store(spark, store)
     print(*compaction.compact_detail(tables), sep="\n")
     for table in catalog.tables().values():
-        compaction.merge_closed_days(tables, table)
+        # The collector follows the landed requests file by file.
+        if table != LANDED_REQUESTS:
+            compaction.gather_files(tables, table)
 
 
 def expire(spark: SparkSession, store: str, keep_days: int = expiry.KEEP_DAYS) -> None:
@@ -220,13 +284,19 @@ def expire(spark: SparkSession, store: str, keep_days: int = expiry.KEEP_DAYS) -
 
 
 def forget(spark: SparkSession, store: str, before_day: str) -> None:
-    """Drop the working state that the feed jobs keep about old days. Their results stay."""
+    """Drop old days of the feed jobs' working state, or of the collector's topics. Results stay."""
     expiry.forget_working_state(Store(spark, store), before_day)
 
 
-def released(spark: SparkSession, store: str, since_version: int = 0) -> None:
-    """Print the folders that no table uses any more, for the storage's clean-up."""
-    print(*Store(spark, store).released_folders(since_version), sep="\n")
+def redrive(spark: SparkSession, store: str, time_zone: str = UTC) -> None:
+    """Date quarantined launches by their arrival, and record the devices that were missed."""
+    redrive_quarantine(Store(spark, store), time_zone)
+
+
+def erase(spark: SparkSession, devices: str, store: str, archive: str, request: str) -> None:
+    """Erase devices from the detail table, the seen sets and the archive, and print the counts."""
+    listed = spark.read.schema("mid STRING").parquet(devices)
+    _deliver(erasure.erase_devices(listed, Store(spark, store), archive, request), None)
 
 
 def export(
@@ -236,8 +306,9 @@ def export(
     first_day: str | None = None,
     last_day: str | None = None,
 ) -> None:
-    """Send days of the detail table to an outside table."""
-    warehouse.send(_stored_days(Store(spark, store), DETAIL, first_day, last_day))
+    """Upsert days of the detail table into an outside table."""
+    tables = Store(spark, store)
+    export_detail(tables, warehouse, _days_between(tables, DETAIL, first_day, last_day))
 
 
 def show(spark: SparkSession, store: str, table: str, output: str | None = None) -> None:
@@ -247,7 +318,7 @@ def show(spark: SparkSession, store: str, table: str, output: str | None = None)
 
 def sql(spark: SparkSession, store: str, statement: str, output: str | None = None) -> None:
     """Run a Spark SQL statement on the stored tables."""
-    Store(spark, store).snapshot().create_views(catalog.tables().values())
+    Store(spark, store).create_views(catalog.tables().values())
     _deliver(spark.sql(statement), output)
 
 
@@ -262,6 +333,8 @@ COMMANDS = (
     system,
     land,
     stream,
+    drop_retries,
+    join_sales,
     hourly,
     recorded_hourly,
     backfill,
@@ -272,7 +345,8 @@ COMMANDS = (
     compact,
     expire,
     forget,
-    released,
+    redrive,
+    erase,
     export,
     show,
     sql,
@@ -284,10 +358,8 @@ def _launches(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LAUNCH_SCHEMA).parquet(path)
 
 
-def _stored_days(store: Store, table: Table, first: str | None, last: str | None) -> DataFrame:
-    tables = store.snapshot()
-    days = [day for day in tables.days(table) if (first or day) <= day <= (last or day)]
-    return tables.read(table, days)
+def _days_between(store: Store, table: Table, first: str | None, last: str | None) -> list[str]:
+    return [day for day in store.day_folders(table) if (first or day) <= day <= (last or day)]
 
 
 def _deliver(rows: DataFrame, output: str | None) -> None:

@@ -1,19 +1,40 @@
 """Hand the detail table to the warehouse in which analysts query it."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
-from firstlight.operators.dedup import earliest_launches
+from firstlight.maintenance.merging import upsert_detail
+from firstlight.operators.dedup import one_row_per_device
+from firstlight.outputs import DETAIL
 from firstlight.session import new_work_folder
+from firstlight.sources.lookups import with_keys_of
+from firstlight.sources.store import Store
 from firstlight.sources.tables import read_table
-from firstlight.sources.warehouse import Warehouse, warehouse_rows
+from firstlight.sources.warehouse import WAREHOUSE_KEY, FolderWarehouse, Warehouse, warehouse_rows
+
+
+def export_detail(store: Store, warehouse: Warehouse, days: Collection[str] | None = None) -> None:
+    """Upsert each device's earliest stored row of all or some days."""
+    warehouse.send(one_row_per_device(store.read(DETAIL, days)))
+
+
+def check_exported(store: Store, warehouse: Warehouse) -> None:
+    """Raise unless the warehouse has just the stored row for every stored device and day."""
+    stored = warehouse_rows(one_row_per_device(store.read(DETAIL)))
+    held = with_keys_of(warehouse.read(store.spark), stored, *WAREHOUSE_KEY)
+    fault = stored.exceptAll(held).union(held.exceptAll(stored)).first()
+    if fault:
+        raise RuntimeError(f"the warehouse is wrong about {fault.MID!r} on {fault.LOGDATE}")
 
 
 def dau_detail_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's first launches under the warehouse's column names, as its analysts see them.
 
-    A folder of ORC files stands in for the warehouse.
+    The launches are merged into a detail table, which is exported to a folder of ORC files.
     """
-    detail = earliest_launches(read_table(spark, data_dir, "startup_logs"))
-    folder = new_work_folder(spark, "warehouse")
-    Warehouse("orc", {"path": folder}).send(detail)
-    return spark.read.schema(warehouse_rows(detail).schema).orc(folder)
+    store = Store.in_work_folder(spark, "export")
+    upsert_detail(read_table(spark, data_dir, "startup_logs"), store)
+    warehouse = FolderWarehouse(new_work_folder(spark, "warehouse"), "orc")
+    export_detail(store, warehouse)
+    return warehouse.read(spark)

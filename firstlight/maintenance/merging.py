@@ -4,17 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstlight.functions import clock
-from firstlight.maintenance.compaction import one_row_per_device
-from firstlight.operators.dedup import dated_launches, earliest_launches, with_set_day
+from firstlight.operators.dedup import (
+    dated_launches,
+    earliest_launches,
+    one_row_per_device,
+    with_set_day,
+)
 from firstlight.operators.logs import is_usable
-from firstlight.outputs import DETAIL, SEEN_SETS
+from firstlight.outputs import ARRIVAL_MS, DETAIL, SEEN_SETS
 from firstlight.schemas import DEVICE_DAY, LAUNCH_SCHEMA, SEEN_SET_PREFIX
-from firstlight.session import cached, staged
+from firstlight.session import checkpoint, scratch
 from firstlight.sources.lookups import stored_for_days
 from firstlight.sources.store import Store, Table
 from firstlight.sources.tables import read_table
+from firstlight.streaming.firsts import hand_over
 
-UNUSABLE_LAUNCHES = Table("unusable_launches", LAUNCH_SCHEMA, day_column=None, key=("log_id",))
+UNUSABLE_LAUNCHES = Table("unusable_launches", LAUNCH_SCHEMA, None, ("log_id",), ARRIVAL_MS)
 
 
 def upsert_detail(
@@ -25,18 +30,20 @@ def upsert_detail(
     Only the days of ``logs`` are read and rewritten. With ``tidy_other_days``, so is every other
     day that holds a device twice.
     """
-    incoming = staged(earliest_launches(logs, time_zone))
-    with store.transaction() as changes:
+    with scratch(store.spark) as stage, store.step() as changes:
+        incoming = stage(earliest_launches(logs, time_zone))
         days = incoming.select("log_date")
         if tidy_other_days:
-            pairs = changes.read(DETAIL).groupBy(*DEVICE_DAY).count()
+            pairs = store.read(DETAIL).groupBy(*DEVICE_DAY).count()
             days = days.union(pairs.where(F.col("count") > 1).select("log_date"))
-        stored = changes.read(DETAIL, [row.log_date for row in days.distinct().collect()])
+        days = [row.log_date for row in days.distinct().collect()]
+        stored = store.read(DETAIL, days)
         both = stored.withColumn("incoming", F.lit(False)).unionByName(
             incoming.withColumn("incoming", F.lit(True))
         )
-        changes.replace_days(DETAIL, one_row_per_device(both, "incoming"))
-        changes.append(UNUSABLE_LAUNCHES, logs.where(~is_usable()).distinct())
+        changes.replace_days(DETAIL, days, one_row_per_device(both, "incoming"))
+        hand_over(changes, DETAIL, incoming)
+        changes.merge(UNUSABLE_LAUNCHES, logs.where(~is_usable()).distinct())
 
 
 def with_outcome(after: DataFrame, before: DataFrame) -> DataFrame:
@@ -57,22 +64,23 @@ def dau_detail_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per device and day, whose ``outcome`` is inserted, updated or kept.
     """
     store = Store.in_work_folder(spark, "upsert")
-    store.append(DETAIL, read_table(spark, data_dir, "dau_history"))
-    before = store.read(DETAIL)
+    before = read_table(spark, data_dir, "dau_history")
+    store.append(DETAIL, before)
     upsert_detail(read_table(spark, data_dir, "startup_logs"), store, tidy_other_days=True)
     return with_outcome(store.read(DETAIL), before)
 
 
 def add_seen_devices(logs: DataFrame, store: Store, time_zone: str = clock.UTC) -> DataFrame:
     """Add the devices of ``logs`` to the seen sets of their days, and return the new members."""
-    with (
-        cached(dated_launches(logs, time_zone).select(*DEVICE_DAY).distinct()) as active,
-        store.transaction() as changes,
-    ):
-        members = stored_for_days(changes, SEEN_SETS, active, *DEVICE_DAY)
+    with store.step() as changes:
+        active = changes.cached(dated_launches(logs, time_zone).select(*DEVICE_DAY).distinct())
+        members = stored_for_days(store, SEEN_SETS, active, *DEVICE_DAY)
         missing = active.join(members, list(DEVICE_DAY), "left_anti")
-        set_key = F.concat(F.lit(SEEN_SET_PREFIX), "log_date")
-        return changes.append(SEEN_SETS, missing.withColumn("set_key", set_key))
+        added = checkpoint(
+            missing.withColumn("set_key", F.concat(F.lit(SEEN_SET_PREFIX), "log_date"))
+        )
+        changes.append(SEEN_SETS, added)
+    return added
 
 
 def seen_sets_update(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from firstlight.functions.fields import filled
 from firstlight.operators.logs import EVENT_ORDER, usable
 from firstlight.schemas import STARTUP
-from firstlight.sources.lookups import first_deliveries, keys_of, receipts_table
+from firstlight.sources.lookups import first_deliveries, receipts_table, with_keys_of
 from firstlight.sources.store import Store, Table
 from firstlight.sources.tables import read_table
 from firstlight.streaming.replay import split_by_arrival
@@ -55,14 +55,11 @@ def _profiles_of(launches: DataFrame) -> DataFrame:
 def merge_profiles(load: DataFrame, store: Store) -> None:
     """Merge a load of launches into the profiles. Launches merged before change nothing."""
     launches = usable(load).withColumn("feed", F.lit(STARTUP))
-    with (
-        store.transaction() as changes,
-        first_deliveries(launches, changes, PROFILE_RECEIPTS) as fresh,
-    ):
-        stored = changes.read(PROFILES, only=keys_of(fresh, fresh.count(), "mid"))
+    with store.step() as changes:
+        fresh = first_deliveries(launches, changes, PROFILE_RECEIPTS)
+        stored = with_keys_of(store.read(PROFILES), fresh, "mid")
         all_days = F.array_distinct(F.flatten(F.collect_list("days")))
-        merged = _combine(_profiles_of(fresh).unionByName(stored), all_days)
-        changes.revise(PROFILES, stored, merged)
+        changes.merge(PROFILES, _combine(_profiles_of(fresh).unionByName(stored), all_days))
 
 
 def read_profiles(store: Store) -> DataFrame:

@@ -10,6 +10,7 @@ from firstlight.operators.ordered import with_neighbours
 ALLOWED_DELAY_MS = clock.HOUR_MS
 VISIT_GAP_MS = 30 * clock.MINUTE_MS
 EVENT_ORDER = ("ts", "log_id")
+ARRIVAL_ORDER = ("batch_start", *EVENT_ORDER)
 
 
 def has_time() -> Column:

@@ -1,25 +1,39 @@
 """The stored tables that several jobs share. A table of one job is declared beside that job."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firstlight.schemas import DETAIL_SCHEMA, MESSAGE_ID, MESSAGE_SCHEMA, SEEN_SET_SCHEMA
-from firstlight.sources.store import VERSION, Store, Table
+from firstlight.schemas import (
+    DETAIL_SCHEMA,
+    DEVICE_DAY,
+    MESSAGE_ID,
+    MESSAGE_SCHEMA,
+    SEEN_SET_SCHEMA,
+)
+from firstlight.sources.store import DataFile, Store, Table
+
+# The time of tables whose rows are looked up by when they reached their topic.
+ARRIVAL_MS = "unix_millis(arrived_at)"
 
-# One launch per device and day. It doubles as the set of seen devices, so the two always agree.
-DETAIL = Table("dau_detail", DETAIL_SCHEMA)
+# One launch per device and day, though a table that was taken over may hold repeats.
+DETAIL = Table("dau_detail", DETAIL_SCHEMA, key=DEVICE_DAY)
 
 # Seen sets for consumers that keep them apart from the detail table.
 SEEN_SETS = Table("seen_sets", f"{SEEN_SET_SCHEMA}, log_date STRING")
 
 # Topic messages that hold no launch, with their payload and the reason.
 INVALID_MESSAGES = Table(
-    "invalid_messages", f"{MESSAGE_SCHEMA}, status STRING", day_column=None, key=MESSAGE_ID
+    "invalid_messages", f"{MESSAGE_SCHEMA}, status STRING", None, MESSAGE_ID, ARRIVAL_MS
 )
 
 
-def detail_with_origin(store: Store, stored_version: int, later_origin: str) -> DataFrame:
-    """The detail table, with ``origin`` 'stored' for rows that ``stored_version`` already had."""
-    now = store.snapshot()
-    origin = F.when(F.col(VERSION) <= stored_version, "stored").otherwise(later_origin)
-    return now.scan(DETAIL, now.parts_of(DETAIL)).select(*DETAIL.columns, origin.alias("origin"))
+def detail_with_origin(
+    store: Store, inherited: Collection[DataFile], later_origin: str
+) -> DataFrame:
+    """The detail table, with ``origin`` 'stored' for the rows of the ``inherited`` files."""
+    files = set(store.files(DETAIL))
+    stored = store.scan(DETAIL, files & set(inherited)).withColumn("origin", F.lit("stored"))
+    later = store.scan(DETAIL, files - set(inherited)).withColumn("origin", F.lit(later_origin))
+    return stored.union(later).select(*DETAIL.columns, "origin")

@@ -57,7 +57,8 @@ def write_day_sketches(logs: DataFrame, store: Store) -> None:
     """Store a theta sketch, which can also be intersected, for each whole day in ``logs``."""
     sketches = usable(logs).groupBy("day")
     sketches = sketches.agg(F.theta_sketch_agg("mid", SKETCH_BITS).alias("sketch"))
-    store.append(DAY_SKETCHES, sketches.withColumn("log_date", clock.day_text("day")))
+    with store.step() as changes:
+        changes.merge(DAY_SKETCHES, sketches.withColumn("log_date", clock.day_text("day")))
 
 
 def overlaps(day_sketches: DataFrame, days: int = OVERLAP_DAYS) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from firstlight.functions.fields import bit_at
 from firstlight.operators.dedup import dated_launches, seen_devices
 from firstlight.schemas import DEVICE_DAY
-from firstlight.sources.store import Snapshot, Store, Table
+from firstlight.sources.store import Scope, Store, Table
 from firstlight.sources.tables import read_table
 
 # About 21 bits per device, of which each sets 7: roughly 0.2% false positives.
@@ -40,13 +40,16 @@ def _device_bits() -> Column:
 def write_seen_filters(seen: DataFrame, store: Store) -> None:
     """Store a filter for each day in ``seen``, sized to that day, in place of any earlier one."""
     sizes = seen.groupBy("log_date").agg(F.ceil(F.count("*") / DEVICES_PER_WORD).alias("words"))
-    with store.transaction() as changes:
-        sizes = changes.append(FILTER_SIZES, sizes)
+    with store.step() as changes:
+        sizes = changes.cached(sizes)
+        scope = Scope.of(sizes, FILTER_WORDS)
+        changes.merge(FILTER_SIZES, sizes)
         words = _with_word(seen, sizes).groupBy("log_date", "word")
-        changes.replace_days(FILTER_WORDS, words.agg(F.bit_or(_device_bits()).alias("bits")))
+        filters = words.agg(F.bit_or(_device_bits()).alias("bits"))
+        changes.replace_days(FILTER_WORDS, scope.days, filters)
 
 
-def screen(devices: DataFrame, filters: Snapshot) -> DataFrame:
+def screen(devices: DataFrame, filters: Store) -> DataFrame:
     """Add ``maybe_seen`` to distinct device days. It is never false for a seen device."""
     bits = _device_bits()
     return (
@@ -61,4 +64,4 @@ def filter_seen_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store.in_work_folder(spark, "seen-filters")
     write_seen_filters(seen_devices(read_table(spark, data_dir, "seen_sets")), store)
     launches = dated_launches(read_table(spark, data_dir, "startup_logs"))
-    return screen(launches.select(*DEVICE_DAY).distinct(), store.snapshot())
+    return screen(launches.select(*DEVICE_DAY).distinct(), store)

@@ -43,6 +43,18 @@ DETAIL_SCHEMA = (
 SEEN_SET_SCHEMA = "set_key STRING, mid STRING"
 LABEL_SCHEMA = "mid STRING, is_bot BOOLEAN, holdout BOOLEAN"
 
+# The shop's own tables: the feeds of orders and of their lines, the buyers and the products.
+ORDER_SCHEMA = (
+    "o_orderkey BIGINT, o_custkey BIGINT, o_orderstatus STRING, o_orderdate TIMESTAMP_NTZ"
+)
+ORDER_LINE_SCHEMA = (
+    "l_orderkey BIGINT, l_partkey BIGINT, l_suppkey BIGINT, l_linenumber INT, l_quantity DOUBLE, "
+    "l_extendedprice DOUBLE, l_discount DOUBLE, l_tax DOUBLE, l_returnflag STRING, "
+    "l_linestatus STRING, l_shipdate TIMESTAMP_NTZ"
+)
+CUSTOMER_SCHEMA = "c_custkey BIGINT, c_mktsegment STRING"
+PRODUCT_SCHEMA = "p_partkey BIGINT, p_name STRING, p_brand STRING"
+
 DETAIL_COLUMNS = tuple(field.split()[0] for field in DETAIL_SCHEMA.split(","))
 DEVICE_DAY = ("log_date", "mid")
 MESSAGE_ID = ("topic_partition", "topic_offset")

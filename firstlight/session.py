@@ -3,8 +3,10 @@
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from firstlight.sources.files import Folder
@@ -20,10 +22,13 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Keeps the register of all devices off the heap.
+    # Keeps the seen devices off the heap, and saves only what a micro-batch changes.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Listing a few weeks of day folders is quicker than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
     # Every micro-batch builds its plans anew; these make that cheaper.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
@@ -101,3 +106,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def alongside(work: Callable[..., object], rows: DataFrame, *arguments: object) -> Iterator[None]:
+    """Run ``work(rows, *arguments)`` while a ``with`` block runs other Spark jobs."""
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        outcome = pool.submit(inheritable_thread_target(rows.sparkSession)(work), rows, *arguments)
+        yield
+        outcome.result()

@@ -1,28 +1,30 @@
 """The text archive: stamped messages, one per line, in files grouped by day."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firstlight.sources.files import Folder
+from firstlight.sources.store import Store, Table
 
+# The archive is the only table of its folder.
+ARCHIVE = Table("", "line_text STRING, log_date STRING", file_format="text")
 
-def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name`` and ``line_text`` of every line in the files below ``path``.
 
-    Of an archive that the collector's stream wrote, only the committed files are read.
-    """
-    from_stream = Folder(spark, path).exists("_spark_metadata")
-    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=not from_stream)
+def read_archive(spark: SparkSession, path: str) -> DataFrame:
+    """``file_name`` and ``line_text`` of every line in the files below ``path``."""
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
     return lines.select(
         F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line_text")
     )
 
 
-def restore_archive(lines: DataFrame, path: str) -> None:
-    """Write a table of archive lines back as text, in a folder per date in the file names.
+def restore_archive(lines: DataFrame, path: str, section: Column | None = None) -> None:
+    """Write a table of archive lines back as text, in a folder per ``section``.
 
-    A line feed inside a line becomes a carriage return, which means the same to JSON.
+    By default that is the date in the file names. A line feed inside a line becomes a carriage
+    return, which means the same to JSON.
     """
-    day = F.regexp_extract("file_name", r"[0-9]{4}-[0-9]{2}-[0-9]{2}", 0)
+    if section is None:
+        section = F.regexp_extract("file_name", r"[0-9]{4}-[0-9]{2}-[0-9]{2}", 0)
     text = F.replace("line_text", F.lit("\n"), F.lit("\r"))
-    lines.select(day.alias("log_date"), text).write.partitionBy("log_date").text(path)
+    archive = Store(lines.sparkSession, path)
+    archive.append(ARCHIVE, lines.select(text.alias("line_text"), section.alias("log_date")))

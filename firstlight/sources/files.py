@@ -12,13 +12,11 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._hadoop_path = self._java("org.apache.hadoop.fs.Path")
         self._fs = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def _child(self, name: str) -> Any:
-        return self._hadoop_path(f"{self.path}/{name}")
-
-    def exists(self, name: str) -> bool:
+    def exists(self, name: str = "") -> bool:
         """Whether the folder holds a file or folder of this name."""
         return self._fs.exists(self._child(name))
 
@@ -26,7 +24,26 @@ class Folder:
         """The names of everything directly inside the folder or a subfolder, if it exists."""
         if not self.exists(name):
             return []
-        return [status.getPath().getName() for status in self._fs.listStatus(self._child(name))]
+        # One string crosses from the JVM, rather than several calls for every file.
+        statuses = self._fs.listStatus(self._child(name))
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        listing = self._java("scala.runtime.ScalaRunTime").genericWrapArray(paths).mkString("\n")
+        return sorted(path.rpartition("/")[2] for path in listing.splitlines())
+
+    def size(self, name: str = "") -> int:
+        """The bytes of all files in and below the folder or a subfolder."""
+        return self._fs.getContentSummary(self._child(name)).getLength() if self.exists(name) else 0
+
+    def make(self, name: str = "") -> None:
+        """Create the folder or a subfolder, unless it exists."""
+        self._fs.mkdirs(self._child(name))
+
+    def move(self, name: str, new_name: str) -> None:
+        """Give a file or folder another place below this folder."""
+        target = self._child(new_name)
+        self._fs.mkdirs(target.getParent())
+        if not self._fs.rename(self._child(name), target):
+            raise OSError(f"could not move {self.path}/{name} to {new_name}")
 
     def remove(self, name: str = "") -> None:
         """Remove something that this run has made, with all that it holds."""
@@ -44,48 +61,17 @@ class Folder:
         """Create a JSON file that appears whole or not at all. False if the name is taken."""
         if self.exists(name):
             return False
-        draft = self._child(f"{name}.draft-{uuid.uuid4().hex}")
-        stream = self._fs.create(draft, False)
+        draft = f"{name}.draft-{uuid.uuid4().hex}"
+        stream = self._fs.create(self._child(draft), False)
         try:
             stream.write(json.dumps(content).encode())
         finally:
             stream.close()
-        published = not self.exists(name) and self._fs.rename(draft, self._child(name))
-        if not (published or self.exists(name)):
-            raise OSError(f"could not create {self.path}/{name}")
-        return published
-
-
-class NumberedFiles:
-    """JSON files numbered from 1 without gaps, a thousand to a subfolder for short listings."""
-
-    def __init__(self, folder: Folder) -> None:
-        self._folder = folder
-        self._seen = 0
+        self.move(draft, name)
+        return True
 
-    @staticmethod
-    def _name(number: int) -> str:
-        return f"{number // 1000:09d}/{number % 1000:03d}.json"
-
-    def latest(self) -> int:
-        """The greatest number so far, or 0. Old files need not exist any more."""
-        number = self._seen or self._latest_listed()
-        while self._folder.exists(self._name(number + 1)):
-            number += 1
-        self._seen = number
-        return number
-
-    def _latest_listed(self) -> int:
-        for thousand in sorted(filter(str.isdigit, self._folder.names_in()), reverse=True):
-            names = [name for name in self._folder.names_in(thousand) if name.endswith(".json")]
-            if names:
-                return int(thousand + max(names).removesuffix(".json"))
-        return 0
-
-    def read(self, number: int) -> Any:
-        """The content of one file."""
-        return self._folder.read_json(self._name(number))
+    def _child(self, name: str) -> Any:
+        return self._hadoop_path(f"{self.path}/{name}")
 
-    def publish(self, number: int, content: Any) -> bool:
-        """Create one file. False if another writer has taken the number."""
-        return self._folder.publish_json(self._name(number), content)
+    def _java(self, class_name: str) -> Any:
+        return getattr(self._jvm, class_name)

@@ -1,51 +1,34 @@
-"""Find the part of a stored table that one batch of new rows can affect.
+"""Find the part of a stored table that one batch of new rows can affect, and revise it.
 
-Jobs that must be exact in any reading order keep their state in tables, because a watermark
-would drop whatever is read too far out of order. A batch pays for the recent stretch of state
-that it touches, not for the history: days are pruned by folder, times by Parquet statistics and
-devices by a semi-join.
+Jobs that must be exact in any reading order cannot put their state behind a watermark, which would
+drop whatever is read too far out of order. Those that revise stretches of time keep it in tables.
+A batch pays for the stretch that it touches, not for the history: days are pruned by folder, times
+by file name and devices by a semi-join.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firstlight.functions import clock
-from firstlight.session import cached
-from firstlight.sources.store import Selection, Snapshot, Table, Transaction
+from firstlight.sources.store import FOREVER, REMOVED, Changes, Scope, Store, Table
 
-BROADCAST_HASHES = 1_000_000
 
+def with_keys_of(stored: DataFrame, batch: DataFrame, *keys: str) -> DataFrame:
+    """The ``stored`` rows whose ``keys`` occur in the batch. Spark picks the join by size."""
+    wanted = batch.select(F.struct(*keys).alias("_wanted")).distinct()
+    return stored.join(wanted, F.struct(*keys) == F.col("_wanted"), "left_semi")
 
-def keys_of(batch: DataFrame, batch_rows: int, *keys: str) -> Selection | None:
-    """A selection of at least the stored rows whose ``keys`` occur in the batch.
 
-    A small batch broadcasts its key hashes, eight bytes each, so that the rest of the state is
-    never shuffled. A larger one gets no selection.
-    """
-    if batch_rows > BROADCAST_HASHES:
-        return None
-    hashes = F.broadcast(batch.select(F.xxhash64(*keys).alias("_hash")))
-    return lambda stored: stored.join(hashes, F.xxhash64(*keys) == F.col("_hash"), "left_semi")
-
-
-def rows_by_day(batch: DataFrame) -> dict[str, int]:
-    """The batch's number of rows for each ``log_date``."""
-    return dict(batch.groupBy("log_date").count().collect())
-
-
-def stored_for_days(snapshot: Snapshot, table: Table, batch: DataFrame, *keys: str) -> DataFrame:
+def stored_for_days(store: Store, table: Table, batch: DataFrame, *keys: str) -> DataFrame:
     """The rows of ``table`` on the batch's own days, narrowed by ``keys``."""
-    days = rows_by_day(batch) if snapshot.parts_of(table) else {}
-    return snapshot.read(table, days, keys_of(batch, sum(days.values()), *keys))
+    return with_keys_of(store.read(table, Scope.of(batch, table).days), batch, *keys)
 
 
 @dataclass(frozen=True)
 class Extent:
-    """A batch's number of rows and the range of its times in milliseconds, both ends included."""
+    """A batch's number of rows and the range of its times, both ends included."""
 
     rows: int
     low: int
@@ -63,57 +46,70 @@ class Extent:
 
     def open_ended(self) -> "Extent":
         """The same extent without an end."""
-        return Extent(self.rows, self.low, 2**63 - 1)
+        return Extent(self.rows, self.low, FOREVER)
 
     def holds(self, time: str) -> Column:
         """Whether a time lies in the range."""
-        return F.col(time).between(self.low, self.high)
-
-    def stored(
-        self, snapshot: Snapshot, table: Table, time: str, only: Selection | None = None
-    ) -> DataFrame:
-        """The rows of ``table`` whose ``time`` is in the range. Its days must follow ``time``."""
-        days = None
-        if table.day_column:
+        return F.expr(time).between(self.low, self.high)
+
+    def stored(self, store: Store, table: Table) -> DataFrame:
+        """The rows of ``table`` whose time is in the range. Its days must follow its time."""
+        days = None if self.low <= self.high else []
+        if table.day_column and days is None:
             first, last = clock.date_at(self.low), clock.date_at(self.high)
-            days = [day for day in snapshot.days(table) if first <= day <= last]
-        return snapshot.read(table, days, only).where(self.holds(time))
+            days = [day for day in store.day_folders(table) if first <= day <= last]
+        return store.read(table, days, self.low).where(self.holds(table.time))
+
+
+def differences(table: Table, before: DataFrame, after: DataFrame) -> DataFrame:
+    """The rows that are new or changed ``after``, and as ``_removed`` those whose key is gone."""
+    row = F.struct(*table.columns)
+    old, new = F.col("old"), F.col("new")
+    olds = table.conform(before).select(*table.key, row.alias("old"))
+    news = table.conform(after).select(*table.key, row.alias("new"))
+    return (
+        olds.unionByName(news, allowMissingColumns=True)
+        .groupBy(*table.key)
+        .agg(F.max(old).alias("old"), F.max(new).alias("new"))
+        .where(~old.eqNullSafe(new))
+        .select(F.inline(F.array(F.coalesce(new, old))), new.isNull().alias(REMOVED))
+    )
+
+
+def revise(changes: Changes, table: Table, before: DataFrame, after: DataFrame) -> None:
+    """Put ``after`` in the place of the stored rows ``before``, touching only what differs."""
+    changes.merge(table, differences(table, before, after))
 
 
 def receipts_table(name: str) -> Table:
     """A table of the messages that a job has counted, by day of arrival."""
     schema = "feed STRING, log_id BIGINT, arrived BIGINT, arrival_date STRING"
-    return Table(name, schema, day_column="arrival_date")
+    return Table(name, schema, day_column="arrival_date", time="arrived")
 
 
-@contextmanager
-def first_deliveries(
-    batch: DataFrame, changes: Transaction, receipts: Table
-) -> Iterator[DataFrame]:
+def first_deliveries(batch: DataFrame, changes: Changes, receipts: Table) -> DataFrame:
     """The batch's messages (by ``feed`` and ``log_id``) that have no receipt yet, once each.
 
     Copies share their arrival time, so only receipts from the batch's own stretch of arrivals
     are read. While a feed is read in order, those are next to none.
     """
     messages = batch.withColumn("arrived", F.unix_millis("arrived_at")).drop("arrived_at")
-    known = Extent.of(messages, "arrived").stored(changes, receipts, "arrived")
-    with (
-        cached(messages.distinct().join(known, ["feed", "log_id"], "left_anti")) as fresh,
-        changes.appending(receipts, fresh.withColumn("arrival_date", clock.log_date("arrived"))),
-    ):
-        yield fresh
+    extent = Extent.of(messages, "arrived")
+    known = extent.stored(changes.store, receipts)
+    fresh = changes.cached(messages.distinct().join(known, ["feed", "log_id"], "left_anti"))
+    changes.append(
+        receipts, fresh.withColumn("arrival_date", clock.log_date("arrived")), extent.high
+    )
+    return fresh
 
 
-def add_counts(changes: Transaction, table: Table, stored: DataFrame, increases: DataFrame) -> None:
-    """Add ``increases`` to the counters of a keyed table, writing only the keys that they name."""
+def add_counts(changes: Changes, table: Table, increases: DataFrame) -> None:
+    """Add ``increases`` to the counters of a keyed table. A row that falls to all zeros goes."""
     counters = [name for name in table.columns if name not in table.key]
-    totals = (
-        increases.withColumn("_increased", F.lit(True))
-        .unionByName(stored, allowMissingColumns=True)
-        .groupBy(*table.key)
-        .agg(
-            *(F.zeroifnull(F.sum(name)).alias(name) for name in counters),
-            F.bool_or("_increased").alias("_increased"),
-        )
-    )
-    changes.append(table, totals.where("_increased"))
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in counters]
+    increases = changes.cached(increases.groupBy(*table.key).agg(*sums))
+    scope = Scope.of(increases, table)
+    stored = with_keys_of(changes.store.read(table, scope.days, scope.since), increases, *table.key)
+    totals = increases.unionByName(stored).groupBy(*table.key).agg(*sums)
+    is_zero = F.forall(F.array(*counters), lambda total: total == 0)
+    changes.merge(table, changes.cached(totals.withColumn(REMOVED, is_zero)), scope)

@@ -1,4 +1,10 @@
-"""Raw requests as a stream, from the files that the web servers drop into a folder."""
+"""Raw requests as a stream, from the files that the web servers drop into a folder.
+
+``parquet`` files have the columns of a request. In the two text formats a line is a request: the
+time of receipt in epoch milliseconds, a tab, and the client's message. ``text`` has the message as
+it is, and ``access-log`` the posted form, whose field ``logString`` holds it. A line without a
+time counts as received when its file was last written.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,24 +13,51 @@ from firstlight.schemas import REQUEST_SCHEMA
 from firstlight.sources.addresses import split_options
 from firstlight.sources.topics import read_folder
 
-REQUEST_FORMATS = ("parquet", "text")
+REQUEST_FORMATS = ("parquet", "text", "access-log")
+
+_TIME = r"\A(-?[0-9]{1,14})\t"
+_FORM_FIELD = r"(?:\A|&)logString=([^&]*)"
+_COPIES_PER_BLOCK = 1 << 16
 
 
 def read_requests(spark: SparkSession, source: str, file_format: str = "parquet") -> DataFrame:
-    """Stream Parquet files of requests, or text files with one client message per line.
+    """Stream requests. Those from text have their ``line``, and their file as ``collector``.
 
-    A line is taken as received when its file was last written, and is numbered by a hash of its
-    file and text. Unlike the clock, both are the same when a batch is repeated after a crash.
+    They lack a ``request_id`` until each batch is passed through ``with_request_ids``.
     """
     if file_format not in REQUEST_FORMATS:
         raise ValueError(f"the format must be one of {REQUEST_FORMATS}, not {file_format!r}")
     if file_format == "parquet":
-        return read_folder(spark, source, REQUEST_SCHEMA)
+        return read_folder(spark, source, f"{REQUEST_SCHEMA}, line STRING")
+
+    own_time = F.timestamp_millis(F.regexp_extract("value", _TIME, 1).try_cast("bigint"))
+    body = F.regexp_replace("value", _TIME, "")
+    if file_format == "access-log":
+        body = F.try_url_decode(F.get(F.regexp_extract_all(body, F.lit(_FORM_FIELD)), 0))
     path, options = split_options(source)
-    return spark.readStream.options(**options).text(path).select(
-        F.xxhash64("_metadata.file_path", "value").alias("request_id"),
-        F.col("_metadata.file_modification_time").alias("received_at"),
-        F.col("_metadata.file_name").alias("collector"),
-        F.lit(None).cast("bigint").alias("client_time"),
-        F.col("value").alias("log_string"),
+    return spark.readStream.options(**options).text(path, recursiveFileLookup=True).select(
+        F.coalesce(own_time, "_metadata.file_modification_time").alias("received_at"),
+        F.col("_metadata.file_path").alias("collector"),
+        body.alias("log_string"),
+        F.col("value").alias("line"),
+    )
+
+
+def with_request_ids(batch: DataFrame) -> DataFrame:
+    """Number lines by a hash of their file, their text and which of its copies they are.
+
+    Equal lines thus get ids of their own, and the same files give the same ids however they are
+    split among tasks. A batch always holds whole files.
+    """
+    if "request_id" in batch.columns:
+        return batch
+    last = F.col("count") - 1
+    block = F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_PER_BLOCK)))
+    copy = F.explode(F.sequence("block", F.least(F.col("block") + _COPIES_PER_BLOCK - 1, last)))
+    return (
+        batch.groupBy(batch.columns)
+        .count()
+        .withColumn("block", block)
+        .withColumn("copy", copy)
+        .select(F.xxhash64("collector", "line", "copy").alias("request_id"), *batch.columns)
     )

@@ -1,317 +1,327 @@
-"""Output tables: Parquet folders by day, published together by one small commit file.
+"""Output tables: ordinary folders by day that hold exactly the table's rows.
 
-Jobs here write several tables per step and may be stopped at any moment. So data is only ever
-written to new folders, and a numbered JSON file lists the folders that count::
+    <root>/dau_detail/log_date=2024-02-19/....parquet
 
-    <root>/<table>/<write>/day=2024-02-19/part-....parquet
-    <root>/_commits/000000000/042.json
-
-A step that dies before its commit has changed nothing, and a step that has committed is
-recognised by the marks that it left. No file is ever deleted: ``released_folders`` lists what
-the tables no longer use, for the storage's own clean-up.
+Any SQL tool can read them in place. Rows are added as new files, and changed by rewriting just the
+files that hold them. A file's name says until when its rows reach, so a job that looks for recent
+rows opens recent files only. One application at a time may write to a store.
 """
 
+import time
 import uuid
-from collections import defaultdict
-from collections.abc import Callable, Collection, Iterable, Iterator
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from collections.abc import Collection, Iterable, Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from firstlight.session import new_work_folder
-from firstlight.sources.files import Folder, NumberedFiles
+from firstlight.session import cached, new_work_folder
+from firstlight.sources import swaps
+from firstlight.sources.files import Folder
 
-VERSION = "_version"
+FILE = "_file"
 REMOVED = "_removed"
-
-# A day's folders are merged whenever there are this many that were merged equally often.
-MERGE_FAN_IN = 32
-
-# A day that was written whole ranks so high that small appends are never merged into it.
-WHOLE_DAY_GENERATION = 10
+FOREVER = 2**63 - 1
 
 # A write may use this many tasks for one day even when a single file could hold its rows.
 WRITERS_PER_DAY = 16
 
-# Keeps some of a table's rows, and of each key either all or none.
-Selection = Callable[[DataFrame], DataFrame]
-
-
-class ConflictError(RuntimeError):
-    """Another writer changed the same days first. Nothing was committed; run the step again."""
+_NULL_LABEL = "__HIVE_DEFAULT_PARTITION__"
+_HEX_LABEL = "0x"
 
 
 @dataclass(frozen=True)
 class Table:
     """A table's name and columns.
 
-    Rows are laid out by ``day_column`` if there is one. A table with a ``key`` is updated by
-    appending changes, and reading it gives each key's latest row; the key must fix the day.
+    Rows are laid out by ``day_column`` if there is one, and merged by ``key``. ``time`` is a SQL
+    expression for a number that grows as the table does. The key must fix both the day and that.
     """
 
     name: str
     schema: str
     day_column: str | None = "log_date"
     key: tuple[str, ...] = ()
+    time: str | None = None
+    file_format: str = "parquet"
 
     @cached_property
-    def file_schema(self) -> StructType:
-        """The columns, the version that wrote the row and whether it removes its key."""
-        return StructType.fromDDL(f"{self.schema}, {VERSION} BIGINT, {REMOVED} BOOLEAN")
+    def fields(self) -> StructType:
+        """The columns with their types."""
+        return StructType.fromDDL(self.schema)
 
     @property
     def columns(self) -> list[str]:
         """The column names in order."""
-        return self.file_schema.names[:-2]
+        return self.fields.names
+
+    def conform(self, rows: DataFrame, *extras: str) -> DataFrame:
+        """The table's columns of ``rows``, in its types, and some ``extras``."""
+        casts = (f"CAST({f.name} AS {f.dataType.simpleString()}) {f.name}" for f in self.fields)
+        return rows.selectExpr(*casts, *extras)
 
 
-class Part(NamedTuple):
-    """One folder of a table, the version that wrote it and how often its rows were merged."""
+class DataFile(NamedTuple):
+    """A file of a table, with its path below the store's root."""
 
-    table: str
     day: str | None
     path: str
-    version: int
-    generation: int
-
-
-@dataclass
-class Snapshot:
-    """The tables as one commit left them. Later commits never change what it reads."""
-
-    spark: SparkSession
-    root: Folder
-    version: int
-    parts: set[Part]
-    marks: dict[str, int]
-
-    def days(self, table: Table) -> list[str]:
-        """The days for which ``table`` has rows, in order."""
-        return sorted({part.day for part in self.parts_of(table)} - {None})
-
-    def parts_of(self, table: Table, days: Collection[str] | None = None) -> list[Part]:
-        """The folders of ``table``, or of some of its days."""
-        wanted = None if days is None else set(days)
-        return [
-            part
-            for part in sorted(self.parts, key=lambda part: part.path)
-            if part.table == table.name and (wanted is None or part.day in wanted)
-        ]
-
-    def scan(self, table: Table, parts: Collection[Part]) -> DataFrame:
-        """The rows in ``parts`` as they were written."""
-        if not parts:
-            no_row = F.array(F.lit(None).cast(table.file_schema))
-            return self.spark.range(1).select(F.inline(no_row)).limit(0)
-        paths = [f"{self.root.path}/{part.path}" for part in parts]
-        return self.spark.read.schema(table.file_schema).parquet(*paths)
-
-    def read(
-        self, table: Table, days: Collection[str] | None = None, only: Selection | None = None
-    ) -> DataFrame:
-        """The current rows of ``table``.
-
-        With ``days``, no other day's folder is even listed. ``only`` applies before any shuffle.
-        """
-        rows = self.scan(table, self.parts_of(table, days))
-        if only:
-            rows = only(rows)
-        if table.key:
-            rows = _latest_changes(table, rows).where(~F.col(REMOVED))
-        return rows.drop(VERSION, REMOVED)
-
-    def create_views(self, tables: Iterable[Table]) -> None:
-        """Make ``tables`` known to ``spark.sql`` under their names."""
-        for table in tables:
-            self.read(table).createOrReplaceTempView(table.name)
+    until: int
 
+    @property
+    def name(self) -> str:
+        """The name without the folders."""
+        return self.path.rpartition("/")[2]
 
-class Transaction(Snapshot):
-    """Changes that become visible together. It reads its own writes."""
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` and return them as written.
+class Scope(NamedTuple):
+    """How many rows there are, on which days, and the range of their times, if they have any."""
 
-        In a table with a key they replace the rows of the same key, or remove them where a
-        ``_removed`` column is true. One transaction may change a key once.
-        """
-        self._merge_full_generations(table)
-        parts = self._write(table, self._stamped(rows), writers=WRITERS_PER_DAY)
-        return self.scan(table, parts).drop(VERSION)
+    rows: int
+    days: list[str | None]
+    since: int | None
+    until: int | None
 
-    @contextmanager
-    def appending(self, table: Table, rows: DataFrame) -> Iterator[None]:
-        """Append ``rows`` while a ``with`` block works on other tables."""
-        with ThreadPoolExecutor(max_workers=1) as pool:
-            write = pool.submit(inheritable_thread_target(self.spark)(self.append), table, rows)
-            yield
-            write.result()
-
-    def revise(self, table: Table, before: DataFrame, after: DataFrame) -> DataFrame:
-        """Put ``after`` in the place of the stored rows ``before``, writing only what differs."""
-        row = F.struct(*table.columns)
-        old, new = F.col("old"), F.col("new")
-        changes = (
-            before.select(*table.key, row.alias("old"))
-            .unionByName(after.select(*table.key, row.alias("new")), allowMissingColumns=True)
-            .groupBy(*table.key)
-            .agg(F.max(old).alias("old"), F.max(new).alias("new"))
-            .where(~old.eqNullSafe(new))
-            .select(F.inline(F.array(F.coalesce(new, old))), new.isNull().alias(REMOVED))
-        )
-        return self.append(table, changes)
-
-    def replace_days(self, table: Table, rows: DataFrame, writers: int = WRITERS_PER_DAY) -> None:
-        """Make ``rows`` the whole content of every day in which they fall."""
-        earlier = self.parts_of(table)
-        parts = self._write(table, self._stamped(rows), WHOLE_DAY_GENERATION, writers)
-        days = {part.day for part in parts}
-        self.parts -= {part for part in earlier if part.day in days}
-
-    def drop_days(self, table: Table, days: Collection[str]) -> None:
-        """Remove all rows of ``days``."""
-        self.parts -= set(self.parts_of(table, days))
-
-    def merge_parts(self, table: Table, parts: Collection[Part]) -> None:
-        """Rewrite ``parts`` as one folder per day. What readers see stays the same."""
-        rows = _latest_changes(table, self.scan(table, parts))
-        # A removal has to be remembered only while another folder may hold the removed row.
-        if len(parts) == len(self.parts_of(table, {part.day for part in parts})):
-            rows = rows.where(~F.col(REMOVED))
-        self._write(table, rows, generation=max(part.generation for part in parts) + 1)
-        self.parts -= set(parts)
-
-    def _merge_full_generations(self, table: Table) -> None:
-        """However often a stream writes, a day keeps few folders and a row is rewritten rarely."""
-        generations = defaultdict(list)
-        for part in self.parts_of(table):
-            generations[part.day, part.generation].append(part)
-        for parts in generations.values():
-            if len(parts) >= MERGE_FAN_IN:
-                self.merge_parts(table, parts)
-
-    def _stamped(self, rows: DataFrame) -> DataFrame:
-        removed = F.col(REMOVED) if REMOVED in rows.columns else F.lit(False)
-        return rows.withColumns({VERSION: F.lit(self.version), REMOVED: removed})
-
-    def _write(
-        self, table: Table, rows: DataFrame, generation: int = 0, writers: int = 1
-    ) -> set[Part]:
-        path = f"{table.name}/{self.version:012d}-{uuid.uuid4().hex[:12]}"
-        rows = rows.selectExpr(
-            *(f"CAST({f.name} AS {f.dataType.simpleString()})" for f in table.file_schema)
-        )
-        # Rebalancing splits a large day over many tasks and gathers a small one into one file.
-        if table.day_column is None:
-            rows.hint("rebalance").write.parquet(f"{self.root.path}/{path}")
-            folders = {None: path}
-        else:
-            placement = {
-                "day": _folder_label(F.col(table.day_column)),
-                "_writer": F.spark_partition_id() % writers,
-            }
-            laid_out = rows.withColumns(placement).hint("rebalance", *placement).drop("_writer")
-            laid_out.write.partitionBy("day").parquet(f"{self.root.path}/{path}")
-            names = [name for name in self.root.names_in(path) if name.startswith("day=")]
-            folders = {_day_of_folder(name): f"{path}/{name}" for name in names}
-        parts = {Part(table.name, *folder, self.version, generation) for folder in folders.items()}
-        self.parts |= parts
-        return parts
+    @classmethod
+    def of(cls, rows: DataFrame, table: Table, since: str = "", until: str = "") -> "Scope":
+        """Measure ``rows`` by the table's time, or by other expressions for its two ends."""
+        day = F.struct(F.expr(table.day_column or "STRING(NULL)"))
+        low, high = (F.expr(end or table.time or "BIGINT(NULL)") for end in (since, until))
+        summary = rows.agg(F.count("*"), F.collect_set(day), F.min(low), F.max(high))
+        count, days, *ends = summary.first()
+        return cls(count, [day for (day,) in days], *ends)
 
 
 class Store:
-    """A folder of tables that are committed together."""
+    """A folder of tables."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = Folder(spark, root)
-        self._commits = NumberedFiles(Folder(spark, f"{self.root.path}/_commits"))
 
     @classmethod
     def in_work_folder(cls, spark: SparkSession, purpose: str) -> "Store":
         """A new, empty store in the cluster's shared folder."""
         return cls(spark, new_work_folder(spark, purpose))
 
-    def snapshot(self) -> Snapshot:
-        """The tables as of the latest commit."""
-        version = self._commits.latest()
-        commit = self._commits.read(version) if version else {"parts": [], "marks": {}}
-        parts = {Part(*part) for part in commit["parts"]}
-        return Snapshot(self.spark, self.root, version, parts, commit["marks"])
+    def folder_of(self, table: Table) -> str:
+        """The path of a table's folder, which is made if it does not exist."""
+        self.root.make(table.name)
+        return f"{self.root.path}/{table.name}"
+
+    def days(self, table: Table) -> list[str]:
+        """The days for which ``table`` has rows, in order."""
+        return sorted({file.day for file in self.files(table)} - {None})
+
+    def day_folders(self, table: Table) -> dict[str | None, str]:
+        """The path below the root of each day's folder. That of a dropped day stays, empty."""
+        if table.day_column is None:
+            return {None: table.name} if self.root.exists(table.name) else {}
+        prefix = f"{table.day_column}="
+        names = (name for name in self.root.names_in(table.name) if name.startswith(prefix))
+        return {_day_of(name.removeprefix(prefix)): f"{table.name}/{name}" for name in names}
+
+    def files(
+        self, table: Table, days: Collection[str | None] | None = None, since: int | None = None
+    ) -> list[DataFile]:
+        """The files of ``table``, or those of some ``days`` that reach at least to ``since``."""
+        found = (
+            DataFile(day, f"{folder}/{name}", _reach_of(name))
+            for day, folder in self.day_folders(table).items()
+            if days is None or day in days
+            for name in self.root.names_in(folder)
+            if not name.startswith(("_", "."))
+        )
+        return [file for file in found if since is None or file.until >= since]
 
-    def read(self, table: Table, days: Collection[str] | None = None) -> DataFrame:
-        """The current rows of ``table``, or of some of its days."""
-        return self.snapshot().read(table, days)
+    def scan(self, table: Table, files: Iterable[DataFile]) -> DataFrame:
+        """The rows of some files, each with the name of its file in ``_file``."""
+        return self._load(table, [file.path for file in files])
+
+    def read(
+        self, table: Table, days: Collection[str | None] | None = None, since: int | None = None
+    ) -> DataFrame:
+        """The rows of the same files. Use them before the table is next rewritten."""
+        if since is not None:
+            return self.scan(table, self.files(table, days, since)).drop(FILE)
+        folders = self.day_folders(table).items()
+        paths = [path for day, path in folders if days is None or day in days]
+        return self._load(table, paths).drop(FILE)
+
+    def create_views(self, tables: Iterable[Table]) -> None:
+        """Make ``tables`` known to ``spark.sql`` under their names."""
+        for table in tables:
+            self.read(table).createOrReplaceTempView(table.name)
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add ``rows`` in a transaction of their own."""
-        with self.transaction() as changes:
+        """Add ``rows`` in a step of their own."""
+        with self.step() as changes:
             changes.append(table, rows)
 
     @contextmanager
-    def transaction(self, only_tidies: bool = False) -> Iterator[Transaction]:
-        """Commit the changes made in a ``with`` block, or none of them if it raises.
+    def step(self, purpose: str = "part") -> Iterator["Changes"]:
+        """Put the changes of a ``with`` block in place when it ends, or none if it raises.
 
-        The commit is refused if another writer changed one of the same days meanwhile. A step
-        that ``only_tidies`` existing folders is not disturbed by rows added beside them.
+        Until then the tables read as they did before. New files are named after the ``purpose``.
         """
-        base = self.snapshot()
-        changes = Transaction(
-            self.spark, self.root, base.version + 1, set(base.parts), dict(base.marks)
-        )
-        yield changes
-        if (changes.parts, changes.marks) != (base.parts, base.marks):
-            self._commit(base, changes, only_tidies)
-
-    def released_folders(self, since_version: int = 0) -> list[str]:
-        """The folders given up by the commits after ``since_version``."""
-        return [
-            f"{self.root.path}/{path}"
-            for version in range(since_version + 1, self._commits.latest() + 1)
-            for path in self._commits.read(version)["released"]
-        ]
-
-    def _commit(self, base: Snapshot, changes: Transaction, only_tidies: bool) -> None:
-        """Publish ``changes`` on top of whatever other writers did to other days meanwhile."""
-        released, added = base.parts - changes.parts, changes.parts - base.parts
-        touched = {(part.table, part.day) for part in released | added}
-        latest = base
-        while not self._commits.publish(
-            latest.version + 1,
-            {
-                "parts": sorted((latest.parts - released) | added, key=lambda part: part.path),
-                "released": sorted(part.path for part in released),
-                "marks": latest.marks | dict(changes.marks.items() - base.marks.items()),
-            },
-        ):
-            latest = self.snapshot()
-            foreign = base.parts - latest.parts if only_tidies else base.parts ^ latest.parts
-            clashes = touched & {(part.table, part.day) for part in foreign}
-            if clashes:
-                raise ConflictError(f"changed by another writer: {sorted(clashes, key=str)}")
-
-
-def _latest_changes(table: Table, rows: DataFrame) -> DataFrame:
-    if not table.key:
-        return rows
-    age = F.row_number().over(Window.partitionBy(*table.key).orderBy(F.desc(VERSION)))
-    return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
-
-
-def _folder_label(day: Column) -> Column:
-    """A date as it is; any other text in hexadecimal, so that it is safe in a path."""
-    return F.when(day.rlike(r"\A[0-9-]+\z"), day).otherwise(F.concat(F.lit("x"), F.hex(day)))
-
-
-def _day_of_folder(name: str) -> str | None:
-    label = name.removeprefix("day=")
-    if label == "__HIVE_DEFAULT_PARTITION__":
-        return None
-    return bytes.fromhex(label[1:]).decode() if label.startswith("x") else label
+        swaps.finish_interrupted_swaps(self.root)
+        changes = Changes(self, purpose)
+        try:
+            with changes.caches:
+                yield changes
+        except BaseException:
+            self.root.remove(changes.draft)
+            raise
+        swaps.swap(self.root, changes.draft, changes.arrivals, changes.leavers)
+
+    def _load(self, table: Table, paths: list[str]) -> DataFrame:
+        if not paths:
+            no_row = F.array(F.lit(None).cast(table.fields))
+            return self.spark.range(1).select(F.inline(no_row), F.lit("").alias(FILE)).limit(0)
+        reader = self.spark.read.format(table.file_format).schema(table.fields)
+        reader = reader.options(basePath=f"{self.root.path}/{table.name}", lineSep="\n")
+        rows = reader.load([f"{self.root.path}/{path}" for path in paths])
+        rows = rows.select(*table.columns, F.col("_metadata.file_name").alias(FILE))
+        if table.day_column is None:
+            return rows
+        label = F.col(table.day_column)
+        spelled_out = F.unhex(F.substr(label, F.lit(len(_HEX_LABEL) + 1))).cast("string")
+        day = F.when(label.startswith(_HEX_LABEL), spelled_out).otherwise(label)
+        return rows.withColumn(table.day_column, day)
+
+
+class Changes:
+    """The files that one step adds to the tables of its ``store``, and those that it takes out."""
+
+    def __init__(self, store: Store, purpose: str) -> None:
+        self.store = store
+        self.draft = swaps.new_draft()
+        self.arrivals: dict[str, str] = {}
+        self.leavers: set[str] = set()
+        self.caches = ExitStack()
+        self._purpose = purpose
+
+    def cached(self, rows: DataFrame) -> DataFrame:
+        """Keep ``rows`` cached until the step ends."""
+        return rows if rows.is_cached else self.caches.enter_context(cached(rows))
+
+    def append(
+        self,
+        table: Table,
+        rows: DataFrame,
+        until: int | None = None,
+        writers: int = WRITERS_PER_DAY,
+    ) -> None:
+        """Add ``rows``. ``until`` bounds the table's time, or else is the time of writing."""
+        if until is None and table.time:
+            rows = self.cached(rows)
+            until = Scope.of(rows, table).until
+        self._write(table, _laid_out(table, rows, until, writers))
+
+    def merge(self, table: Table, rows: DataFrame, scope: Scope | None = None) -> DataFrame:
+        """Add ``rows`` in the place of stored ones with their keys, and return the displaced.
+
+        A row whose ``_removed`` column is true only displaces. Keys are looked for in the files of
+        the ``scope``, by default that of the rows. A step may merge into each table once.
+        """
+        if scope is None:
+            rows = self.cached(rows)
+            scope = Scope.of(rows, table)
+        if not scope.rows:
+            return self.store.read(table, days=[])
+        keys = table.conform(rows).select(F.struct(*table.key).alias("_key"))
+        same_key = F.struct(*table.key) == F.col("_key")
+        candidates = self.store.files(table, scope.days, scope.since)
+        if candidates:
+            hits = self.store.scan(table, candidates).join(keys, same_key, "left_semi")
+            candidates = files_of(hits, candidates)
+        stored = self.store.scan(table, candidates)
+        self.rewrite(table, candidates, stored.join(keys, same_key, "left_anti"))
+        current = rows.where(~F.col(REMOVED)) if REMOVED in rows.columns else rows
+        self.append(table, current, scope.until)
+        return stored.join(keys, same_key, "left_semi").drop(FILE)
+
+    def rewrite(self, table: Table, files: Collection[DataFile], kept: DataFrame) -> None:
+        """Leave of some scanned ``files`` only the ``kept`` rows, in files that reach as far."""
+        if files:
+            reach = F.regexp_extract(FILE, r"\A[a-z]+_(-?[0-9]+)_", 1).try_cast("bigint")
+            reaching = kept.withColumn("_until", F.coalesce(reach, F.lit(FOREVER)))
+            self._write(table, table.conform(reaching, "_until"))
+            self.drop(files)
+
+    def replace_days(
+        self,
+        table: Table,
+        days: Collection[str | None],
+        rows: DataFrame,
+        writers: int = WRITERS_PER_DAY,
+    ) -> None:
+        """Make ``rows`` the whole content of ``days``."""
+        files = self.store.files(table, days)
+        until = None if table.time else max([_now(), *(file.until for file in files)])
+        self.append(table, rows, until, writers)
+        self.drop(files)
+
+    def drop(self, files: Iterable[DataFile]) -> None:
+        """Take files out of their tables."""
+        self.leavers.update(file.path for file in files)
+
+    def _write(self, table: Table, rows: DataFrame) -> None:
+        root, write = self.store.root, f"{self.draft}/{uuid.uuid4().hex[:12]}"
+        label = _label_of(F.col(table.day_column)) if table.day_column else F.lit("")
+        content = (name for name in table.columns if name != table.day_column)
+        placed = rows.select(*content, F.concat_ws("_", "_until", label).alias("placed"))
+        placed.write.partitionBy("placed").save(f"{root.path}/{write}", table.file_format)
+        for folder in root.names_in(write):
+            if folder.startswith("placed="):
+                until, _, label = folder.removeprefix("placed=").partition("_")
+                home = f"{table.name}/{table.day_column}={label}" if label else table.name
+                for name in root.names_in(f"{write}/{folder}"):
+                    stem = f"{self._purpose}_{until}_{swaps.RUN}_{uuid.uuid4().hex[:16]}"
+                    suffix = name.rpartition(".")[2]
+                    self.arrivals[f"{write}/{folder}/{name}"] = f"{home}/{stem}.{suffix}"
+
+
+def files_of(scanned: DataFrame, files: Iterable[DataFile]) -> list[DataFile]:
+    """Those of ``files`` from which any of the ``scanned`` rows come."""
+    names = {name for (name,) in scanned.select(FILE).distinct().collect()}
+    return [file for file in files if file.name in names]
+
+
+def _laid_out(table: Table, rows: DataFrame, until: int | None, writers: int) -> DataFrame:
+    """Rebalancing splits a large day over many tasks and gathers a small one into one file."""
+    rows = table.conform(rows)
+    if table.day_column is None:
+        rows = rows.hint("rebalance")
+    else:
+        rows = rows.withColumn("_writer", F.spark_partition_id() % writers)
+        rows = rows.hint("rebalance", table.day_column, "_writer")
+    return rows.withColumn("_until", F.lit(_now() if until is None else until))
+
+
+def _now() -> int:
+    return time.time_ns() // 1_000_000
+
+
+def _reach_of(name: str) -> int:
+    """A file that some other program wrote may hold any rows."""
+    parts = name.split("_")
+    return int(parts[1]) if len(parts) == 4 and parts[1].lstrip("-").isdigit() else FOREVER
+
+
+def _label_of(day: Column) -> Column:
+    """Plain text as it is; any other in hexadecimal, so that it is safe in a path."""
+    is_plain = day.rlike(r"\A[\w./:-]+\z") & ~day.startswith(_HEX_LABEL)
+    label = F.when(is_plain, day).otherwise(F.concat(F.lit(_HEX_LABEL), F.hex(day)))
+    return F.coalesce(label, F.lit(_NULL_LABEL))
+
+
+def _day_of(label: str) -> str | None:
+    if label.startswith(_HEX_LABEL):
+        return bytes.fromhex(label.removeprefix(_HEX_LABEL)).decode()
+    return None if label == _NULL_LABEL else unquote(label)

@@ -13,6 +13,10 @@ INPUT_SCHEMAS = {
     "dau_history": schemas.DETAIL_SCHEMA,
     "seen_sets": schemas.SEEN_SET_SCHEMA,
     "device_labels": schemas.LABEL_SCHEMA,
+    "orders": schemas.ORDER_SCHEMA,
+    "lineitem": schemas.ORDER_LINE_SCHEMA,
+    "customer": schemas.CUSTOMER_SCHEMA,
+    "part": schemas.PRODUCT_SCHEMA,
 }
 
 

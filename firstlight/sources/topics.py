@@ -5,6 +5,7 @@ of those columns. Kafka needs the ``spark-sql-kafka`` package on the class path.
 Spark's reader options after the name, as in ``inbox?maxBytesPerTrigger=200g``.
 """
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ STARTING_POSITIONS = ("latest", "earliest")
 # A busy Kafka partition is read by several tasks of at most this many messages.
 MESSAGES_PER_TASK = 200_000
 
-_POSITION_FILE = "joined-after.json"
+_POSITION_FILE = "backlog.json"
 
 
 def read_topic(
@@ -37,30 +38,35 @@ def read_topic(
         reader = spark.readStream.format("kafka").options(**kafka_options(source, starting))
         return from_kafka_records(reader.load())
     stream = read_folder(spark, source, MESSAGE_SCHEMA)
-    joined_after = _joining_position(spark, source, checkpoint, starting)
-    if joined_after is None:
+    backlog = _backlog(spark, source, checkpoint, starting)
+    if backlog is None:
         return stream
-    return stream.where(F.col("arrived_at") > F.timestamp_micros(F.lit(joined_after)))
+    with_files = stream.select("*", "_metadata.file_path")
+    return with_files.join(backlog, "file_path", "left_anti").drop("file_path")
 
 
 def read_folder(spark: SparkSession, source: str, schema: str) -> DataFrame:
-    """Stream the Parquet files that appear in a folder."""
+    """Stream the Parquet files that appear in or below a folder."""
     path, options = split_options(source)
-    return spark.readStream.schema(schema).options(**options).parquet(path)
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    return reader.options(**options).parquet(path)
 
 
-def _joining_position(
-    spark: SparkSession, source: str, checkpoint: str, starting: str
-) -> int | None:
-    """The arrival time of the last message of the backlog, in microseconds, fixed at first use."""
+def _backlog(spark: SparkSession, source: str, checkpoint: str, starting: str) -> DataFrame | None:
+    """The files that a folder held when a consumer first joined it at its end.
+
+    Any file that comes later is read, whatever the times and offsets of its messages.
+    """
     saved = Folder(spark, checkpoint)
     if not saved.exists(_POSITION_FILE):
-        position = None
-        if starting == "latest":
-            backlog = spark.read.schema(MESSAGE_SCHEMA).parquet(split_options(source)[0])
-            position = backlog.agg(F.max(F.unix_micros("arrived_at"))).first()[0]
-        saved.publish_json(_POSITION_FILE, position)
-    return saved.read_json(_POSITION_FILE)
+        name = f"backlog-{uuid.uuid4().hex}" if starting == "latest" else None
+        if name:
+            reader = spark.read.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", True)
+            files = reader.parquet(split_options(source)[0]).select("_metadata.file_path")
+            files.distinct().write.parquet(f"{saved.path}/{name}")
+        saved.publish_json(_POSITION_FILE, name)
+    name = saved.read_json(_POSITION_FILE)
+    return spark.read.schema("file_path STRING").parquet(f"{saved.path}/{name}") if name else None
 
 
 def kafka_options(source: str, starting: str) -> dict[str, str]:

@@ -19,4 +19,9 @@ def stated_queries() -> list[str]:
 def statement(query: str) -> str:
     """One self-contained statement over views named like the input tables."""
     (path,) = _PACKAGE.rglob(f"{query}.sql")
-    return f"{_INPUTS.read_text()}SELECT * FROM (\n{path.read_text()})"
+    return with_inputs(path.read_text())
+
+
+def with_inputs(select: str) -> str:
+    """A query with the common table expressions in front of it."""
+    return f"{_INPUTS.read_text()}SELECT * FROM (\n{select})"

@@ -1,61 +1,57 @@
 """Daily-active recording on the typed launch feed: with a lateness limit, and with live counts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from firstlight.functions import clock
-from firstlight.operators.dedup import dated_launches, first_unseen
-from firstlight.operators.logs import EVENT_ORDER
-from firstlight.outputs import DETAIL
+from firstlight.operators.dedup import dated_launches
+from firstlight.operators.logs import ARRIVAL_ORDER
+from firstlight.outputs import ARRIVAL_MS, DETAIL
 from firstlight.schemas import DEVICE_DAY, LAUNCH_SCHEMA
-from firstlight.sources.lookups import add_counts, rows_by_day, stored_for_days
-from firstlight.sources.store import Snapshot, Table, Transaction
+from firstlight.sources.lookups import add_counts
+from firstlight.sources.store import Changes, Store, Table
 from firstlight.sources.tables import read_table
+from firstlight.streaming.firsts import Firsts, RecentFirsts, with_input
 from firstlight.streaming.job import Job
 from firstlight.streaming.replay import Replay
 
-LATE_LAUNCHES = Table("late_launches", f"{LAUNCH_SCHEMA}, log_date STRING", None, key=("log_id",))
+LATE_LAUNCHES = Table(
+    "late_launches", f"{LAUNCH_SCHEMA}, log_date STRING", None, key=("log_id",), time=ARRIVAL_MS
+)
 LIVE_COUNTS = Table(
     "live_counts",
     "log_date STRING, log_hour STRING, area STRING, devices BIGINT",
-    day_column=None,
     key=("log_date", "log_hour", "area"),
 )
 
 
-def _in_batches(launches: DataFrame, job: Job, time_zone: str) -> DataFrame:
-    batch_start = clock.batch_start(job.pace.interval_seconds)
-    return dated_launches(launches, time_zone).withColumn("batch_start", batch_start)
-
-
-def _record(launches: DataFrame, changes: Transaction) -> DataFrame:
-    """Add each unseen device's first launch to the detail table, and return those rows."""
-    stored = stored_for_days(changes, DETAIL, launches, *DEVICE_DAY)
-    return changes.append(DETAIL, first_unseen(launches, stored, ["batch_start", *EVENT_ORDER]))
-
-
 def start_late_limit(
     launches: DataFrame, job: Job, time_zone: str = clock.UTC, max_days_late: int = 1
 ) -> StreamingQuery:
     """Record devices, but set aside launches that arrive over ``max_days_late`` after their day.
 
-    Older days of the detail table are then never read again, and may be expired.
+    The state store forgets the days that can no longer get a launch, and they may be expired.
     """
     arrival_day = clock.day_number(F.unix_millis("arrived_at"), time_zone)
-    days_late = arrival_day - clock.day_number("ts", time_zone)
+    too_late = arrival_day - clock.day_number("ts", time_zone) > max_days_late
+    firsts = RecentFirsts(
+        DETAIL, DEVICE_DAY, ARRIVAL_ORDER, period=_midnight, memory=f"{max_days_late + 2} days"
+    )
 
-    def step(batch: DataFrame, changes: Transaction) -> None:
-        with changes.appending(LATE_LAUNCHES, batch.where(days_late > max_days_late).distinct()):
-            _record(batch.where(days_late <= max_days_late), changes)
+    def step(batch: DataFrame, changes: Changes) -> None:
+        firsts.save(batch.where(~too_late.eqNullSafe(True)), changes)
+        changes.merge(LATE_LAUNCHES, batch.where(too_late).select(LATE_LAUNCHES.columns).distinct())
 
-    return job.start(_in_batches(launches, job, time_zone), step)
+    dated = _in_batches(launches, job, time_zone)
+    stream = with_input(firsts.follow(dated.where(~too_late), job), dated.where(too_late))
+    return job.start_on_feed("late-limit", launches, stream, step)
 
 
-def lateness_losses(tables: Snapshot) -> DataFrame:
+def lateness_losses(store: Store) -> DataFrame:
     """Per day: devices recorded, launches set aside, and devices known only from those."""
-    recorded = tables.read(DETAIL).select(*DEVICE_DAY, F.lit(False).alias("late"))
-    late = tables.read(LATE_LAUNCHES).select(*DEVICE_DAY, F.lit(True).alias("late"))
+    recorded = store.read(DETAIL).select(*DEVICE_DAY, F.lit(False).alias("late"))
+    late = store.read(LATE_LAUNCHES).select(*DEVICE_DAY, F.lit(True).alias("late"))
     return (
         recorded.unionByName(late)
         .groupBy(*DEVICE_DAY)
@@ -74,26 +70,37 @@ def dau_stream_late_limit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per day: devices recorded, launches set aside, and devices lost that way.
     """
-    store = Replay(read_table(spark, data_dir, "startup_logs")).run(start_late_limit)
-    return lateness_losses(store.snapshot())
-
-
-def _count_batch(batch: DataFrame, changes: Transaction) -> None:
-    increases = _record(batch, changes).select(*LIVE_COUNTS.key, F.lit(1).alias("devices"))
-    stored = changes.read(LIVE_COUNTS).where(F.col("log_date").isin(list(rows_by_day(increases))))
-    add_counts(changes, LIVE_COUNTS, stored, increases)
+    return lateness_losses(
+        Replay(read_table(spark, data_dir, "startup_logs")).run(start_late_limit)
+    )
 
 
 def start_live_counts(launches: DataFrame, job: Job, time_zone: str = clock.UTC) -> StreamingQuery:
     """Keep devices per day, hour and area current.
 
-    Counts rise only by the rows that the same commit adds to the detail table, so input that is
-    handled twice never raises them.
+    Counts move only with the rows that the same step adds to the detail table or displaces from
+    it, so input that is handled twice never raises them.
     """
-    return job.start(_in_batches(launches, job, time_zone), _count_batch)
+    firsts = Firsts(DETAIL, DEVICE_DAY, ARRIVAL_ORDER)
+
+    def step(batch: DataFrame, changes: Changes) -> None:
+        update = firsts.save(batch, changes)
+        add_counts(changes, LIVE_COUNTS, update.as_counts(LIVE_COUNTS.key, "devices"))
+
+    dated = _in_batches(launches, job, time_zone).select(*DETAIL.columns, "batch_start", "log_id")
+    return job.start_on_feed("live-counts", launches, firsts.track(dated, job), step)
 
 
 def dau_live_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """A small dashboard table of active devices per day, hour and area, kept current live."""
     store = Replay(read_table(spark, data_dir, "startup_logs")).run(start_live_counts)
     return store.read(LIVE_COUNTS)
+
+
+def _in_batches(launches: DataFrame, job: Job, time_zone: str) -> DataFrame:
+    batch_start = clock.batch_start(job.pace.interval_seconds)
+    return dated_launches(launches, time_zone).withColumn("batch_start", batch_start)
+
+
+def _midnight() -> Column:
+    return F.unix_date(F.col("log_date").try_cast("date")).cast("bigint") * clock.DAY_MS

@@ -1,29 +1,42 @@
 """The collector: stamp raw requests, route them to a topic and archive them by day.
 
-Each request is parsed once and written to exactly one of the folders ``topic=startup``,
-``topic=event`` and ``topic=rejected``. The archive, and Kafka if wanted, are fed from those
-folders. Spark's file sink logs what it has committed, so a restart neither loses nor doubles.
+Each request is parsed once and written to exactly one of the folders ``startup``, ``event`` and
+``rejected``, all laid out by day. The first two are topics that any job can subscribe to. Requests
+that are already there are skipped, so neither a restart nor lost progress doubles one.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from firstlight.functions import clock
 from firstlight.operators.routing import route_requests
-from firstlight.schemas import EVENT, REJECTED, STARTUP
-from firstlight.sources.requests import read_requests
+from firstlight.outputs import ARRIVAL_MS
+from firstlight.schemas import EVENT, MESSAGE_SCHEMA, REJECTED, STARTUP
+from firstlight.session import alongside
+from firstlight.sources.archive import ARCHIVE
+from firstlight.sources.requests import read_requests, with_request_ids
+from firstlight.sources.store import Changes, Scope, Store, Table
 from firstlight.sources.tables import read_for_parsing
-from firstlight.sources.topics import read_folder, to_kafka_records
-from firstlight.streaming.job import Pace
+from firstlight.sources.topics import KAFKA_SCHEME, to_kafka_records
+from firstlight.streaming.firsts import read_time
+from firstlight.streaming.job import Job, Pace
 from firstlight.streaming.replay import Replay, split_by_arrival
 
-ROUTED_SCHEMA = (
-    "request_id BIGINT, ts BIGINT, log_date STRING, message STRING, rejected_text STRING, "
-    "topic STRING"
+# A folder topic has one partition. Its offsets are the request ids.
+TOPICS = {
+    name: Table(name, f"{MESSAGE_SCHEMA}, log_date STRING", time=ARRIVAL_MS)
+    for name in (STARTUP, EVENT)
+}
+REJECTED_REQUESTS = Table(
+    REJECTED,
+    "request_id BIGINT, ts BIGINT, log_date STRING, collector STRING, log_string STRING, "
+    "line STRING",
+    time="ts",
 )
 
 
@@ -48,54 +61,74 @@ class Collector:
         default_factory=lambda: {STARTUP: STARTUP, EVENT: EVENT}
     )
 
-    def start(self, spark: SparkSession) -> list[StreamingQuery]:
-        """Start all stages. When catching up, each finishes before the next one starts."""
-        queries = []
-        for writer in self._stages(spark):
-            queries.append(writer.start())
-            if self.pace.catch_up:
-                queries[-1].awaitTermination()
-        return queries
+    def start(self, spark: SparkSession) -> StreamingQuery:
+        """Start collecting. When catching up, wait for the end, so that consumers find it all."""
+        store = Store(spark, self.topics)
+        for table in TOPICS.values():
+            store.folder_of(table)
+        requests = read_requests(spark, self.source, self.source_format)
+        job = Job(store, self.checkpoint, self.pace)
+        query = job.start(requests.withColumn("read_at", read_time()), self._collect_batch)
+        if self.pace.catch_up:
+            query.awaitTermination()
+        return query
+
+    def address(self, topic: str) -> str:
+        """Where consumers subscribe to ``startup`` or ``event``: the brokers, if there are any."""
+        if self.kafka_servers:
+            return f"{KAFKA_SCHEME}{self.kafka_servers}/{self.kafka_topics[topic]}"
+        return f"{self.topics}/{topic}"
 
     def routed(self, spark: SparkSession) -> DataFrame:
         """Everything written so far, rejected requests with their original text included."""
-        return spark.read.schema(ROUTED_SCHEMA).parquet(self.topics)
-
-    def topic(self, spark: SparkSession, name: str) -> DataFrame:
-        """One of the written topics as a stream of messages."""
-        return (
-            read_folder(spark, self.topics, ROUTED_SCHEMA)
-            .where(F.col("topic") == name)
-            .select(
-                F.lit(0).cast("bigint").alias("topic_partition"),
-                F.col("request_id").alias("topic_offset"),
-                F.timestamp_millis("ts").alias("arrived_at"),
-                F.col("message").alias("payload"),
-            )
-        )
-
-    def _stages(self, spark: SparkSession) -> Iterator[DataStreamWriter]:
-        requests = read_requests(spark, self.source, self.source_format)
-        routed = route_requests(requests, self.time_zone, self.routing_rule).select(
-            "request_id",
-            "ts",
-            "log_date",
-            "message",
-            F.when(F.col("topic") == REJECTED, F.col("log_string")).alias("rejected_text"),
-            "topic",
-        )
-        writer = self.pace.writer(routed, f"{self.checkpoint}/topics")
-        yield writer.format("parquet").partitionBy("topic").option("path", self.topics)
-
-        accepted = read_folder(spark, self.topics, ROUTED_SCHEMA).where(F.col("topic") != REJECTED)
-        lines = accepted.select("log_date", "message")
-        writer = self.pace.writer(lines, f"{self.checkpoint}/archive")
-        yield writer.format("text").partitionBy("log_date").option("path", self.archive)
-
+        return _routed(Store(spark, self.topics))
+
+    def check_delivery(self, spark: SparkSession) -> None:
+        """Raise unless every accepted request is in exactly one topic and once in the archive."""
+        routed = self.routed(spark)
+        if twice := routed.groupBy("request_id", "ts").count().where("count > 1").first():
+            raise RuntimeError(f"request {twice.request_id} was routed {twice['count']} times")
+        sent = routed.where(F.col("topic") != REJECTED).select("message", F.lit(1).alias("sign"))
+        archived = Store(spark, self.archive).read(ARCHIVE).select("line_text", F.lit(-1))
+        balances = sent.union(archived).groupBy("message").agg(F.sum("sign").alias("balance"))
+        if odd := balances.where("balance <> 0").first():
+            raise RuntimeError(f"the topics and the archive disagree on {odd.message!r}")
+
+    def _collect_batch(self, batch: DataFrame, changes: Changes) -> None:
+        ts = F.unix_millis("received_at")
+        days = F.collect_set(clock.log_date(ts, self.time_zone))
+        summary = batch.agg(F.count("*"), days, F.min(ts), F.max(ts), F.max("read_at"))
+        *extent, read_at = summary.first()
+        scope = Scope(*extent)
+        if not scope.rows:
+            return
+        known = _routed(changes.store, scope.days, scope.since)
+        requests = with_request_ids(batch).withColumn("ts", ts)
+        fresh = requests.join(known, ["request_id", "ts"], "left_anti")
+        routed = changes.cached(route_requests(fresh, self.time_zone, self.routing_rule))
+        accepted = routed.where(F.col("topic") != REJECTED)
+
+        def publish(rows: DataFrame, table: Table) -> None:
+            changes.append(table, rows.where(F.col("topic") == table.name), scope.until)
+
+        messages = routed.withColumnsRenamed(
+            {"request_id": "topic_offset", "received_at": "arrived_at", "message": "payload"}
+        ).withColumn("topic_partition", F.lit(0))
+        with (
+            alongside(publish, messages, TOPICS[STARTUP]),
+            alongside(publish, messages, TOPICS[EVENT]),
+            alongside(publish, routed, REJECTED_REQUESTS),
+        ):
+            self._archive(accepted, scope.days, read_at)
         if self.kafka_servers:
-            records = to_kafka_records(accepted, self.kafka_topics)
-            writer = self.pace.writer(records, f"{self.checkpoint}/kafka")
-            yield writer.format("kafka").option("kafka.bootstrap.servers", self.kafka_servers)
+            writer = to_kafka_records(accepted, self.kafka_topics).write.format("kafka")
+            writer.option("kafka.bootstrap.servers", self.kafka_servers).save()
+
+    def _archive(self, accepted: DataFrame, days: Collection[str], read_at: int) -> None:
+        """Lines have no ids, so a repeated batch is known by its time in the names of its files."""
+        with Store(accepted.sparkSession, self.archive).step() as changes:
+            if all(file.until != read_at for file in changes.store.files(ARCHIVE, days)):
+                changes.append(ARCHIVE, accepted.withColumnRenamed("message", "line_text"), read_at)
 
 
 def collector_for(replay: Replay) -> Collector:
@@ -116,7 +149,24 @@ def collect_logs_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     replay = Replay(read_for_parsing(spark, data_dir, "log_requests"))
     collector = collector_for(replay)
-    for selection in split_by_arrival(replay.feeds, "received_at"):
-        replay.deliver(selection)
-        collector.start(spark)
-    return collector.routed(spark).select("request_id", "topic", "ts", "log_date", "message")
+    replay.run(lambda *_: collector.start(spark), split_by_arrival(replay.feeds, "received_at"))
+    return collector.routed(spark).drop("rejected_text")
+
+
+def _routed(
+    store: Store, days: Collection[str] | None = None, since: int | None = None
+) -> DataFrame:
+    no_text = F.lit(None).cast("string")
+    parts = [
+        store.read(table, days, since).select(
+            "topic_offset", F.lit(name), F.expr(ARRIVAL_MS), "log_date", "payload", no_text
+        )
+        for name, table in TOPICS.items()
+    ]
+    rejected = store.read(REJECTED_REQUESTS, days, since)
+    parts.append(
+        rejected.select("request_id", F.lit(REJECTED), "ts", "log_date", no_text, "log_string")
+    )
+    return reduce(DataFrame.union, parts).toDF(
+        "request_id", "topic", "ts", "log_date", "message", "rejected_text"
+    )

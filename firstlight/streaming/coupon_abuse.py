@@ -9,8 +9,8 @@ from firstlight.functions.fields import if_filled
 from firstlight.operators.logs import is_late, is_usable
 from firstlight.operators.skew import salted_join
 from firstlight.schemas import CLICK, COUPON
-from firstlight.sources.lookups import Extent, keys_of
-from firstlight.sources.store import Table, Transaction
+from firstlight.sources.lookups import Extent, revise, with_keys_of
+from firstlight.sources.store import Changes, Table
 from firstlight.sources.tables import read_table
 from firstlight.streaming.job import Job
 from firstlight.streaming.replay import Replay
@@ -26,11 +26,13 @@ ALERTS = Table(
     "mid STRING, window_start BIGINT, accounts BIGINT, coupons BIGINT, coupon_items BIGINT",
     day_column=None,
     key=("mid", "window_start"),
+    time="window_start",
 )
 # One row per coupon claim, and one without a ``claim`` per minute in which a device clicked.
 EVIDENCE = Table(
     "coupon_evidence",
     "mid STRING, minute BIGINT, claim BIGINT, uid STRING, itemid BIGINT, log_date STRING",
+    time="minute",
 )
 
 
@@ -46,7 +48,8 @@ def _evidence_in(events: DataFrame) -> DataFrame:
     )
 
 
-def _minutes_from(first: Column) -> Column:
+def minutes_from(first: Column) -> Column:
+    """A row for each minute of the window that begins at ``first``."""
     return F.explode(F.sequence(first, first + _WINDOW_REACH_MS, F.lit(clock.MINUTE_MS)))
 
 
@@ -62,7 +65,7 @@ def _suspect_windows(evidence: DataFrame) -> DataFrame:
         evidence.withColumns({"lowest": account, "highest": account, "browsed": F.isnull("claim")})
         .groupBy("mid", "minute")
         .agg(*summary)
-        .withColumn("window_start", _minutes_from(F.col("minute") - _WINDOW_REACH_MS))
+        .withColumn("window_start", minutes_from(F.col("minute") - _WINDOW_REACH_MS))
         .groupBy(*ALERTS.key)
         .agg(*summary)
         .where(~F.col("browsed") & (F.col("lowest") != F.col("highest")))
@@ -72,7 +75,7 @@ def _suspect_windows(evidence: DataFrame) -> DataFrame:
 
 def _find_alerts(evidence: DataFrame) -> DataFrame:
     """All counts are of distinct values, so evidence that is stored twice changes nothing."""
-    suspects = _suspect_windows(evidence).withColumn("minute", _minutes_from(F.col("window_start")))
+    suspects = _suspect_windows(evidence).withColumn("minute", minutes_from(F.col("window_start")))
     claims = evidence.where(F.col("claim").isNotNull()).drop("log_date")
     return (
         salted_join(claims, suspects, ["mid", "minute"])
@@ -86,16 +89,17 @@ def _find_alerts(evidence: DataFrame) -> DataFrame:
     )
 
 
-def _judge_batch(batch: DataFrame, changes: Transaction) -> None:
-    added = changes.append(EVIDENCE, batch.distinct())
+def _judge_batch(batch: DataFrame, changes: Changes) -> None:
+    added = changes.cached(batch.distinct())
     extent = Extent.of(added, "minute")
     if not extent.rows:
         return
+    changes.append(EVIDENCE, added, extent.high)
     windows = extent.widened(before=_WINDOW_REACH_MS)
-    devices = keys_of(added, extent.rows, "mid")
-    evidence = windows.widened(after=_WINDOW_REACH_MS).stored(changes, EVIDENCE, "minute", devices)
-    stored = windows.stored(changes, ALERTS, "window_start", devices)
-    changes.revise(ALERTS, stored, _find_alerts(evidence).where(windows.holds("window_start")))
+    earlier = windows.widened(after=_WINDOW_REACH_MS).stored(changes.store, EVIDENCE)
+    evidence = changes.cached(with_keys_of(earlier, added, "mid").unionByName(added))
+    stored = with_keys_of(windows.stored(changes.store, ALERTS), added, "mid")
+    revise(changes, ALERTS, stored, _find_alerts(evidence).where(windows.holds("window_start")))
 
 
 def start_coupon_alerts(events: DataFrame, job: Job) -> StreamingQuery:
@@ -103,7 +107,7 @@ def start_coupon_alerts(events: DataFrame, job: Job) -> StreamingQuery:
 
     An alert appears with the claim that completes it, and a delayed click withdraws it.
     """
-    return job.start(_evidence_in(events), _judge_batch)
+    return job.start_on_feed("coupon-alerts", events, _evidence_in(events), _judge_batch)
 
 
 def coupon_abuse_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,10 @@
 """Notices for devices that have not launched the app for seven days.
 
-The state is each device's stretches of activity, so it grows with pauses rather than launches.
-A stretch gets a notice once the newest launch of the whole feed is over seven days past its end.
+A stretch of activity gets a notice once the newest launch of the whole feed is over seven days past
+its end. Stretches are laid out by the day on which they end, and so by when they fall due. A batch
+reads those of the past week only: a launch cannot refute an older notice, just complete it.
+
+A return completes a notice of any age, so the table of notices is a journal that is only added to.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -11,59 +14,47 @@ from pyspark.sql.streaming import StreamingQuery
 from firstlight.functions import clock
 from firstlight.operators.logs import is_usable
 from firstlight.operators.spans import merge_spans
-from firstlight.sources.lookups import Extent, keys_of
-from firstlight.sources.store import REMOVED, Table, Transaction
+from firstlight.sources.lookups import Extent, differences, with_keys_of
+from firstlight.sources.store import REMOVED, Changes, Store, Table
 from firstlight.sources.tables import read_table
 from firstlight.streaming.job import Job
 from firstlight.streaming.replay import Replay
 
 DORMANT_AFTER_MS = 7 * clock.DAY_MS
 
-_NEWEST_LAUNCH = "dormancy:newest_ts"
-
+# As each batch saw them. Those of different batches may overlap, and are merged when read.
 STRETCHES = Table(
     "active_stretches",
-    "mid STRING, start_ts BIGINT, end_ts BIGINT, returned_ts BIGINT",
-    day_column=None,
-    key=("mid", "end_ts"),
+    "mid STRING, start_ts BIGINT, end_ts BIGINT, end_date STRING",
+    day_column="end_date",
+    time="end_ts",
+)
+_NOTICE = Table(
+    "notice",
+    "mid STRING, last_ts BIGINT, dormant_at BIGINT, returned_ts BIGINT",
+    key=("mid", "last_ts"),
 )
 NOTICES = Table(
     "dormancy_notices",
-    "mid STRING, last_ts BIGINT, dormant_at BIGINT, returned_ts BIGINT",
+    f"{_NOTICE.schema}, withdrawn BOOLEAN, revision BIGINT",
     day_column=None,
-    key=("mid", "last_ts"),
+    time="revision",
 )
 
 
-def _extend_stretches(batch: DataFrame, batch_rows: int, changes: Transaction) -> DataFrame:
-    """Merge launches into their devices' stretches, and return what that changed or removed."""
-    stored = changes.read(STRETCHES, only=keys_of(batch, batch_rows, "mid"))
-    spans = stored.drop("returned_ts").union(batch.select("mid", "ts", "ts"))
-    next_start = F.lead("start_ts").over(Window.partitionBy("mid").orderBy("start_ts"))
-    merged = merge_spans(spans, DORMANT_AFTER_MS + 1).withColumn("returned_ts", next_start)
-    return changes.revise(STRETCHES, stored, merged)
+def start_dormancy_notices(launches: DataFrame, job: Job) -> StreamingQuery:
+    """Raise notices, complete them on a return and withdraw those that a late launch refutes."""
+    sightings = launches.where(is_usable()).select("mid", "ts")
+    return job.start_on_feed("dormancy", launches, sightings, _notify_batch)
 
 
-def _notify_batch(batch: DataFrame, changes: Transaction) -> None:
-    extent = Extent.of(batch)
-    if not extent.rows:
-        return
-    earlier_now = changes.marks.get(_NEWEST_LAUNCH, extent.high)
-    now = changes.marks[_NEWEST_LAUNCH] = max(earlier_now, extent.high)
-    was_due = F.col("end_ts") < earlier_now - DORMANT_AFTER_MS
-    is_due = F.col("end_ts") < now - DORMANT_AFTER_MS
-
-    corrections = _extend_stretches(batch, extent.rows, changes).where(was_due)
-    newly_due = changes.read(STRETCHES).where(is_due & ~was_due).withColumn(REMOVED, F.lit(False))
-    notices = corrections.unionByName(newly_due).withColumns(
-        {"last_ts": F.col("end_ts"), "dormant_at": F.col("end_ts") + DORMANT_AFTER_MS}
+def standing_notices(journal: DataFrame) -> DataFrame:
+    """The latest form of every notice that has not been withdrawn."""
+    entry = F.struct("revision", "withdrawn", "dormant_at", "returned_ts")
+    latest = journal.groupBy(*_NOTICE.key).agg(F.max(entry).alias("entry"))
+    return latest.where("NOT entry.withdrawn").select(
+        *_NOTICE.key, "entry.dormant_at", "entry.returned_ts"
     )
-    changes.append(NOTICES, notices)
-
-
-def start_dormancy_notices(launches: DataFrame, job: Job) -> StreamingQuery:
-    """Raise notices, complete them on a return and withdraw those that a late launch refutes."""
-    return job.start(launches.where(is_usable()).select("mid", "ts"), _notify_batch)
 
 
 def dormant_devices_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,5 +62,57 @@ def dormant_devices_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Time ends with the feed's newest launch; the wall clock plays no part.
     """
-    launches = read_table(spark, data_dir, "startup_logs").select("mid", "ts", "arrived_at")
-    return Replay(launches).run(start_dormancy_notices).read(NOTICES)
+    launches = read_table(spark, data_dir, "startup_logs").select(
+        "log_id", "mid", "ts", "arrived_at"
+    )
+    return standing_notices(Replay(launches).run(start_dormancy_notices).read(NOTICES))
+
+
+def _notify_batch(batch: DataFrame, changes: Changes) -> None:
+    extent, store = Extent.of(batch), changes.store
+    if not extent.rows:
+        return
+    before = _newest_launch(store, default=extent.high)
+    now = max(before, extent.high)
+    moments = batch.select("mid", F.col("ts").alias("start_ts"), F.col("ts").alias("end_ts"))
+    fresh = changes.cached(merge_spans(moments, DORMANT_AFTER_MS + 1))
+    changes.append(STRETCHES, fresh.withColumn("end_date", clock.log_date("end_ts")), extent.high)
+
+    falling_due = Extent(extent.rows, before - DORMANT_AFTER_MS, now - DORMANT_AFTER_MS - 1)
+    devices = fresh.select("mid").union(falling_due.stored(store, STRETCHES).select("mid"))
+    devices = changes.cached(devices.distinct())
+    week = Extent(extent.rows, min(extent.low, before) - DORMANT_AFTER_MS, now)
+    stretches = with_keys_of(week.stored(store, STRETCHES), devices, "mid").drop("end_date")
+    standing = changes.cached(standing_notices(with_keys_of(store.read(NOTICES), devices, "mid")))
+    notices = _notices_of(stretches.unionByName(fresh), now).unionByName(
+        _completed(standing.where(F.col("last_ts") < week.low), fresh)
+    )
+
+    revision = max((file.until for file in store.files(NOTICES)), default=0) + 1
+    entries = differences(_NOTICE, standing, notices).withColumnRenamed(REMOVED, "withdrawn")
+    changes.append(NOTICES, entries.withColumn("revision", F.lit(revision)), revision)
+
+
+def _newest_launch(store: Store, default: int) -> int:
+    last_day = sorted(store.day_folders(STRETCHES))[-1:]
+    return max((file.until for file in store.files(STRETCHES, last_day)), default=default)
+
+
+def _notices_of(stretches: DataFrame, now: int) -> DataFrame:
+    next_start = F.lead("start_ts").over(Window.partitionBy("mid").orderBy("start_ts"))
+    notices = merge_spans(stretches, DORMANT_AFTER_MS + 1).select(
+        "mid",
+        F.col("end_ts").alias("last_ts"),
+        (F.col("end_ts") + DORMANT_AFTER_MS).alias("dormant_at"),
+        next_start.alias("returned_ts"),
+    )
+    return notices.where(F.col("dormant_at") < now)
+
+
+def _completed(old_notices: DataFrame, fresh: DataFrame) -> DataFrame:
+    returns = fresh.groupBy("mid").agg(F.min("start_ts").alias("back_at"))
+    return (
+        old_notices.join(returns, "mid", "left")
+        .withColumn("returned_ts", F.least("returned_ts", "back_at"))
+        .drop("back_at")
+    )

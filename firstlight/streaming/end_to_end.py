@@ -1,26 +1,77 @@
-"""The whole system in one application: collect requests, then record their launches."""
+"""The whole system in one application: collect requests, then consume the topics."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from firstlight.functions import clock
+from firstlight.operators.logs import is_late, is_usable
 from firstlight.plans.actives.hourly import hourly_from_detail
-from firstlight.schemas import STARTUP
+from firstlight.schemas import EVENT, STARTUP
+from firstlight.sources.feeds import TOPIC_SCHEME, read_feed
+from firstlight.sources.lookups import add_counts, first_deliveries, receipts_table
+from firstlight.sources.store import Changes, Store, Table
 from firstlight.sources.tables import read_for_parsing
+from firstlight.streaming import coupon_abuse, visits
 from firstlight.streaming.collector import Collector, collector_for
 from firstlight.streaming.job import Job
-from firstlight.streaming.recorder import EARLIEST_DETAIL, start_recorder
+from firstlight.streaming.recorder import EARLIEST_DETAIL, record_topic
 from firstlight.streaming.replay import Replay, split_by_arrival
 
+# What each device did in each minute, to put beside an alert.
+MINUTE_ACTIVITY = Table(
+    "minute_activity",
+    "mid STRING, minute BIGINT, log_date STRING, launches BIGINT, event_count BIGINT",
+    key=("mid", "minute", "log_date"),
+    time="minute",
+)
+ACTIVITY_RECEIPTS = receipts_table("activity_receipts")
+
 
 def start_system(collector: Collector, job: Job) -> list[StreamingQuery]:
     """Start the collector, and last the recorder on the startup topic that it writes.
 
     Request files need not come in the order of their stamps, so the earliest launch wins here.
     """
+    collecting = collector.start(job.store.spark)
+    topic = collector.address(STARTUP)
+    return [collecting, record_topic(topic, job, collector.time_zone, "earliest", rule="earliest")]
+
+
+def start_event_side(collector: Collector, job: Job) -> list[StreamingQuery]:
+    """Start the collector, and on its two topics the jobs for sessions and coupon alerts."""
     spark = job.store.spark
     collecting = collector.start(spark)
-    launches = collector.topic(spark, STARTUP)
-    return [*collecting, start_recorder(launches, job, collector.time_zone, rule="earliest")]
+    launches, events = (
+        read_feed(spark, name, TOPIC_SCHEME + collector.address(name), job.checkpoint)
+        for name in (STARTUP, EVENT)
+    )
+    timely = visits.both_feeds(launches, events).where(is_usable() & ~is_late())
+    activity = timely.select("feed", "log_id", "mid", "ts", "arrived_at")
+    return [
+        collecting,
+        visits.start_sessions(launches, events, job.part("sessions")),
+        coupon_abuse.start_coupon_alerts(events, job.part("alerts")),
+        job.part("activity").start(activity, _count_activity),
+    ]
+
+
+def sessions_and_alerts(store: Store) -> DataFrame:
+    """The stored sessions and alerts in one list, each with the launches and events within it."""
+    counters = ("launches", "event_count")
+    sessions = store.read(visits.SESSIONS).select(
+        F.lit("session").alias("kind"), "mid", "start_ts", "end_ts", *counters
+    )
+    start = F.col("window_start")
+    alerts = (
+        store.read(coupon_abuse.ALERTS)
+        .withColumn("minute", coupon_abuse.minutes_from(start))
+        .join(store.read(MINUTE_ACTIVITY), ["mid", "minute"])
+        .groupBy("mid", start)
+        .agg(*(F.sum(name).alias(name) for name in counters))
+    )
+    end = start + coupon_abuse.WINDOW_MINUTES * clock.MINUTE_MS
+    return sessions.union(alerts.select(F.lit("alert"), "mid", start, end, *counters))
 
 
 def requests_to_hourly_dau(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,3 +82,25 @@ def requests_to_hourly_dau(spark: SparkSession, data_dir: str) -> DataFrame:
         split_by_arrival(replay.feeds, "received_at"),
     )
     return hourly_from_detail(store.read(EARLIEST_DETAIL))
+
+
+def requests_to_sessions_and_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event side end to end: raw requests in, device sessions and coupon alerts out."""
+    replay = Replay(read_for_parsing(spark, data_dir, "log_requests"))
+    collector = collector_for(replay)
+    store = replay.run(
+        lambda _, job: start_event_side(collector, job),
+        split_by_arrival(replay.feeds, "received_at", pieces=2),
+    )
+    collector.check_delivery(spark)
+    return sessions_and_alerts(store)
+
+
+def _count_activity(batch: DataFrame, changes: Changes) -> None:
+    increases = first_deliveries(batch, changes, ACTIVITY_RECEIPTS).select(
+        "mid",
+        clock.floor_to("ts", clock.MINUTE_MS).alias("minute"),
+        clock.log_date("ts").alias("log_date"),
+        *visits.feed_counters(),
+    )
+    add_counts(changes, MINUTE_ACTIVITY, increases)

@@ -1,19 +1,36 @@
-"""Run a stream so that each micro-batch changes the stored tables exactly once."""
+"""Run a stream whose micro-batches change stored tables.
+
+Spark repeats a micro-batch that was under way when the job stopped. A step's changes take effect
+together or not at all, and every step is written so that doing it again changes nothing.
+"""
 
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from firstlight.functions import clock
-from firstlight.sources.files import Folder
-from firstlight.sources.store import ConflictError, Store, Transaction
+from firstlight.functions.fields import filled
+from firstlight.operators.logs import is_usable
+from firstlight.outputs import ARRIVAL_MS
+from firstlight.session import alongside
+from firstlight.sources.store import Changes, Scope, Store, Table
 
 logger = logging.getLogger(__name__)
 
-Step = Callable[[DataFrame, Transaction], None]
+Step = Callable[[DataFrame, Changes], None]
+
+# Rows of a feed that lack a device or a time within the calendar, as JSON, for each job.
+UNUSABLE_ROWS = Table(
+    "unusable_rows",
+    "job STRING, reason STRING, arrived_at TIMESTAMP, content STRING",
+    day_column="job",
+    key=("job", "content"),
+    time=ARRIVAL_MS,
+)
 
 
 @dataclass(frozen=True)
@@ -39,29 +56,47 @@ class Job:
     checkpoint: str
     pace: Pace = Pace()
 
-    def start(self, stream: DataFrame, step: Step, output_mode: str = "append") -> StreamingQuery:
-        """Call ``step`` with each micro-batch and a transaction on the store."""
-        writer = self.pace.writer(stream, self.checkpoint).outputMode(output_mode)
+    def part(self, name: str) -> "Job":
+        """One of several streams that share the tables, with progress of its own."""
+        return replace(self, checkpoint=f"{self.checkpoint}/{name}")
+
+    def start(self, stream: DataFrame, step: Step) -> StreamingQuery:
+        """Call ``step`` with each micro-batch. Of an aggregation it gets the touched groups."""
+        writer = self.pace.writer(stream, self.checkpoint).outputMode("update")
         return writer.foreachBatch(lambda batch, number: self.apply(step, batch, number)).start()
 
-    def apply(self, step: Step, batch: DataFrame, number: int) -> None:
-        """Commit a micro-batch's changes together with its number, unless that has happened.
+    def start_on_feed(
+        self, name: str, feed: DataFrame, stream: DataFrame, step: Step
+    ) -> StreamingQuery:
+        """Like ``start``, for a stream made of the usable rows of ``feed``.
 
-        Numbers are kept per query id. A fresh checkpoint has a new id, so its batch 0 is not
-        mistaken for an old one.
+        The feed's other rows are counted and quarantined under the job's ``name``.
         """
-        mark = f"stream:{Folder(self.store.spark, self.checkpoint).read_json('metadata')['id']}"
-        if self.store.snapshot().marks.get(mark, -1) >= number:
-            logger.info("batch %d is already stored", number)
-            # Spark's own stateful operators still have to see the rows to save their state.
-            batch.write.format("noop").mode("append").save()
-        while self.store.snapshot().marks.get(mark, -1) < number:
-            try:
-                with self.store.transaction() as changes:
-                    step(batch, changes)
-                    changes.marks[mark] = number
-            except ConflictError as conflict:
-                logger.warning("repeating batch %d: %s", number, conflict)
+        reason = (
+            F.when(~filled("mid"), "no_mid")
+            .when(F.isnull("ts"), "no_ts")
+            .otherwise("ts_out_of_range")
+        )
+        unusable = F.struct(
+            F.lit(name).alias("job"),
+            reason.alias("reason"),
+            "arrived_at",
+            F.to_json(F.struct(*feed.columns), {"timeZone": clock.UTC}).alias("content"),
+        )
+
+        def sort_out(batch: DataFrame, changes: Changes) -> None:
+            set_aside = batch.where("unusable IS NOT NULL").select("unusable.*")
+            with alongside(_quarantine, set_aside, changes):
+                step(batch.where("unusable IS NULL").drop("unusable"), changes)
+
+        rest = feed.where(~is_usable()).select(unusable.alias("unusable"))
+        return self.start(stream.unionByName(rest, allowMissingColumns=True), sort_out)
+
+    def apply(self, step: Step, batch: DataFrame, number: int) -> None:
+        """Compute a micro-batch once, and put its changes in place."""
+        logger.debug("storing batch %d", number)
+        with self.store.step() as changes:
+            step(changes.cached(batch), changes)
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:
@@ -73,3 +108,10 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
     finally:
         for query in running:
             query.stop()
+
+
+def _quarantine(rows: DataFrame, changes: Changes) -> None:
+    scope = Scope.of(rows, UNUSABLE_ROWS)
+    if scope.rows:
+        logger.info("set aside %d rows without a device or a usable time", scope.rows)
+        changes.merge(UNUSABLE_ROWS, rows.distinct(), scope)

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from firstlight.functions import clock
+from firstlight.outputs import ARRIVAL_MS
 from firstlight.schemas import MESSAGE_ID, MESSAGE_SCHEMA
-from firstlight.sources.store import Table, Transaction
+from firstlight.sources.store import Changes, Table
 from firstlight.sources.tables import read_table
 from firstlight.sources.topics import read_topic
 from firstlight.streaming.job import Job
@@ -17,12 +18,13 @@ LANDED = Table(
     f"{MESSAGE_SCHEMA}, arrival_date STRING",
     day_column="arrival_date",
     key=MESSAGE_ID,
+    time=ARRIVAL_MS,
 )
 
 
-def _land_batch(batch: DataFrame, changes: Transaction) -> None:
+def _land_batch(batch: DataFrame, changes: Changes) -> None:
     arrival_date = clock.log_date(F.unix_millis("arrived_at"))
-    changes.append(LANDED, batch.distinct().withColumn("arrival_date", arrival_date))
+    changes.merge(LANDED, batch.distinct().withColumn("arrival_date", arrival_date))
 
 
 def land_topic(source: str, job: Job, starting: str = "latest") -> StreamingQuery:

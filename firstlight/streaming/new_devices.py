@@ -1,23 +1,17 @@
-"""Register each device the first time that it ever shows up.
-
-Every device ever seen has to be remembered, and no day narrows the search. So the memory lies in
-Spark's state store, where a micro-batch pays for its own devices only.
-"""
+"""Register each device the first time that it ever shows up."""
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from firstlight.functions import clock
-from firstlight.operators.logs import EVENT_ORDER, is_usable
-from firstlight.operators.ranking import first_per_key
+from firstlight.operators.dedup import dated_launches
+from firstlight.operators.logs import ARRIVAL_ORDER
 from firstlight.outputs import DETAIL
-from firstlight.sources.files import Folder
-from firstlight.sources.store import Table, Transaction
+from firstlight.sources.store import Table
 from firstlight.sources.tables import read_table
-from firstlight.sources.topics import read_folder
+from firstlight.streaming.firsts import Firsts
 from firstlight.streaming.job import Job
 from firstlight.streaming.replay import Replay
 
@@ -26,46 +20,25 @@ REGISTER = Table(
     "mid STRING, log_id BIGINT, uid STRING, area STRING, os STRING, ch STRING, vs STRING, "
     "ts BIGINT, log_date STRING",
     day_column=None,
+    key=("mid",),
 )
 
 
-def _known_devices(known: DataFrame | None, job: Job) -> DataFrame:
-    """A stream that delivers, in the first micro-batch, the devices known when the job began."""
-    folder = Folder(job.store.spark, f"{job.checkpoint}/known-devices")
-    if not folder.exists("_SUCCESS"):
-        devices = job.store.read(REGISTER).select("mid").union(job.store.read(DETAIL).select("mid"))
-        if known is not None:
-            devices = devices.union(known.select("mid"))
-        devices.distinct().write.mode("append").parquet(folder.path)
-    return read_folder(job.store.spark, folder.path, "mid STRING")
-
-
-def _register_batch(batch: DataFrame, changes: Transaction) -> None:
-    changes.append(REGISTER, batch.withColumn("log_date", clock.log_date("ts")))
-
-
 def start_new_devices(
     launches: DataFrame, job: Job, known: DataFrame | None = None
 ) -> StreamingQuery:
-    """Write the first launch of each device not in ``known``, the register or the detail table.
+    """Write the first launch to arrive of each device that was not known when the job began.
 
-    Rows carry the time of their micro-batch, which is the same when a batch is repeated. A device
-    is new as long as its first and its latest row carry the same one. Known devices enter the
-    state with none, which sorts first, so they never are.
+    Known are the devices of ``known``, of the register and of the detail table.
     """
-    sightings = launches.where(is_usable()).select(
-        *(name for name in REGISTER.columns if name != "log_date"),
-        F.current_timestamp().alias("read_at"),
-        clock.batch_start(job.pace.interval_seconds).alias("batch_start"),
-    )
-    firsts = first_per_key(
-        sightings.unionByName(_known_devices(known, job), allowMissingColumns=True),
-        ["mid"],
-        ["read_at", "batch_start", *EVENT_ORDER],
-        last_read_at=F.max("read_at"),
-    )
-    new = firsts.where(F.col("read_at") == F.col("last_read_at"))
-    return job.start(new, _register_batch, output_mode="update")
+    firsts = Firsts(REGISTER, REGISTER.key, ARRIVAL_ORDER)
+    devices = job.store.read(DETAIL).select("mid")
+    if known is not None:
+        devices = devices.union(known.select("mid"))
+    batch_start = clock.batch_start(job.pace.interval_seconds).alias("batch_start")
+    sightings = dated_launches(launches).select(*REGISTER.columns, batch_start)
+    tracked = firsts.track(sightings, job, devices.distinct())
+    return job.start_on_feed("new-devices", launches, tracked, firsts.save)
 
 
 def new_devices_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,17 +1,22 @@
-"""Drills for the recorder's two bad days: a crash in mid-step and a lost checkpoint."""
+"""Drills for the recorder's bad days: a crash in mid-step, a lost checkpoint, a repeated export."""
 
+from collections.abc import Callable
 from dataclasses import replace
+from functools import partial
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from firstlight.maintenance.export import check_exported, export_detail
+from firstlight.operators.dedup import one_row_per_device
 from firstlight.outputs import DETAIL, detail_with_origin
 from firstlight.sources.store import Store
 from firstlight.sources.tables import read_for_parsing, read_table
+from firstlight.sources.warehouse import FolderWarehouse
 from firstlight.streaming.job import Job, Step
-from firstlight.streaming.recorder import BATCH_COUNTS, batch_report, record_topic, replay_topic
+from firstlight.streaming.recorder import batch_report, record_topic, replay_topic
 from firstlight.streaming.replay import Replay, split_by_arrival
 
 
@@ -44,9 +49,8 @@ def await_crash(query: StreamingQuery) -> None:
 
 def check_recorded_counts(store: Store) -> None:
     """Raise unless the rows that the recorder reported are exactly those in the detail table."""
-    tables = store.snapshot()
-    reported = tables.read(BATCH_COUNTS).agg(F.sum("recorded")).first()[0] or 0
-    stored = tables.read(DETAIL).count()
+    reported = batch_report(store).agg(F.sum("recorded")).first()[0] or 0
+    stored = store.read(DETAIL).count()
     if reported != stored:
         raise RuntimeError(f"{reported} rows were reported, but the detail table has {stored}")
 
@@ -57,15 +61,9 @@ def dau_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per arrival batch, with its messages, the invalid ones and the rows that it recorded.
     """
     replay = Replay(read_for_parsing(spark, data_dir, "startup_topic"))
-    source, job = replay.inboxes[0], replay.job
-    deliveries = split_by_arrival(replay.feeds)
-    for number, selection in enumerate(deliveries):
-        replay.deliver(selection)
-        if number == len(deliveries) // 2:
-            await_crash(record_topic(source, CrashingJob.like(job), starting="earliest"))
-        record_topic(source, job, starting="earliest").awaitTermination()
-    check_recorded_counts(job.store)
-    return batch_report(job.store)
+    store = _run_with_crash(replay, partial(record_topic, replay.inboxes[0], starting="earliest"))
+    check_recorded_counts(store)
+    return batch_report(store)
 
 
 def dau_stream_takeover(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,9 +75,36 @@ def dau_stream_takeover(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = Replay(read_for_parsing(spark, data_dir, "startup_topic"))
     store = replay.job.store
     store.append(DETAIL, read_table(spark, data_dir, "dau_history"))
-    inherited = store.snapshot().version
+    inherited = store.files(DETAIL)
 
     replay_topic(replay)
     without_progress = replace(replay.job, checkpoint=f"{replay.folder}/fresh-progress")
     record_topic(replay.inboxes[0], without_progress, starting="earliest").awaitTermination()
     return detail_with_origin(store, inherited, "stream")
+
+
+def warehouse_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed a warehouse table from the recorder by upsert, so that no row sent again is doubled.
+
+    The warehouse begins with the inherited rows, and the recorder with nothing seen. It crashes
+    once after sending a batch, and at the end its whole table is exported again. Returns the
+    warehouse table.
+    """
+    replay = Replay(read_for_parsing(spark, data_dir, "startup_topic"))
+    warehouse = FolderWarehouse(f"{replay.folder}/warehouse")
+    warehouse.send(one_row_per_device(read_table(spark, data_dir, "dau_history")))
+    start = partial(record_topic, replay.inboxes[0], starting="earliest", warehouse=warehouse)
+    store = _run_with_crash(replay, start)
+    check_exported(store, warehouse)
+    export_detail(store, warehouse)
+    return warehouse.read(spark)
+
+
+def _run_with_crash(replay: Replay, start: Callable[[Job], StreamingQuery]) -> Store:
+    deliveries = split_by_arrival(replay.feeds)
+    for number, selection in enumerate(deliveries):
+        replay.deliver(selection)
+        if number == len(deliveries) // 2:
+            await_crash(start(CrashingJob.like(replay.job)))
+        start(replay.job).awaitTermination()
+    return replay.job.store

@@ -8,11 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from firstlight.functions import clock
 from firstlight.session import new_work_folder
-from firstlight.sources.store import Store
+from firstlight.sources.store import FOREVER, Store
 from firstlight.sources.topics import read_folder
-from firstlight.streaming.job import Job, Pace
+from firstlight.streaming.job import Job, Pace, await_all
 
 DELIVERIES = 3
 
@@ -23,16 +22,17 @@ _INBOX_OPTIONS = {"parquet.block.size": 4 * 2**20}
 def split_by_arrival(
     feeds: Sequence[DataFrame], arrival: str = "arrived_at", pieces: int = DELIVERIES
 ) -> list[Column]:
-    """Conditions that cut ``feeds`` into equal stretches of time, never inside a batch interval."""
-    times = reduce(DataFrame.union, (feed.select(F.unix_millis(arrival)) for feed in feeds))
-    first, last = times.toDF("ms").agg(F.min("ms"), F.max("ms")).first()
-    if first is None:
-        return [F.lit(True)]
-    width = clock.BATCH_SECONDS * clock.SECOND_MS
-    start, end = first // width, last // width + 1
-    cuts = sorted({start + (end - start) * piece // pieces for piece in range(pieces + 1)})
-    instants = [F.timestamp_millis(F.lit(cut * width)) for cut in cuts]
-    return [(F.col(arrival) >= low) & (F.col(arrival) < high) for low, high in pairwise(instants)]
+    """Conditions that cut ``feeds`` by time into pieces of about equal size.
+
+    Like a stop of a live job, a cut can fall anywhere, in the middle of a batch interval too.
+    """
+    instant = F.unix_micros(arrival)
+    times = reduce(DataFrame.union, (feed.select(instant.alias("time")) for feed in feeds))
+    shares = [piece / pieces for piece in range(1, pieces)]
+    cuts = sorted(set(times.agg(F.percentile_approx("time", shares, 100)).first()[0] or []))
+    return [
+        (instant > low) & (instant <= high) for low, high in pairwise([-FOREVER, *cuts, FOREVER])
+    ]
 
 
 class Replay:
@@ -59,7 +59,9 @@ class Replay:
         ]
 
     def run(
-        self, start: Callable[..., StreamingQuery], deliveries: Sequence[Column] | None = None
+        self,
+        start: Callable[..., StreamingQuery | list[StreamingQuery]],
+        deliveries: Sequence[Column] | None = None,
     ) -> Store:
         """Call ``start(*streams, job)`` after each delivery and let it catch up.
 
@@ -68,5 +70,6 @@ class Replay:
         """
         for selection in deliveries or split_by_arrival(self.feeds):
             self.deliver(selection)
-            start(*self.streams(), self.job).awaitTermination()
+            started = start(*self.streams(), self.job)
+            await_all(started if isinstance(started, list) else [started])
         return self.job.store

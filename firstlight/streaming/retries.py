@@ -5,42 +5,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from firstlight.functions import clock
-from firstlight.session import cached
-from firstlight.sources.lookups import stored_for_days
-from firstlight.sources.store import Table, Transaction
+from firstlight.sources.store import Changes, Store, Table
 from firstlight.sources.tables import read_table
+from firstlight.streaming.firsts import Firsts, is_input, with_input
 from firstlight.streaming.job import Job
 from firstlight.streaming.replay import Replay, split_by_arrival
 
 UPLOADS = Table(
     "uploads",
     "log_date STRING, upload BINARY, received_at TIMESTAMP, request_id BIGINT, collector STRING, "
-    "client_time BIGINT, log_string STRING, copies BIGINT",
+    "client_time BIGINT, log_string STRING",
     key=("log_date", "upload"),
 )
+# Every request once, however often it is read, with the upload that it belongs to.
+UPLOAD_REQUESTS = Table(
+    "upload_requests",
+    "log_date STRING, upload BINARY, received_at TIMESTAMP, request_id BIGINT",
+    key=("request_id",),
+    time="unix_millis(received_at)",
+)
 
-
-def _merge_batch(batch: DataFrame, changes: Transaction) -> None:
-    """Copies have the same text, so the stored text is never read: the batch brings it along."""
-    with cached(batch):
-        stored = stored_for_days(changes, UPLOADS, batch, *UPLOADS.key)
-        uploads = (
-            batch.withColumns({"copies": F.lit(1), "in_batch": F.lit(True)})
-            .unionByName(stored.drop("client_time", "log_string"), allowMissingColumns=True)
-            .groupBy(*UPLOADS.key)
-            .agg(
-                F.min(F.struct("received_at", "request_id", "collector")).alias("kept"),
-                F.max("client_time").alias("client_time"),
-                F.max("log_string").alias("log_string"),
-                F.sum("copies").alias("copies"),
-                F.bool_or("in_batch").alias("in_batch"),
-            )
-        )
-        changes.append(UPLOADS, uploads.where("in_batch").select("*", "kept.*"))
+_KEPT = Firsts(UPLOADS, UPLOADS.key, ("received_at", "request_id"))
 
 
 def start_retry_dedup(requests: DataFrame, job: Job) -> StreamingQuery:
-    """Keep the earliest request of each upload, with its text and its number of copies.
+    """Keep the earliest request of each upload with its text, and note which others belong to it.
 
     An upload is known by a SHA-256 digest. Without a client time or a text, a request cannot be
     told from a new one and is an upload of its own.
@@ -53,7 +42,16 @@ def start_retry_dedup(requests: DataFrame, job: Job) -> StreamingQuery:
             "upload": F.unhex(F.sha2(identity, 256)),
         }
     )
-    return job.start(keyed, _merge_batch)
+    stream = with_input(_KEPT.track(keyed, job), keyed.select(UPLOAD_REQUESTS.columns))
+    return job.start(stream, _keep_batch)
+
+
+def upload_report(store: Store) -> DataFrame:
+    """Each upload's kept request, and how many distinct requests were ``copies`` of it."""
+    copies = store.read(UPLOAD_REQUESTS).groupBy(*UPLOADS.key).agg(F.count("*").alias("copies"))
+    ts = F.unix_millis("received_at").alias("ts")
+    uploads = store.read(UPLOADS).join(copies, list(UPLOADS.key))
+    return uploads.select("request_id", "log_date", ts, "copies")
 
 
 def request_retry_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +60,13 @@ def request_retry_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per upload: its earliest request and its number of ``copies``.
     """
     replay = Replay(read_table(spark, data_dir, "log_requests"))
-    store = replay.run(start_retry_dedup, split_by_arrival(replay.feeds, "received_at"))
-    ts = F.unix_millis("received_at").alias("ts")
-    return store.read(UPLOADS).select("request_id", "log_date", ts, "copies")
+    return upload_report(
+        replay.run(start_retry_dedup, split_by_arrival(replay.feeds, "received_at"))
+    )
+
+
+def _keep_batch(batch: DataFrame, changes: Changes) -> None:
+    _KEPT.save(batch, changes)
+    changes.merge(
+        UPLOAD_REQUESTS, batch.where(is_input()).select(UPLOAD_REQUESTS.columns).distinct()
+    )

@@ -1,4 +1,8 @@
-"""An hourly chart of the products whose audience grew most since the hour before."""
+"""An hourly chart of the products whose audience grew most since the hour before.
+
+The state store knows who has viewed what in the latest hours. A batch adds its new viewers to a
+count per hour and product, and the chart is drawn from those counts alone.
+"""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -8,52 +12,39 @@ from firstlight.functions import clock
 from firstlight.operators.logs import is_late, product_actions
 from firstlight.operators.ranking import top_per_key
 from firstlight.schemas import CLICK
-from firstlight.sources.lookups import Extent, keys_of
-from firstlight.sources.store import Table, Transaction
+from firstlight.sources.lookups import Extent, add_counts, revise
+from firstlight.sources.store import Changes, Table
 from firstlight.sources.tables import read_table
+from firstlight.streaming.firsts import RecentFirsts
 from firstlight.streaming.job import Job
 from firstlight.streaming.replay import Replay
 
 CHART_PLACES = 5
 
-VIEWERS = Table("item_viewers", "hour_start BIGINT, itemid BIGINT, mid STRING, log_date STRING")
+VIEWERS = Table(
+    "item_viewers",
+    "hour_start BIGINT, itemid BIGINT, mid STRING, log_date STRING",
+    key=("hour_start", "itemid", "mid"),
+)
+AUDIENCES = Table(
+    "item_audiences",
+    "hour_start BIGINT, itemid BIGINT, devices BIGINT",
+    day_column=None,
+    key=("hour_start", "itemid"),
+    time="hour_start",
+)
 CHART = Table(
     "trending_chart",
     "hour_start BIGINT, place INT, itemid BIGINT, devices BIGINT, previous_devices BIGINT, "
     "gain BIGINT",
     day_column=None,
     key=("hour_start", "place"),
+    time="hour_start",
 )
 
-
-def _chart_of(viewers: DataFrame) -> DataFrame:
-    hour_before = (
-        Window.partitionBy("itemid").orderBy("hour_start").rangeBetween(-clock.HOUR_MS, -1)
-    )
-    gains = (
-        viewers.groupBy("hour_start", "itemid")
-        .agg(F.count("*").alias("devices"))
-        .withColumn("previous_devices", F.zeroifnull(F.sum("devices").over(hour_before)))
-        .withColumn("gain", F.col("devices") - F.col("previous_devices"))
-        .where(F.col("gain") > 0)
-    )
-    order = [F.desc("gain"), F.desc("devices"), "itemid"]
-    return top_per_key(gains, ["hour_start"], order, CHART_PLACES)
-
-
-def _chart_batch(batch: DataFrame, changes: Transaction) -> None:
-    extent = Extent.of(batch, "hour_start")
-    if not extent.rows:
-        return
-    same_viewers = keys_of(batch, extent.rows, "itemid", "mid")
-    counted = extent.stored(changes, VIEWERS, "hour_start", same_viewers)
-    changes.append(VIEWERS, batch.distinct().join(counted, VIEWERS.columns, "left_anti"))
-
-    # A click moves the chart of its own hour and of the next, and each looks one hour back.
-    hours = extent.widened(after=clock.HOUR_MS)
-    viewers = hours.widened(before=clock.HOUR_MS).stored(changes, VIEWERS, "hour_start")
-    chart = _chart_of(viewers).where(hours.holds("hour_start"))
-    changes.revise(CHART, hours.stored(changes, CHART, "hour_start"), chart)
+_FIRST_VIEWS = RecentFirsts(
+    VIEWERS, VIEWERS.key, period=lambda: F.col("hour_start"), memory="4 hours"
+)
 
 
 def start_trending(events: DataFrame, job: Job) -> StreamingQuery:
@@ -63,8 +54,10 @@ def start_trending(events: DataFrame, job: Job) -> StreamingQuery:
         "itemid",
         "mid",
         clock.log_date("ts").alias("log_date"),
+        "ts",
+        "arrived_at",
     )
-    return job.start(clicks, _chart_batch)
+    return job.start_on_feed("trending", events, _FIRST_VIEWS.follow(clicks, job), _chart_batch)
 
 
 def trending_items_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,5 +66,34 @@ def trending_items_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     A product's audience is the devices that clicked it, so one busy device cannot lift it.
     """
     events = read_table(spark, data_dir, "event_logs")
-    events = events.select("mid", "evid", "itemid", "ts", "arrived_at")
+    events = events.select("log_id", "mid", "evid", "itemid", "ts", "arrived_at")
     return Replay(events).run(start_trending).read(CHART)
+
+
+def _chart_batch(batch: DataFrame, changes: Changes) -> None:
+    newcomers = _FIRST_VIEWS.save(batch, changes).as_counts(AUDIENCES.key, "devices")
+    extent = Extent.of(newcomers, "hour_start")
+    if not extent.rows:
+        return
+    add_counts(changes, AUDIENCES, newcomers)
+
+    # A click moves the chart of its own hour and of the next, and each looks one hour back.
+    hours = extent.widened(after=clock.HOUR_MS)
+    counted = hours.widened(before=clock.HOUR_MS).stored(changes.store, AUDIENCES)
+    chart = _chart_of(counted.unionByName(newcomers)).where(hours.holds("hour_start"))
+    revise(changes, CHART, hours.stored(changes.store, CHART), chart)
+
+
+def _chart_of(audiences: DataFrame) -> DataFrame:
+    hour_before = (
+        Window.partitionBy("itemid").orderBy("hour_start").rangeBetween(-clock.HOUR_MS, -1)
+    )
+    gains = (
+        audiences.groupBy("hour_start", "itemid")
+        .agg(F.sum("devices").alias("devices"))
+        .withColumn("previous_devices", F.zeroifnull(F.sum("devices").over(hour_before)))
+        .withColumn("gain", F.col("devices") - F.col("previous_devices"))
+        .where(F.col("gain") > 0)
+    )
+    order = [F.desc("gain"), F.desc("devices"), "itemid"]
+    return top_per_key(gains, ["hour_start"], order, CHART_PLACES)

@@ -1,16 +1,23 @@
 """Jobs on the launch and event streams together: sessions, and each launch's first action."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from firstlight.functions import clock
 from firstlight.operators.logs import EVENT_ORDER, VISIT_GAP_MS, is_late, is_usable
-from firstlight.operators.ordered import asof_join
 from firstlight.operators.spans import merge_spans
+from firstlight.outputs import ARRIVAL_MS
 from firstlight.schemas import EVENT, STARTUP
-from firstlight.sources.lookups import Extent, first_deliveries, keys_of, receipts_table
-from firstlight.sources.store import Table, Transaction
+from firstlight.session import alongside
+from firstlight.sources.lookups import (
+    Extent,
+    first_deliveries,
+    receipts_table,
+    revise,
+    with_keys_of,
+)
+from firstlight.sources.store import Changes, Table
 from firstlight.sources.tables import read_feeds
 from firstlight.streaming.job import Job, Step
 from firstlight.streaming.replay import Replay
@@ -21,17 +28,20 @@ _FEED_COLUMNS = ("log_id", "mid", "ts", "arrived_at")
 
 LATE_ROWS = Table(
     "late_rows",
-    "feed STRING, log_id BIGINT, mid STRING, evid STRING, ts BIGINT, arrived_at TIMESTAMP",
-    day_column=None,
-    key=("feed", "log_id"),
+    "job STRING, feed STRING, log_id BIGINT, mid STRING, evid STRING, ts BIGINT, "
+    "arrived_at TIMESTAMP",
+    day_column="job",
+    key=("job", "feed", "log_id"),
+    time=ARRIVAL_MS,
 )
-# Laid out by the day on which they end, so the open ones are always in the latest folders.
+# Laid out by the day on which they end, so the open ones are always in the latest files.
 SESSIONS = Table(
     "sessions",
     "mid STRING, start_ts BIGINT, end_ts BIGINT, launches BIGINT, event_count BIGINT, "
     "end_date STRING",
     day_column="end_date",
     key=("mid", "start_ts", "end_ts"),
+    time="end_ts",
 )
 SESSION_RECEIPTS = receipts_table("session_receipts")
 FIRST_EVENTS = Table(
@@ -39,48 +49,26 @@ FIRST_EVENTS = Table(
     "log_id BIGINT, mid STRING, ts BIGINT, event_log_id BIGINT, evid STRING, wait_ms BIGINT, "
     "log_date STRING",
     key=("mid", "ts", "log_id"),
+    time="ts",
 )
 MATCHABLE_EVENTS = Table(
-    "matchable_events", "log_id BIGINT, mid STRING, ts BIGINT, evid STRING, log_date STRING"
+    "matchable_events",
+    "log_id BIGINT, mid STRING, ts BIGINT, evid STRING, log_date STRING",
+    time="ts",
 )
 
 
-def _start_on_both(launches: DataFrame, events: DataFrame, job: Job, step: Step) -> StreamingQuery:
-    """Run ``step`` on the timely rows of both feeds, and set the late ones aside."""
-
-    def sort_out(batch: DataFrame, changes: Transaction) -> None:
-        with changes.appending(LATE_ROWS, batch.where(is_late()).distinct()):
-            step(batch.where(~is_late()), changes)
-
-    both = events.select(F.lit(EVENT).alias("feed"), *_FEED_COLUMNS, "evid").union(
-        launches.select(F.lit(STARTUP), *_FEED_COLUMNS, F.lit(None))
+def both_feeds(launches: DataFrame, events: DataFrame) -> DataFrame:
+    """The rows of the two feeds together, told apart by ``feed``."""
+    return events.withColumn("feed", F.lit(EVENT)).unionByName(
+        launches.withColumn("feed", F.lit(STARTUP)), allowMissingColumns=True
     )
-    return job.start(both.where(is_usable()), sort_out)
-
-
-def _replay_feeds(spark: SparkSession, data_dir: str) -> Replay:
-    launches, events = read_feeds(spark, data_dir)
-    return Replay(launches.select(*_FEED_COLUMNS), events.select(*_FEED_COLUMNS, "evid"))
 
 
-def _extend_sessions(batch: DataFrame, changes: Transaction) -> None:
-    with first_deliveries(batch.drop("evid"), changes, SESSION_RECEIPTS) as fresh:
-        extent = Extent.of(fresh)
-        if not extent.rows:
-            return
-        # A session that a row can join ends after the row's time less the gap, however much after.
-        reach = extent.widened(before=VISIT_GAP_MS).open_ended()
-        stored = reach.stored(changes, SESSIONS, "end_ts", keys_of(fresh, extent.rows, "mid"))
-        moments = fresh.select(
-            "mid",
-            F.col("ts").alias("start_ts"),
-            F.col("ts").alias("end_ts"),
-            (F.col("feed") == STARTUP).cast("bigint").alias("launches"),
-            (F.col("feed") == EVENT).cast("bigint").alias("event_count"),
-        )
-        spans = moments.unionByName(stored.drop("end_date"))
-        merged = merge_spans(spans, VISIT_GAP_MS, ["launches", "event_count"])
-        changes.revise(SESSIONS, stored, merged.withColumn("end_date", clock.log_date("end_ts")))
+def feed_counters() -> list[Column]:
+    """What a row of ``both_feeds`` adds to ``launches`` and to ``event_count``."""
+    counters = {"launches": STARTUP, "event_count": EVENT}
+    return [(F.col("feed") == feed).cast("bigint").alias(name) for name, feed in counters.items()]
 
 
 def start_sessions(launches: DataFrame, events: DataFrame, job: Job) -> StreamingQuery:
@@ -89,7 +77,7 @@ def start_sessions(launches: DataFrame, events: DataFrame, job: Job) -> Streamin
     The table is the state: a batch is merged into the stored sessions near it, so a delayed row
     can extend a session or join two.
     """
-    return _start_on_both(launches, events, job, _extend_sessions)
+    return _start_on_both("sessions", launches, events, job, _extend_sessions)
 
 
 def device_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,11 +89,30 @@ def device_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_first_events(launches: DataFrame, events: DataFrame) -> DataFrame:
-    """Each launch with its device's first event in the following ten minutes, if any."""
-    matched = asof_join(
-        launches, events, "mid", EVENT_ORDER, "event", FIRST_EVENT_WAIT_MS, forward=True
+    """Each launch with its device's first event in the following ten minutes, if any.
+
+    Time is cut into slots as long as the wait, so that event is in the launch's own slot or is the
+    first of the next. Rows are reduced to one per millisecond first, which bounds a slot's size
+    however busy the device is.
+    """
+    slot = clock.slot("ts", FIRST_EVENT_WAIT_MS)
+    offers = events.select(
+        "mid", slot.alias("slot"), "ts", F.struct(*EVENT_ORDER, "evid").alias("event")
+    )
+    # Every event is also offered to the slot before, where all of them count as one moment.
+    ahead = offers.withColumns({"slot": slot - 1, "ts": slot * FIRST_EVENT_WAIT_MS})
+    asks = launches.select("mid", slot.alias("slot"), "ts", F.lit(True).alias("is_asked"))
+    backwards = Window.partitionBy("mid", "slot").orderBy(F.desc("ts"))
+    answers = (
+        offers.union(ahead)
+        .unionByName(asks, allowMissingColumns=True)
+        .groupBy("mid", "slot", "ts")
+        .agg(F.min("event").alias("event"), F.max("is_asked").alias("is_asked"))
+        .withColumn("event", F.min("event").over(backwards))
+        .where(F.col("is_asked") & (F.col("event.ts") - F.col("ts") <= FIRST_EVENT_WAIT_MS))
+        .select("mid", "ts", "event")
     )
-    return matched.select(
+    return launches.join(answers, ["mid", "ts"], "left").select(
         *launches.columns,
         F.col("event.log_id").alias("event_log_id"),
         "event.evid",
@@ -113,37 +120,74 @@ def match_first_events(launches: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
-def _match_batch(batch: DataFrame, changes: Transaction) -> None:
+def start_first_events(launches: DataFrame, events: DataFrame, job: Job) -> StreamingQuery:
+    """Keep a table of launches with their first action, whichever of the two arrives first.
+
+    A launch is written at once and revised when an event, or an earlier event, turns up.
+    """
+    return _start_on_both("first-events", launches, events, job, _match_batch)
+
+
+def startup_first_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each launch's first action and the wait for it, or nulls if none came within ten minutes."""
+    store = _replay_feeds(spark, data_dir).run(start_first_events)
+    return store.read(FIRST_EVENTS).drop("log_date")
+
+
+def _start_on_both(
+    name: str, launches: DataFrame, events: DataFrame, job: Job, step: Step
+) -> StreamingQuery:
+    """Run ``step`` on the timely rows of both feeds, and set the late ones aside."""
+
+    def set_aside(late: DataFrame, changes: Changes) -> None:
+        changes.merge(LATE_ROWS, late.withColumn("job", F.lit(name)).distinct())
+
+    def sort_out(batch: DataFrame, changes: Changes) -> None:
+        with alongside(set_aside, batch.where(is_late()), changes):
+            step(batch.where(~is_late()), changes)
+
+    both = both_feeds(launches, events)
+    usable = both.where(is_usable()).select("feed", *_FEED_COLUMNS, "evid")
+    return job.start_on_feed(name, both, usable, sort_out)
+
+
+def _replay_feeds(spark: SparkSession, data_dir: str) -> Replay:
+    launches, events = read_feeds(spark, data_dir)
+    return Replay(launches.select(*_FEED_COLUMNS), events.select(*_FEED_COLUMNS, "evid"))
+
+
+def _extend_sessions(batch: DataFrame, changes: Changes) -> None:
+    fresh = first_deliveries(batch.drop("evid"), changes, SESSION_RECEIPTS)
+    extent = Extent.of(fresh)
+    if not extent.rows:
+        return
+    # A session that a row can join ends after the row's time less the gap, however much after.
+    reach = extent.widened(before=VISIT_GAP_MS).open_ended()
+    stored = with_keys_of(reach.stored(changes.store, SESSIONS), fresh, "mid")
+    moments = fresh.select(
+        "mid", F.col("ts").alias("start_ts"), F.col("ts").alias("end_ts"), *feed_counters()
+    )
+    spans = moments.unionByName(stored.drop("end_date"))
+    merged = merge_spans(spans, VISIT_GAP_MS, ["launches", "event_count"])
+    revise(changes, SESSIONS, stored, merged.withColumn("end_date", clock.log_date("end_ts")))
+
+
+def _match_batch(batch: DataFrame, changes: Changes) -> None:
     rows = batch.withColumn("log_date", clock.log_date("ts"))
     extent = Extent.of(rows)
     if not extent.rows:
         return
-    changes.append(MATCHABLE_EVENTS, rows.where(F.col("feed") == EVENT))
-    devices = keys_of(rows, extent.rows, "mid")
+    new_events = rows.where(F.col("feed") == EVENT).select(MATCHABLE_EVENTS.columns)
+    changes.append(MATCHABLE_EVENTS, new_events, extent.high)
 
     def nearby(table: Table, reach: Extent) -> DataFrame:
-        return reach.stored(changes, table, "ts", devices)
+        return with_keys_of(reach.stored(changes.store, table), rows, "mid")
 
     # The batch can change only those launches that were still waiting at its earliest time.
     waited_until = F.col("ts") + F.coalesce("wait_ms", F.lit(FIRST_EVENT_WAIT_MS))
     recent = nearby(FIRST_EVENTS, extent.widened(before=FIRST_EVENT_WAIT_MS))
     stored = recent.where(waited_until >= extent.low)
-    events = nearby(MATCHABLE_EVENTS, extent.widened(after=FIRST_EVENT_WAIT_MS))
+    events = nearby(MATCHABLE_EVENTS, extent.widened(after=FIRST_EVENT_WAIT_MS)).union(new_events)
     launch = [*FIRST_EVENTS.key, "log_date"]
     launches = rows.where(F.col("feed") == STARTUP).select(*launch).union(stored.select(*launch))
-    matches = match_first_events(launches, events.drop("log_date"))
-    changes.revise(FIRST_EVENTS, stored, matches)
-
-
-def start_first_events(launches: DataFrame, events: DataFrame, job: Job) -> StreamingQuery:
-    """Keep a table of launches with their first action, whichever of the two arrives first.
-
-    A launch is written at once and revised when an event, or an earlier event, turns up.
-    """
-    return _start_on_both(launches, events, job, _match_batch)
-
-
-def startup_first_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each launch's first action and the wait for it, or nulls if none came within ten minutes."""
-    store = _replay_feeds(spark, data_dir).run(start_first_events)
-    return store.read(FIRST_EVENTS).drop("log_date")
+    revise(changes, FIRST_EVENTS, stored, match_first_events(launches, events))

@@ -6,10 +6,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from firstlight.functions import clock
 from firstlight.operators.logs import is_late, is_usable
+from firstlight.outputs import ARRIVAL_MS
 from firstlight.plans.sketches.audiences import SKETCH_BITS
 from firstlight.schemas import EVENT, EVENT_SCHEMA
-from firstlight.sources.lookups import Extent, add_counts, first_deliveries, keys_of, receipts_table
-from firstlight.sources.store import Table, Transaction
+from firstlight.session import alongside
+from firstlight.sources.lookups import (
+    Extent,
+    add_counts,
+    first_deliveries,
+    receipts_table,
+    with_keys_of,
+)
+from firstlight.sources.store import Changes, Table
 from firstlight.sources.tables import read_table
 from firstlight.streaming.job import Job
 from firstlight.streaming.replay import Replay
@@ -23,29 +31,40 @@ WINDOW_COUNTS = Table(
     "window_start BIGINT, evid STRING, event_count BIGINT, devices BIGINT, late_events BIGINT",
     day_column=None,
     key=("window_start", "evid"),
+    time="window_start",
 )
 WINDOW_DEVICES = Table(
-    "event_window_devices", "window_start BIGINT, evid STRING, mid STRING, log_date STRING"
+    "event_window_devices",
+    "window_start BIGINT, evid STRING, mid STRING, log_date STRING",
+    time="window_start",
 )
 WINDOW_RECEIPTS = receipts_table("event_window_receipts")
-LATE_EVENTS = Table("late_events", EVENT_SCHEMA, day_column=None, key=("log_id",))
+LATE_EVENTS = Table("late_events", EVENT_SCHEMA, day_column=None, key=("log_id",), time=ARRIVAL_MS)
 ONLINE_DEVICES = Table(
-    "online_devices", "window_start BIGINT, devices BIGINT", day_column=None, key=("window_start",)
+    "online_devices",
+    "window_start BIGINT, devices BIGINT",
+    day_column=None,
+    key=("window_start",),
+    time="window_start",
 )
 
 
-def _new_window_devices(on_time: DataFrame, changes: Transaction) -> DataFrame:
+def _new_window_devices(on_time: DataFrame, changes: Changes) -> DataFrame:
     """Store and return the devices that a window and action had not counted yet."""
     devices = on_time.select(*WINDOW_COUNTS.key, "mid")
     extent = Extent.of(devices, "window_start")
-    same_devices = keys_of(devices, extent.rows, "window_start", "mid")
-    counted = extent.stored(changes, WINDOW_DEVICES, "window_start", same_devices)
-    new = devices.distinct().subtract(counted.drop("log_date"))
+    counted = with_keys_of(extent.stored(changes.store, WINDOW_DEVICES), devices, "mid")
+    new = changes.cached(devices.distinct().subtract(counted.drop("log_date")))
     dated = new.withColumn("log_date", clock.log_date("window_start"))
-    return changes.append(WINDOW_DEVICES, dated)
+    changes.append(WINDOW_DEVICES, dated, extent.high)
+    return new
+
 
+def _set_aside(late: DataFrame, changes: Changes) -> None:
+    changes.merge(LATE_EVENTS, late.distinct())
 
-def _count_batch(batch: DataFrame, changes: Transaction) -> None:
+
+def _count_batch(batch: DataFrame, changes: Changes) -> None:
     events = batch.select(
         F.lit(EVENT).alias("feed"),
         "log_id",
@@ -56,10 +75,8 @@ def _count_batch(batch: DataFrame, changes: Transaction) -> None:
         is_late().alias("late"),
     )
     late = F.col("late")
-    with (
-        changes.appending(LATE_EVENTS, batch.where(is_late()).distinct()),
-        first_deliveries(events, changes, WINDOW_RECEIPTS) as fresh,
-    ):
+    with alongside(_set_aside, batch.where(is_late()), changes):
+        fresh = first_deliveries(events, changes, WINDOW_RECEIPTS)
         devices = _new_window_devices(fresh.where(~late), changes)
         increases = fresh.select(
             *WINDOW_COUNTS.key,
@@ -68,13 +85,12 @@ def _count_batch(batch: DataFrame, changes: Transaction) -> None:
         ).unionByName(
             devices.select(*WINDOW_COUNTS.key, F.lit(1).alias("devices")), allowMissingColumns=True
         )
-        stored = Extent.of(fresh, "window_start").stored(changes, WINDOW_COUNTS, "window_start")
-        add_counts(changes, WINDOW_COUNTS, stored, increases)
+        add_counts(changes, WINDOW_COUNTS, increases)
 
 
 def start_window_counts(events: DataFrame, job: Job) -> StreamingQuery:
     """Count events and their exact devices per ten minutes and action; set late events aside."""
-    return job.start(events.where(is_usable()), _count_batch)
+    return job.start_on_feed("window-counts", events, events.where(is_usable()), _count_batch)
 
 
 def event_window_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +119,9 @@ def start_online_gauge(
         .agg(F.hll_sketch_estimate(F.hll_sketch_agg("mid", SKETCH_BITS)).alias("devices"))
         .select(F.unix_millis("window.start").alias("window_start"), "devices")
     )
-    return job.start(gauge, lambda batch, changes: changes.append(ONLINE_DEVICES, batch), "update")
+    return job.start_on_feed(
+        "online-gauge", events, gauge, lambda batch, changes: changes.merge(ONLINE_DEVICES, batch)
+    )
 
 
 def online_devices_approx_stream(spark: SparkSession, data_dir: str) -> DataFrame:

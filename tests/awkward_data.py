@@ -39,10 +39,12 @@ ODD_TIMES = [None, -1, "n/a", "startup", 1.5, 10**18, "17\n", "0005"]
 
 _ARROW_TYPES = {
     "BIGINT": pa.int64(),
+    "INT": pa.int32(),
     "DOUBLE": pa.float64(),
     "STRING": pa.string(),
     "BOOLEAN": pa.bool_(),
     "TIMESTAMP": pa.timestamp("us", "UTC"),
+    "TIMESTAMP_NTZ": pa.timestamp("us"),
 }
 
 
@@ -137,6 +139,37 @@ def _history(rng: random.Random) -> list[dict]:
     ]
 
 
+def _shop(rng: random.Random) -> dict[str, list[dict]]:
+    pick = rng.choice
+    moments = [None, datetime(2024, 2, 19), datetime(2024, 2, 19, 23, 59, 59, 999_999)]
+    orders = [
+        {
+            "o_orderkey": key,
+            "o_custkey": pick([None, 0, 1, 9]),
+            "o_orderstatus": pick([None, "O", "F"]),
+            "o_orderdate": pick(moments),
+        }
+        for key in range(0, 60, 2)
+    ]
+    lines = [
+        {
+            "l_orderkey": pick([0, rng.randrange(50)]),
+            "l_partkey": pick([None, 0, 1, 9]),
+            "l_linenumber": pick([None, 1, 2]),
+            "l_quantity": pick([None, 1.5]),
+            "l_returnflag": pick([None, "", "R"]),
+            "l_shipdate": pick(moments),
+        }
+        for _ in range(300)
+    ]
+    return {
+        "orders": orders,
+        "lineitem": _with_copies(rng, lines),
+        "customer": [{"c_custkey": 0, "c_mktsegment": "HOUSEHOLD"}, {"c_custkey": 1}],
+        "part": [{"p_partkey": 0, "p_name": "kettle", "p_brand": "Brand#1"}, {"p_partkey": 1}],
+    }
+
+
 def make_tables(seed: int) -> dict[str, list[dict]]:
     """Rows for every input table."""
     rng = random.Random(seed)
@@ -171,4 +204,5 @@ def make_tables(seed: int) -> dict[str, list[dict]]:
             {"mid": mid, "is_bot": rng.choice([None, True, False]), "holdout": rng.random() < 0.3}
             for mid in devices
         ],
+        **_shop(rng),
     }

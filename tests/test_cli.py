@@ -3,11 +3,14 @@
 import shlex
 
 import pytest
+from pyspark.sql import functions as F
 
 from firstlight.catalog import queries
 from firstlight.cli import main
 from firstlight.sources.tables import read_table
-from tests.helpers import assert_as_stated, assert_same_rows
+from firstlight.sources.warehouse import WAREHOUSE_COLUMNS
+from firstlight.statements import statement
+from tests.helpers import assert_as_stated, assert_same_rows, sql_rows
 
 
 @pytest.fixture
@@ -69,6 +72,18 @@ def test_the_archive_alone_rebuilds_the_counts(firstlight, inbox, awkward, outpu
     assert "addCart" in firstlight("show --store ~/store --table events")
 
 
+def test_the_feed_jobs_read_the_collectors_topics(firstlight, inbox, awkward, output):
+    folders = "--topics ~/topics --archive ~/archive --checkpoint ~/collecting"
+    firstlight(f"collect --source {inbox('log_requests')} {folders} --catch-up")
+    feeds = "--feeds topic:~/topics/startup topic:~/topics/event"
+    firstlight(f"stream --job sessions {feeds} --store ~/store --checkpoint ~/following --catch-up")
+    both = statement("requests_to_sessions_and_alerts")
+    expected = sql_rows(awkward, f"SELECT * EXCLUDE kind FROM ({both}) WHERE kind = 'session'")
+    assert_same_rows(output("store/sessions").drop("end_date"), expected)
+    assert {row.reason for row in output("store/unusable_rows").collect()} == {"no_mid"}
+    assert output("topics/event").select("log_date").distinct().count() > 1
+
+
 def test_the_life_of_a_detail_table(firstlight, inbox, awkward, output):
     reading = f"--source {inbox('startup_topic')} --store ~/store --starting earliest --catch-up"
     firstlight(f"record {reading} --checkpoint ~/recording")
@@ -78,9 +93,11 @@ def test_the_life_of_a_detail_table(firstlight, inbox, awkward, output):
     assert_as_stated(output("detail"), "dau_detail_stream", awkward)
 
     firstlight("export --store ~/store --warehouse parquet?path=~/sent --first-day 2024-03-01")
-    assert_same_rows(output("sent"), output("detail").where("log_date >= '2024-03-01'"))
+    sent = output("sent").withColumn("LOGDATE", F.col("LOGDATE").cast("string"))
+    march = output("detail").where("log_date >= '2024-03-01'")
+    assert_same_rows(sent.select(*WAREHOUSE_COLUMNS.values()), march)
     assert "2024-02-19" in firstlight("expire --store ~/store --keep-days 2")
-    assert firstlight("released --store ~/store").count("day=2024-02-19") == 2
+    assert output("store/dau_detail").select("log_date").distinct().count() == 2
 
 
 def test_launches_are_merged_into_three_tables(firstlight, awkward, output):

@@ -11,12 +11,14 @@ import pytest
 from firstlight.plans.actives.hourly import hourly_from_detail
 from firstlight.schemas import REQUEST_SCHEMA
 from firstlight.sources.archive import read_archive
+from firstlight.sources.store import Store
 from firstlight.sources.topics import to_kafka_records
-from firstlight.streaming.collector import Collector, collect_logs_stream
-from firstlight.streaming.end_to_end import start_system
+from firstlight.streaming.access_logs import landed_lines, start_landing
+from firstlight.streaming.collector import REJECTED_REQUESTS, Collector, collect_logs_stream
+from firstlight.streaming.end_to_end import requests_to_sessions_and_alerts, start_system
 from firstlight.streaming.job import Job, Pace
 from firstlight.streaming.recorder import EARLIEST_DETAIL
-from tests.awkward_data import DAY, HOUR, START, instant
+from tests.awkward_data import DAY, HOUR, MINUTE, START, instant, write_tables
 from tests.helpers import assert_same_rows, frame, sql_rows
 
 # Requests that are made up for these tests.
@@ -82,15 +84,58 @@ def test_a_batch_that_is_repeated_after_a_crash_doubles_nothing(spark, collector
     )
 
 
-def test_text_lines_get_the_time_of_their_file(spark, collector, tmp_path):
+def test_text_lines_get_ids_and_their_own_time_or_that_of_their_file(spark, collector, tmp_path):
     upload = tmp_path / "inbox" / "upload.log"
-    upload.write_text(f"{LAUNCH}\n{TORN}\n{LAUNCH}\n")
+    upload.write_text(f"{LAUNCH}\n{TORN}\n{LAUNCH}\n{START}\t{ACTION}\n")
     evening = START + 17 * HOUR
     os.utime(upload, (evening / 1000, evening / 1000))
-    replace(collector, source_format="text", time_zone="Asia/Shanghai").start(spark)
+    from_text = replace(collector, source_format="text", time_zone="Asia/Shanghai")
+    from_text.start(spark)
+    replace(from_text, checkpoint=str(tmp_path / "fresh")).start(spark)
+
+    untimed = [(topic, evening, "2024-02-20") for topic in ("startup", "rejected", "startup")]
+    routed = collector.routed(spark)
+    assert_same_rows(
+        routed.select("topic", "ts", "log_date"), [*untimed, ("event", START, "2024-02-19")]
+    )
+    assert routed.select("request_id").distinct().count() == 4
+    collector.check_delivery(spark)
+    with pytest.raises(RuntimeError, match="disagree"):
+        replace(collector, archive=str(tmp_path / "elsewhere")).check_delivery(spark)
+
+
+def test_access_logs_are_decoded_and_bad_lines_kept_with_their_file(
+    spark, collector, store, tmp_path
+):
+    forms = ["logString=%7B%22type%22%3A+%22startup%22%7D", "a=1&logString=", "", "logString=%zz"]
+    lines = [f"{START + HOUR}\t{form}" for form in forms]
+    (tmp_path / "inbox" / "access.log").write_text("\n".join(lines))
+    from_logs = replace(collector, source_format="access-log")
+    start_landing(from_logs, Job(store, str(tmp_path / "landing"), collector.pace))
+
+    texts = [("startup", '{"type": "startup"}'), ("rejected", ""), *[("rejected", None)] * 2]
+    landed = landed_lines(from_logs, store).select("log_hour", "topic", "log_string")
+    assert_same_rows(landed, [("01", *row) for row in texts])
+    rejected = Store(spark, collector.topics).read(REJECTED_REQUESTS).collect()
+    assert all(row.collector.endswith("access.log") for row in rejected)
+    assert {row.line for row in rejected} >= set(lines[2:])
+
+
+def test_from_raw_requests_to_a_session_and_its_alerts(spark, tmp_path):
+    claims = [json.dumps({"mid": "a", "evid": "coupon", "uid": uid}) for uid in (1, 2, 3)]
+    click = json.dumps({"mid": "a", "evid": "clickItem"})
+    posts = [(-2 * MINUTE, click), (-1, LAUNCH), *((0, claim) for claim in claims), (0, "{}")]
+    requests = [
+        {"request_id": n, "received_at": instant(START + ms), "log_string": text}
+        for n, (ms, text) in enumerate(posts)
+    ]
     assert_same_rows(
-        collector.routed(spark).select("topic", "ts", "log_date"),
-        [(topic, evening, "2024-02-20") for topic in ("startup", "rejected", "startup")],
+        requests_to_sessions_and_alerts(spark, write_tables(tmp_path, log_requests=requests)),
+        [
+            ("session", "a", START - 2 * MINUTE, START, 1, 4),
+            ("alert", "a", START - MINUTE, START + 4 * MINUTE, 1, 3),
+            ("alert", "a", START, START + 5 * MINUTE, 0, 3),
+        ],
     )
 
 

@@ -1,15 +1,19 @@
 """The repair and upkeep jobs can be run again, and stopped midway, without harm."""
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from firstlight.maintenance import compaction, expiry, loading, merging, profiles
+from firstlight.maintenance import compaction, erasure, expiry, export, loading, merging, profiles
 from firstlight.operators.dedup import with_set_day
 from firstlight.outputs import DETAIL, INVALID_MESSAGES, SEEN_SETS
-from firstlight.sources.archive import read_archive, restore_archive
+from firstlight.schemas import ARCHIVE_SCHEMA, DETAIL_SCHEMA
+from firstlight.sources.archive import ARCHIVE, read_archive, restore_archive
+from firstlight.sources.store import Store
 from firstlight.sources.tables import read_table
+from firstlight.sources.warehouse import WAREHOUSE_COLUMNS, parse_warehouse
 from tests.awkward_data import DAY, START
-from tests.helpers import assert_as_stated, assert_same_rows, sql_rows
+from tests.helpers import assert_as_stated, assert_same_rows, frame, sql_rows
 
 FIRST_DAY = "2024-02-19"
 
@@ -38,13 +42,13 @@ def later_launches(table):
 
 def assert_repeatable_and_local(store, stored, job) -> None:
     """``job`` changes a table, though not its first day, and a second run changes nothing."""
-    before = store.snapshot()
+    rows_before, first_day = store.read(stored).count(), store.files(stored, [FIRST_DAY])
     job()
-    once = store.snapshot()
+    once = store.read(stored).collect()
     job()
-    assert once.read(stored).count() != before.read(stored).count()
-    assert_same_rows(store.read(stored), once.read(stored))
-    assert store.snapshot().parts_of(stored, [FIRST_DAY]) == before.parts_of(stored, [FIRST_DAY])
+    assert len(once) != rows_before
+    assert_same_rows(store.read(stored), once)
+    assert store.files(stored, [FIRST_DAY]) == first_day
 
 
 def test_backfill(inherited, archive):
@@ -110,31 +114,103 @@ def test_compacting_no_days_reports_none(spark, empty):
 
 
 def test_a_rerun_of_the_compaction_does_what_is_left(inherited, table):
-    *closed, open_day = inherited.snapshot().days(DETAIL)
-    open_parts = inherited.snapshot().parts_of(DETAIL, [open_day])
+    *closed, open_day = inherited.days(DETAIL)
+    open_parts = inherited.files(DETAIL, [open_day])
     compaction.compact_days(inherited, closed[:2])
-    assert compaction.compact_detail(inherited, days_per_commit=7) == closed[2:]
+    assert compaction.compact_detail(inherited, days_per_step=7) == closed[2:]
     assert compaction.compact_detail(inherited) == []
 
     inherited.append(DETAIL, table("dau_history").where(F.col("log_date") == FIRST_DAY))
     assert compaction.compact_detail(inherited) == [FIRST_DAY]
-    assert inherited.snapshot().parts_of(DETAIL, [open_day]) == open_parts
+    assert inherited.files(DETAIL, [open_day]) == open_parts
 
 
-def test_a_compaction_that_would_lose_a_device_is_not_committed(inherited, monkeypatch):
+def test_a_compaction_that_would_lose_a_device_changes_nothing(inherited, monkeypatch):
     sound = compaction.one_row_per_device
     monkeypatch.setattr(compaction, "one_row_per_device", lambda d: sound(d).where("mid <> 'a'"))
-    before = inherited.snapshot().parts
+    before = inherited.files(DETAIL)
     with pytest.raises(RuntimeError, match="device 'a'"):
         compaction.compact_detail(inherited)
-    assert inherited.snapshot().parts == before
+    assert inherited.files(DETAIL) == before
 
 
 def test_the_count_of_an_expired_day_outlives_reruns_and_stragglers(inherited, table):
     assert FIRST_DAY in expiry.expire_history(inherited)
-    report = expiry.expiry_report(inherited.snapshot()).collect()
+    report = expiry.expiry_report(inherited).collect()
     inherited.append(DETAIL, table("dau_history").where(F.col("log_date") == FIRST_DAY).limit(1))
     assert expiry.expire_history(inherited) == [FIRST_DAY]
-    assert_same_rows(expiry.expiry_report(inherited.snapshot()), report)
+    assert_same_rows(expiry.expiry_report(inherited), report)
     with pytest.raises(ValueError, match="open day"):
         expiry.expire_history(inherited, keep_days=0)
+
+
+def test_compaction_and_expiry_each_free_files_and_bytes(inherited, table):
+    inherited.append(DETAIL, table("dau_history"))
+    for job in (compaction.compact_detail, expiry.expire_history):
+        files, size = len(inherited.files(DETAIL)), inherited.root.size()
+        job(inherited)
+        assert len(inherited.files(DETAIL)) < files and inherited.root.size() < size
+
+
+def detail_rows(spark, *rows: tuple):
+    named = [dict(zip(("log_date", "mid", "ts", "area"), row, strict=True)) for row in rows]
+    return frame(spark, DETAIL_SCHEMA, named).coalesce(1)
+
+
+def test_an_export_replaces_whole_rows_and_can_be_repeated(spark, store, tmp_path):
+    warehouse = parse_warehouse(f"orc?path={tmp_path}/warehouse")
+    warehouse.send(detail_rows(spark, (FIRST_DAY, "a", 1, "north"), (FIRST_DAY, "b", 2, "south")))
+    store.append(DETAIL, detail_rows(spark, (FIRST_DAY, "a", 6, "east"), (FIRST_DAY, "a", 5, None)))
+    with pytest.raises(RuntimeError, match="wrong about 'a'"):
+        export.check_exported(store, warehouse)
+    for _ in range(2):
+        export.export_detail(store, warehouse)
+        held = warehouse.read(spark).select("LOGDATE", "MID", "TS", "AREA")
+        assert_same_rows(held, [(FIRST_DAY, "a", 5, None), (FIRST_DAY, "b", 2, "south")])
+
+
+def test_the_statement_for_a_database_upserts_its_staging_table():
+    columns = ", ".join(f'"{name}" VARCHAR' for name in WAREHOUSE_COLUMNS.values())
+    tables = {"dau": "('d', 'a', 'old'), ('d', 'b', 'old')"}
+    tables["dau_firstlight_staging"] = "('d', 'a', NULL), ('e', 'a', 'new')"
+    sql = duckdb.connect()
+    for name, rows in tables.items():
+        sql.execute(f"CREATE TABLE {name} ({columns})")
+        sql.execute(f"INSERT INTO {name} (LOGDATE, MID, AREA) VALUES {rows}")
+    for _ in range(2):
+        sql.execute(parse_warehouse("jdbc?url=unused&dbtable=dau").merge_statement())
+    held = sql.execute("SELECT LOGDATE, MID, AREA FROM dau").fetchall()
+    assert_same_rows(held, [("d", "a", None), ("d", "b", "old"), ("e", "a", "new")])
+    with pytest.raises(ValueError, match="neither"):
+        parse_warehouse("csv?path=somewhere")
+
+
+def test_an_erasure_that_is_stopped_is_finished_and_fully_accounted_for(
+    spark, store, tmp_path, monkeypatch
+):
+    # Made-up lines: a whole one, a torn one, and two that only mention the device.
+    doomed, spared = ['{"mid":"\\u0078"}', '{"uid":"x","mi'], ['{"mid":"y","uid":"x"}', 'torn "x']
+    archive = str(tmp_path / "archive")
+    lines = [(f"app.log.{FIRST_DAY}", line) for line in (*doomed, *spared)]
+    restore_archive(frame(spark, ARCHIVE_SCHEMA, lines), archive)
+    rows = [(FIRST_DAY, "x", 1, None), (FIRST_DAY, "", 1, None), ("2024-02-20", "y", 1, None)]
+    store.append(DETAIL, detail_rows(spark, *rows))
+    untouched = store.files(DETAIL, ["2024-02-20"])
+    listed = frame(spark, "mid STRING", [("x",), ("",), (None,)])
+
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(erasure, "_listed_lines", None)
+        erasure.erase_devices(listed, store, archive, "one")
+    audit = erasure.erase_devices(listed, store, archive, "one")
+    assert_same_rows(
+        audit,
+        [
+            ("archive", FIRST_DAY, 4, 2, 2),
+            ("detail", FIRST_DAY, 2, 1, 1),
+            ("detail", "2024-02-20", 1, 0, 1),
+        ],
+    )
+    assert_same_rows(Store(spark, archive).read(ARCHIVE), [(line, FIRST_DAY) for line in spared])
+    on_disk = duckdb.sql(f"SELECT mid FROM '{store.root.path}/**/log_date=*/*.parquet'").fetchall()
+    assert_same_rows(on_disk, [("",), ("y",)])
+    assert store.files(DETAIL, ["2024-02-20"]) == untouched

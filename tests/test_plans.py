@@ -3,19 +3,24 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from firstlight import session
 from firstlight.catalog import queries
 from firstlight.operators.parsing import parse_launches
 from firstlight.operators.routing import route_requests
+from firstlight.operators.skew import joined_often
+from firstlight.operators.walks import next_frontier
 from firstlight.outputs import DETAIL
 from firstlight.plans.actives.hourly import hourly_report
+from firstlight.plans.behaviour.products import daily_funnel, journey_steps
 from firstlight.schemas import DEVICE_DAY, LAUNCH_SCHEMA
 from firstlight.session import checkpoint, shared_folder, staged
-from firstlight.sources.lookups import Extent, keys_of, stored_for_days
+from firstlight.sources.lookups import Extent, stored_for_days, with_keys_of
 from firstlight.sources.tables import read_table
 from firstlight.streaming.visits import SESSIONS
 from tests.awkward_data import DAY, HOUR, START
-from tests.helpers import assert_same_rows, frame
+from tests.helpers import assert_same_rows, frame, session_settings
 
 REPORTS = [
     name
@@ -34,9 +39,20 @@ def plan_of(capsys):
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_no_report_runs_python_or_pairs_all_rows(spark, awkward, plan_of, name):
-    plan = plan_of(queries()[name](spark, awkward))
-    assert not re.search("EvalPython|InPandas|CartesianProduct|NestedLoopJoin", plan)
+def test_no_report_runs_python_or_pairs_all_rows(spark, awkward, plan_of, monkeypatch, name):
+    plans = []
+
+    def noting_plans(cut_lineage):
+        def noting(rows, *arguments):
+            plans.append(plan_of(rows))
+            return cut_lineage(rows, *arguments)
+
+        return noting
+
+    for owner, method in ((type(spark.range(0)), "checkpoint"), (session, "written")):
+        monkeypatch.setattr(owner, method, noting_plans(getattr(owner, method)))
+    plans.append(plan_of(queries()[name](spark, awkward)))
+    assert not re.search("EvalPython|InPandas|CartesianProduct|NestedLoopJoin", "".join(plans))
 
 
 def test_filters_and_column_pruning_reach_the_scan(spark, awkward, plan_of):
@@ -62,18 +78,47 @@ def test_a_filter_on_parsed_or_routed_rows_does_not_parse_again(spark, awkward,
 def test_a_batch_reads_only_the_devices_of_its_own_days(spark, awkward, store, plan_of):
     store.append(DETAIL, read_table(spark, awkward, "dau_history"))
     batch = frame(spark, "log_date STRING, mid STRING", [("2024-02-20", "hot")])
-    stored = stored_for_days(store.snapshot(), DETAIL, batch, *DEVICE_DAY).select(*DEVICE_DAY)
-    assert {path.split("/")[-2] for path in stored.inputFiles()} == {"day=2024-02-20"}
-    assert "ReadSchema: struct<mid:string,log_date:string>" in plan_of(stored)
+    stored = stored_for_days(store, DETAIL, batch, *DEVICE_DAY).select(*DEVICE_DAY)
+    assert {path.split("/")[-2] for path in stored.inputFiles()} == {"log_date=2024-02-20"}
+    assert "ReadSchema: struct<mid:string>" in plan_of(stored)
 
 
 def test_keyed_state_is_narrowed_before_it_is_shuffled(spark, store, plan_of):
     store.append(SESSIONS, frame(spark, SESSIONS.schema, [("a", START, START, 1, 0, "2024-02-19")]))
-    devices = keys_of(frame(spark, "mid STRING", [("a",)]), 1, "mid")
-    extent = Extent(1, START, START + HOUR)
-    plan = plan_of(extent.stored(store.snapshot(), SESSIONS, "end_ts", devices))
+    stored = Extent(1, START, START + HOUR).stored(store, SESSIONS)
+    plan = plan_of(with_keys_of(stored, frame(spark, "mid STRING", [("a",)]), "mid"))
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(end_ts", plan)
-    assert plan.index(") BroadcastHashJoin") < plan.index(") Exchange")
+    assert ") BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_the_funnel_scans_the_events_once(spark, awkward, plan_of):
+    events = read_table(spark, awkward, "event_logs")
+    first_pass, rest = plan_of(journey_steps(events)), plan_of(daily_funnel(events))
+    assert first_pass.count(") Scan parquet") == first_pass.count(") Exchange") == 1
+    assert "Scan parquet" not in rest
+
+
+def test_a_search_follows_the_links_of_its_frontier_only(spark):
+    links = frame(spark, "source BIGINT, target BIGINT", [(1, 2), (1, 9), (2, 3), (2, 1)])
+    asked = []
+
+    def leaving(nodes):
+        asked.extend(nodes.collect())
+        return links.join(nodes, "source")
+
+    reached = spark.range(1, 3).toDF("node")
+    assert_same_rows(next_frontier(leaving, reached.where("node = 2"), reached, 2), [(3, 2, 2)])
+    assert_same_rows(asked, [(2,)])
+
+
+def test_rows_that_are_joined_often_are_not_shuffled_again(spark, capsys):
+    rows, lookup = spark.range(100).withColumn("key", F.col("id") % 9), spark.range(9).toDF("key")
+    no_broadcasts = session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with no_broadcasts, joined_often(rows, "key") as join:
+        joined = join(lookup)
+        assert len(joined.collect()) == 100
+        join(lookup).explain()
+    assert capsys.readouterr().out.count("ENSURE_REQUIREMENTS") == 1
 
 
 def test_lineage_is_cut_in_the_shared_folder(spark):

@@ -4,15 +4,17 @@ import itertools
 import json
 import logging
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from firstlight.maintenance.redrive import REDRIVE_OUTCOMES, redrive_quarantine
 from firstlight.outputs import DETAIL, INVALID_MESSAGES
 from firstlight.plans.actives.hourly import hourly_from_detail
 from firstlight.schemas import DETAIL_SCHEMA, MESSAGE_SCHEMA
 from firstlight.sources.topics import from_kafka_records, kafka_options, read_topic
-from firstlight.sources.warehouse import WAREHOUSE_COLUMNS, Warehouse
+from firstlight.sources.warehouse import WAREHOUSE_COLUMNS, FolderWarehouse
 from firstlight.streaming.job import Job, Pace
 from firstlight.streaming.landing import LANDED, land_topic
 from firstlight.streaming.recorder import RULES, batch_report, record_topic
@@ -25,6 +27,10 @@ SECOND_BATCH = [("a", 1), ("c", 3), ("b", DAY + 9), ("b", DAY + 8)]
 RECORDED = [("a", 5), ("a", DAY + 20), ("b", 7), ("b", DAY + 8), ("c", 3)]
 
 
+def launch(mid: str, ms: int) -> str:
+    return json.dumps({"mid": mid, "ts": START + ms})
+
+
 class Topic:
     """A folder topic on which each call publishes one arrival batch."""
 
@@ -36,12 +42,12 @@ class Topic:
 
     def publish(self, *launches: tuple[str, int] | str) -> None:
         arrived = instant(next(self._arrivals))
-        payloads = [
-            json.dumps({"mid": item[0], "ts": START + item[1]}) if isinstance(item, tuple) else item
-            for item in launches
-        ]
-        rows = [(0, next(self._offsets), arrived, payload) for payload in payloads]
-        frame(self._spark, MESSAGE_SCHEMA, rows).write.mode("append").parquet(self.path)
+        payloads = [launch(*item) if isinstance(item, tuple) else item for item in launches]
+        self.deliver(*((0, next(self._offsets), arrived, payload) for payload in payloads))
+
+    def deliver(self, *messages: tuple) -> None:
+        rows = frame(self._spark, MESSAGE_SCHEMA, messages).coalesce(1)
+        rows.write.mode("append").parquet(self.path)
 
     def record(self, job: Job, **options) -> None:
         record_topic(self.path, job, starting="earliest", **options).awaitTermination()
@@ -82,6 +88,68 @@ def test_each_rule_keeps_its_launches(topic, job, rule, expected, live):
     assert_same_rows(hourly_from_detail(detail), [("2024-02-19", "00", 3), ("2024-02-20", "00", 2)])
 
 
+@pytest.mark.parametrize(
+    ("rule", "expected"),
+    [
+        ("first-arrival", [("a", 9 * HOUR), ("b", 5 * HOUR)]),
+        ("first-batch", [("a", 9 * HOUR), ("a", 10 * HOUR), ("b", 5 * HOUR)]),
+        ("earliest", [("a", 9 * HOUR), ("b", 1 * HOUR)]),
+    ],
+)
+def test_cuts_lagging_partitions_and_repeats_change_nothing(
+    spark, topic, job, tmp_path, rule, expected
+):
+    first_cut = [
+        (0, 0, instant(START + 1), launch("a", 10 * HOUR)), (0, 1, instant(START + 1), "torn")
+    ]
+    same_interval = (0, 2, instant(START + 2), launch("a", 9 * HOUR))
+    next_interval = (0, 3, instant(START + 5000), launch("b", 1 * HOUR))
+    lagging = (1, 0, instant(START + 3), launch("b", 5 * HOUR))
+    warehouse = FolderWarehouse(str(tmp_path / "warehouse"))
+    for delivery in (
+        first_cut, [same_interval, next_interval], [lagging, *first_cut, same_interval]
+    ):
+        topic.deliver(*delivery)
+        topic.record(job, rule=rule, warehouse=warehouse)
+
+    assert_same_rows(
+        launches_in(spark.read.parquet(job.store.folder_of(RULES[rule].table))), expected
+    )
+    assert_same_rows(launches_in(warehouse.read(spark)), [expected[0], expected[-1]])
+    assert job.store.read(INVALID_MESSAGES).count() == 1
+    by_time = rule == "earliest"
+    assert_same_rows(
+        batch_report(job.store), [(START, 4, 1, 2 - by_time), (START + 5000, 1, 0, by_time)]
+    )
+
+
+def test_a_batch_neither_reads_nor_rewrites_the_files_of_earlier_ones(topic, job):
+    topic.publish(*FIRST_BATCH)
+    topic.record(job)
+    earlier = job.store.files(DETAIL)
+    # Ruined on purpose: opening any of them would fail the next batch.
+    for file in earlier:
+        Path(job.store.root.path, file.path).write_text("no Parquet")
+    topic.publish(*SECOND_BATCH)
+    topic.record(job)
+    added = job.store.scan(DETAIL, set(job.store.files(DETAIL)) - set(earlier))
+    assert_same_rows(launches_in(added), [("b", DAY + 8), ("c", 3)])
+
+
+def test_a_redriven_device_is_recorded_once_and_known_to_the_running_stream(topic, job):
+    topic.publish(("a", 7), '{"mid":"a"}', '{"mid":"b","ts":"soon"}', '{"mid":"b"}', '{"ts":1}')
+    topic.record(job)
+    redrive_quarantine(job.store)
+    topic.publish(("b", 9))
+    topic.record(job)
+    redrive_quarantine(job.store)
+
+    assert_same_rows(launches_in(job.store.read(DETAIL)), [("a", 7), ("b", 0)])
+    outcomes = job.store.read(REDRIVE_OUTCOMES).select("topic_offset", "outcome")
+    assert_same_rows(outcomes, [(1, "known"), (2, "added"), (3, "known"), (4, "held")])
+    assert_same_rows(job.store.read(INVALID_MESSAGES).select("topic_offset"), [(4,)])
+
+
 def test_a_batch_that_spans_the_zones_midnight_records_both_days(topic, job):
     topic.publish(("a", 16 * HOUR - 1000), ("a", 16 * HOUR + 3000), ("a", 16 * HOUR + 3500))
     topic.record(job, time_zone="Asia/Shanghai")
@@ -96,7 +164,7 @@ def test_a_crash_after_the_write_counts_and_quarantines_everything_once(topic, j
     topic.publish(*SECOND_BATCH)
     topic.record(job)
 
-    assert "adds 3 rows" in caplog.text and "batch 0 is already stored" in caplog.text
+    assert "adds 3 rows" in caplog.text and "adds 2 rows" in caplog.text
     assert_same_rows(launches_in(job.store.read(DETAIL)), RECORDED)
     assert_same_rows(batch_report(job.store), [(START, 6, 2, 3), (START + 5000, 4, 0, 2)])
     quarantine = job.store.read(INVALID_MESSAGES).select("payload", "status")
@@ -106,8 +174,9 @@ def test_a_crash_after_the_write_counts_and_quarantines_everything_once(topic, j
 def test_a_backlog_can_be_read_in_bounded_batches(topic, job):
     topic.publish(("a", 10))
     topic.publish(("a", 1))
-    record_topic(f"{topic.path}?maxFilesPerTrigger=1", job, starting="earliest").awaitTermination()
-    assert job.store.snapshot().version == 2
+    query = record_topic(f"{topic.path}?maxFilesPerTrigger=1", job, starting="earliest")
+    query.awaitTermination()
+    assert query.lastProgress.batchId == 1
     assert_same_rows(launches_in(job.store.read(DETAIL)), [("a", 10)])
 
 
@@ -128,13 +197,13 @@ def test_lost_progress_neither_doubles_old_devices_nor_hides_new_ones(topic, job
 def test_a_batch_is_not_recorded_until_the_warehouse_has_it(spark, topic, job, tmp_path):
     topic.publish(*FIRST_BATCH)
     with pytest.raises(Exception, match="no-such-connector"):
-        topic.record(job, warehouse=Warehouse.parse("no-such-connector"))
+        topic.record(job, warehouse=FolderWarehouse(f"{tmp_path}/broken", "no-such-connector"))
     assert job.store.read(DETAIL).isEmpty()
 
     topic.publish(*SECOND_BATCH)
-    topic.record(job, warehouse=Warehouse.parse(f"parquet?path={tmp_path}/warehouse"))
+    topic.record(job, warehouse=FolderWarehouse(f"{tmp_path}/warehouse"))
     sent = spark.read.parquet(f"{tmp_path}/warehouse")
-    assert sent.columns == list(WAREHOUSE_COLUMNS.values())
+    assert sorted(sent.columns) == sorted(WAREHOUSE_COLUMNS.values())
     assert_same_rows(launches_in(sent), RECORDED)
 
 
@@ -149,6 +218,14 @@ def test_the_starting_position_applies_to_the_first_start_only(topic, job, start
     assert {row.payload for row in job.store.read(LANDED).collect()} == expected
 
 
+def test_nothing_published_after_joining_is_skipped(topic, job):
+    topic.deliver((0, 5, instant(START), "backlog"))
+    land_topic(topic.path, job).awaitTermination()
+    topic.deliver((0, 6, instant(START), "tied"), (1, 0, instant(START - HOUR), "lagging"))
+    land_topic(topic.path, job).awaitTermination()
+    assert_same_rows(job.store.read(LANDED).select("payload"), [("lagging",), ("tied",)])
+
+
 def test_a_kafka_address_becomes_reader_options(spark):
     options = kafka_options("kafka://one:9092,two:9092/launches?maxOffsetsPerTrigger=5", "latest")
     assert options.items() >= {

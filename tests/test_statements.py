@@ -59,7 +59,7 @@ def test_a_time_beyond_the_calendar_counts_as_none(spark, awkward, tmp_path):
     def check(name: str) -> None:
         assert_as_stated(found[name](spark, corrupted), name, awkward)
 
-    reports = ("dau_hourly", "dau_hourly_by_zone", "startup_quality_daily")
+    reports = ("dau_hourly", "dau_hourly_by_zone")
     in_parallel(check, "event_window_counts_stream", "dormant_devices_stream", *reports)
 
 

@@ -1,143 +1,145 @@
-"""The output store: what a commit shows, what a failure hides and how writers get along."""
+"""The output store: plain folders, steps that take effect whole, and what may be deleted."""
 
 from pathlib import Path
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from firstlight.maintenance.compaction import merge_closed_days
-from firstlight.sources import store as store_module
-from firstlight.sources.files import Folder, NumberedFiles
-from firstlight.sources.lookups import BROADCAST_HASHES, keys_of
-from firstlight.sources.store import ConflictError, Store, Table
+from firstlight.maintenance.compaction import gather_files
+from firstlight.session import scratch
+from firstlight.sources import swaps
+from firstlight.sources.files import Folder
+from firstlight.sources.lookups import revise, with_keys_of
+from firstlight.sources.store import Table
 from tests.helpers import assert_same_rows, frame
 
 SCHEMA = "log_date STRING, mid STRING, n BIGINT"
 LOG = Table("log", SCHEMA)
 KEYED = Table("keyed", SCHEMA, key=("log_date", "mid"))
+TIMED = Table("timed", SCHEMA, key=("log_date", "n"), time="n")
 MONDAY, TUESDAY = "2024-02-19", "2024-02-20"
 
 
 @pytest.fixture
 def rows(spark):
-    return lambda *values: frame(spark, SCHEMA, values)
+    return lambda *values: frame(spark, SCHEMA, values).coalesce(1)
 
 
-def test_a_failed_transaction_changes_no_table(store, rows):
+def files_on_disk(store, folder: str = "") -> list[Path]:
+    return list(Path(store.root.path, folder).rglob("*.parquet"))
+
+
+def test_a_failed_step_changes_no_table_and_leaves_no_file(store, rows):
     store.append(LOG, rows((MONDAY, "a", 1)))
-    with pytest.raises(KeyboardInterrupt), store.transaction() as changes:
-        changes.replace_days(LOG, rows((MONDAY, "b", 2)))
+    with pytest.raises(KeyboardInterrupt), store.step() as changes:
+        changes.replace_days(LOG, [MONDAY], rows((MONDAY, "b", 2)))
         changes.append(KEYED, rows((MONDAY, "b", 2)))
-        assert_same_rows(changes.read(LOG), [(MONDAY, "b", 2)])
         raise KeyboardInterrupt
     assert_same_rows(store.read(LOG), [(MONDAY, "a", 1)])
-    assert store.read(KEYED).isEmpty()
+    assert len(files_on_disk(store)) == 1
 
 
-def test_replacing_a_day_leaves_other_days_and_earlier_readers_alone(store, rows):
-    store.append(LOG, rows((MONDAY, "a", 1), (TUESDAY, "a", 2)))
-    before = store.snapshot()
-    with store.transaction() as changes:
-        changes.replace_days(LOG, rows((TUESDAY, "b", 3)))
+def test_a_step_that_is_stopped_among_its_moves_is_finished_by_the_next(store, rows, monkeypatch):
+    store.append(LOG, rows((MONDAY, "a", 1)))
+    move = Folder.move
 
-    assert_same_rows(store.read(LOG), [(MONDAY, "a", 1), (TUESDAY, "b", 3)])
-    assert_same_rows(before.read(LOG), [(MONDAY, "a", 1), (TUESDAY, "a", 2)])
-    assert store.read(LOG, [MONDAY]).inputFiles() == before.read(LOG, [MONDAY]).inputFiles()
-    (released,) = store.released_folders()
-    assert released.endswith(TUESDAY) and Path(released).exists()
+    def failing_move(folder: Folder, name: str, new_name: str) -> None:
+        if new_name.startswith(KEYED.name):
+            raise OSError("gone away")
+        move(folder, name, new_name)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError), store.step() as changes:
+        patch.setattr(Folder, "move", failing_move)
+        changes.replace_days(LOG, [MONDAY], rows((MONDAY, "b", 2)))
+        changes.append(KEYED, rows((MONDAY, "b", 2)))
+    with store.step():
+        assert_same_rows(store.read(LOG), [(MONDAY, "b", 2)])
+        assert_same_rows(store.read(KEYED), [(MONDAY, "b", 2)])
+
+
+def test_other_tools_read_exactly_the_current_rows(spark, store, rows):
+    store.append(KEYED, rows((MONDAY, "a", 1), (TUESDAY, "a", 2), (TUESDAY, "b", 2)))
+    monday = store.files(KEYED, [MONDAY])
+    with store.step() as changes:
+        displaced = changes.merge(KEYED, rows((TUESDAY, "b", 3), (TUESDAY, "c", 3)))
+        assert_same_rows(displaced, [(TUESDAY, "b", 2)])
+
+    expected = [(MONDAY, "a", 1), (TUESDAY, "a", 2), (TUESDAY, "b", 3), (TUESDAY, "c", 3)]
+    folder = store.folder_of(KEYED)
+    plain = spark.read.parquet(folder)
+    assert sorted(plain.columns) == KEYED.columns
+    assert_same_rows(KEYED.conform(plain), expected)
+    outside = duckdb.sql(f"SELECT log_date::VARCHAR, mid, n FROM '{folder}/**/*.parquet'")
+    assert_same_rows(outside.fetchall(), expected)
+    assert store.files(KEYED, [MONDAY]) == monday
+
+
+def test_only_files_of_the_same_run_are_deleted(store, rows, monkeypatch):
+    store.append(LOG, rows((MONDAY, "earlier run", 1)))
+    monkeypatch.setattr(swaps, "RUN", "another0run")
+    store.append(LOG, rows((MONDAY, "this run", 2)))
+    with store.step() as changes:
+        changes.drop(store.files(LOG))
+    assert store.read(LOG).isEmpty() and store.days(LOG) == []
+    (kept,) = files_on_disk(store)
+    assert swaps.RETIRED in kept.parts
+    assert duckdb.sql(f"SELECT mid FROM '{kept}'").fetchall() == [("earlier run",)]
 
 
 def test_any_text_can_be_a_day(store, rows):
-    odd = [(day, "a", 1) for day in (None, "", "a/b", "*", "x41", "é ", MONDAY)]
+    odd = [(day, "a", 1) for day in (None, "", "a/b", "*", "0x41", "é ", "{", MONDAY)]
     store.append(LOG, rows(*odd))
     assert_same_rows(store.read(LOG), odd)
-    assert store.snapshot().days(LOG) == sorted(day for day, _, _ in odd[1:])
-    assert_same_rows(store.read(LOG, ["*"]), [("*", "a", 1)])
+    assert store.days(LOG) == sorted(day for day, _, _ in odd[1:])
+    assert_same_rows(store.read(LOG, ["*", "a/b"], since=0), [("*", "a", 1), ("a/b", "a", 1)])
 
 
-def test_a_revision_writes_only_what_differs(store, rows):
-    store.append(KEYED, rows((MONDAY, "same", 1), (MONDAY, "changed", 1), (MONDAY, "gone", 1)))
-    after = [(MONDAY, "same", 1), (MONDAY, "changed", None), (MONDAY, "new", 1)]
-    with store.transaction() as changes:
-        written = changes.revise(KEYED, changes.read(KEYED), rows(*after))
+def test_a_revision_rewrites_only_the_files_with_a_difference(store, rows):
+    store.append(KEYED, rows((MONDAY, "same", 1)))
+    untouched = store.files(KEYED)
+    store.append(KEYED, rows((MONDAY, "changed", 1), (MONDAY, "gone", 1), (MONDAY, None, 1)))
+    after = [(MONDAY, "same", 1), (MONDAY, "changed", None), (MONDAY, "new", 1), (MONDAY, None, 2)]
+    with store.step() as changes:
+        revise(changes, KEYED, store.read(KEYED), rows(*after))
     assert_same_rows(store.read(KEYED), after)
-    assert {row.mid for row in written.collect()} == {"changed", "gone", "new"}
+    assert set(untouched) < set(store.files(KEYED))
 
 
-def test_many_small_writes_end_in_few_folders(store, rows, monkeypatch):
-    monkeypatch.setattr(store_module, "MERGE_FAN_IN", 2)
-    store.append(KEYED, rows((MONDAY, "gone", 0)))
-    for n in range(6):
-        store.append(KEYED, rows((MONDAY, "a", n)))
-    store.append(KEYED, rows((MONDAY, "gone", 0)).withColumn(store_module.REMOVED, F.lit(True)))
-    store.append(KEYED, rows((MONDAY, "b", 9)))
-    assert_same_rows(store.read(KEYED), [(MONDAY, "a", 5), (MONDAY, "b", 9)])
-    assert len(store.snapshot().parts) <= 4
+def test_recent_rows_are_found_without_opening_old_files_even_after_a_rewrite(store, rows):
+    store.append(TIMED, rows((MONDAY, "a", -2), (MONDAY, "a", -1)))
+    with store.step() as changes:
+        changes.merge(TIMED, rows((MONDAY, "b", -1), (MONDAY, "b", 9)))
+    assert_same_rows(store.read(TIMED, since=0), [(MONDAY, "b", -1), (MONDAY, "b", 9)])
+    assert store.read(TIMED, since=-1).count() == 3
 
 
-def test_merging_a_closed_day_leaves_only_its_current_rows(store, rows):
-    store.append(KEYED, rows((MONDAY, "a", 1), (MONDAY, "gone", 1), (TUESDAY, "a", 1)))
-    after = [(MONDAY, "a", 2), (TUESDAY, "a", 2)]
-    with store.transaction() as changes:
-        changes.revise(KEYED, changes.read(KEYED), rows(*after))
-    merge_closed_days(store, KEYED)
-
-    tables = store.snapshot()
-    assert_same_rows(tables.read(KEYED), after)
-    assert tables.scan(KEYED, tables.parts_of(KEYED, [MONDAY])).count() == 1
-    assert len(tables.parts_of(KEYED, [TUESDAY])) == 2
+def test_gathering_leaves_a_closed_day_one_file_with_the_same_rows(store, rows):
+    written = [(day, "a", n) for n in range(3) for day in (MONDAY, TUESDAY)]
+    for n in range(3):
+        store.append(TIMED, rows(*written[2 * n : 2 * n + 2]))
+    gather_files(store, TIMED)
+    assert_same_rows(store.read(TIMED), written)
+    assert [file.until for file in store.files(TIMED, [MONDAY])] == [2]
+    assert len(files_on_disk(store)) == 1 + 3
 
 
 def test_a_small_append_is_one_file_and_a_large_one_is_shared_out(spark, store):
     for day, size in ((MONDAY, 100), (TUESDAY, 300_000)):
         devices = spark.range(0, size, 1, 8).select(F.lit(day), F.md5(F.hex("id")), "id")
         store.append(LOG, devices.toDF(*LOG.columns))
-    assert len(store.read(LOG, [MONDAY]).inputFiles()) == 1
-    assert len(store.read(LOG, [TUESDAY]).inputFiles()) > 1
-
-
-def test_writers_on_different_days_both_commit(spark, store, rows):
-    with store.transaction() as changes:
-        changes.append(LOG, rows((MONDAY, "a", 1)))
-        changes.marks["slow"] = 1
-        with Store(spark, store.root.path).transaction() as overtaking:
-            overtaking.append(LOG, rows((TUESDAY, "b", 2)))
-            overtaking.marks["fast"] = 2
-    assert_same_rows(store.read(LOG), [(MONDAY, "a", 1), (TUESDAY, "b", 2)])
-    assert store.snapshot().marks == {"slow": 1, "fast": 2}
-
-
-def test_of_two_writers_on_one_day_the_slower_is_refused(spark, store, rows):
-    with pytest.raises(ConflictError), store.transaction() as changes:
-        changes.append(LOG, rows((MONDAY, "a", 1)))
-        Store(spark, store.root.path).append(LOG, rows((MONDAY, "b", 2)))
-    assert_same_rows(store.read(LOG), [(MONDAY, "b", 2)])
-
-
-def test_tidying_gets_past_late_rows_but_not_past_a_removal(spark, store, rows):
-    other = Store(spark, store.root.path)
-    store.append(KEYED, rows((MONDAY, "a", 1), (MONDAY, "b", 1)))
-    with store.transaction(only_tidies=True) as changes:
-        changes.merge_parts(KEYED, changes.parts_of(KEYED))
-        other.append(KEYED, rows((MONDAY, "a", 2)))
-    assert_same_rows(store.read(KEYED), [(MONDAY, "a", 2), (MONDAY, "b", 1)])
-
-    with pytest.raises(ConflictError), store.transaction(only_tidies=True) as changes:
-        changes.merge_parts(KEYED, changes.parts_of(KEYED))
-        with other.transaction() as expiring:
-            expiring.drop_days(KEYED, [MONDAY])
-    assert store.read(KEYED).isEmpty()
-
-
-def test_the_latest_commit_is_found_without_the_old_ones(spark, tmp_path):
-    files = NumberedFiles(Folder(spark, str(tmp_path)))
-    assert files.latest() == 0
-    assert all(files.publish(number, number) for number in (999, 1000, 1001))
-    assert not files.publish(1001, "too late")
-    assert files.read(files.latest()) == 1001
-
-
-def test_only_a_small_batch_is_broadcast_to_narrow_the_state(rows):
-    stored, batch = rows((MONDAY, "a", 1), (MONDAY, "b", 2)), rows((TUESDAY, "a", 3))
-    assert_same_rows(keys_of(batch, 1, "mid")(stored), [(MONDAY, "a", 1)])
-    assert keys_of(batch, BROADCAST_HASHES + 1, "mid") is None
+    assert len(store.files(LOG, [MONDAY])) == 1
+    assert len(store.files(LOG, [TUESDAY])) > 1
+
+
+def test_state_is_narrowed_to_the_keys_of_the_batch(rows):
+    stored = rows((MONDAY, "a", 1), (MONDAY, "b", 2), (MONDAY, None, 3))
+    batch = rows((TUESDAY, "a", 3), (TUESDAY, "a", 4), (TUESDAY, None, 5))
+    assert_same_rows(with_keys_of(stored, batch, "mid"), [(MONDAY, "a", 1), (MONDAY, None, 3)])
+
+
+def test_scratch_tables_go_with_their_block(spark):
+    with scratch(spark) as stage:
+        (file,) = stage(spark.range(3).coalesce(1)).inputFiles()
+        assert Folder(spark, file).exists()
+    assert not Folder(spark, file).exists()

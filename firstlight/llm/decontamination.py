@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from firstlight.llm.corpus import (
     broadcast_if_small,
-    digest,
     keyed_texts,
     read_corpus,
     whole_text,
@@ -27,67 +26,69 @@ from firstlight.session import Stage, scratch, staged
 WINDOW_WORDS = 10
 SLOP = 2
 
+_BLOCK_WORDS = 16
+
 # Words are runs of ASCII letters and digits and of characters beyond ASCII.
 _WORD = r"[a-zA-Z0-9\x{80}-\x{10FFFF}]+"
 
 
 def build_index(documents: DataFrame) -> DataFrame:
-    """The postings ``doc_key, doc_id, n_words, position, term``; write them out for reuse.
+    """The postings ``term, doc, position``. Write them out before use, which fixes ``doc``.
 
-    Terms have A to Z in lower case. A text without words has one posting with a null term.
+    That is a short number for each input row, and terms have A to Z in lower case. The first
+    posting of a text also has a ``header`` with its ``doc_key``, ``doc_id`` and ``n_words``. A text
+    without words has just that posting, with a null term.
     """
-    split = keyed_texts(documents).select("doc_key", "doc_id", _words(F.col("text")).alias("words"))
+    split = keyed_texts(documents).withColumns(
+        {"doc": F.monotonically_increasing_id(), "words": _words(F.col("text"))}
+    )
     postings = split.withColumn("n_words", F.size("words")).select(
-        "doc_key", "doc_id", "n_words", F.posexplode_outer("words").alias("position", "term")
+        "doc", "doc_key", "doc_id", "n_words", F.posexplode_outer("words").alias("position", "word")
     )
-    return postings.withColumn("term", _fold_case(F.col("term")))
+    header = F.when(F.zeroifnull("position") == 0, F.struct("doc_key", "doc_id", "n_words"))
+    term = _fold_case(F.col("word"))
+    return postings.select(term.alias("term"), "doc", "position", header.alias("header"))
 
 
 def benchmark_windows(benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
-    """Each ``item_id`` with the ``terms`` and the key, ``phrase``, of every window of its text.
+    """Each ``item_id`` with the ``terms`` of every window of its text.
 
     An item with fewer words than a window is one window, unless it has none.
     """
-    items = benchmark.select("item_id", F.transform(_words(whole_text()), _fold_case).alias("words"))
+    words = F.transform(_words(whole_text()), _fold_case)
+    items = benchmark.select("item_id", words.alias("words"))
     last_start = F.greatest(F.size("words") - window_words, F.lit(0))
     return (
         items.withColumn("start", F.explode(F.sequence(F.lit(0), last_start)))
         .select("item_id", F.slice("words", F.col("start") + 1, window_words).alias("terms"))
         .where(F.size("terms") > 0)
-        .withColumn("phrase", digest(F.array_join("terms", " ")))
         .distinct()
     )
 
 
 def find_phrases(index: DataFrame, phrases: DataFrame, slop: int, stage: Stage) -> DataFrame:
-    """Return the matches ``doc_key, phrase, start, length, distance`` of ``phrase, terms``.
+    """Return the matches ``doc, phrase, start, length, distance`` of ``phrase, terms``.
 
     A match has every term within ``slop`` words of where the phrase would have it if it began at
     ``start``, with its rarest term in place. ``distance`` is the furthest that any term is off:
     0 for the exact phrase, and more where words were put in, left out or swapped.
     """
-    terms = stage(
-        phrases.select("phrase", "terms")
-        .distinct()
-        .select(
-            "phrase", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term")
-        )
-    )
-    vocabulary = broadcast_if_small(stage(terms.select("term").distinct()))
-    postings = index.select("term", "doc_key", "position").join(vocabulary, "term", "left_semi")
-    candidates = stage(_candidates(postings, terms, slop, stage))
-
-    suspects = broadcast_if_small(candidates.select("doc_key").distinct())
-    wanted = (
-        candidates.join(broadcast_if_small(terms), "phrase")
-        .withColumn("shift", _shifts(slop))
-        .withColumn("position", F.col("start") + F.col("offset") + F.col("shift"))
-    )
+    term = F.posexplode("terms").alias("offset", "term")
+    terms = stage(phrases.select("phrase", F.size("terms").alias("length"), term))
+    vocabulary = broadcast_if_small(terms.select("term").distinct())
+    postings = index.drop("header")
+    counted = postings.join(vocabulary, "term", "left_semi").groupBy("term").count()
+    plans = stage(_plans(terms, counted.withColumnRenamed("count", "frequency")))
+    candidates = stage(_candidates(postings, plans, slop, stage))
+
+    suspects = broadcast_if_small(candidates.select("doc").distinct())
+    relevant = postings.join(suspects, "doc", "left_semi").join(vocabulary, "term", "left_semi")
+    wanted = candidates.join(broadcast_if_small(terms), "phrase")
     return (
-        wanted.join(postings.join(suspects, "doc_key", "left_semi"), ["doc_key", "position", "term"])
-        .groupBy("doc_key", "phrase", "start", "length", "offset")
-        .agg(F.min(F.abs("shift")).alias("distance"))
-        .groupBy("doc_key", "phrase", "start", "length")
+        _near(wanted, F.col("start") + F.col("offset"), relevant, slop)
+        .groupBy("doc", "phrase", "start", "length", "offset")
+        .agg(F.min("distance").alias("distance"))
+        .groupBy("doc", "phrase", "start", "length")
         .agg(F.max("distance").alias("distance"), F.count("*").alias("terms_found"))
         .where(F.col("terms_found") == F.col("length"))
         .drop("terms_found")
@@ -111,28 +112,33 @@ def contamination(
     with scratch(documents.sparkSession) as stage:
         index = stage(build_index(documents))
         windows = stage(benchmark_windows(benchmark, window_words))
-        matches = stage(find_phrases(index, windows, slop, stage))
+        numbered = windows.select("terms").distinct().withColumn(
+            "phrase", F.monotonically_increasing_id()
+        )
+        phrases = stage(numbered)
+        matches = stage(find_phrases(index, phrases, slop, stage))
 
         is_exact = F.col("distance") == 0
         hit = F.explode(F.sequence("start", F.col("start") + F.col("length") - 1))
         hits = (
             matches.where(is_exact)
-            .select("doc_key", hit.alias("position"))
-            .groupBy("doc_key")
+            .select("doc", hit.alias("position"))
+            .groupBy("doc")
             .agg(F.count_distinct("position").alias("n_hit"))
         )
         item = F.col("item_id").cast("string")
+        owners = stage(windows.join(phrases, "terms").drop("terms"))
         items = (
-            matches.join(broadcast_if_small(windows.drop("terms")), "phrase")
-            .groupBy("doc_key")
+            matches.join(broadcast_if_small(owners), "phrase")
+            .groupBy("doc")
             .agg(
                 F.collect_set(F.when(is_exact, item)).alias("exact"),
                 F.collect_set(item).alias("any"),
             )
         )
-        rows = index.where(F.col("position").isNull() | (F.col("position") == 0))
+        rows = index.where(F.col("header").isNotNull()).select("doc", "header.*")
         return staged(
-            rows.join(items.join(hits, "doc_key", "left"), "doc_key", "left").select(
+            rows.join(items.join(hits, "doc", "left"), "doc", "left").select(
                 "doc_key",
                 "doc_id",
                 F.col("n_words").cast("long"),
@@ -162,48 +168,62 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _candidates(postings: DataFrame, terms: DataFrame, slop: int, stage: Stage) -> DataFrame:
-    """The places where a phrase's two rarest terms stand the right distance apart.
-
-    Overlapping windows mostly have the same two, so each such probe is looked up only once. A
-    phrase with a term that the corpus lacks needs no probe.
-    """
-    frequencies = stage(postings.groupBy("term").agg(F.count("*").alias("frequency")))
+def _plans(terms: DataFrame, frequencies: DataFrame) -> DataFrame:
+    """Each phrase's two rarest terms. One with a term that the corpus lacks needs no plan."""
+    by_rarity = F.sort_array(F.collect_list(F.struct("frequency", "offset", "term")))
     rarest = F.col("by_rarity")[0]
     second = F.coalesce(F.get("by_rarity", 1), rarest)
-    plans = stage(
+    return (
         terms.join(frequencies, "term")
         .groupBy("phrase", "length")
-        .agg(F.sort_array(F.collect_list(F.struct("frequency", "offset", "term"))).alias("by_rarity"))
+        .agg(by_rarity.alias("by_rarity"))
         .where(F.size("by_rarity") == F.col("length"))
         .select(
             "phrase",
             rarest["offset"].alias("offset"),
             rarest["term"].alias("rarest"),
-            second["term"].alias("second"),
+            second["term"].alias("term"),
             (second["offset"] - rarest["offset"]).alias("gap"),
         )
     )
-    # Probes with equal hashes could only add candidates, which the other terms then rule out.
-    plans = plans.withColumn("probe", F.xxhash64("rarest", "second", "gap"))
-    probes = broadcast_if_small(plans.drop("phrase", "offset").distinct())
-    firsts = (
-        postings.join(probes, F.col("term") == F.col("rarest"))
-        .withColumn("shift", _shifts(slop))
-        .select("probe", "doc_key", (F.col("position") + F.col("shift")).alias("aligned"), "shift")
-    )
-    seconds = postings.join(probes, F.col("term") == F.col("second")).select(
-        "probe", "doc_key", (F.col("position") - F.col("gap")).alias("aligned")
-    )
-    start = F.col("aligned") - F.col("shift") - F.col("offset")
+
+
+def _candidates(postings: DataFrame, plans: DataFrame, slop: int, stage: Stage) -> DataFrame:
+    """The places where a phrase's two rarest terms stand the right distance apart.
+
+    Overlapping windows mostly have the same two, so each such probe is looked up only once.
+    """
+    probe = ["rarest", "term", "gap"]
+    probed_terms = plans.select(F.explode(F.array("rarest", "term")).alias("term")).distinct()
+    lists = stage(postings.join(broadcast_if_small(probed_terms), "term", "left_semi"))
+    anchors = lists.withColumnsRenamed({"term": "rarest", "position": "anchor"})
+    asked = anchors.join(broadcast_if_small(plans.select(probe).distinct()), "rarest")
     return (
-        firsts.join(seconds, ["probe", "doc_key", "aligned"], "left_semi")
-        .join(broadcast_if_small(plans.select("probe", "phrase", "offset")), "probe")
-        .select("doc_key", "phrase", start.alias("start"))
+        _near(asked, F.col("anchor") + F.col("gap"), lists, slop)
+        .join(broadcast_if_small(plans), probe)
+        .select("doc", "phrase", (F.col("anchor") - F.col("offset")).alias("start"))
         .distinct()
     )
 
 
+def _near(wanted: DataFrame, place: Column, postings: DataFrame, slop: int) -> DataFrame:
+    """Pair each wanted ``doc`` and ``term`` with its postings within ``slop`` words of ``place``.
+
+    Joining on blocks of positions keeps this linear even if a text is one word over and over.
+    """
+
+    def block(position: Column) -> Column:
+        return F.floor(position / _BLOCK_WORDS)
+
+    blocks = F.explode(F.sequence(block(place - slop), block(place + slop)))
+    return (
+        wanted.withColumn("block", blocks)
+        .join(postings.withColumn("block", block(F.col("position"))), ["doc", "term", "block"])
+        .withColumn("distance", F.abs(F.col("position") - place))
+        .where(F.col("distance") <= slop)
+    )
+
+
 def _words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_WORD), 0)
 
@@ -217,9 +237,5 @@ def _fold_case(word: Column) -> Column:
     )
 
 
-def _shifts(slop: int) -> Column:
-    return F.explode(F.lit(list(range(-slop, slop + 1))))
-
-
 def _sorted_or_empty(items: Column) -> Column:
     return F.sort_array(F.coalesce(items, F.array()))

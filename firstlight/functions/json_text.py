@@ -65,7 +65,7 @@ def unseal(parsed: Column, text: Column, fields: Sequence[str]) -> Column:
         return F.when(value.contains(_NUMBER_MARK), spelled).otherwise(value)
 
     values = F.struct(*(unmarked(body[name]).alias(name) for name in fields))
-    return F.when(parsed["fault"].isNull() & intact, values)
+    return F.when(parsed["fault"].isNull() & intact & body.isNotNull(), values)
 
 
 def is_object(text: Column) -> Column:

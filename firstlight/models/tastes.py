@@ -16,13 +16,15 @@ from firstlight.operators.skew import joined_often
 from firstlight.session import checkpoint
 
 TASTES = 16
-TOLERANCE = 0.05
+TOLERANCE = 0.03
 EVIDENCE_PRODUCTS = 5
 INFLUENCE_PRODUCTS = 50
 
 # A taste begins as this many interactions spread by popularity, so every product has a chance.
 PRIOR_INTERACTIONS = 20
 
+_NO_INFORMATION = 1e-4
+
 
 class Tastes(NamedTuple):
     """``devices`` (mid, taste, products) and ``scores`` (taste, itemid, score)."""
@@ -40,7 +42,7 @@ def learn_tastes(
 ) -> Tastes:
     """Find each ``mid``'s likeliest taste, and each taste's chance of picking each ``itemid``.
 
-    Iterations go on until the information that a taste gives about a product grows by less than the
+    Iterations go on until the information that a taste gives about a product settles to within the
     share ``tolerance``. All products of a device count, with smoothly diminishing returns. As
     evidence of its taste they tend to the weight of ``evidence_products``, which keeps memberships
     soft enough to improve. In shaping a taste they tend to that of ``influence_products``, so that
@@ -66,12 +68,12 @@ def learn_tastes(
         F.count("*").alias("products"),
         *((first_guess == number).cast("double").alias(name) for number, name in enumerate(names)),
     )
-    previous, information = -math.inf, 0.0
+    progress: list[float] = []
     with joined_often(pairs, "mid") as by_device, joined_often(pairs, "itemid") as by_product:
-        while information - previous > tolerance * information:
+        while not _has_settled(progress, tolerance):
             counts = checkpoint(by_device(memberships).groupBy("itemid").agg(*weighted_counts))
-            previous = information
             log_chances, information = _log_chances(counts.withColumn("total", all_tastes), names)
+            progress.append(information)
             memberships = (
                 by_product(log_chances)
                 .groupBy("mid")
@@ -86,6 +88,16 @@ def learn_tastes(
     return Tastes(devices, log_chances.select("itemid", scores))
 
 
+def _has_settled(progress: list[float], tolerance: float) -> bool:
+    """A small step alone is not enough: near the random start, steps are small but turn or grow."""
+    if len(progress) < 3:
+        return False
+    first, second, last = progress[-3:]
+    step_before, step = second - first, last - second
+    is_fading = step * step_before >= 0 and abs(step) <= abs(step_before)
+    return is_fading and abs(step) <= tolerance * max(last, _NO_INFORMATION)
+
+
 def _log_chances(counts: DataFrame, names: list[str]) -> tuple[DataFrame, float]:
     """The logarithm of each taste's chance of each product, and the two's mutual information."""
     surprise = " + ".join(f"zeroifnull({name} * ln({name} / total))" for name in names)
@@ -97,4 +109,6 @@ def _log_chances(counts: DataFrame, names: list[str]) -> tuple[DataFrame, float]
         f"ln(({name} + total * {PRIOR_INTERACTIONS / total!r}D) / {size + PRIOR_INTERACTIONS!r}D)"
         for name, size in zip(names, sizes, strict=True)
     )
-    return counts.selectExpr("itemid", *chances).toDF("itemid", *names), max(information / total, 0)
+    return counts.selectExpr("itemid", *chances).toDF("itemid", *names), round(
+        information / total, 9
+    )

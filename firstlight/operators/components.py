@@ -11,20 +11,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firstlight.operators.skew import salted_join
-from firstlight.session import staged
+from firstlight.session import Stage, staged
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, stage: Stage = staged) -> DataFrame:
     """Label each ``node`` of the undirected edges ``(a, b)`` with a ``component``.
 
     The label is some node of the component. Nodes may be of any orderable type; those that are
-    linked only to themselves get no row.
+    linked only to themselves get no row. The result is read from tables written by ``stage``.
     """
-    edges = staged(_tidy(edges))
+    edges = stage(_tidy(edges))
     passes: list[tuple[DataFrame, int]] = []
     while most_nodes := 2 * edges.count():
-        groups = staged(_choose_groups(edges, most_nodes, seed=len(passes)))
-        edges = staged(_contract(edges, groups, most_nodes))
+        groups = stage(_choose_groups(edges, most_nodes, seed=len(passes)))
+        edges = stage(_contract(edges, groups, most_nodes))
         passes.append((groups, most_nodes))
 
     labels = passes.pop()[0] if passes else edges.toDF("node", "component")

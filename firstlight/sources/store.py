@@ -141,17 +141,18 @@ class Store:
 
     def scan(self, table: Table, files: Iterable[DataFile]) -> DataFrame:
         """The rows of some files, each with the name of its file in ``_file``."""
-        return self._load(table, [file.path for file in files])
+        if not (paths := [file.path for file in files]):
+            return self._load(table, []).withColumn(FILE, F.lit(""))
+        return self._load(table, paths, F.col("_metadata.file_name").alias(FILE))
 
     def read(
         self, table: Table, days: Collection[str | None] | None = None, since: int | None = None
     ) -> DataFrame:
         """The rows of the same files. Use them before the table is next rewritten."""
         if since is not None:
-            return self.scan(table, self.files(table, days, since)).drop(FILE)
+            return self._load(table, [file.path for file in self.files(table, days, since)])
         folders = self.day_folders(table).items()
-        paths = [path for day, path in folders if days is None or day in days]
-        return self._load(table, paths).drop(FILE)
+        return self._load(table, [path for day, path in folders if days is None or day in days])
 
     def create_views(self, tables: Iterable[Table]) -> None:
         """Make ``tables`` known to ``spark.sql`` under their names."""
@@ -179,14 +180,14 @@ class Store:
             raise
         swaps.swap(self.root, changes.draft, changes.arrivals, changes.leavers)
 
-    def _load(self, table: Table, paths: list[str]) -> DataFrame:
+    def _load(self, table: Table, paths: list[str], *extras: Column) -> DataFrame:
         if not paths:
             no_row = F.array(F.lit(None).cast(table.fields))
-            return self.spark.range(1).select(F.inline(no_row), F.lit("").alias(FILE)).limit(0)
+            return self.spark.range(1).select(F.inline(no_row)).limit(0)
         reader = self.spark.read.format(table.file_format).schema(table.fields)
         reader = reader.options(basePath=f"{self.root.path}/{table.name}", lineSep="\n")
         rows = reader.load([f"{self.root.path}/{path}" for path in paths])
-        rows = rows.select(*table.columns, F.col("_metadata.file_name").alias(FILE))
+        rows = rows.select(*table.columns, *extras)
         if table.day_column is None:
             return rows
         label = F.col(table.day_column)

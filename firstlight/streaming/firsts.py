@@ -73,6 +73,9 @@ class Firsts:
         return Update(news, changes.merge(self.table, news, self.scope(news)))
 
     def _compete(self, rows: DataFrame, inherited: DataFrame, keys: Sequence[str]) -> DataFrame:
+        # The state's schema would otherwise change with whether a batch has inherited rows.
+        if not all(field.nullable for field in rows.schema):
+            raise ValueError("all columns of the rows must be nullable")
         rivals = rows.withColumn("read_at", read_time()).unionByName(
             inherited.withColumn("read_at", F.lit(0)), allowMissingColumns=True
         )

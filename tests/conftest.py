@@ -23,6 +23,13 @@ def spark() -> SparkSession:
             "spark.ui.showConsoleProgress": "false",
             # Lets the many short streams share their generated code.
             "spark.sql.artifact.isolation.enabled": "false",
+            # Without Hadoop's native library, every local file and rename starts a process.
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+            "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+            "spark.sql.streaming.checkpointFileManagerClass": (
+                "org.apache.spark.sql.execution.streaming.checkpointing"
+                ".FileSystemBasedCheckpointFileManager"
+            ),
         }
     )
     session.sparkContext.setLogLevel("ERROR")

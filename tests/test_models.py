@@ -111,7 +111,7 @@ def test_activity_of_months_ago_still_tells_who_will_return(spark, tmp_path):
     """Both kinds of device show up once in the past fortnight; only regulars did so months ago."""
     visits = []
     for n in range(60):
-        recent = 140 + 7 * (n % 3)
+        recent = 140 + 7 * (n % 10)
         visits += [(f"regular-{n}", day) for day in (0, 1, 2, recent, recent + 7)]
         visits += [(f"passer-by-{n}", recent)]
     rows = [
@@ -119,7 +119,7 @@ def test_activity_of_months_ago_still_tells_who_will_return(spark, tmp_path):
     ]
     scored = returns.predict_returns(frame(spark, LAUNCH_SCHEMA, rows), str(tmp_path)).collect()
     chances = {row.mid: row.probability for row in scored}
-    assert chances["regular-2"] > chances["passer-by-2"] + 0.3
+    assert chances["regular-9"] > chances["passer-by-9"] + 0.3
 
 
 def test_an_area_with_only_old_history_gets_a_forecast(spark):

@@ -68,7 +68,7 @@ def simhash_groups(
         prints = stage(map_texts(keyed_texts(documents), kernel, schema))
         distinct = stage(prints.groupBy("fingerprint").agg(F.min(rank).alias("first")))
         links = close_fingerprints(distinct.select("fingerprint"), max_distance, stage)
-        linked = connected_components(links).withColumnRenamed("node", "fingerprint")
+        linked = connected_components(links, stage).withColumnRenamed("node", "fingerprint")
         members = stage(
             distinct.join(linked, "fingerprint", "left").withColumn(
                 "component", F.coalesce("component", "fingerprint")

@@ -84,6 +84,7 @@ def remove_long_repeats(documents: DataFrame, min_words: int = MIN_WORDS) -> Dat
         ordered = suffixes.repartitionByRange(*_ORDER).sortWithinPartitions(*_ORDER)
         within = stage(ordered.mapInArrow(scan, _FINDING_SCHEMA))
 
+        # At most four rows for each partition of the sort.
         rims = within.where(F.col("rim").isNotNull()).select("rim.*")
         across = rims.repartition(1).sortWithinPartitions(*_ORDER).mapInArrow(scan, _FINDING_SCHEMA)
         findings = within.union(stage(across)).where(F.col("doc_key").isNotNull()).drop("rim")

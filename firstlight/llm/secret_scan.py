@@ -116,13 +116,11 @@ def redact_secrets(documents: DataFrame, allow_list: Sequence[str] = ALLOW_LIST)
         ),
     )
     both = documents.select(F.struct("*").alias("row"), redacted.alias("redacted"))
-    changes = {"text": F.col("redacted"), "n_chars": F.length("redacted")}
-    return both.select(
-        *(
-            F.coalesce(changes.get(name, F.lit(None)), F.col("row")[name]).alias(name)
-            for name in documents.columns
-        )
-    )
+    columns = {name: F.col("row")[name] for name in documents.columns}
+    columns["text"] = F.coalesce("redacted", columns["text"])
+    if "n_chars" in columns:
+        columns["n_chars"] = F.coalesce(F.length("redacted"), columns["n_chars"])
+    return both.select(*(value.alias(name) for name, value in columns.items()))
 
 
 def peak_entropy(candidate: Column, characters: CharacterClass) -> Column:

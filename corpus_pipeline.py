@@ -59,7 +59,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table and return what the last one wrote."""
+    """Apply all stages to the ``documents`` table. Write the result out to keep it."""
     docs = read_corpus(spark, sf_dir)
     for _, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir))

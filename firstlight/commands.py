@@ -90,7 +90,7 @@ def collect(
         kafka_servers=kafka_servers,
         kafka_topics=dict(zip((STARTUP, EVENT), kafka_topics, strict=True)),
     )
-    await_all(collector.start(spark))
+    collector.start(spark).awaitTermination()
 
 
 def record(

@@ -77,8 +77,14 @@ def written(rows: DataFrame, path: str) -> DataFrame:
 
 
 def staged(rows: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, for large rows: readers prune columns and know the true size."""
-    return written(rows, new_work_folder(rows.sparkSession, "staged"))
+    """Like ``checkpoint``, for large rows: readers prune columns and know the true size.
+
+    The table lasts until the application ends.
+    """
+    folder = Folder(rows.sparkSession, new_work_folder(rows.sparkSession, "staged"))
+    stored = written(rows, folder.path)
+    folder.remove_on_exit()
+    return stored
 
 
 @contextmanager

@@ -49,6 +49,10 @@ class Folder:
         """Remove something that this run has made, with all that it holds."""
         self._fs.delete(self._child(name), True)
 
+    def remove_on_exit(self) -> None:
+        """Have this folder, which this run has made, removed when the application ends."""
+        self._fs.deleteOnExit(self._child(""))
+
     def read_json(self, name: str) -> Any:
         """The content of a JSON file."""
         stream = self._fs.open(self._child(name))

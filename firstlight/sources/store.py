@@ -7,6 +7,7 @@ files that hold them. A file's name says until when its rows reach, so a job tha
 rows opens recent files only. One application at a time may write to a store.
 """
 
+import re
 import time
 import uuid
 from collections.abc import Collection, Iterable, Iterator
@@ -34,6 +35,9 @@ WRITERS_PER_DAY = 16
 _NULL_LABEL = "__HIVE_DEFAULT_PARTITION__"
 _HEX_LABEL = "0x"
 
+# A file's name begins with what it was written for and how far its rows reach.
+_STAMP = r"\A([a-z0-9]+_(-?[0-9]+))_[0-9a-z]+_[0-9a-f]{16}\."
+
 
 @dataclass(frozen=True)
 class Table:
@@ -119,7 +123,7 @@ class Store:
         return sorted({file.day for file in self.files(table)} - {None})
 
     def day_folders(self, table: Table) -> dict[str | None, str]:
-        """The path below the root of each day's folder. That of a dropped day stays, empty."""
+        """The path below the root of each day's folder. That of a dropped day may be left."""
         if table.day_column is None:
             return {None: table.name} if self.root.exists(table.name) else {}
         prefix = f"{table.day_column}="
@@ -222,13 +226,21 @@ class Changes:
         if until is None and table.time:
             rows = self.cached(rows)
             until = Scope.of(rows, table).until
-        self._write(table, _laid_out(table, rows, until, writers))
+        stamp = f"{self._purpose}_{_now() if until is None else until}"
+        self._write(table, _laid_out(table, rows, writers), F.lit(stamp))
 
-    def merge(self, table: Table, rows: DataFrame, scope: Scope | None = None) -> DataFrame:
+    def merge(
+        self,
+        table: Table,
+        rows: DataFrame,
+        scope: Scope | None = None,
+        also: Collection[DataFile] = (),
+    ) -> DataFrame:
         """Add ``rows`` in the place of stored ones with their keys, and return the displaced.
 
         A row whose ``_removed`` column is true only displaces. Keys are looked for in the files of
-        the ``scope``, by default that of the rows. A step may merge into each table once.
+        the ``scope``, by default that of the rows, and ``also`` in others. A step may merge into
+        each table once.
         """
         if scope is None:
             rows = self.cached(rows)
@@ -237,7 +249,7 @@ class Changes:
             return self.store.read(table, days=[])
         keys = table.conform(rows).select(F.struct(*table.key).alias("_key"))
         same_key = F.struct(*table.key) == F.col("_key")
-        candidates = self.store.files(table, scope.days, scope.since)
+        candidates = {*self.store.files(table, scope.days, scope.since), *also}
         if candidates:
             hits = self.store.scan(table, candidates).join(keys, same_key, "left_semi")
             candidates = files_of(hits, candidates)
@@ -248,11 +260,10 @@ class Changes:
         return stored.join(keys, same_key, "left_semi").drop(FILE)
 
     def rewrite(self, table: Table, files: Collection[DataFile], kept: DataFrame) -> None:
-        """Leave of some scanned ``files`` only the ``kept`` rows, in files that reach as far."""
+        """Leave of some scanned ``files`` only the ``kept`` rows, in files stamped alike."""
         if files:
-            reach = F.regexp_extract(FILE, r"\A[a-z]+_(-?[0-9]+)_", 1).try_cast("bigint")
-            reaching = kept.withColumn("_until", F.coalesce(reach, F.lit(FOREVER)))
-            self._write(table, table.conform(reaching, "_until"))
+            stamp = F.nullif(F.regexp_extract(FILE, _STAMP, 1), F.lit(""))
+            self._write(table, kept, F.coalesce(stamp, F.lit(f"part_{FOREVER}")))
             self.drop(files)
 
     def replace_days(
@@ -272,18 +283,18 @@ class Changes:
         """Take files out of their tables."""
         self.leavers.update(file.path for file in files)
 
-    def _write(self, table: Table, rows: DataFrame) -> None:
+    def _write(self, table: Table, rows: DataFrame, stamp: Column) -> None:
         root, write = self.store.root, f"{self.draft}/{uuid.uuid4().hex[:12]}"
         label = _label_of(F.col(table.day_column)) if table.day_column else F.lit("")
         content = (name for name in table.columns if name != table.day_column)
-        placed = rows.select(*content, F.concat_ws("_", "_until", label).alias("placed"))
+        placed = rows.select(*content, F.concat_ws("_", stamp, label).alias("placed"))
         placed.write.partitionBy("placed").save(f"{root.path}/{write}", table.file_format)
         for folder in root.names_in(write):
             if folder.startswith("placed="):
-                until, _, label = folder.removeprefix("placed=").partition("_")
-                home = f"{table.name}/{table.day_column}={label}" if label else table.name
+                purpose, until, day = folder.removeprefix("placed=").split("_", 2)
+                home = f"{table.name}/{table.day_column}={day}" if day else table.name
                 for name in root.names_in(f"{write}/{folder}"):
-                    stem = f"{self._purpose}_{until}_{swaps.RUN}_{uuid.uuid4().hex[:16]}"
+                    stem = f"{purpose}_{until}_{swaps.RUN}_{uuid.uuid4().hex[:16]}"
                     suffix = name.rpartition(".")[2]
                     self.arrivals[f"{write}/{folder}/{name}"] = f"{home}/{stem}.{suffix}"
 
@@ -294,15 +305,13 @@ def files_of(scanned: DataFrame, files: Iterable[DataFile]) -> list[DataFile]:
     return [file for file in files if file.name in names]
 
 
-def _laid_out(table: Table, rows: DataFrame, until: int | None, writers: int) -> DataFrame:
+def _laid_out(table: Table, rows: DataFrame, writers: int) -> DataFrame:
     """Rebalancing splits a large day over many tasks and gathers a small one into one file."""
     rows = table.conform(rows)
     if table.day_column is None:
-        rows = rows.hint("rebalance")
-    else:
-        rows = rows.withColumn("_writer", F.spark_partition_id() % writers)
-        rows = rows.hint("rebalance", table.day_column, "_writer")
-    return rows.withColumn("_until", F.lit(_now() if until is None else until))
+        return rows.hint("rebalance")
+    rows = rows.withColumn("_writer", F.spark_partition_id() % writers)
+    return rows.hint("rebalance", table.day_column, "_writer")
 
 
 def _now() -> int:
@@ -311,8 +320,8 @@ def _now() -> int:
 
 def _reach_of(name: str) -> int:
     """A file that some other program wrote may hold any rows."""
-    parts = name.split("_")
-    return int(parts[1]) if len(parts) == 4 and parts[1].lstrip("-").isdigit() else FOREVER
+    stamp = re.match(_STAMP, name)
+    return int(stamp[2]) if stamp else FOREVER
 
 
 def _label_of(day: Column) -> Column:

@@ -9,8 +9,9 @@ kept under ``_retired``, for the owner of the storage to dispose of.
 
 import threading
 import uuid
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from posixpath import basename, dirname
 
 from firstlight.sources.files import Folder
 
@@ -23,6 +24,7 @@ _DRAFTS = "_drafts"
 _NOTE = "moves.json"
 _MOVERS = 8
 _swapping = threading.RLock()
+_own_day_folders: set[tuple[str, str]] = set()
 
 
 def new_draft() -> str:
@@ -47,19 +49,25 @@ def finish_interrupted_swaps(root: Folder) -> None:
 
 
 def _carry_out(
-    root: Folder, draft: str, arrivals: Mapping[str, str], leavers: Iterable[str]
+    root: Folder, draft: str, arrivals: Mapping[str, str], leavers: Collection[str]
 ) -> None:
     def bring_in(name: str) -> None:
         if root.exists(name):
             root.move(name, arrivals[name])
 
     def take_out(name: str) -> None:
-        if RUN in name.rpartition("/")[2]:
+        if RUN in basename(name):
             root.remove(name)
         elif root.exists(name):
             root.move(name, f"{RETIRED}/{name}")
 
+    for folder in set(map(dirname, arrivals.values())):
+        if "=" in basename(folder) and not root.exists(folder):
+            _own_day_folders.add((root.path, folder))
     with ThreadPoolExecutor(_MOVERS) as pool:
         list(pool.map(bring_in, arrivals))
         list(pool.map(take_out, leavers))
+    for folder in set(map(dirname, leavers)):
+        if (root.path, folder) in _own_day_folders and not root.names_in(folder):
+            root.remove(folder)
     take_out(draft)

@@ -94,7 +94,8 @@ class Firsts:
                     stored = stored.unionByName(known.select(*self.keys), allowMissingColumns=True)
                 if known is not None or job.store.day_folders(self.table):
                     changes.replace_days(handover, [None], stored)
-        return read_folder(job.store.spark, job.store.folder_of(handover), handover.schema)
+        source = f"{job.store.folder_of(handover)}?ignoreMissingFiles=true"
+        return read_folder(job.store.spark, source, handover.schema)
 
 
 @dataclass(frozen=True, kw_only=True)

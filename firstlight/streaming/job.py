@@ -17,6 +17,7 @@ from firstlight.functions.fields import filled
 from firstlight.operators.logs import is_usable
 from firstlight.outputs import ARRIVAL_MS
 from firstlight.session import alongside
+from firstlight.sources.files import Folder
 from firstlight.sources.store import Changes, Scope, Store, Table
 
 logger = logging.getLogger(__name__)
@@ -60,6 +61,11 @@ class Job:
         """One of several streams that share the tables, with progress of its own."""
         return replace(self, checkpoint=f"{self.checkpoint}/{name}")
 
+    def identity(self) -> str:
+        """Letters and digits that name the started job for as long as it keeps its progress."""
+        metadata = Folder(self.store.spark, self.checkpoint).read_json("metadata")
+        return metadata["id"].replace("-", "")
+
     def start(self, stream: DataFrame, step: Step) -> StreamingQuery:
         """Call ``step`` with each micro-batch. Of an aggregation it gets the touched groups."""
         writer = self.pace.writer(stream, self.checkpoint).outputMode("update")

@@ -13,6 +13,7 @@ from firstlight.maintenance.redrive import REDRIVE_OUTCOMES, redrive_quarantine
 from firstlight.outputs import DETAIL, INVALID_MESSAGES
 from firstlight.plans.actives.hourly import hourly_from_detail
 from firstlight.schemas import DETAIL_SCHEMA, MESSAGE_SCHEMA
+from firstlight.sources.store import Store
 from firstlight.sources.topics import from_kafka_records, kafka_options, read_topic
 from firstlight.sources.warehouse import WAREHOUSE_COLUMNS, FolderWarehouse
 from firstlight.streaming.job import Job, Pace
@@ -194,6 +195,15 @@ def test_lost_progress_neither_doubles_old_devices_nor_hides_new_ones(topic, job
     assert_same_rows(launches_in(job.store.read(DETAIL)), RECORDED)
 
 
+def test_a_recorder_that_starts_afresh_never_doubles_a_warehouse_row(spark, topic, tmp_path):
+    topic.publish(*FIRST_BATCH)
+    warehouse = FolderWarehouse(str(tmp_path / "warehouse"))
+    for folder in (tmp_path / "one", tmp_path / "two"):
+        job = Job(Store(spark, f"{folder}/tables"), f"{folder}/progress", Pace(catch_up=True))
+        topic.record(job, warehouse=warehouse)
+    assert_same_rows(launches_in(warehouse.read(spark)), RECORDED[:3])
+
+
 def test_a_batch_is_not_recorded_until_the_warehouse_has_it(spark, topic, job, tmp_path):
     topic.publish(*FIRST_BATCH)
     with pytest.raises(Exception, match="no-such-connector"):

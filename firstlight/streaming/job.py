@@ -100,9 +100,11 @@ class Job:
 
     def apply(self, step: Step, batch: DataFrame, number: int) -> None:
         """Compute a micro-batch once, and put its changes in place."""
-        logger.debug("storing batch %d", number)
+        # A batch that comes straight from an aggregation can claim an order by columns that it
+        # lacks, which Spark cannot cache. A projection drops that claim.
+        numbered = batch.withColumn("_batch", F.lit(number))
         with self.store.step() as changes:
-            step(changes.cached(batch), changes)
+            step(changes.cached(numbered).drop("_batch"), changes)
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:

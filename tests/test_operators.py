@@ -18,6 +18,7 @@ from tests.helpers import assert_same_rows, frame, session_settings
 
 TIMELINE = "key STRING, time BIGINT, id BIGINT, value BIGINT"
 ORDER = ["time", "id"]
+EIGHT_TASKS = {"spark.sql.shuffle.partitions": "8", "spark.sql.adaptive.enabled": "false"}
 
 
 @pytest.fixture(params=[1, 7, 100, 1000])
@@ -58,7 +59,7 @@ def test_neighbours_equal_a_window_over_the_whole_key(spark, any_slice_size):
 def test_a_hot_key_is_spread_over_the_tasks_even_if_its_times_are_tied(spark, monkeypatch):
     monkeypatch.setattr(ordered, "ROWS_PER_SLICE", 200)
     rows = spark.range(40_000).withColumn("key", F.greatest(F.col("id") - 36_000, F.lit(0)))
-    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+    with session_settings(spark, EIGHT_TASKS):
         found = with_neighbours(rows.withColumn("time", F.col("key") * 2), "key", ORDER)
         sizes = [row[1] for row in found.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 40_000
@@ -125,7 +126,7 @@ def test_salted_join_spreads_a_hot_key_over_the_tasks(spark, monkeypatch):
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 200)
     rows = spark.range(40_000).withColumn("key", F.greatest(F.col("id") - 36_000, F.lit(0)))
     lookup = spark.range(5000).toDF("key")
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", **EIGHT_TASKS}
     with session_settings(spark, settings):
         joined = salted_join(rows, lookup, ["key"])
         sizes = [row[1] for row in joined.groupBy(F.spark_partition_id()).count().collect()]

@@ -187,6 +187,15 @@ def test_a_row_that_no_batch_reported_fails_the_check(spark, store):
         check_recorded_counts(store)
 
 
+def test_a_table_can_be_taken_over_before_any_message_has_come(spark, topic, job):
+    inherited = {"mid": "a", "log_date": "2024-02-19", "ts": START + HOUR}
+    job.store.append(DETAIL, frame(spark, DETAIL_SCHEMA, [inherited]))
+    topic.record(job)
+    topic.publish(("a", 1), ("b", 2))
+    topic.record(job)
+    assert_same_rows(launches_in(job.store.read(DETAIL)), [("a", HOUR), ("b", 2)])
+
+
 def test_lost_progress_neither_doubles_old_devices_nor_hides_new_ones(topic, job, tmp_path):
     topic.publish(*FIRST_BATCH)
     topic.record(job)
@@ -236,6 +245,13 @@ def test_nothing_published_after_joining_is_skipped(topic, job):
     assert_same_rows(job.store.read(LANDED).select("payload"), [("lagging",), ("tied",)])
 
 
+def test_by_default_the_recorder_joins_at_the_end(topic, job):
+    for mid in ("backlog", "new"):
+        topic.publish((mid, 1))
+        record_topic(topic.path, job).awaitTermination()
+    assert_same_rows(launches_in(job.store.read(DETAIL)), [("new", 1)])
+
+
 def test_a_kafka_address_becomes_reader_options(spark):
     options = kafka_options("kafka://one:9092,two:9092/launches?maxOffsetsPerTrigger=5", "latest")
     assert options.items() >= {

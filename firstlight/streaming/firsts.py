@@ -80,9 +80,14 @@ class Firsts:
             inherited.withColumn("read_at", F.lit(0)), allowMissingColumns=True
         )
         firsts = first_per_key(
-            rivals, keys, [*self.order, "read_at"], first_read_at=F.min("read_at")
+            rivals,
+            keys,
+            [*self.order, "read_at"],
+            first_read_at=F.min("read_at"),
+            was_read=F.max("read_at") > 0,
         )
-        return firsts.withColumn("is_news", F.col("read_at") == read_time())
+        is_news = F.col("read_at") == read_time()
+        return firsts.where("was_read").drop("was_read").withColumn("is_news", is_news)
 
     def _inherited(self, job: Job, known: DataFrame | None) -> DataFrame:
         """A stream of the stored rows that the job did not write itself."""

@@ -104,7 +104,7 @@ def test_a_large_seen_filter_keeps_its_error_rate(spark, store):
     is_seen = F.col("mid").cast("int") < 100_000
     seen_filters.write_seen_filters(devices.limit(10), store)
     seen_filters.write_seen_filters(devices.where(is_seen), store)
-    answers = seen_filters.screen(devices, store.snapshot())
+    answers = seen_filters.screen(devices, store)
     positives = dict(answers.groupBy(is_seen).agg(F.count_if("maybe_seen")).collect())
     assert positives[True] == 100_000
     assert positives[False] < 400

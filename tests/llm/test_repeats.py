@@ -11,6 +11,11 @@ from tests.helpers import assert_same_rows, session_settings
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_ROWS, documents, prose, stored_rows
 
+MANY_PARTITIONS = {
+    "spark.sql.shuffle.partitions": "16",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 both_operators = pytest.mark.parametrize("remove", [remove_repeated_windows, remove_long_repeats])
 
 
@@ -32,7 +37,7 @@ def test_tangled_repeats_and_odd_rows(spark, remove):
     periodic = [(300, "z " * 500), (301, "x y " * 40), (302, "p q r s " * 3 + "p")]
     shared = [(400 + i, f"{prose(i + 9, 3)} {prose(7, 12)} {prose(i + 99, 3)}") for i in range(90)]
     rows = [*tangled, *periodic, *shared, *ODD_ROWS]
-    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with session_settings(spark, MANY_PARTITIONS):
         found = removal_report(remove(documents(spark, rows), 9)).drop("n_spans").collect()
     assert_same_rows(found, brute_force.removal_report(rows, 9))
 

@@ -11,8 +11,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SLICE_BYTES = 1 << 19
+BATCH_BYTES = 4 << 20
+
+_BYTES_PER_ROW = 32
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Mapping[str, object]
+Batches = Iterator[pa.RecordBatch]
 
 
 def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
@@ -22,6 +27,22 @@ def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[sli
     return (slice(start, end) for start, end in pairwise([*firsts.tolist(), len(sizes)]))
 
 
+def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """``mapInArrow`` that keeps Python workers small, since they share memory with the executor.
+
+    Unless the session sets a size for Arrow batches, it is given ``BATCH_BYTES``. A worker outlives
+    its task, so it hands back the memory that Arrow would otherwise keep for later.
+    """
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+    def run(batches: Batches) -> Batches:
+        yield from work(batches)
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(run, schema)
+
+
 def map_texts(
     rows: DataFrame,
     kernel: Callable[[pa.RecordBatch], Columns],
@@ -31,12 +52,25 @@ def map_texts(
     """Turn each slice of ``rows``, which have a ``text``, into the columns of ``schema``."""
     target = arrow_schema(schema)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch["text"], slice_bytes):
-                yield pa.RecordBatch.from_pydict(kernel(batch[part]), schema=target)
-
-    return rows.mapInArrow(run, schema)
+    def run(batches: Batches) -> Batches:
+        for parts in gathered(batches, slice_bytes):
+            yield pa.RecordBatch.from_pydict(kernel(pa.concat_batches(parts)), schema=target)
+
+    return map_batches(rows, run, schema)
+
+
+def gathered(batches: Batches, text_bytes: int) -> Iterator[list[pa.RecordBatch]]:
+    """Small slices of the batches, in groups of about ``text_bytes`` of text."""
+    parts, size = [], 0
+    for batch in batches:
+        for rows in text_slices(batch["text"]):
+            parts.append(batch[rows])
+            size += parts[-1]["text"].nbytes + _BYTES_PER_ROW * len(parts[-1])
+            if size + SLICE_BYTES > text_bytes:
+                yield parts
+                parts, size = [], 0
+    if parts:
+        yield parts
 
 
 def arrow_schema(schema: str) -> pa.Schema:

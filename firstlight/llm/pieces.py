@@ -6,8 +6,8 @@ one walk over their trie, and puts each document together from its words. Sharin
 tasks would cost a shuffle of every word of the corpus, which is far dearer than the search.
 """
 
-import re
 from array import array
+from collections.abc import Iterator, Sequence
 from functools import cached_property
 from itertools import groupby
 from pathlib import Path
@@ -19,15 +19,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from firstlight.llm.batches import Columns, map_texts, offsets_of
+from firstlight.llm.batches import (
+    Batches,
+    arrow_schema,
+    gathered,
+    map_batches,
+    offsets_of,
+    raw_bytes,
+    strings_of,
+)
 from firstlight.llm.corpus import read_corpus, texts, tokenizer_path
 from firstlight.llm.viterbi import Lattice
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
 
-_MARKED_WORD = re.compile(f"{SPACE_MARK}+[^{SPACE_MARK}]*|[^{SPACE_MARK}]+")
-_TRIE_TEXT_BYTES = 16 << 20
+_TRIE_TEXT_BYTES = 12 << 20
 
 
 class PieceCodec:
@@ -40,17 +47,15 @@ class PieceCodec:
     def __init__(self, model_path: str) -> None:
         self._model = Path(model_path).read_bytes()
 
-    def encode(self, texts: pa.Array) -> pa.Array:
-        """The list of piece ids of each text."""
-        marked = [self._processor.normalize(text.as_py()) for text in texts]
-        distinct: set[str] = set()
-        for text in marked:
-            distinct.update(_MARKED_WORD.findall(text))
-        packed = {word: self._pack(pieces) for word, pieces in self._lattice.segment(distinct)}
-        rows = [b"".join(map(packed.get, _MARKED_WORD.findall(text))) for text in marked]
-        ids = np.frombuffer(b"".join(rows), np.int32)
-        bounds = offsets_of(np.fromiter(map(len, rows), np.int64)) // ids.itemsize
-        return pa.ListArray.from_arrays(bounds.astype(np.int32), ids)
+    def encode(self, parts: Sequence[pa.Array]) -> Iterator[pa.Array]:
+        """For each of some arrays of texts, which share one trie, the texts' lists of piece ids."""
+        coded, bounds = zip(*map(self._marked_words, parts), strict=True)
+        coded = pa.chunked_array(coded).unify_dictionaries().chunks
+        pa.default_memory_pool().release_unused()
+        ids_by_word = self._segment(coded[0].dictionary)
+        for words, word_bounds in zip(coded, bounds, strict=True):
+            ids = ids_by_word.take(words.indices)
+            yield pa.ListArray.from_arrays(ids.offsets.take(word_bounds), ids.values)
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
         """The text of each list of piece ids."""
@@ -62,20 +67,36 @@ class PieceCodec:
         joined = (row.as_py().decode(errors="replace") for row in pc.binary_join(surfaces, b""))
         return pa.array((text.removeprefix(added_space) for text in joined), pa.string())
 
-    def _pack(self, pieces: tuple[str, ...]) -> bytes:
-        try:
-            return b"".join(map(self._packed_ids.__getitem__, pieces))
-        except KeyError:
-            runs = groupby(pieces, self._packed_ids.__contains__)
-            return b"".join(
-                self._pack(tuple(run)) if known else self._fall_back("".join(run))
-                for known, run in runs
-            )
-
-    def _fall_back(self, letters: str) -> bytes:
-        """Letters outside the vocabulary as their bytes, or as one unknown piece."""
-        ids = [self._byte_ids[byte] for byte in letters.encode()]
-        return array("i", ids[:1] if ids[0] == self._processor.unk_id() else ids).tobytes()
+    def _marked_words(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The texts' words, each with the space marks before it, and each text's range of them."""
+        data, text_offsets = raw_bytes(pa.array(map(self._processor.normalize, texts.to_pylist())))
+        first, second, third = SPACE_MARK.encode()
+        marks = np.flatnonzero((data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third))
+        is_border = np.zeros(len(data) + 1, bool)
+        is_border[marks] = True
+        is_border[marks + len(SPACE_MARK.encode())] = False
+        is_border[text_offsets] = True
+        borders = np.flatnonzero(is_border)
+        return strings_of(data, borders).dictionary_encode(), np.searchsorted(borders, text_offsets)
+
+    def _segment(self, words: pa.Array) -> pa.Array:
+        """The list of piece ids of each distinct word."""
+        order = pc.sort_indices(words).to_numpy()
+        ids, ends, id_of = array("i"), array("i", [0]), self._ids.get
+        for pieces in self._lattice.segment(word.as_py() for word in words.take(order)):
+            numbers = list(map(id_of, pieces))
+            ids.extend(self._with_fallback(pieces) if None in numbers else numbers)
+            ends.append(len(ids))
+        return pa.ListArray.from_arrays(np.asarray(ends), np.asarray(ids)).take(np.argsort(order))
+
+    def _with_fallback(self, pieces: list[str]) -> Iterator[int]:
+        """Letters outside the vocabulary go as their bytes, or else as one unknown piece."""
+        for is_known, run in groupby(pieces, self._ids.__contains__):
+            if is_known:
+                yield from map(self._ids.get, run)
+            else:
+                ids = [self._byte_ids[byte] for byte in "".join(run).encode()]
+                yield from ids[:1] if ids[0] == self._processor.unk_id() else ids
 
     @cached_property
     def _processor(self) -> SentencePieceProcessor:
@@ -85,10 +106,6 @@ class PieceCodec:
     def _ids(self) -> dict[str, int]:
         return ordinary_pieces(self._processor)
 
-    @cached_property
-    def _packed_ids(self) -> dict[str, bytes]:
-        return {piece: array("i", [number]).tobytes() for piece, number in self._ids.items()}
-
     @cached_property
     def _byte_ids(self) -> list[int]:
         return [self._processor.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
@@ -139,18 +156,18 @@ def encode_documents(documents: DataFrame, model_path: str) -> DataFrame:
     are ignored.
     """
     codec = PieceCodec(model_path)
+    schema = "doc_id BIGINT, token_ids ARRAY<INT>, n_tokens BIGINT, round_trip BOOLEAN"
+    target = arrow_schema(schema)
 
-    def encode(batch: pa.RecordBatch) -> Columns:
-        token_ids = codec.encode(batch["text"])
-        return {
-            "doc_id": batch["doc_id"],
-            "token_ids": token_ids,
-            "n_tokens": token_ids.value_lengths(),
-            "round_trip": pc.equal(codec.decode(token_ids), batch["text"]),
-        }
+    def encode(batches: Batches) -> Batches:
+        for parts in gathered(batches, _TRIE_TEXT_BYTES):
+            encoded = codec.encode([part["text"] for part in parts])
+            for part, ids in zip(parts, encoded, strict=True):
+                round_trip = pc.equal(codec.decode(ids), part["text"])
+                columns = [part["doc_id"], ids, ids.value_lengths(), round_trip]
+                yield pa.record_batch(columns, schema=target)
 
-    schema = "doc_id BIGINT, token_ids ARRAY<INT>, n_tokens BIGINT, round_trip BOOLEAN"
-    return map_texts(texts(documents), encode, schema, _TRIE_TEXT_BYTES)
+    return map_batches(texts(documents), encode, schema)
 
 
 def decode_documents(encoded: DataFrame, model_path: str) -> DataFrame:

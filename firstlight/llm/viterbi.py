@@ -7,12 +7,21 @@ and pushes a state for each new character.
 """
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
-from functools import lru_cache
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from functools import partial
 
 # A character that is no piece scores this much below the worst piece.
 _UNKNOWN_PENALTY = 10.0
-_REMEMBERED_PAIRS = 1 << 18
+
+
+class _Memo(dict):
+    """The results of a function of one string, computed when first asked for."""
+
+    def __init__(self, compute: Callable[[str], object]) -> None:
+        self._compute = compute
+
+    def __missing__(self, key: str) -> object:
+        return self.setdefault(key, self._compute(key))
 
 
 class Lattice:
@@ -29,16 +38,16 @@ class Lattice:
         self._is_bpe = is_bpe
         self._unknown_score = min(scores.values()) - _UNKNOWN_PENALTY
         self._prefixes = {piece[:size] for piece in scores for size in range(len(piece) + 1)}
-        self._advance = lru_cache(_REMEMBERED_PAIRS)(self._pieces_ending)
-        self._may_follow = lru_cache(_REMEMBERED_PAIRS)(self._survive_merging)
 
-    def segment(self, words: Iterable[str]) -> Iterator[tuple[str, tuple[str, ...]]]:
-        """Each of some distinct words with its pieces, in the order of the words' trie."""
-        advance, may_follow, is_bpe = self._advance, self._may_follow, self._is_bpe
+    def segment(self, words: Iterable[str]) -> Iterator[list[str]]:
+        """The pieces of each word. Give the words in sorted order, for them to share the most."""
+        is_bpe = self._is_bpe
+        may_follow = _Memo(lambda piece: _Memo(partial(self._survive_merging, right=piece)))
+        steps = _Memo(self._pieces_ending)
         # For each prefix on the branch: its score, its last piece, and its end that may start one.
         branch = [(0.0, "", "")]
         previous = ""
-        for word in sorted(words):
+        for word in words:
             fork = 0
             for letter, earlier in zip(word, previous, strict=False):
                 if letter != earlier:
@@ -46,20 +55,23 @@ class Lattice:
                 fork += 1
             del branch[fork + 1 :]
             for letter in word[fork:]:
-                tail, candidates = advance(branch[-1][2] + letter)
+                tail, candidates = steps[branch[-1][2] + letter]
                 best = -math.inf
                 for piece, back, score in candidates:
                     total, before, _ = branch[back]
-                    if total + score > best and (not is_bpe or may_follow(before, piece)):
+                    if not is_bpe:
+                        if total + score > best:
+                            best, last = total + score, piece
+                    # Exactly one candidate may follow, so the last of them needs no test.
+                    elif back == -1 or may_follow[piece][before]:
                         best, last = total + score, piece
-                        if is_bpe:
-                            break
+                        break
                 branch.append((best, last, tail))
             path, end = [], len(word)
             while end:
                 path.append(branch[end][1])
                 end -= len(path[-1])
-            yield word, tuple(reversed(path))
+            yield path[::-1]
             previous = word
 
     def _pieces_ending(self, tail: str) -> tuple[str, list[tuple[str, int, float]]]:
@@ -75,6 +87,8 @@ class Lattice:
     def _survive_merging(self, left: str, right: str) -> bool:
         """Whether merging, best and then leftmost pair first, turns the letters into these two."""
         score_of, never = self._scores.get, -math.inf
+        if left and left + right in self._scores:
+            return False
         parts = list(left + right)
         gains = [score_of(a + b, never) for a, b in zip(parts, parts[1:], strict=False)]
         while (best := max(gains, default=never)) > never:

@@ -35,7 +35,8 @@ def test_a_unigram_model_gets_the_best_of_all_cuts():
     scores = {piece: -rng.uniform(1, 6) for piece in (*"abc", *longer)}
     words = {"".join(rng.choices("abc", k=rng.randint(1, 9))) for _ in range(500)}
     best = {w: max(all_cuts(w, scores), key=lambda cut: sum(map(scores.get, cut))) for w in words}
-    for word, cut in Lattice(scores, is_bpe=False).segment(words):
+    cuts = Lattice(scores, is_bpe=False).segment(sorted(words))
+    for word, cut in zip(sorted(words), cuts, strict=True):
         assert "".join(cut) == word
         assert sum(map(scores.get, cut)) == pytest.approx(sum(map(scores.get, best.pop(word))))
     assert not best
@@ -43,7 +44,7 @@ def test_a_unigram_model_gets_the_best_of_all_cuts():
 
 def test_of_equal_cuts_the_longer_last_piece_wins_and_unknown_letters_stand_alone():
     lattice = Lattice({"a": -1.0, "aa": -2.0}, is_bpe=False)
-    assert dict(lattice.segment(["aaa", "a?a"])) == {"aaa": ("a", "aa"), "a?a": ("a", "?", "a")}
+    assert list(lattice.segment(["a?a", "aaa"])) == [["a", "?", "a"], ["a", "aa"]]
 
 
 def test_random_texts_get_the_ids_of_the_library(model_path, library):
@@ -57,7 +58,8 @@ def test_random_texts_get_the_ids_of_the_library(model_path, library):
         for _ in range(3000)
     ]
     codec = pieces.PieceCodec(model_path)
-    encoded = codec.encode(pa.array(texts))
+    encoded, nothing = codec.encode([pa.array(texts), pa.array([""])])
+    assert nothing.to_pylist() == next(codec.encode([pa.array([""])])).to_pylist() == [[]]
     assert encoded.to_pylist() == library.encode(texts)
     assert codec.decode(encoded).to_pylist() == [
         text.replace(pieces.SPACE_MARK, " ") for text in texts

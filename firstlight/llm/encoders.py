@@ -8,15 +8,19 @@ same in any text that has those characters.
 import json
 import os
 import re
-from collections.abc import Sequence
 from functools import cached_property
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from firstlight.llm.batches import offsets_of, raw_bytes, strings_of, text_slices
 from firstlight.llm.pieces import SPACE_MARK, ordinary_pieces, spans_words
 
+_BYTES_PER_CALL = 1 << 15
+
 _NOWHERE = re.compile("(?!)")
 _BEFORE_SPACE = re.compile(rf"(?<=[^\s{SPACE_MARK}]) ")
 # The byte-level split pattern never continues a word into white space, nor a letter or digit into
@@ -31,7 +35,7 @@ class JsonEncoder:
         self._content = content
         settings = json.loads(content)
         splitter = settings["pre_tokenizer"] or {}
-        is_plain = (
+        self._is_plain = (
             settings["normalizer"] is None
             and splitter.get("type") == "ByteLevel"
             and splitter.get("use_regex", True)
@@ -43,11 +47,28 @@ class JsonEncoder:
                 for token in settings["added_tokens"]
             )
         )
-        self.barrier = _BYTE_LEVEL_BREAK if is_plain else _NOWHERE
-
-    def count(self, texts: Sequence[str]) -> list[int]:
-        """The number of tokens of each text."""
-        return list(map(len, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)))
+        self.barrier = _BYTE_LEVEL_BREAK if self._is_plain else _NOWHERE
+
+    def count(self, texts: pa.Array) -> np.ndarray:
+        """The number of tokens of each text. Equal stretches between barriers are encoded once."""
+        data, text_offsets = raw_bytes(texts)
+        is_border = np.zeros(len(data) + 1, bool)
+        if self._is_plain:
+            space, first_visible, last_visible = b" !~"
+            is_visible = (data >= first_visible) & (data <= last_visible)
+            is_border[1:-1] = is_visible[:-1] & (data[1:] == space)
+        is_border[text_offsets] = True
+        borders = np.flatnonzero(is_border)
+        stretches = strings_of(data, borders).dictionary_encode()
+
+        counts: list[int] = []
+        for part in text_slices(stretches.dictionary, _BYTES_PER_CALL):
+            distinct = stretches.dictionary[part].to_pylist()
+            counts += map(
+                len, self._tokenizer.encode_batch_fast(distinct, add_special_tokens=False)
+            )
+        totals = offsets_of(np.array(counts, np.int64)[stretches.indices.to_numpy()])
+        return np.diff(totals[np.searchsorted(borders, text_offsets)])
 
     def token_starts(self, text: str) -> list[int]:
         """The character at which each token starts."""
@@ -75,9 +96,9 @@ class PieceEncoder:
         is_plain = keeps_spaces and not spans_words(ordinary_pieces(model))
         self.barrier = _BEFORE_SPACE if is_plain else _NOWHERE
 
-    def count(self, texts: Sequence[str]) -> list[int]:
+    def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens of each text."""
-        return [len(self._model.encode(text)) for text in texts]
+        return np.array([len(self._model.encode(text.as_py())) for text in texts])
 
     def token_starts(self, text: str) -> list[int]:
         """The character at which each token starts."""

@@ -26,6 +26,7 @@ CHUNK_CHARS = 1 << 15
 OVERLAP_CHARS = 128
 
 _WIDENING = 16
+_SHARED_TEXT_BYTES = 8 << 20
 _CHUNK_SCHEMA = "doc_key BINARY, origin INT, text STRING"
 # The maps go from a place in the document to the number of the chunk's tokens before it.
 _ENCODED_SCHEMA = (
@@ -57,6 +58,7 @@ def count_tokens(
         texts.where(~is_long).drop("doc_key"),
         partial(_count_whole, encoder=encoder),
         "doc_id BIGINT, n_bytes BIGINT, n_tokens BIGINT",
+        _SHARED_TEXT_BYTES,
     )
 
     long_texts = pending = texts.where(is_long)
@@ -83,10 +85,8 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _count_in_chunks(texts: DataFrame, encoder: Encoder, stride: int, overlap: int) -> DataFrame:
     """``n_tokens`` for each ``doc_key``; null if some overlap has no place to splice."""
-    chunks = (
-        map_texts(texts, partial(_cut, stride=stride, overlap=overlap), _CHUNK_SCHEMA)
-        .repartition(shuffle_partitions(texts.sparkSession), "doc_key", "origin")
-    )
+    cut = map_texts(texts, partial(_cut, stride=stride, overlap=overlap), _CHUNK_SCHEMA)
+    chunks = cut.repartition(shuffle_partitions(texts.sparkSession), "doc_key", "origin")
     kernel = partial(_encode_chunks, encoder=encoder, overlap=overlap)
     encoded = map_texts(chunks, kernel, _ENCODED_SCHEMA).dropDuplicates(["doc_key", "origin"])
 
@@ -105,7 +105,7 @@ def _count_whole(batch: pa.RecordBatch, encoder: Encoder) -> Columns:
     return {
         "doc_id": batch["doc_id"],
         "n_bytes": pc.binary_length(batch["text"]),
-        "n_tokens": encoder.count(batch["text"].to_pylist()),
+        "n_tokens": encoder.count(batch["text"]),
     }
 
 

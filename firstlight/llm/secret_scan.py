@@ -123,11 +123,12 @@ def redact_secrets(documents: DataFrame, allow_list: Sequence[str] = ALLOW_LIST)
     return both.select(*(value.alias(name) for name, value in columns.items()))
 
 
-def peak_entropy(candidate: Column, characters: CharacterClass) -> Column:
+def peak_entropy(candidate: Column, characters: CharacterClass, enough: float = math.inf) -> Column:
     """The highest entropy, in bits per character, of any window of a string of that class.
 
     With counts c in a window of w characters, the entropy is log2(w) - sum(c * log2(c)) / w. A
-    step changes two counts, and so two terms of the sum.
+    step changes two counts, and so two terms of the sum. Counting ends at the first window with
+    ``enough`` bits, whose entropy is then the result, so a long encoded blob is settled early.
     """
     window = characters.window
     terms = F.lit([count * math.log2(max(count, 1)) for count in range(window + 1)])
@@ -135,7 +136,13 @@ def peak_entropy(candidate: Column, characters: CharacterClass) -> Column:
     def state(counts: Column, total: Column, least: Column) -> Column:
         return F.struct(counts.alias("counts"), total.alias("total"), least.alias("least"))
 
+    def peak(so_far: Column) -> Column:
+        return math.log2(window) - so_far["least"] / window
+
     def step(before: Column, move: Column) -> Column:
+        return F.when(peak(before) >= enough, before).otherwise(slide(before, move))
+
+    def slide(before: Column, move: Column) -> Column:
         counts, entering, leaving = before["counts"], move["entering"], move["leaving"]
         gain = terms[counts[entering] + 1] - terms[counts[entering]]
         drop = terms[counts[leaving]] - terms[counts[leaving] - 1]
@@ -160,7 +167,7 @@ def peak_entropy(candidate: Column, characters: CharacterClass) -> Column:
         F.split(candidate, ""), lambda letter: F.position(letter, F.lit(characters.alphabet)) - 1
     )
     empty = state(F.lit([0] * len(characters.alphabet)), F.lit(0.0), terms[window])
-    return math.log2(window) - F.aggregate(let(symbols, moves), empty, step)["least"] / window
+    return F.aggregate(let(symbols, moves), empty, step, peak)
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,8 +223,8 @@ def _entropy_spans(text: Column, allow_list: Sequence[str], rank: int) -> Column
         kind = F.when(candidate.rlike(f"^(?:{'|'.join(allow_list)})$"), None)
         for characters in CHARACTER_CLASSES:
             fits = candidate.rlike(f"^{_run_of(characters)}$")
-            is_random = peak_entropy(candidate, characters) >= characters.min_bits
-            kind = kind.when(fits, F.when(is_random, characters.kind))
+            bits = peak_entropy(candidate, characters, enough=characters.min_bits)
+            kind = kind.when(fits, F.when(bits >= characters.min_bits, characters.kind))
         return kind
 
     candidates = _matches(text, _run_of(CHARACTER_CLASSES[-1]))

@@ -55,6 +55,18 @@ def test_sliding_counts_give_the_entropy_of_the_best_window(spark, characters):
         assert found == pytest.approx(max(map(brute_force.entropy, windows)), abs=1e-9)
 
 
+def test_counting_ends_at_the_first_window_with_enough_entropy(spark):
+    characters = secret_scan.CHARACTER_CLASSES[-1]
+    size, enough = characters.window, characters.min_bits
+    candidates = [RANDOM_KEY * 500, "ab" * 3000 + RANDOM_KEY, "abc" * 40]
+    given = frame(spark, "candidate STRING", [(text,) for text in candidates])
+    bits = secret_scan.peak_entropy(F.col("candidate"), characters, enough)
+    for text, found in given.select("candidate", bits).collect():
+        entropies = [brute_force.entropy(text[i : i + size]) for i in range(len(text) - size + 1)]
+        expected = next((entropy for entropy in entropies if entropy >= enough), max(entropies))
+        assert found == pytest.approx(expected, abs=1e-9)
+
+
 def test_entropy_finds_keys_of_no_known_shape_and_spares_the_allow_list(spark):
     harmless = [
         "Donaudampfschifffahrtsgesellschaft",

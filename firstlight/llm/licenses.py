@@ -1,23 +1,22 @@
 """Which licence applies to each file of a tree.
 
-Passages that speak of licensing are compared with templates by the cosine of their TF-IDF vectors
-over words and pairs of words. The vectors are sparse rows, so their products are a join on the
-term. A file without a notice of its own inherits from the licence file of the nearest directory
-above it, found by joining each directory's ancestors with the directories that have one.
+Passages are compared with templates by the cosine of their TF-IDF vectors over words and pairs of
+words. The vectors are sparse rows, so their products are a join on the term; only passages that
+provably cannot match are spared it. A file without a notice of its own inherits from the licence
+file of the nearest directory above it, found by joining each directory's ancestors with the
+directories that have one.
 """
 
-import math
-import re
-from collections import Counter
 from collections.abc import Sequence
-from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firstlight.llm.batches import Columns, map_texts
 from firstlight.llm.corpus import broadcast_if_small, digest, whole_text
 from firstlight.llm.expressions import let
+from firstlight.llm.license_passages import PassageSieve, TemplateVectors
 from firstlight.llm.license_templates import RESERVED, TEMPLATES
 from firstlight.operators.skew import salted_join
 from firstlight.session import scratch, staged
@@ -25,13 +24,8 @@ from firstlight.session import scratch, staged
 MIN_COSINE = 0.6
 UNKNOWN = "Unknown"
 
-# A passage speaks of licensing if it has one of these word stems.
-CUES = ("licen", "copyright", "rights", "permission", "redistribut", "released", "commons")
-
 _LICENSE_FILE = r"(?i)^(?:(?:un)?licen[cs]e|copying)(?:[-._].*)?$"
 _WORD = r"[\p{L}\p{N}]+"
-_BLANK_LINE = r"\n[^\p{L}\p{N}\n]*\n"
-_PARAGRAPHS_PER_NOTICE = 5
 
 
 def scan_licenses(
@@ -55,15 +49,16 @@ def scan_licenses(
     is_license_file = F.coalesce(
         F.try_element_at(steps, F.lit(-1)).rlike(_LICENSE_FILE), F.lit(False)
     )
+    texts = files.select("doc_id", "path", is_license_file.alias("is_license_file"), whole_text())
     with scratch(files.sparkSession) as stage:
         listed = stage(
-            files.select("doc_id", "path", whole_text()).select(
+            _with_passages(texts, PassageSieve(templates, min_cosine)).select(
                 F.monotonically_increasing_id().alias("file"),
                 "doc_id",
                 "path",
                 F.slice(steps, 1, F.greatest(F.size(steps) - 1, F.lit(0))).alias("directory"),
-                is_license_file.alias("is_license_file"),
-                _passages(F.col("text")).alias("passages"),
+                "is_license_file",
+                "passages",
             )
         )
         passages = listed.select("file", F.explode("passages").alias("text"))
@@ -103,7 +98,8 @@ def match_templates(
     """The best ``match`` of each ``passage``, if its ``text`` is near enough to any template.
 
     A term weighs 1 + ln(count), times its smoothed inverse frequency among the licences, so the
-    words that tell licences apart count most. Matches sort from the best to the worst.
+    words that tell licences apart count most. Shared numbers alone, as in the heading "2.1", name
+    no licence. Matches sort from the best to the worst.
     """
     rarity, postings, unseen_rarity = _template_index(passages.sparkSession, templates)
     weight = (1 + F.log("count")) * F.coalesce("rarity", F.lit(unseen_rarity))
@@ -126,9 +122,12 @@ def match_templates(
     return (
         vectors.join(broadcast_if_small(postings), "term")
         .groupBy("passage", "template", "license", "template_length")
-        .agg(F.sum(F.col("weight") * F.col("template_weight")).alias("product"))
+        .agg(
+            F.sum(F.col("weight") * F.col("template_weight")).alias("product"),
+            F.bool_or("has_letter").alias("shares_a_word"),
+        )
         .join(lengths, "passage")
-        .where(cosine >= min_cosine)
+        .where(F.col("shares_a_word") & (cosine >= min_cosine))
         .groupBy("passage")
         .agg(F.min(F.struct(-cosine, match.alias("match"))).alias("nearest"))
         .select("passage", "nearest.match")
@@ -139,26 +138,22 @@ def _template_index(
     spark: SparkSession, templates: Sequence[tuple[str, str]]
 ) -> tuple[DataFrame, DataFrame, float]:
     """Each term's rarity, the templates' weights by term, and the rarity of any other term."""
-    bags = []
-    for name, text in templates:
-        words = re.findall(r"[^\W_]+", text.lower())
-        bags.append((name, Counter([*words, *map(" ".join, pairwise(words))])))
-    uses = Counter(term for term, _ in {(term, name) for name, bag in bags for term in bag})
-    n_licenses = len(dict(templates))
-
-    def rarity(term: str | None) -> float:
-        return 1 + math.log((1 + n_licenses) / (1 + uses[term]))
-
+    vectors = TemplateVectors(templates)
     postings = []
-    for template, (name, bag) in enumerate(bags):
-        weights = {term: (1 + math.log(count)) * rarity(term) for term, count in bag.items()}
+    for template, weights in enumerate(vectors.weights):
         about = {
-            "template": template, "license": name, "template_length": math.hypot(*weights.values())
+            "template": template,
+            "license": vectors.licenses[template],
+            "template_length": vectors.lengths[template],
         }
-        postings += [about | {"term": t, "template_weight": w} for t, w in weights.items()]
-    rarities = pa.table({"term": list(uses), "rarity": list(map(rarity, uses))})
+        postings += [
+            about | {"term": t, "template_weight": w, "has_letter": any(map(str.isalpha, t))}
+            for t, w in weights.items()
+        ]
+    terms = list(vectors.uses)
+    rarities = pa.table({"term": terms, "rarity": list(map(vectors.rarity, terms))})
     tables = map(spark.createDataFrame, (rarities, pa.Table.from_pylist(postings)))
-    return *tables, rarity(None)
+    return *tables, vectors.rarity(None)
 
 
 def _terms(text: Column) -> Column:
@@ -169,27 +164,15 @@ def _terms(text: Column) -> Column:
     return let(F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0), with_pairs)
 
 
-def _has_cue(text: Column) -> Column:
-    return let(F.lower(text), lambda lower: F.exists(F.lit(list(CUES)), lower.contains))
+def _with_passages(texts: DataFrame, sieve: PassageSieve) -> DataFrame:
+    """Replace each file's ``text`` by the ``passages`` that may match a template."""
+    kept = texts.drop("text").schema
 
+    def kernel(batch: pa.RecordBatch) -> Columns:
+        found = map(sieve.passages, batch["text"].to_pylist(), batch["is_license_file"].to_pylist())
+        return {name: batch[name] for name in kept.names} | {"passages": list(found)}
 
-def _passages(text: Column) -> Column:
-    """The lines that speak of licensing, and the few paragraphs from each one that does."""
-
-    def runs(paragraphs: Column) -> Column:
-        sizes = F.sequence(F.lit(1), F.lit(_PARAGRAPHS_PER_NOTICE))
-        firsts = F.filter(
-            F.sequence(F.lit(1), F.size(paragraphs)),
-            lambda i: _has_cue(F.element_at(paragraphs, i)),
-        )
-        return F.transform(
-            firsts,
-            lambda i: F.transform(sizes, lambda n: F.array_join(F.slice(paragraphs, i, n), "\n")),
-        )
-
-    lines = F.filter(F.split(text, "\n"), _has_cue)
-    paragraphs = F.flatten(let(F.split(text, _BLANK_LINE), runs))
-    return F.when(_has_cue(text), F.array_union(lines, paragraphs))
+    return map_texts(texts, kernel, f"{kept.toDDL()}, passages ARRAY<STRING>")
 
 
 def _declaration() -> Column:

@@ -1,6 +1,7 @@
 """Licences of a file tree that is made up for the test."""
 
 import math
+import random
 import re
 from collections import Counter
 from itertools import pairwise
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from firstlight.llm.license_templates import RESERVED, TEMPLATES
-from firstlight.llm.licenses import CUES, UNKNOWN, match_templates, scan_licenses
+from firstlight.llm.licenses import MIN_COSINE, UNKNOWN, match_templates, scan_licenses
 from tests.helpers import assert_same_rows, frame
 from tests.llm.corpora import prose
 
@@ -111,8 +112,54 @@ def test_the_cosine_is_that_of_plain_tf_idf_vectors(spark):
     assert (row.match.license, row.match.cosine) == ("one", pytest.approx(cosine))
 
 
-def test_every_template_has_a_cue():
-    assert all(any(cue in text.lower() for cue in CUES) for _, text in TEMPLATES)
+def test_every_template_and_notices_without_legal_words_are_recognised(spark):
+    files = [
+        ("shop/LICENSE", MIT_FILE, "MIT", "license_file"),
+        ("shop/photo.txt", "Available under CC BY-NC 4.0", "CC-BY-NC-4.0", "header"),
+        ("shop/art/LICENSE", "CC BY-NC 4.0", "CC-BY-NC-4.0", "license_file"),
+        ("shop/art/x.svg", "", "CC-BY-NC-4.0", "inherited"),
+        ("shop/manual.txt", "2.1\nFilling the basket", "MIT", "inherited"),
+        ("brief.txt", "Kommst du?\nMit.", None, None),
+        ("README", "# Terms\n\nMIT", "MIT", "header"),
+        ("terse/LICENSE", "mit", "MIT", "license_file"),
+        *((f"{i}.txt", text, name, "header") for i, (name, text) in enumerate(TEMPLATES)),
+    ]
+    given = frame(spark, FILES, [(None, path, text) for path, text, *_ in files])
+    found = scan_licenses(given).select("path", "license", "evidence")
+    assert_same_rows(found, [(path, *verdict) for path, _, *verdict in files])
+
+
+def every_passage(text: str) -> list[str]:
+    paragraphs = text.split("\n\n")
+    runs = [" ".join(paragraphs[i : i + n]) for i in range(len(paragraphs)) for n in range(1, 6)]
+    return [*text.split("\n"), *runs]
+
+
+@pytest.mark.parametrize("min_cosine", [0.3, MIN_COSINE])
+def test_the_scan_finds_what_scoring_every_passage_finds(spark, min_cosine):
+    rng = random.Random(7)
+
+    def scrap() -> str:
+        words = rng.choice([rng.choice(TEMPLATES)[1]] * 3 + [prose(rng.randrange(99), 4)]).split()
+        kept = words[rng.randrange(len(words)) // 2 :][: rng.randint(1, len(words))]
+        return " ".join(kept) + rng.choice([" ", "\n", "\n\n"])
+
+    texts = ["".join(scrap() for _ in range(rng.randint(1, 5))) for _ in range(150)]
+    rows = [(i, passage) for i, text in enumerate(texts) for passage in every_passage(text)]
+    numbered = [(number, *row) for number, row in enumerate(rows)]
+    passages = frame(spark, "passage BIGINT, doc_id BIGINT, text STRING", numbered)
+    expected = (
+        match_templates(passages, TEMPLATES, min_cosine)
+        .join(passages, "passage")
+        .groupBy("doc_id")
+        .agg(F.min("match").alias("match"))
+        .select("doc_id", "match.license", "match.cosine")
+        .collect()
+    )
+    files = frame(spark, FILES, [(i, None, text) for i, text in enumerate(texts)])
+    found = scan_licenses(files, min_cosine=min_cosine).where("license IS NOT NULL")
+    assert 30 < len(expected) < len(texts)
+    assert_same_rows(found.select("doc_id", "license", "cosine"), expected)
 
 
 def test_no_files_give_no_rows(spark):

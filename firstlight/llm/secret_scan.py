@@ -1,10 +1,10 @@
 """Finding and redacting secrets, by known shapes and by entropy.
 
-Besides the known shapes, every long run of key-like characters is a candidate. It belongs to the
-narrowest character class that fits, and is reported if some window of it reaches that class's
-Shannon entropy, so a random key is found even inside a long regular string. The window slides by
-adding one character's count and taking away another's. An allow-list suppresses harmless
-candidates.
+Besides the known shapes, every long run of key-like characters is a candidate. The runs of each
+character class in it are judged separately, so a name in front of a key does not raise its bar. A
+run is reported if some window of it reaches its class's Shannon entropy, so a random key is found
+even inside a long regular string. The window slides by adding one character's count and taking
+away another's. An allow-list suppresses harmless candidates and runs.
 
 Everything is one column expression: there is no shuffle and no Python on the executors.
 """
@@ -60,13 +60,19 @@ SHAPES = (
 CHARACTER_CLASSES = (
     CharacterClass("entropy_hex", string.hexdigits, window=24, min_bits=3.0),
     CharacterClass("entropy_base32", string.ascii_uppercase + "234567=", window=20, min_bits=3.5),
+    CharacterClass(
+        "entropy_lower", string.ascii_lowercase + string.digits, window=20, min_bits=3.3
+    ),
+    CharacterClass(
+        "entropy_upper", string.ascii_uppercase + string.digits, window=20, min_bits=3.3
+    ),
     CharacterClass(
         "entropy_base64", string.ascii_letters + string.digits + "+/_=-", window=20, min_bits=3.9
     ),
 )
 
 _WORD = "(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+(?![a-z]))"
-# Candidates that wholly match one of these are not secrets.
+# Candidates, and runs in them, that wholly match one of these are not secrets.
 ALLOW_LIST = (
     "[0-9+/_=-]++",
     # Words, and names or paths made of words and short numbers.
@@ -219,19 +225,46 @@ def _shape_spans(text: Column, shape: Shape, rank: int) -> Column:
 
 
 def _entropy_spans(text: Column, allow_list: Sequence[str], rank: int) -> Column:
-    def kind_if_random(candidate: Column) -> Column:
-        kind = F.when(candidate.rlike(f"^(?:{'|'.join(allow_list)})$"), None)
-        for characters in CHARACTER_CLASSES:
-            fits = candidate.rlike(f"^{_run_of(characters)}$")
-            bits = peak_entropy(candidate, characters, enough=characters.min_bits)
-            kind = kind.when(fits, F.when(bits >= characters.min_bits, characters.kind))
-        return kind
-
-    candidates = _matches(text, _run_of(CHARACTER_CLASSES[-1]))
-    spans = F.transform(
-        candidates, lambda match: _span(match, kind_if_random(match["value"]), rank)
-    )
-    return F.filter(spans, lambda span: span["kind"].isNotNull())
+    def suspects(within: Column, characters: CharacterClass) -> Column:
+        runs = _matches(within, _run_of(characters))
+        return F.filter(runs, lambda run: ~run["value"].rlike(f"^(?:{'|'.join(allow_list)})$"))
+
+    def random_runs(candidate: Column, characters: CharacterClass, rank: int) -> Column:
+        def is_random(run: Column) -> Column:
+            bits = peak_entropy(run["value"], characters, enough=characters.min_bits)
+            return bits >= characters.min_bits
+
+        def spans(origin: Column) -> Column:
+            kind = F.lit(characters.kind)
+            runs = F.filter(suspects(candidate["value"], characters), is_random)
+            return F.transform(
+                runs, lambda run: _span(run.withField("end", origin + run["end"]), kind, rank)
+            )
+
+        return let(candidate["end"] - F.length(candidate["value"]), spans)
+
+    def spans_in(candidate: Column) -> Column:
+        ranked = enumerate(CHARACTER_CLASSES, rank)
+        return _outermost(F.concat(*(random_runs(candidate, c, place) for place, c in ranked)))
+
+    return F.flatten(F.transform(suspects(text, CHARACTER_CLASSES[-1]), spans_in))
+
+
+def _outermost(spans: Column) -> Column:
+    """The spans that lie in no other. Of those with the same extent, the first in rank stays."""
+
+    def keyed(span: Column) -> Column:
+        return F.struct(span["start"], -span["end"], span.alias("span"))
+
+    def uncovered(ordered: Column) -> Column:
+        return let(
+            running(ordered["end"], F.greatest),
+            lambda reaches: F.filter(
+                ordered, lambda span, place: span["end"] > F.zeroifnull(F.get(reaches, place - 1))
+            ),
+        )
+
+    return let(F.sort_array(F.transform(spans, keyed))["span"], uncovered)
 
 
 def _run_of(characters: CharacterClass) -> str:

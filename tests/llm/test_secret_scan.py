@@ -1,6 +1,7 @@
 """The secret scan. All keys and passwords here are made up for the tests."""
 
 import random
+import string
 
 import pytest
 from pyspark.sql import functions as F
@@ -89,6 +90,39 @@ def test_entropy_finds_keys_of_no_known_shape_and_spares_the_allow_list(spark):
     assert spans_by_id(lenient) == {1: [("hex", 0, 32)]}
 
 
+def test_random_keys_are_found_with_and_without_a_prefix(spark):
+    rng, lower = random.Random(8), string.ascii_lowercase + string.digits
+    forms = [
+        ("0123456789ABCDEF", 32),
+        (string.ascii_uppercase + "234567", 32),
+        *((alphabet, size) for alphabet in (lower, lower.upper()) for size in (24, 32)),
+    ]
+    cases = [(prefix, *form) for prefix in ("", "key=", "sk_") for form in forms]
+    rows = [
+        (case, f"é {prefix}{''.join(rng.choices(alphabet, k=size))}")
+        for case, (prefix, alphabet, size) in enumerate(cases)
+        for _ in range(200)
+    ]
+    found = dict.fromkeys(cases, 0)
+    for case, spans in secret_scan.find_secrets(documents(spark, rows)).collect():
+        prefix, _, size = cases[case]
+        start = 2 + len(prefix)
+        found[cases[case]] += any(s.start <= start and s.end == start + size for s in spans)
+    assert {case: count for case, count in found.items() if count < 196} == {}
+
+
+def test_each_key_in_a_longer_candidate_is_reported_once_and_redacted(spark):
+    key = "A1B2C3D4E5" * 3
+    rows = [(1, f"é sk_{key}/key={key}_old"), (2, f"{'a1' * 15}_Donaudampfschifffahrtsbehoerde")]
+    given = documents(spark, rows)
+    assert spans_by_id(secret_scan.find_secrets(given)) == {
+        1: [("entropy_hex", 5, 35), ("entropy_hex", 40, 70)],
+        2: [],
+    }
+    redacted = secret_scan.redact_secrets(given).select("doc_id", "text")
+    assert_same_rows(redacted, [(1, "é sk_[SECRET]/key=[SECRET]_old"), rows[1]])
+
+
 def test_redaction_replaces_overlapping_spans_once_and_leaves_the_rest(spark):
     rows = [
         (1, f'é token = "{HEX_KEY}" and\n{RANDOM_KEY}'), (2, "clean"), (2, "clean"), (None, None)

@@ -16,6 +16,9 @@ import numpy as np
 from firstlight.llm.batches import offsets_of, run_starts
 
 PARAGRAPHS_PER_NOTICE = 5
+# A window is compared with the templates whose number of words is this near to its own. Against
+# longer ones, any scrap of prose such as "all rights" would pass for a notice.
+WINDOW_TOLERANCE = 0.2
 
 _WORD = re.compile(r"[^\W_]+")
 # Keeps the passages whose cosine reaches the threshold only by rounding.
@@ -23,7 +26,10 @@ _SLACK = 1e-6
 
 
 class TemplateVectors:
-    """The TF-IDF ``weights`` of each template by term, and in how many licences a term is used."""
+    """The TF-IDF ``weights`` of each template by term, and in how many licences a term is used.
+
+    A template has ``sizes`` words, and suits windows of ``least_words`` to ``most_words``.
+    """
 
     def __init__(self, templates: Sequence[tuple[str, str]]) -> None:
         bags = [(name, Counter(_terms_of(_words_of(text)))) for name, text in templates]
@@ -34,6 +40,9 @@ class TemplateVectors:
             for _, bag in bags
         ]
         self.lengths = [math.hypot(*weights.values()) for weights in self.weights]
+        self.sizes = np.array([len(_words_of(text)) for _, text in templates])
+        leeway = (self.sizes * WINDOW_TOLERANCE).astype(int)
+        self.least_words, self.most_words = self.sizes - leeway, self.sizes + leeway
 
     def rarity(self, term: str | None) -> float:
         """The smoothed inverse frequency of a term among the licences."""
@@ -51,6 +60,10 @@ class PassageSieve:
         self._acronyms = {
             word.lower() for _, text in templates for word in _WORD.findall(text) if word.isupper()
         }
+        self._suited_to = {
+            size: (vectors.least_words <= size) & (size <= vectors.most_words)
+            for size in vectors.sizes.tolist()
+        }
         self._least_share = max(min_cosine, 0) ** 2 - _SLACK
         self._shares = np.zeros((len(templates), len(self._codes)))
         for template, weights in enumerate(vectors.weights):
@@ -58,8 +71,11 @@ class PassageSieve:
                 share = (weight / vectors.lengths[template]) ** 2
                 self._shares[template, self._codes[term]] = share
 
-    def passages(self, text: str, is_license_file: bool) -> list[str]:
-        """The words of the lines, and of the runs of a few paragraphs, that may match.
+    def passages(self, text: str, is_license_file: bool) -> list[tuple[str, bool]]:
+        """The words of each passage that may match, and whether it is a window.
+
+        Passages are the lines, the runs of a few paragraphs, and windows of the templates' sizes
+        that slide over all words, so a notice is found whatever stands next to it.
 
         Outside licence files, an acronym that is alone on its line must be in capitals: "Mit." is
         a German word.
@@ -87,7 +103,13 @@ class PassageSieve:
         if not is_license_file and (lone := found & self._acronyms):
             spelled = {" ".join(_WORD.findall(line)) for line in text.split("\n")}
             found -= {word for word in lone if word.upper() not in spelled}
-        return sorted(filter(self._is_known_enough, found))
+
+        windows, single_words = set(), np.arange(len(words) + 1)
+        for size, suited in self._suited_to.items():
+            if (templates := suited & in_reach).any():
+                windows.update(runs(single_words, size, templates))
+        kept = filter(self._is_known_enough, found | windows)
+        return sorted((passage, passage not in found) for passage in kept)
 
     def _is_known_enough(self, passage: str) -> bool:
         """Whether the templates' terms carry enough of a passage, if any other counts just once."""

@@ -61,11 +61,11 @@ def scan_licenses(
                 "passages",
             )
         )
-        passages = listed.select("file", F.explode("passages").alias("text"))
-        passages = passages.withColumn("passage", digest(F.col("text")))
+        passages = listed.select("file", F.inline("passages"))
+        passages = passages.withColumn("passage", digest(F.concat_ws(":", "is_window", "text")))
         matches = stage(match_templates(passages.drop("file").distinct(), templates, min_cosine))
         notices = (
-            salted_join(passages.drop("text"), matches, ["passage"])
+            salted_join(passages.select("file", "passage"), matches, ["passage"])
             .groupBy("file")
             .agg(F.min("match").alias("match"))
         )
@@ -99,17 +99,21 @@ def match_templates(
 
     A term weighs 1 + ln(count), times its smoothed inverse frequency among the licences, so the
     words that tell licences apart count most. Shared numbers alone, as in the heading "2.1", name
-    no licence. Matches sort from the best to the worst.
+    no licence. A passage whose optional column ``is_window`` is true is compared only with the
+    templates of about its own number of words. Matches sort from the best to the worst.
     """
+    is_window = F.col("is_window") if "is_window" in passages.columns else F.lit(False)
+    window = F.when(is_window, F.regexp_count("text", F.lit(_WORD)))
     rarity, postings, unseen_rarity = _template_index(passages.sparkSession, templates)
     weight = (1 + F.log("count")) * F.coalesce("rarity", F.lit(unseen_rarity))
     vectors = (
-        passages.repartition("passage")
-        .select("passage", F.explode(_terms(F.col("text"))).alias("term"))
-        .groupBy("passage", "term")
+        passages.withColumn("window", window)
+        .repartition("passage")
+        .select("passage", "window", F.explode(_terms(F.col("text"))).alias("term"))
+        .groupBy("passage", "window", "term")
         .count()
         .join(broadcast_if_small(rarity), "term", "left")
-        .select("passage", "term", weight.alias("weight"))
+        .select("passage", "window", "term", weight.alias("weight"))
     )
     lengths = vectors.groupBy("passage").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
     cosine = F.round(F.col("product") / F.col("length") / F.col("template_length"), 9)
@@ -121,6 +125,7 @@ def match_templates(
     )
     return (
         vectors.join(broadcast_if_small(postings), "term")
+        .where("window IS NULL OR window BETWEEN least_words AND most_words")
         .groupBy("passage", "template", "license", "template_length")
         .agg(
             F.sum(F.col("weight") * F.col("template_weight")).alias("product"),
@@ -145,6 +150,8 @@ def _template_index(
             "template": template,
             "license": vectors.licenses[template],
             "template_length": vectors.lengths[template],
+            "least_words": vectors.least_words[template],
+            "most_words": vectors.most_words[template],
         }
         postings += [
             about | {"term": t, "template_weight": w, "has_letter": any(map(str.isalpha, t))}
@@ -172,7 +179,8 @@ def _with_passages(texts: DataFrame, sieve: PassageSieve) -> DataFrame:
         found = map(sieve.passages, batch["text"].to_pylist(), batch["is_license_file"].to_pylist())
         return {name: batch[name] for name in kept.names} | {"passages": list(found)}
 
-    return map_texts(texts, kernel, f"{kept.toDDL()}, passages ARRAY<STRING>")
+    schema = f"{kept.toDDL()}, passages ARRAY<STRUCT<text: STRING, is_window: BOOLEAN>>"
+    return map_texts(texts, kernel, schema)
 
 
 def _declaration() -> Column:

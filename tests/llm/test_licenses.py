@@ -129,10 +129,29 @@ def test_every_template_and_notices_without_legal_words_are_recognised(spark):
     assert_same_rows(found, [(path, *verdict) for path, _, *verdict in files])
 
 
-def every_passage(text: str) -> list[str]:
-    paragraphs = text.split("\n\n")
+def test_notices_that_share_a_line_with_a_holder_or_with_prose(spark):
+    before, after = (prose(seed, 80).replace("\n", " ") for seed in (3, 4))
+    texts = [
+        ("MIT", "Copyright 2020 Acme Inc. Released under the MIT License."),
+        (RESERVED, "Copyright 2024 Example Ltd. All rights reserved."),
+        ("MIT", "Example Ltd, all rights reserved, released under the MIT License by its owners"),
+        ("ISC", f"{before} Released under the\nISC License {after}"),
+        ("CC-BY-NC-4.0", f"{before} available under CC BY-NC 4.0 {after}"),
+        *((name, f"{before} {text.rstrip('.')} {after}") for name, text in TEMPLATES),
+        (None, "I studied at MIT, and the MIT campus is where my driving license ran out."),
+        (None, "We respect all rights of the tenants. See section 2.1. Version 2.0 is out."),
+    ]
+    given = frame(spark, FILES, [(i, None, text) for i, (_, text) in enumerate(texts)])
+    found = scan_licenses(given).select("doc_id", "license")
+    assert_same_rows(found, [(i, name) for i, (name, _) in enumerate(texts)])
+
+
+def every_passage(text: str) -> list[tuple[str, bool]]:
+    paragraphs, words = text.split("\n\n"), re.findall(r"\w+", text)
     runs = [" ".join(paragraphs[i : i + n]) for i in range(len(paragraphs)) for n in range(1, 6)]
-    return [*text.split("\n"), *runs]
+    sizes = {len(re.findall(r"\w+", template)) for _, template in TEMPLATES}
+    windows = [" ".join(words[i : i + n]) for n in sizes for i in range(len(words) - n + 1)]
+    return [(p, False) for p in [*text.split("\n"), *runs]] + [(p, True) for p in windows]
 
 
 @pytest.mark.parametrize("min_cosine", [0.3, MIN_COSINE])
@@ -145,9 +164,10 @@ def test_the_scan_finds_what_scoring_every_passage_finds(spark, min_cosine):
         return " ".join(kept) + rng.choice([" ", "\n", "\n\n"])
 
     texts = ["".join(scrap() for _ in range(rng.randint(1, 5))) for _ in range(150)]
-    rows = [(i, passage) for i, text in enumerate(texts) for passage in every_passage(text)]
+    rows = [(i, *passage) for i, text in enumerate(texts) for passage in every_passage(text)]
     numbered = [(number, *row) for number, row in enumerate(rows)]
-    passages = frame(spark, "passage BIGINT, doc_id BIGINT, text STRING", numbered)
+    schema = "passage BIGINT, doc_id BIGINT, text STRING, is_window BOOLEAN"
+    passages = frame(spark, schema, numbered)
     expected = (
         match_templates(passages, TEMPLATES, min_cosine)
         .join(passages, "passage")

@@ -27,7 +27,10 @@ PLACEHOLDER = "[SECRET]"
 
 @dataclass(frozen=True)
 class Shape:
-    """A known kind of secret: ``group`` of ``pattern``, which ends the match, if long enough."""
+    """A known kind of secret: a match of ``pattern`` whose value is long enough.
+
+    The value is ``group``, which ends the match.
+    """
 
     kind: str
     pattern: str
@@ -94,13 +97,16 @@ def find_secrets(documents: DataFrame, allow_list: Sequence[str] = ALLOW_LIST) -
     return texts(documents).select("doc_id", spans.alias("secrets"))
 
 
-def secret_spans(text: Column, allow_list: Sequence[str] = ALLOW_LIST) -> Column:
+def secret_spans(
+    text: Column, allow_list: Sequence[str] = ALLOW_LIST, values_only: bool = False
+) -> Column:
     """An array of ``(kind, start, end)``, in code points from 0 with the end excluded.
 
     Spans may overlap. They are ordered by start; on a tie ``SHAPES`` come first, as listed. The
-    allow-list applies to entropy findings only, so a known shape is always reported.
+    allow-list applies to entropy findings only, so a known shape is always reported. Its span is
+    the whole match, with the name in an assignment, unless ``values_only`` is set.
     """
-    found = [_shape_spans(text, shape, rank) for rank, shape in enumerate(SHAPES)]
+    found = [_shape_spans(text, shape, rank, values_only) for rank, shape in enumerate(SHAPES)]
     ordered = F.sort_array(F.concat(*found, _entropy_spans(text, allow_list, len(SHAPES))))
     return F.transform(
         ordered,
@@ -112,12 +118,13 @@ def redact_secrets(documents: DataFrame, allow_list: Sequence[str] = ALLOW_LIST)
     """Replace each secret in ``text`` by ``PLACEHOLDER``; overlapping ones share one.
 
     Every row stays, with all its columns. A text without secrets is unchanged, a null one too.
-    Where there is an ``n_chars`` column, it is set anew for the texts that change.
+    Where there is an ``n_chars`` column, it is set anew for the texts that change. An assignment
+    loses its value and keeps its name.
     """
     redacted = let(
         whole_text(),
         lambda text: let(
-            secret_spans(text, allow_list),
+            secret_spans(text, allow_list, values_only=True),
             lambda spans: F.when(F.size(spans) > 0, _replace(text, spans)),
         ),
     )
@@ -195,17 +202,16 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _matches(text: Column, pattern: str, group: int = 0) -> Column:
-    """The ``value`` of a group and the ``end`` of each match, found by adding up lengths."""
+def _matches(text: Column, pattern: str) -> Column:
+    """The ``value`` and the ``end`` of each match, found by adding up lengths."""
 
     def locate(values: Column) -> Column:
-        wholes = F.regexp_extract_all(text, F.lit(pattern), 0) if group else values
         gaps = F.slice(F.split(text, pattern), 1, F.size(values))
-        strides = F.zip_with(gaps, wholes, lambda gap, whole: F.length(gap) + F.length(whole))
+        strides = F.zip_with(gaps, values, lambda gap, value: F.length(gap) + F.length(value))
         ends = F.when(F.size(values) > 0, running(strides, operator.add)).otherwise(F.array())
         return F.zip_with(values, ends, lambda v, end: F.struct(v.alias("value"), end.alias("end")))
 
-    return let(F.regexp_extract_all(text, F.lit(pattern), group), locate)
+    return let(F.regexp_extract_all(text, F.lit(pattern), 0), locate)
 
 
 def _span(match: Column, kind: Column, rank: int) -> Column:
@@ -218,10 +224,17 @@ def _span(match: Column, kind: Column, rank: int) -> Column:
     )
 
 
-def _shape_spans(text: Column, shape: Shape, rank: int) -> Column:
-    matches = _matches(text, shape.pattern, shape.group)
-    long_enough = F.filter(matches, lambda match: F.length(match["value"]) >= shape.min_length)
-    return F.transform(long_enough, lambda match: _span(match, F.lit(shape.kind), rank))
+def _shape_spans(text: Column, shape: Shape, rank: int, values_only: bool) -> Column:
+    def value_in(match: Column) -> Column:
+        return F.regexp_extract(match["value"], shape.pattern, shape.group)
+
+    def span(match: Column) -> Column:
+        covered = match.withField("value", value_in(match)) if values_only else match
+        return _span(covered, F.lit(shape.kind), rank)
+
+    matches = _matches(text, shape.pattern)
+    long_enough = F.filter(matches, lambda match: F.length(value_in(match)) >= shape.min_length)
+    return F.transform(long_enough, span)
 
 
 def _entropy_spans(text: Column, allow_list: Sequence[str], rank: int) -> Column:

@@ -42,6 +42,15 @@ def test_known_shapes_in_random_and_odd_texts(spark):
     assert_same_rows(found, [(doc_id, brute_force.known_secrets(text)) for doc_id, text in rows])
 
 
+def test_an_assignment_is_reported_from_its_name_on(spark, tmp_path):
+    rows = [(1, f'🦩 Token = "{HEX_KEY}" passwd=hunter2 apikey:hunter22')]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    digest = brute_force.sha256("assign:2:43,hex:11:43,assign:60:75")
+    spans = "assign:2:43,hex:11:43,entropy_hex:11:43,assign:60:75"
+    found = secret_scan.secret_findings(spark, str(tmp_path))
+    assert_same_rows(found, [(1, 2, 0, 1, digest, spans)])
+
+
 @pytest.mark.parametrize("characters", secret_scan.CHARACTER_CLASSES, ids=lambda c: c.kind)
 def test_sliding_counts_give_the_entropy_of_the_best_window(spark, characters):
     rng, size = random.Random(6), characters.window

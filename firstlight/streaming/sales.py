@@ -1,7 +1,8 @@
 """Join the feed of new orders and the feed of their lines into a table of sale details.
 
 Either may come first, by any delay, so both wait in tables. Order numbers grow with time and serve
-as those tables' time: a batch opens only the files that reach up to its lowest number.
+as those tables' time: a batch opens only the files that reach up to its lowest number. It shuffles
+a line twice at most, once to its order and once to its product.
 """
 
 from functools import partial
@@ -10,13 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from firstlight.operators.skew import salted_join
-from firstlight.sources.lookups import Extent, revise, with_keys_of
-from firstlight.sources.store import Changes, Table
+from firstlight.operators.skew import MAX_HOT_KEYS, ROWS_PER_SALT, HotKeys, tasks_for
+from firstlight.session import PARTITIONS_SETTING
+from firstlight.sources.lookups import Extent, with_keys_of
+from firstlight.sources.store import Changes, Table, files_of
 from firstlight.sources.tables import read_table
 from firstlight.streaming.job import Job
 from firstlight.streaming.replay import Replay
 
+# Up to this size, a batch's keys pick the stored rows that it needs before those are shuffled.
+SMALL_BATCH_ROWS = 100_000
+
 _ORDER_KEY = "o_orderkey"
 
 ORDERS = Table(
@@ -79,23 +84,66 @@ def _join_batch(buyers: DataFrame, goods: DataFrame, batch: DataFrame, changes:
     extent = Extent.of(batch, _ORDER_KEY)
     if not extent.rows:
         return
-    known_orders, waiting, sold = (
-        with_keys_of(extent.stored(changes.store, table), batch, _ORDER_KEY)
-        for table in (ORDERS, WAITING_LINES, SALES)
-    )
+    store = changes.store
+
+    def narrowed(table: DataFrame, rows: DataFrame = batch, key: str = _ORDER_KEY) -> DataFrame:
+        # The keys of a large batch would cost a shuffle more than they save.
+        return with_keys_of(table, rows, key) if extent.rows <= SMALL_BATCH_ROWS else table
+
+    known_orders = narrowed(extent.stored(store, ORDERS))
+    sold = narrowed(extent.stored(store, SALES))
+    files = store.files(WAITING_LINES, since=extent.low)
+    if files:
+        in_reach = store.scan(WAITING_LINES, files).where(extent.holds(_ORDER_KEY))
+        files = files_of(narrowed(in_reach), files)
     is_line = F.col("line_id").isNotNull()
-    new_orders = batch.where(~is_line).select(ORDERS.columns).distinct()
-    new_orders = changes.cached(new_orders.join(known_orders, _ORDER_KEY, "left_anti"))
-    changes.append(ORDERS, new_orders, extent.high)
-
-    lines = batch.where(is_line).select(WAITING_LINES.columns).union(waiting).distinct()
-    unsold = changes.cached(lines.join(sold, "line_id", "left_anti"))
-    orders = known_orders.unionByName(new_orders).withColumn("has_order", F.lit(True))
-    matched = changes.cached(salted_join(unsold, orders, [_ORDER_KEY], "left"))
-    revise(changes, WAITING_LINES, waiting, matched.where(F.col("has_order").isNull()))
+    lines = (
+        batch.where(is_line)
+        .select(WAITING_LINES.columns)
+        .union(store.scan(WAITING_LINES, files).select(WAITING_LINES.columns))
+        .unionByName(
+            sold.select(*WAITING_LINES.key, F.lit(True).alias("is_sold")), allowMissingColumns=True
+        )
+    )
+    tasks = tasks_for(store.spark, max(extent.rows, lines.count()))
+    # A stream has a session of its own. With too few partitions, its joins would sort on disk.
+    partitions = max(tasks, int(store.spark.conf.get(PARTITIONS_SETTING)))
+    batch.sparkSession.conf.set(PARTITIONS_SETTING, partitions)
+
+    new_orders = batch.where(~is_line).select(ORDERS.columns).repartition(tasks, _ORDER_KEY)
+    new_orders = changes.cached(new_orders.distinct().join(known_orders, _ORDER_KEY, "left_anti"))
+    changes.append(ORDERS, new_orders, extent.high, writers=None)
+    orders = known_orders.unionByName(new_orders)
+    orders = orders.join(narrowed(buyers, orders, "o_custkey"), "o_custkey", "left")
+
+    matched = changes.cached(_unsold_with_orders(lines, orders, tasks))
+    still_waiting = matched.where(F.col("has_order").isNull())
+    if (waiting := Extent.of(still_waiting, _ORDER_KEY)).rows:
+        changes.append(WAITING_LINES, still_waiting, waiting.high, writers=None)
+    changes.drop(files)
 
     sales = matched.where("has_order")
-    described = sales.join(with_keys_of(buyers, sales, "o_custkey"), "o_custkey", "left").join(
-        with_keys_of(goods, sales, "l_partkey"), "l_partkey", "left"
+    described = sales.join(narrowed(goods, sales, "l_partkey"), "l_partkey", "left")
+    changes.append(SALES, described, extent.high, writers=None)
+
+
+def _unsold_with_orders(lines: DataFrame, orders: DataFrame, tasks: int) -> DataFrame:
+    """Each line that no row marks ``is_sold``, once, with its order if it ``has_order``.
+
+    One shuffle serves all three: copies of a line get the same salt, while the lines of a huge
+    order are spread. Such orders are looked for by lots, which leaves few counts to shuffle.
+    """
+    lot = F.pmod(F.xxhash64(_ORDER_KEY), F.lit(2 * MAX_HOT_KEYS))
+    lines, orders = (rows.withColumn("lot", lot) for rows in (lines, orders))
+    hot = HotKeys.of(lines, ["lot"], ROWS_PER_SALT)
+    place = [_ORDER_KEY, "_salt"]
+    details = lines.drop("lot", *WAITING_LINES.key).columns
+    return (
+        hot.deal(lines, "line_id")
+        .repartition(tasks, *place)
+        .groupBy(*place, "line_id")
+        .agg(*(F.max(name).alias(name) for name in details))
+        .where(F.col("is_sold").isNull())
+        .join(hot.repeat(orders).withColumn("has_order", F.lit(True)), place, "left")
+        .drop("lot", "_salt", "is_sold")
     )
-    changes.append(SALES, described, extent.high)

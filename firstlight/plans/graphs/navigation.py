@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstlight.operators.logs import VISIT_GAP_MS, device_timelines
+from firstlight.operators.sizing import moved, sized
 from firstlight.operators.skew import salted_join
 from firstlight.operators.walks import fixed_point, shortest_paths
 from firstlight.plans.behaviour.pages import page_jumps
@@ -18,9 +19,8 @@ PROBABILITY_TOLERANCE = 1e-11
 
 def _page_graph(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The links with their ``jumps``, and each ``node`` with ``jumps_in`` and ``jumps_out``."""
-    links = checkpoint(
-        page_jumps(events).groupBy("pgid", "npgid").count().toDF("source", "target", "jumps")
-    )
+    counted = page_jumps(*sized(events)).groupBy("pgid", "npgid").count()
+    links = moved(checkpoint(counted.toDF("source", "target", "jumps")), events.sparkSession)
     counters = ("jumps_in", "jumps_out")
     pages = checkpoint(
         links.select("target", "jumps", F.lit(0))

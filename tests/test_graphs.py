@@ -1,6 +1,7 @@
 """The iterative reports against brute force: union-find, a queue and dense linear algebra."""
 
 import random
+import uuid
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -9,7 +10,7 @@ import pytest
 from firstlight.operators.components import connected_components
 from firstlight.operators.walks import fixed_point, shortest_paths
 from firstlight.plans.graphs import identity, navigation
-from tests.helpers import assert_same_rows, frame, sql_rows
+from tests.helpers import assert_same_rows, frame, session_settings, sql_rows
 
 
 def groups_of(nodes, edges) -> list[set]:
@@ -123,6 +124,29 @@ def test_fixed_point_of_a_nearly_closed_loop_and_a_long_chain(spark):
     assert_same_rows(values, expected, tolerance=1e-6)
 
 
+def stages_for_a_star(spark, leaves: int) -> list[int]:
+    """Solve a star, check the values and return the number of tasks in each stage."""
+    links = spark.range(0, leaves, 1, 2).selectExpr("0L source", "id + 1 target", "0.5D weight")
+    constants = spark.range(0, leaves + 1, 1, 2).selectExpr("id node", "1D constant")
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        values = fixed_point(links, constants, tolerance=1e-6)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert_same_rows(values, [(0, 1.0), *((leaf + 1, 1.5) for leaf in range(leaves))])
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = map(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    return [stage.numTasks for stage in stages if stage and stage.numCompletedTasks]
+
+
+def test_a_small_graph_takes_few_tasks_in_a_session_for_large_logs(spark):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "64"}):
+        assert max(stages_for_a_star(spark, 100)) <= 4
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "64"
+
+
 def test_shortest_paths_go_on_beyond_one_sweep(spark):
     links = [(node, node + 1) for node in range(15)] + [(0, 20), (20, 2), (14, 0), (30, 3)]
     reached = shortest_paths(

@@ -7,7 +7,9 @@ from firstlight.functions import clock
 from firstlight.functions.fields import bit_at, if_filled, share_of
 from firstlight.operators.logs import EVENT_ORDER, VISIT_GAP_MS, message_rows, messages
 from firstlight.operators.ordered import with_neighbours
+from firstlight.operators.sizing import moved, sized
 from firstlight.schemas import CART, CLICK, COMMENT, COUPON, FAVOR
+from firstlight.session import staged
 
 # People rarely act again this soon.
 RUSHED_MS = 3 * clock.SECOND_MS
@@ -27,7 +29,14 @@ def _share_of_events(condition: Column) -> Column:
 
 
 def behaviour_features(startups: DataFrame, events: DataFrame, *keys: str) -> DataFrame:
-    """One row per ``keys`` (``mid``, perhaps with ``day``); every other column is a feature."""
+    """One row per ``keys`` (``mid``, perhaps with ``day``); every other column is a feature.
+
+    The rows are computed once and staged, by tasks whose size does not grow with the feeds.
+    """
+    return moved(staged(_features(*sized(startups, events), *keys)), events.sparkSession)
+
+
+def _features(startups: DataFrame, events: DataFrame, *keys: str) -> DataFrame:
     common = ["day", if_filled("uid").alias("uid")]
     actions = with_neighbours(message_rows(events, *common, "evid", "itemid"), "mid", EVENT_ORDER)
     rows = actions.withColumn("is_event", F.lit(True)).unionByName(

@@ -19,7 +19,7 @@ from firstlight.models.classifier import MODEL_FILE
 from firstlight.models.evaluation import save_json
 from firstlight.operators.moments import inner_products
 from firstlight.operators.ranking import top_per_key
-from firstlight.session import new_work_folder, staged
+from firstlight.session import new_work_folder
 from firstlight.sources.files import Folder
 from firstlight.sources.tables import read_feeds
 
@@ -77,7 +77,7 @@ def strangest_devices(
     startups: DataFrame, events: DataFrame, path: str, places: int = PLACES_PER_DAY
 ) -> DataFrame:
     """Each day's ``places`` most unusual devices and why. The model is saved to ``path``."""
-    device_days = staged(behaviour_features(startups, events, "day", "mid"))
+    device_days = behaviour_features(startups, events, "day", "mid")
     features = device_days.drop("day", "mid").columns
 
     rough = Norm.fit(device_days, features).score(device_days)

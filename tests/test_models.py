@@ -9,13 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from firstlight.models import bots, carts, forecast, outliers, recommendations, returns, segments
+from firstlight.models.behaviour import behaviour_features
 from firstlight.models.classifier import Classifier
 from firstlight.models.evaluation import QUALITY_FILE
 from firstlight.schemas import EVENT_SCHEMA, LAUNCH_SCHEMA
 from firstlight.sources.files import Folder
 from firstlight.sources.tables import read_feeds, read_table
 from tests.awkward_data import DAY, START, instant
-from tests.helpers import assert_same_rows, frame, sql_rows
+from tests.helpers import assert_same_rows, frame, session_settings, sql_rows
 
 
 def roc_area(scores, labels) -> float:
@@ -350,6 +351,19 @@ def test_the_strangest_devices_are_mostly_bots_though_no_label_is_used(spark, ge
     assert labelled.agg(F.avg(F.col("is_bot").cast("int"))).first()[0] > 0.7
 
 
+def test_features_of_many_events_are_shared_out_whatever_the_session_says(spark):
+    events = spark.range(100_000).selectExpr(
+        "id log_id", "sha1(string(id)) mid", "'1' uid", "'coupon' evid", "id itemid", "id ts"
+    )
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        features = behaviour_features(frame(spark, LAUNCH_SCHEMA, []), events.cache(), "day", "mid")
+        assert features.rdd.getNumPartitions() > 1
+        assert features.sparkSession.conf.get("spark.sql.shuffle.partitions") == "1"
+    assert_same_rows(features.groupBy("log_events").count(), [(math.log(2), 100_000)])
+    assert events.storageLevel.useMemory
+    events.unpersist()
+
+
 def test_outlier_scores_are_finite_on_awkward_rows(spark, awkward):
     scores = [row.score for row in outliers.unusual_device_days(spark, awkward).collect()]
     assert scores and all(map(math.isfinite, scores))

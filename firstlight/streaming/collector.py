@@ -106,6 +106,8 @@ class Collector:
         requests = with_request_ids(batch).withColumn("ts", ts)
         fresh = requests.join(known, ["request_id", "ts"], "left_anti")
         routed = changes.cached(route_requests(fresh, self.time_zone, self.routing_rule))
+        # Fills the cache, or the four writers would parse the same requests or wait on each other.
+        routed.count()
         accepted = routed.where(F.col("topic") != REJECTED)
 
         def publish(rows: DataFrame, table: Table) -> None:

@@ -18,6 +18,8 @@ from firstlight.streaming.replay import Replay
 WINDOW_MINUTES = 5
 MIN_ACCOUNTS = 3
 
+_EVENT_COLUMNS = ("log_id", "mid", "uid", "evid", "itemid", "ts", "arrived_at")
+
 # From the first minute of a window to its last.
 _WINDOW_REACH_MS = (WINDOW_MINUTES - 1) * clock.MINUTE_MS
 
@@ -90,7 +92,7 @@ def _find_alerts(evidence: DataFrame) -> DataFrame:
 
 
 def _judge_batch(batch: DataFrame, changes: Changes) -> None:
-    added = changes.cached(batch.distinct())
+    added = changes.cached(_evidence_in(batch).distinct())
     extent = Extent.of(added, "minute")
     if not extent.rows:
         return
@@ -107,7 +109,7 @@ def start_coupon_alerts(events: DataFrame, job: Job) -> StreamingQuery:
 
     An alert appears with the claim that completes it, and a delayed click withdraws it.
     """
-    return job.start_on_feed("coupon-alerts", events, _evidence_in(events), _judge_batch)
+    return job.start_on_columns("coupon-alerts", events, _EVENT_COLUMNS, _judge_batch)
 
 
 def coupon_abuse_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,6 +117,5 @@ def coupon_abuse_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per device and window. A window begins every minute, so one burst can raise five.
     """
-    events = read_table(spark, data_dir, "event_logs")
-    events = events.select("log_id", "mid", "uid", "evid", "itemid", "ts", "arrived_at")
+    events = read_table(spark, data_dir, "event_logs").select(*_EVENT_COLUMNS)
     return Replay(events).run(start_coupon_alerts).read(ALERTS)

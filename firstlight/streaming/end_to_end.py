@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from firstlight.functions import clock
-from firstlight.operators.logs import is_late, is_usable
 from firstlight.plans.actives.hourly import hourly_from_detail
 from firstlight.schemas import EVENT, STARTUP
 from firstlight.sources.feeds import TOPIC_SCHEME, read_feed
@@ -46,13 +45,10 @@ def start_event_side(collector: Collector, job: Job) -> list[StreamingQuery]:
         read_feed(spark, name, TOPIC_SCHEME + collector.address(name), job.checkpoint)
         for name in (STARTUP, EVENT)
     )
-    timely = visits.both_feeds(launches, events).where(is_usable() & ~is_late())
-    activity = timely.select("feed", "log_id", "mid", "ts", "arrived_at")
     return [
         collecting,
-        visits.start_sessions(launches, events, job.part("sessions")),
+        visits.start_sessions(launches, events, job.part("sessions"), also=_count_activity),
         coupon_abuse.start_coupon_alerts(events, job.part("alerts")),
-        job.part("activity").start(activity, _count_activity),
     ]
 
 
@@ -97,7 +93,7 @@ def requests_to_sessions_and_alerts(spark: SparkSession, data_dir: str) -> DataF
 
 
 def _count_activity(batch: DataFrame, changes: Changes) -> None:
-    increases = first_deliveries(batch, changes, ACTIVITY_RECEIPTS).select(
+    increases = first_deliveries(batch.drop("evid"), changes, ACTIVITY_RECEIPTS).select(
         "mid",
         clock.floor_to("ts", clock.MINUTE_MS).alias("minute"),
         clock.log_date("ts").alias("log_date"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from firstlight.functions import clock
-from firstlight.operators.logs import EVENT_ORDER, VISIT_GAP_MS, is_late, is_usable
+from firstlight.operators.logs import EVENT_ORDER, VISIT_GAP_MS, is_late
 from firstlight.operators.spans import merge_spans
 from firstlight.outputs import ARRIVAL_MS
 from firstlight.schemas import EVENT, STARTUP
@@ -71,13 +71,22 @@ def feed_counters() -> list[Column]:
     return [(F.col("feed") == feed).cast("bigint").alias(name) for name, feed in counters.items()]
 
 
-def start_sessions(launches: DataFrame, events: DataFrame, job: Job) -> StreamingQuery:
+def start_sessions(
+    launches: DataFrame, events: DataFrame, job: Job, also: Step | None = None
+) -> StreamingQuery:
     """Keep a table of sessions that end after 30 idle minutes, the open ones included.
 
     The table is the state: a batch is merged into the stored sessions near it, so a delayed row
-    can extend a session or join two.
+    can extend a session or join two. The step ``also`` gets the same timely rows of both feeds,
+    which spares it reading them again.
     """
-    return _start_on_both("sessions", launches, events, job, _extend_sessions)
+
+    def both_steps(batch: DataFrame, changes: Changes) -> None:
+        with alongside(also, batch, changes):
+            _extend_sessions(batch, changes)
+
+    step = both_steps if also else _extend_sessions
+    return _start_on_both("sessions", launches, events, job, step)
 
 
 def device_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,8 +156,7 @@ def _start_on_both(
             step(batch.where(~is_late()), changes)
 
     both = both_feeds(launches, events)
-    usable = both.where(is_usable()).select("feed", *_FEED_COLUMNS, "evid")
-    return job.start_on_feed(name, both, usable, sort_out)
+    return job.start_on_columns(name, both, ["feed", *_FEED_COLUMNS, "evid"], sort_out)
 
 
 def _replay_feeds(spark: SparkSession, data_dir: str) -> Replay:

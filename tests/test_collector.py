@@ -15,8 +15,13 @@ from firstlight.sources.store import Store
 from firstlight.sources.topics import to_kafka_records
 from firstlight.streaming.access_logs import landed_lines, start_landing
 from firstlight.streaming.collector import REJECTED_REQUESTS, Collector, collect_logs_stream
-from firstlight.streaming.end_to_end import requests_to_sessions_and_alerts, start_system
-from firstlight.streaming.job import Job, Pace
+from firstlight.streaming.end_to_end import (
+    MINUTE_ACTIVITY,
+    requests_to_sessions_and_alerts,
+    start_event_side,
+    start_system,
+)
+from firstlight.streaming.job import UNUSABLE_ROWS, Job, Pace, await_all
 from firstlight.streaming.recorder import EARLIEST_DETAIL
 from tests.awkward_data import DAY, HOUR, MINUTE, START, instant, write_tables
 from tests.helpers import assert_same_rows, frame, sql_rows
@@ -139,6 +144,18 @@ def test_from_raw_requests_to_a_session_and_its_alerts(spark, tmp_path):
     )
 
 
+def test_sessions_and_alerts_read_each_message_once(spark, collector, store, tmp_path):
+    post(spark, collector, (START, LAUNCH), (START + 1, ACTION), (START + 2, "{}"))
+    job = Job(store, str(tmp_path / "consumers"), collector.pace)
+    _, *consumers = start_event_side(collector, job)
+    await_all(consumers)
+    read = [sum(batch.numInputRows for batch in query.recentProgress) for query in consumers]
+    assert read == [3, 2]
+    assert_same_rows(store.read(MINUTE_ACTIVITY), [("a", START, "2024-02-19", 1, 1)])
+    set_aside = store.read(UNUSABLE_ROWS).select("job", "reason")
+    assert_same_rows(set_aside, [("sessions", "no_mid"), ("coupon-alerts", "no_mid")])
+
+
 def test_the_live_system_starts_empty_and_follows_its_inbox(spark, collector, store, tmp_path):
     live = replace(collector, pace=Pace(interval_seconds=1))
     queries = start_system(live, Job(store, str(tmp_path / "recorder"), live.pace))

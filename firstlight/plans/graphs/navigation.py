@@ -77,13 +77,14 @@ def cart_chances(events: DataFrame) -> DataFrame:
     A step from a page to itself only delays the outcome, so such steps are left out of the odds.
     """
     views = device_timelines(
-        events.where(F.col("pgid").isNotNull()),
+        sized(events)[0].where(F.col("pgid").isNotNull()),
         F.col("pgid").alias("source"),
         F.col("evid").eqNullSafe(CART).alias("to_cart"),
     )
     moves_on = ~F.col("to_cart") & (F.col("next.ts") - F.col("ts") <= VISIT_GAP_MS)
     target = F.when(moves_on, F.col("next.source")).alias("target")
     steps = checkpoint(views.groupBy("source", target, "to_cart").count())
+    steps = moved(steps, events.sparkSession)
     stays = F.col("source").eqNullSafe(F.col("target"))
     pages = checkpoint(
         steps.groupBy(F.col("source").alias("node")).agg(

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from firstlight.operators import walks
 from firstlight.operators.components import connected_components
 from firstlight.operators.walks import fixed_point, shortest_paths
 from firstlight.plans.graphs import identity, navigation
@@ -147,6 +148,12 @@ def test_a_small_graph_takes_few_tasks_in_a_session_for_large_logs(spark):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "64"
 
 
+def test_only_a_hub_that_overfills_a_task_costs_more_shuffles(spark, monkeypatch):
+    plain, busy = (len(stages_for_a_star(spark, leaves)) for leaves in (100, 12_000))
+    monkeypatch.setattr(walks, "MAX_ROWS_PER_TASK", 5000)
+    assert busy < plain + walks.STEPS_PER_SWEEP / 2 < len(stages_for_a_star(spark, 12_000))
+
+
 def test_shortest_paths_go_on_beyond_one_sweep(spark):
     links = [(node, node + 1) for node in range(15)] + [(0, 20), (20, 2), (14, 0), (30, 3)]
     reached = shortest_paths(

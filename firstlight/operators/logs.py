trending_items_stream: stop rereading clicks and closed hours

Symptom: Every batch scanned its events three times and the previous batch's hourly counts four times, and summed its new viewers twice.
Evidence: On 2.8 million events the job read 22.0 million rows: 8.5 million from its inbox, and 2.2 million counts whose files were opened and rewritten for the sake of their last hours. Looking for stragglers also shuffled every click by its hour.
Fix: Clicks and quarantined rows share one scan. Stragglers are found from one row per hour, without a join. New viewers are summed once, and hours that close within a batch get files that later batches skip.
Effect: at 1 GB of input CPU 2515 -> 2095 s, shuffle 1.15 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 12.11 -> 8.20 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 126 -> 102 MB; at 6 GB of input CPU 6502 -> 4789 s, shuffle 6.48 -> 4.06 GB, spill 0.00 -> 0.00 GB, read 74.84 -> 51.19 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 403 -> 336 MB; with hot keys, at 1 GB of input CPU 2544 -> 2063 s, shuffle 1.16 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 12.11 -> 8.17 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 117 -> 102 MB.

@@ -62,6 +62,11 @@ def device_days(logs: DataFrame) -> DataFrame:
     return usable(logs).select("mid", "day").distinct()
 
 
+def is_product_action(*actions: str) -> Column:
+    """Whether an event is one of ``actions`` on a known product."""
+    return F.col("evid").isin(*actions) & F.col("itemid").isNotNull()
+
+
 def product_actions(events: DataFrame, *actions: str) -> DataFrame:
     """The usable events in which a device did one of ``actions`` to a known product."""
-    return usable(events).where(F.col("evid").isin(*actions) & F.col("itemid").isNotNull())
+    return usable(events).where(is_product_action(*actions))

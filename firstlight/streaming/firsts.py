@@ -115,23 +115,34 @@ class RecentFirsts(Firsts):
     period: Callable[[], Column]
     memory: str
 
-    def follow(self, rows: DataFrame, job: Job) -> DataFrame:
-        """The tracked stream and the ``rows`` themselves, which have ``ts`` and ``arrived_at``."""
+    def follow(self, rows: DataFrame, job: Job, inputs: DataFrame | None = None) -> DataFrame:
+        """The tracked stream and the ``rows`` themselves, which have ``ts`` and ``arrived_at``.
+
+        A step that needs more of the feed saves a scan by giving ``inputs``: the same rows among
+        others. It must take those others out before it calls ``save``.
+        """
         period = F.timestamp_millis(self.period())
         is_plausible = F.col("ts") <= F.unix_millis("arrived_at") + clock.HOUR_MS
-        rows = rows.withColumn("period", F.when(is_plausible, period))
-        timed = rows.where(is_plausible).withWatermark("period", self.memory)
+        dating = {"period": F.when(is_plausible, period)}
+        timed = rows.withColumns(dating).where(is_plausible).withWatermark("period", self.memory)
         inherited = self._inherited(job, None).withColumn("period", period)
-        return with_input(self._compete(timed, inherited, [*self.keys, "period"]), rows)
+        tracked = self._compete(timed, inherited, [*self.keys, "period"])
+        return with_input(tracked, (rows if inputs is None else inputs).withColumns(dating))
 
     def save(self, batch: DataFrame, changes: Changes) -> Update:
         """Write the news of a followed batch."""
+        # One row per hour or day. A join on the period would send most of a batch to one task.
+        period = F.unix_millis("period")
+        periods = batch.groupBy(period).agg(F.bool_or(~is_input())).collect()
+        if not periods:
+            nothing = changes.store.read(self.table, days=[])
+            return Update(nothing, nothing)
         added, displaced = super().save(batch, changes)
-        remembered = batch.where(~is_input()).select("period").distinct()
-        strays = batch.where(is_input()).join(remembered, "period", "left_anti")
-        scope = Scope.of(strays, self.table)
-        if not scope.rows:
+        untracked = [start for start, is_tracked in periods if start is None or not is_tracked]
+        if not untracked:
             return Update(added, displaced)
+        strays = batch.where(is_input() & (period.isNull() | period.isin(untracked)))
+        scope = Scope.of(strays, self.table)
         stored = with_keys_of(changes.store.read(self.table, scope.days), strays, *self.keys)
         seen = stored.select(*self.keys).union(added.select(*self.keys))
         firsts = first_per_key(strays, self.keys, self.order)

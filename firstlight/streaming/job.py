@@ -77,11 +77,13 @@ class Job:
     ) -> StreamingQuery:
         """Like ``start``, for a stream made of the usable rows of ``feed``.
 
-        The feed's other rows are counted and quarantined under the job's ``name``.
+        The feed's other rows are counted and quarantined under the job's ``name``. Finding them
+        takes one more scan, unless the stream already has them from ``with_unusable``.
         """
-        rest = feed.where(~is_usable()).select(_unusable(name, feed).alias("unusable"))
-        both = stream.unionByName(rest, allowMissingColumns=True)
-        return self.start(both, partial(_sort_out, step))
+        if "unusable" not in stream.columns:
+            rest = feed.where(~is_usable()).select(_unusable(name, feed).alias("unusable"))
+            stream = stream.unionByName(rest, allowMissingColumns=True)
+        return self.start(stream, partial(_sort_out, step))
 
     def start_on_columns(
         self, name: str, feed: DataFrame, columns: Sequence[str], step: Step
@@ -110,6 +112,16 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
             query.stop()
 
 
+def with_unusable(name: str, feed: DataFrame, wanted: Column) -> DataFrame:
+    """The ``wanted`` usable rows of ``feed`` and, from the same scan, those for the quarantine.
+
+    The latter are described in ``unusable``. Their ``ts`` is null, as dating it could overflow.
+    """
+    unusable = F.when(~is_usable(), _unusable(name, feed))
+    rows = feed.where(F.when(is_usable(), wanted).otherwise(True))
+    return rows.withColumns({"unusable": unusable, "ts": F.when(is_usable(), F.col("ts"))})
+
+
 def _unusable(name: str, feed: DataFrame) -> Column:
     reason = (
         F.when(~filled("mid"), "no_mid").when(F.isnull("ts"), "no_ts").otherwise("ts_out_of_range")

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from firstlight.functions import clock
-from firstlight.operators.logs import is_late, product_actions
+from firstlight.operators.logs import ALLOWED_DELAY_MS, is_late, is_product_action, product_actions
 from firstlight.operators.ranking import top_per_key
 from firstlight.schemas import CLICK
 from firstlight.sources.lookups import Extent, add_counts, revise
 from firstlight.sources.store import Changes, Table
 from firstlight.sources.tables import read_table
 from firstlight.streaming.firsts import RecentFirsts
-from firstlight.streaming.job import Job
+from firstlight.streaming.job import Job, with_unusable
 from firstlight.streaming.replay import Replay
 
 CHART_PLACES = 5
@@ -49,15 +49,18 @@ _FIRST_VIEWS = RecentFirsts(
 
 def start_trending(events: DataFrame, job: Job) -> StreamingQuery:
     """Keep the chart current. Places that a delayed click takes away are removed."""
-    clicks = product_actions(events.where(~is_late()), CLICK).select(
+    view = [
         clock.floor_to("ts", clock.HOUR_MS).alias("hour_start"),
         "itemid",
         "mid",
         clock.log_date("ts").alias("log_date"),
         "ts",
         "arrived_at",
-    )
-    return job.start_on_feed("trending", events, _FIRST_VIEWS.follow(clicks, job), _chart_batch)
+    ]
+    clicks = product_actions(events.where(~is_late()), CLICK)
+    inputs = with_unusable("trending", events, is_product_action(CLICK) & ~is_late())
+    stream = _FIRST_VIEWS.follow(clicks.select(*view), job, inputs.select(*view, "unusable"))
+    return job.start_on_feed("trending", events, stream, _chart_batch)
 
 
 def trending_items_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,11 +74,12 @@ def trending_items_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _chart_batch(batch: DataFrame, changes: Changes) -> None:
-    newcomers = _FIRST_VIEWS.save(batch, changes).as_counts(AUDIENCES.key, "devices")
+    viewers = _FIRST_VIEWS.save(batch, changes).as_counts(AUDIENCES.key, "devices")
+    newcomers = changes.cached(_summed(viewers).where(F.col("devices") != 0))
     extent = Extent.of(newcomers, "hour_start")
     if not extent.rows:
         return
-    add_counts(changes, AUDIENCES, newcomers)
+    _add_to_audiences(newcomers, extent, changes)
 
     # A click moves the chart of its own hour and of the next, and each looks one hour back.
     hours = extent.widened(after=clock.HOUR_MS)
@@ -84,13 +88,31 @@ def _chart_batch(batch: DataFrame, changes: Changes) -> None:
     revise(changes, CHART, hours.stored(changes.store, CHART), chart)
 
 
+def _add_to_audiences(newcomers: DataFrame, extent: Extent, changes: Changes) -> None:
+    """Hours that begin and close within a batch get files that later batches need not open.
+
+    Should a click for such an hour be read out of order, it is still added to its count.
+    """
+    stored = changes.store.files(AUDIENCES, since=extent.low)
+    first_new = max((file.until + 1 for file in stored), default=extent.low)
+    last_closed = extent.high - ALLOWED_DELAY_MS - clock.HOUR_MS
+    if first_new <= last_closed:
+        is_complete = F.col("hour_start").between(first_new, last_closed)
+        changes.append(AUDIENCES, newcomers.where(is_complete), until=last_closed)
+        newcomers = newcomers.where(~is_complete)
+    add_counts(changes, AUDIENCES, newcomers)
+
+
+def _summed(audiences: DataFrame) -> DataFrame:
+    return audiences.groupBy(*AUDIENCES.key).agg(F.sum("devices").alias("devices"))
+
+
 def _chart_of(audiences: DataFrame) -> DataFrame:
     hour_before = (
         Window.partitionBy("itemid").orderBy("hour_start").rangeBetween(-clock.HOUR_MS, -1)
     )
     gains = (
-        audiences.groupBy("hour_start", "itemid")
-        .agg(F.sum("devices").alias("devices"))
+        _summed(audiences)
         .withColumn("previous_devices", F.zeroifnull(F.sum("devices").over(hour_before)))
         .withColumn("gain", F.col("devices") - F.col("previous_devices"))
         .where(F.col("gain") > 0)

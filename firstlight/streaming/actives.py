@@ -7,13 +7,14 @@ from pyspark.sql.streaming import StreamingQuery
 from firstlight.functions import clock
 from firstlight.operators.dedup import dated_launches
 from firstlight.operators.logs import ARRIVAL_ORDER
+from firstlight.operators.parsing import add_log_date_hour
 from firstlight.outputs import ARRIVAL_MS, DETAIL
 from firstlight.schemas import DEVICE_DAY, LAUNCH_SCHEMA
 from firstlight.sources.lookups import add_counts
 from firstlight.sources.store import Changes, Store, Table
 from firstlight.sources.tables import read_table
-from firstlight.streaming.firsts import Firsts, RecentFirsts, with_input
-from firstlight.streaming.job import Job
+from firstlight.streaming.firsts import Firsts, RecentFirsts
+from firstlight.streaming.job import Job, with_unusable
 from firstlight.streaming.replay import Replay
 
 LATE_LAUNCHES = Table(
@@ -44,7 +45,12 @@ def start_late_limit(
         changes.merge(LATE_LAUNCHES, batch.where(too_late).select(LATE_LAUNCHES.columns).distinct())
 
     dated = _in_batches(launches, job, time_zone)
-    stream = with_input(firsts.follow(dated.where(~too_late), job), dated.where(too_late))
+    # One scan brings the step the timely, the late and the unusable rows.
+    inputs = with_unusable("late-limit", launches, too_late.isNotNull())
+    inputs = add_log_date_hour(inputs, time_zone).withColumn(
+        "batch_start", clock.batch_start(job.pace.interval_seconds)
+    )
+    stream = firsts.follow(dated.where(~too_late), job, inputs)
     return job.start_on_feed("late-limit", launches, stream, step)
 
 

@@ -1,13 +1,15 @@
 """Hand the detail table to the warehouse in which analysts query it."""
 
 from collections.abc import Collection
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from firstlight.maintenance.merging import upsert_detail
 from firstlight.operators.dedup import one_row_per_device
 from firstlight.outputs import DETAIL
-from firstlight.session import new_work_folder
+from firstlight.session import cached, new_work_folder
 from firstlight.sources.lookups import with_keys_of
 from firstlight.sources.store import Store
 from firstlight.sources.tables import read_table
@@ -23,11 +25,22 @@ def check_exported(store: Store, warehouse: Warehouse) -> None:
     """Raise unless the warehouse has just the stored row for every stored device and day."""
     stored = warehouse_rows(one_row_per_device(store.read(DETAIL)))
     held = with_keys_of(warehouse.read(store.spark), stored, *WAREHOUSE_KEY)
-    fault = stored.exceptAll(held).union(held.exceptAll(stored)).first()
+    signed = stored.withColumn("sign", F.lit(1)).union(held.withColumn("sign", F.lit(-1)))
+    balances = signed.groupBy(*stored.columns).agg(F.sum("sign").alias("balance"))
+    fault = balances.where("balance != 0").first()
     if fault:
         raise RuntimeError(f"the warehouse is wrong about {fault.MID!r} on {fault.LOGDATE}")
 
 
+def detail_read_once(store: Store) -> AbstractContextManager[DataFrame]:
+    """Let checks and whole exports in a ``with`` block share one reading of the detail table.
+
+    It caches the rows that an export to a folder caches anyway. The table must not change
+    meanwhile.
+    """
+    return cached(warehouse_rows(one_row_per_device(store.read(DETAIL))))
+
+
 def dau_detail_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's first launches under the warehouse's column names, as its analysts see them.
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from firstlight.maintenance.export import check_exported, export_detail
+from firstlight.maintenance.export import check_exported, detail_read_once, export_detail
 from firstlight.operators.dedup import one_row_per_device
 from firstlight.outputs import DETAIL, detail_with_origin
 from firstlight.sources.store import Store
@@ -95,8 +95,9 @@ def warehouse_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse.send(one_row_per_device(read_table(spark, data_dir, "dau_history")))
     start = partial(record_topic, replay.inboxes[0], starting="earliest", warehouse=warehouse)
     store = _run_with_crash(replay, start)
-    check_exported(store, warehouse)
-    export_detail(store, warehouse)
+    with detail_read_once(store):
+        check_exported(store, warehouse)
+        export_detail(store, warehouse)
     return warehouse.read(spark)
 
 

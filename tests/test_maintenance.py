@@ -1,5 +1,7 @@
 """The repair and upkeep jobs can be run again, and stopped midway, without harm."""
 
+from pathlib import Path
+
 import duckdb
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from firstlight.schemas import ARCHIVE_SCHEMA, DETAIL_SCHEMA
 from firstlight.sources.archive import ARCHIVE, read_archive, restore_archive
 from firstlight.sources.store import Store
 from firstlight.sources.tables import read_table
-from firstlight.sources.warehouse import WAREHOUSE_COLUMNS, parse_warehouse
+from firstlight.sources.warehouse import WAREHOUSE_COLUMNS, parse_warehouse, warehouse_rows
 from tests.awkward_data import DAY, START
 from tests.helpers import assert_as_stated, assert_same_rows, frame, sql_rows
 
@@ -169,6 +171,56 @@ def test_an_export_replaces_whole_rows_and_can_be_repeated(spark, store, tmp_pat
         assert_same_rows(held, [(FIRST_DAY, "a", 5, None), (FIRST_DAY, "b", 2, "south")])
 
 
+ODD_DETAIL = [(FIRST_DAY, "a", 1, None), (FIRST_DAY, None, None, ""), (None, "", 3, "north")]
+
+
+def test_a_check_and_an_export_can_share_one_reading_of_the_detail(spark, store, tmp_path):
+    warehouse = parse_warehouse(f"parquet?path={tmp_path}/warehouse")
+    store.append(DETAIL, detail_rows(spark, *ODD_DETAIL * 2))
+    export.export_detail(store, warehouse)
+    with export.detail_read_once(store):
+        export.check_exported(store, warehouse)
+        # Ruined with text made up for the test: reading the table again would fail.
+        for file in store.files(DETAIL):
+            Path(store.root.path, file.path).write_text("no Parquet")
+        export.export_detail(store, warehouse)
+    assert_same_rows(warehouse.read(spark).select("LOGDATE", "MID", "TS", "AREA"), ODD_DETAIL)
+
+
+def test_a_repeated_export_scans_each_warehouse_file_once(spark, tmp_path, monkeypatch):
+    warehouse = parse_warehouse(f"parquet?path={tmp_path}/warehouse")
+    warehouse.send(detail_rows(spark, *ODD_DETAIL))
+    scanned, scan = [], Store.scan
+
+    def noting_files(store, table, files):
+        scanned.extend(files)
+        return scan(store, table, files)
+
+    monkeypatch.setattr(Store, "scan", noting_files)
+    warehouse.send(detail_rows(spark, *ODD_DETAIL))
+    assert len(scanned) == len(set(scanned)) == 2
+    assert_same_rows(warehouse.read(spark).select("LOGDATE", "MID", "TS", "AREA"), ODD_DETAIL)
+
+
+@pytest.mark.parametrize(
+    "faulty",
+    [[], [ODD_DETAIL[1]] * 2, [(FIRST_DAY, None, None, None)]],
+    ids=["missing", "doubled", "changed"],
+)
+def test_a_wrong_warehouse_row_fails_the_check_until_it_is_exported(spark, store, tmp_path, faulty):
+    others = [ODD_DETAIL[0], ODD_DETAIL[2], *[(FIRST_DAY, "not recorded", 4, None)] * 2]
+    before = warehouse_rows(detail_rows(spark, *others, *faulty))
+    before.write.partitionBy("LOGDATE").parquet(f"{tmp_path}/warehouse")
+    warehouse = parse_warehouse(f"parquet?path={tmp_path}/warehouse")
+    store.append(DETAIL, detail_rows(spark, *ODD_DETAIL))
+    with pytest.raises(RuntimeError, match="wrong about None"):
+        export.check_exported(store, warehouse)
+    export.export_detail(store, warehouse)
+    export.check_exported(store, warehouse)
+    held = warehouse.read(spark).select("LOGDATE", "MID", "TS", "AREA")
+    assert_same_rows(held, [*others, ODD_DETAIL[1]])
+
+
 def test_the_statement_for_a_database_upserts_its_staging_table():
     columns = ", ".join(f'"{name}" VARCHAR' for name in WAREHOUSE_COLUMNS.values())
     tables = {"dau": "('d', 'a', 'old'), ('d', 'b', 'old')"}
